@@ -185,7 +185,7 @@ def _thin_out(edges: Stored, n_vertices: int, keep_in: str | None) -> Stored:
     ``blocks * n_vertices`` edges in all. This runs whenever that is sure to halve the table.
     """
     limit = task_rows(edges.df.sparkSession)
-    while edges.rows > limit:
+    while 0 < limit < edges.rows:
         blocks = math.ceil(math.sqrt(2 * edges.rows / limit))
         if 2 * blocks * n_vertices > edges.rows:
             break

@@ -9,7 +9,10 @@ BROADCAST_ROWS = "spark.spanwood.broadcastRows"
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows, of a few 64-bit numbers each, that one task may hold as arrays."""
+    """The most rows, of a few 64-bit numbers each, that one task may hold as arrays.
+
+    At 0, iterations run as shuffles to their very end.
+    """
     return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
