@@ -61,22 +61,28 @@ def fault(text: Column) -> Column:
 
 
 def line_vertex(text: Column) -> Column:
-    """The id that a valid line starts with."""
-    return F.btrim(F.substring_index(text, ":", 1), F.lit(" \t")).try_cast("bigint")
+    """The id that a valid line starts with. Casts skip the spaces and tabs around a number."""
+    return F.substring_index(text, ":", 1).try_cast("bigint")
 
 
-def line_entries(text: Column) -> Column:
-    """A valid line's entries, each shortened to ``id(weight``; one empty string if it has none."""
-    body = F.split_part(F.regexp_replace(text, r"[ \t)]++", ""), F.lit(":"), F.lit(2))
-    return F.split(F.btrim(body, F.lit(",")), ",")
+def line_pieces(text: Column) -> Column:
+    """A valid line cut at its commas. There is always a piece, but not each ``is_entry``."""
+    return F.split(F.substring_index(text, ":", -1), ",")
 
 
-def entry_vertex(entry: Column) -> Column:
-    return F.substring_index(entry, "(", 1).cast("bigint")
+def is_entry(piece: Column) -> Column:
+    return piece.contains("(")
 
 
-def entry_weight(entry: Column) -> Column:
-    return F.substring_index(entry, "(", -1).cast("double")
+def entry_vertex(piece: Column) -> Column:
+    """The neighbour in a piece; null if it is no entry."""
+    return F.when(is_entry(piece), F.substring_index(piece, "(", 1).cast("bigint"))
+
+
+def entry_weight(piece: Column) -> Column:
+    """The weight in a piece; null if it is no entry."""
+    number = F.substring_index(F.substring_index(piece, "(", -1), ")", 1)
+    return F.when(is_entry(piece), number.cast("double"))
 
 
 def format_line(vertex: Column, entries: Column) -> Column:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import heapq
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,21 +61,30 @@ def ladders(batches: Batches) -> Batches:
 
 def settle_distances(batches: Batches) -> Batches:
     """Finish a shortest-path search over arcs, given the distances known at their two ends."""
-    known, arcs_from, improved = {}, defaultdict(list), {}
-    for batch in batches:
-        for tail, head, weight, via, *distances in zip(*batch.to_pydict().values()):
-            arcs_from[tail].append((head, weight, via))
-            known.update((end, d) for end, d in zip((tail, head), distances) if d is not None)
-    queue = sorted((distance, vertex) for vertex, distance in known.items())
-    while queue:
-        distance, tail = heapq.heappop(queue)
-        for head, weight, via in arcs_from.pop(tail, ()):
-            if head not in known or distance + weight < known[head]:
-                known[head] = distance + weight
-                improved[head] = head, known[head], tail, via
-                heapq.heappush(queue, (known[head], head))
-    if improved:
-        yield pa.record_batch(list(zip(*improved.values())), ["id", "distance", "previous", "via"])
+    tail, head, weight, via, *known = _gather(
+        batches, "tail", "head", "weight", "via", "tail_distance", "head_distance"
+    )
+    ids, tail, head = _number_ends(tail, head)
+    distance, reached_by = np.full(len(ids), np.nan), np.full(len(ids), -1)
+    distance[tail], distance[head] = known
+    by_tail, degree = np.argsort(tail), np.bincount(tail, minlength=len(ids))
+    first = degree.cumsum() - degree
+    fresh = np.flatnonzero(~np.isnan(distance))
+    while len(fresh):
+        counts = degree[fresh]
+        shifts = np.repeat(first[fresh] - (counts.cumsum() - counts), counts)
+        arcs = by_tail[np.arange(len(shifts)) + shifts]
+        offers = distance[tail[arcs]] + weight[arcs]
+        # An unknown distance is NaN, which any offer beats.
+        better = ~(offers >= distance[head[arcs]])
+        arcs, offers = arcs[better], offers[better]
+        np.fmin.at(distance, head[arcs], offers)
+        arcs = arcs[offers == distance[head[arcs]]]
+        reached_by[head[arcs]] = arcs
+        fresh = np.unique(head[arcs])
+    arcs = reached_by[reached_by >= 0]
+    columns = [ids[head[arcs]], distance[head[arcs]], ids[tail[arcs]], via[arcs]]
+    yield pa.record_batch(columns, ["id", "distance", "previous", "via"])
 
 
 def _rounds(a: np.ndarray, b: np.ndarray, rank: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -85,8 +92,7 @@ def _rounds(a: np.ndarray, b: np.ndarray, rank: np.ndarray) -> Iterator[tuple[np
     order = np.argsort(rank)
     a, b, rank = a[order], b[order], rank[order]
     while len(rank):
-        encoded = pa.array(np.concatenate([a, b])).dictionary_encode()
-        ids, (a, b) = encoded.dictionary.to_numpy(), np.split(encoded.indices.to_numpy(), 2)
+        ids, a, b = _number_ends(a, b)
         pick = np.full(len(ids), len(rank))
         np.minimum.at(pick, a, np.arange(len(rank)))
         np.minimum.at(pick, b, np.arange(len(rank)))
@@ -112,10 +118,18 @@ def _jump(ahead: np.ndarray, value: np.ndarray, *amounts: np.ndarray) -> list[np
     return [value, *amounts]
 
 
+def _number_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct ids in two columns, and the columns as positions among them."""
+    encoded = pa.array(np.concatenate([a, b])).dictionary_encode()
+    return encoded.dictionary.to_numpy(), *np.split(encoded.indices.to_numpy(), 2)
+
+
 def _index_in(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return pc.index_in(values, value_set=pa.array(keys)).fill_null(-1).to_numpy()
 
 
 def _gather(batches: Batches, *names: str) -> list[np.ndarray]:
     held = list(batches)
-    return [pa.chunked_array([b[name] for b in held], pa.int64()).to_numpy() for name in names]
+    if not held:
+        return [np.empty(0, np.int64) for _ in names]
+    return [column.to_numpy() for column in pa.Table.from_batches(held).select(names).columns]

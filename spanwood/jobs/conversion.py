@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from spanwood.graph import Graph
 from spanwood.operators import adjacency
-from spanwood.operators.edges import with_edge_ids
 from spanwood.plans.scratch import materialize, scratch_scope
 from spanwood.sources import adjacency_text, files
 
@@ -24,9 +23,9 @@ def convert_adjacency(
 ) -> list[str]:
     """Convert each graph at ``source`` to the graph folder ``target/<name>``; return the names.
 
-    Malformed lines go to a new table under ``target/_quarantine``. If a graph folder exists already,
-    nothing is written unless ``replace`` is set. All graphs are parsed and written together, so the
-    number of Spark jobs does not grow with theirs.
+    Malformed lines go to a new table under ``target/_quarantine``. If a graph folder exists
+    already, nothing is written unless ``replace`` is set. All graphs are parsed and written
+    together, so the number of Spark jobs does not grow with theirs.
     """
     names = adjacency_text.graph_names(spark, source)
     for name in names:
@@ -36,28 +35,26 @@ def convert_adjacency(
     log.info("quarantined %d lines in %s", rejected.rows, rejected.folder.path)
 
     drafts = files.OwnFolder(spark, target, "_drafts")
-    with scratch_scope():
-        edges = with_edge_ids(adjacency.parse_edges(lines))
-        for part, table in (("edges", edges), ("vertices", adjacency.vertices_of(edges))):
-            _write_per_graph(table, names, drafts.path, part)
+    # A digest stands for each name, since Spark would escape some characters in a folder's name.
+    edges = adjacency.parse_edges(lines.withColumn("graph_name", F.sha2("graph_name", 256)))
+    edges = edges.withColumn("uid", F.monotonically_increasing_id())
+    edges.write.partitionBy("graph_name").parquet(f"{drafts.path}/edges")
+    vertices = adjacency.vertices_of(spark.read.schema(edges.schema).parquet(f"{drafts.path}/edges"))
+    vertices.write.partitionBy("graph_name").parquet(f"{drafts.path}/vertices")
+
+    for name in names:
+        digest = hashlib.sha256(name.encode()).hexdigest()
+        for part, table in (("edges", edges), ("vertices", vertices)):
+            written = f"{drafts.path}/{part}/graph_name={digest}"
+            if not files.exists(spark, written):
+                table.drop("graph_name").limit(0).write.parquet(written)
+            files.move(spark, written, f"{drafts.path}/graphs/{name}/{part}")
     for name in names:
         files.publish(spark, f"{drafts.path}/graphs/{name}", f"{target}/{name}", replace)
     drafts.delete()
     return names
 
 
-def _write_per_graph(table: DataFrame, names: list[str], drafts: str, part: str) -> None:
-    """Split a table by ``graph_name``, in one write, into ``drafts/graphs/<name>/<part>``."""
-    spark = table.sparkSession
-    keyed = table.withColumn("digest", F.sha2("graph_name", 256)).drop("graph_name")
-    keyed.write.partitionBy("digest").parquet(f"{drafts}/{part}")
-    for name in names:
-        written = f"{drafts}/{part}/digest={hashlib.sha256(name.encode()).hexdigest()}"
-        if not files.exists(spark, written):
-            keyed.drop("digest").limit(0).write.parquet(written)
-        files.move(spark, written, f"{drafts}/graphs/{name}/{part}")
-
-
 def write_adjacency_forests(lines: DataFrame, output: str, replace: bool = False) -> DataFrame:
     """Write each graph's forest to ``output/forests/graph=<name>``, and return them as read back.
 

@@ -18,29 +18,35 @@ from spanwood.plans.scratch import materialize
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither valid nor blank, each with a ``reason``."""
     line = F.col("line_text")
-    return lines.where(~text.is_valid(line) & ~text.is_blank(line)).withColumn("reason", text.fault(line))
+    malformed = lines.where(~text.is_valid(line) & ~text.is_blank(line))
+    return malformed.withColumn("reason", text.fault(line))
 
 
 def _entries(lines: DataFrame) -> DataFrame:
-    """A row per entry of a valid line, with its ``place``; one with a null ``dst`` if it has none."""
-    line, entry = F.col("line_text"), F.nullif("entry", F.lit(""))
-    valid = lines.where(text.is_valid(line))
-    split = valid.select(
-        "graph_name", text.line_vertex(line).alias("src"), text.line_entries(line).alias("entries")
+    """A row per entry of a valid line, with its ``place``; one with a null ``dst`` if none."""
+    line, piece = F.col("line_text"), F.col("piece")
+    cut = lines.where(text.is_valid(line)).select(
+        "graph_name", text.line_vertex(line).alias("src"), text.line_pieces(line).alias("pieces")
     )
-    return split.selectExpr("graph_name", "src", "posexplode(entries) AS (place, entry)").select(
+    # For an inner explode Spark would cut each line twice more, to test that it has any pieces.
+    pieces = cut.selectExpr("graph_name", "src", "posexplode_outer(pieces) AS (place, piece)")
+    return pieces.where(text.is_entry(piece) | (F.col("place") == 0)).select(
         "graph_name",
         "src",
-        text.entry_vertex(entry).alias("dst"),
-        text.entry_weight(entry).alias("weight"),
+        text.entry_vertex(piece).alias("dst"),
+        text.entry_weight(piece).alias("weight"),
         "place",
     )
 
 
 def parse_edges(lines: DataFrame) -> DataFrame:
     """``(graph_name, src, dst, weight)`` per entry, and a marker loop per line without entries."""
-    weight = F.coalesce("weight", F.lit(text.LONE_VERTEX_WEIGHT)).alias("weight")
-    return _entries(lines).select("graph_name", "src", F.coalesce("dst", "src").alias("dst"), weight)
+    return _entries(lines).select(
+        "graph_name",
+        "src",
+        F.coalesce("dst", "src").alias("dst"),
+        F.coalesce("weight", F.lit(text.LONE_VERTEX_WEIGHT)).alias("weight"),
+    )
 
 
 def vertices_of(edges: DataFrame) -> DataFrame:

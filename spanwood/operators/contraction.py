@@ -19,8 +19,9 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanwood.functions import kernels
 from spanwood.plans.joins import lookup, lookup_ends
@@ -56,8 +57,7 @@ def count_picked(merges: Stored) -> int:
 def merge_fragments(edges: DataFrame, keep_in: str | None = None) -> Stored:
     """Per end ``id``: the rank of its ``exit``, that edge's ``nearest`` end, its ``fragment``."""
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (id, nearest)", "rank")
-    lightest = F.expr("min(rank) AS node"), F.expr("min_by(nearest, rank) AS nearest")
-    picks = materialize(ends.groupBy("id").agg(*lightest))
+    picks = materialize(ends.groupBy("id").agg(F.min("rank").alias("node"), _nearest_end(edges)))
     # Each picked edge points to the edge picked at its far end; only a core points to itself.
     far_picks = picks.df.selectExpr("id AS nearest", "node AS next")
     pointers = lookup(picks.df, far_picks, "nearest", picks.rows)
@@ -78,7 +78,7 @@ def contract_once(edges: DataFrame, keep_in: str | None = None) -> Round:
     )
     remainder = materialize(crossing.groupBy("a", "b").agg(F.expr("min(rank) AS rank")), keep_in)
     seconds = time.perf_counter() - started
-    log.info("round picked %d edges, left %d: %.3f s", count_picked(merges), remainder.rows, seconds)
+    log.info("round chose %d edges, left %d: %.3f s", count_picked(merges), remainder.rows, seconds)
     return Round(merges, remainder, seconds)
 
 
@@ -177,6 +177,22 @@ def picked_ranks(merges: DataFrame) -> DataFrame:
     return merges.where("exit != fragment OR id < nearest").selectExpr("exit AS rank")
 
 
+def _nearest_end(edges: DataFrame) -> Column:
+    """The aggregate that finds the ``nearest`` end of each ``id``'s lowest-ranked edge.
+
+    Spark aggregates by hashing only into fixed-width values, and would sort all rows for a struct.
+    So a struct is taken field by field, and a field ``graph``, which both ends share, from ``id``.
+    """
+    kind = edges.schema["a"].dataType
+    if not isinstance(kind, StructType):
+        return F.min_by("nearest", "rank").alias("nearest")
+    fields = [
+        F.col("id.graph") if name == "graph" else F.min_by(f"nearest.{name}", "rank").alias(name)
+        for name in kind.names
+    ]
+    return F.struct(*fields).alias("nearest")
+
+
 def _thin_out(edges: Stored, n_vertices: int, keep_in: str | None) -> Stored:
     """Drop edges of a dense graph that are the heaviest on some cycle; no round would pick them.
 

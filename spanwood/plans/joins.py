@@ -111,8 +111,8 @@ def _salts(df: DataFrame) -> int:
 
 
 def _scatter(df: DataFrame, salt: str, spread: Column) -> DataFrame:
-    """The salt depends on the row alone, so a task that is run again sends it the same way."""
-    return df.withColumn(salt, F.pmod(F.hash(*df.columns), spread))
+    """Salt by content and partition: copies of a row part, and a task run again salts alike."""
+    return df.withColumn(salt, F.pmod(F.hash(*df.columns, F.spark_partition_id()), spread))
 
 
 def _copy(df: DataFrame, salt: str, spread: Column) -> DataFrame:

@@ -49,7 +49,7 @@ def follow_pointers(
         resolved = follow_pointers(inner, rows, sums, level=level + 1)
     else:
         finish = partial(kernels.chain_ends, sums=list(sums))
-        resolved = inner.coalesce(1).mapInArrow(finish, inner.schema)
+        resolved = inner.repartition(1).mapInArrow(finish, inner.schema)
     return _advance(nodes, resolved, rows, sums)
 
 

@@ -8,7 +8,7 @@ true sizes. Its row count comes from the write itself, so loops need no counting
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -87,13 +87,26 @@ def materialize(df: DataFrame, keep_in: str | None = None, **totals: str) -> Sto
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[Stored]]:
     """Delete the intermediate tables made inside the block when it ends."""
     made: list[Stored] = []
     token = _open_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _open_scope.reset(token)
         for stored in made:
             stored.discard()
+
+
+def keeping_only_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Call ``compute``, then delete the intermediate tables that its result does not read."""
+    outer = _open_scope.get()
+    with scratch_scope() as made:
+        result = compute()
+        read = {file.rsplit("/", 2)[-2] for file in result.inputFiles()} if made else set()
+        needed = [stored for stored in made if stored.folder.name in read]
+        made[:] = [stored for stored in made if stored.folder.name not in read]
+    if outer is not None:
+        outer.extend(needed)
+    return result

@@ -1,5 +1,37 @@
-"""Ready-made analyses. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
+"""Ready-made analyses. Each takes a session and a folder of Parquet tables, and gives a DataFrame.
 
 Where plain SQL can state a result, a ``*_SQL`` constant beside the query does so in DuckDB's
 dialect; the tests hold the two against each other.
 """
+
+from spanwood.queries import (
+    adjacency,
+    changes,
+    clusters,
+    derived_graphs,
+    edges,
+    forests,
+    groups,
+    learning,
+    pairs,
+    profile,
+    rewrites,
+    trees,
+)
+from spanwood.queries.catalog import QUERIES
+
+__all__ = [
+    "QUERIES",
+    "adjacency",
+    "changes",
+    "clusters",
+    "derived_graphs",
+    "edges",
+    "forests",
+    "groups",
+    "learning",
+    "pairs",
+    "profile",
+    "rewrites",
+    "trees",
+]

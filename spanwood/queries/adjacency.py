@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanwood.jobs import conversion
 from spanwood.operators import adjacency, audits
 from spanwood.plans.scratch import new_output_folder
+from spanwood.queries.catalog import query
 from spanwood.sources.tables import read_graph_tables, read_table
 
 
@@ -14,28 +15,33 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "adjacency_lines").select("line_id", "graph_name", "line_text")
 
 
+@query
 def adjacency_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """The malformed lines, each with what its owner has to repair."""
     return adjacency.rejected_lines(_lines(spark, tables))
 
 
+@query
 def adjacency_vertices(spark: SparkSession, tables: str) -> DataFrame:
     """Each graph's vertices, also those that are only neighbours, with their lines and entries."""
     return adjacency.vertex_line_counts(_lines(spark, tables))
 
 
+@query
 def adjacency_forests(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The minimum spanning forest of every graph, straight from its text; stored in ``output``."""
     output = output or new_output_folder(spark, "adjacency-forests")
     return conversion.write_adjacency_forests(_lines(spark, tables), output)
 
 
+@query
 def claimed_totals_check(spark: SparkSession, tables: str, tolerance: float = 0.00005) -> DataFrame:
     """Each graph's forest weight against the figure noted for it, by default to four decimals."""
     totals = adjacency.forest_totals(_lines(spark, tables))
     return audits.check_claims(totals, read_table(spark, tables, "claimed_totals"), tolerance)
 
 
+@query
 def export_adjacency_files(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:

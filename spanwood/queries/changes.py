@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spanwood.jobs.link_store import LinkStore
 from spanwood.operators.changes import weekly_forests
 from spanwood.plans.scratch import new_output_folder
+from spanwood.queries.catalog import query
 from spanwood.queries.common_sql import LINKS
 from spanwood.sources.tables import read_edge_table, read_table
 
 
+@query
 def merge_edge_changes(
     spark: SparkSession, tables: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -35,6 +37,7 @@ UNION ALL SELECT lo, hi, weight, NULL FROM links ANTI JOIN deciding USING (lo, h
 """
 
 
+@query
 def weekly_forest_history(spark: SparkSession, tables: str) -> DataFrame:
     """The size and cost of the minimum spanning forest at the end of each week with changes."""
     return weekly_forests(read_edge_table(spark, tables), read_table(spark, tables, "edge_changes"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanwood.operators import clusters, components, density, fragments, summaries
 from spanwood.operators.edges import usable_edges
 from spanwood.operators.forest import minimum_spanning_forest
+from spanwood.queries.catalog import query
 from spanwood.queries.common_sql import USABLE, VERTICES, components_of
 from spanwood.sources.tables import read_edge_table, read_graph_tables
 
@@ -16,6 +17,7 @@ CLUSTER_THRESHOLD = 0.25
 SWEEP_THRESHOLDS = (0.05, 0.1, 0.2, 0.3, 0.5, 1.0)
 
 
+@query
 def connected_components(spark: SparkSession, tables: str) -> DataFrame:
     """Every vertex with the least id that it can reach."""
     graph = read_graph_tables(spark, tables)
@@ -29,21 +31,25 @@ SELECT id, component FROM components
 """
 
 
+@query
 def component_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Each component's size and links, and the cost and heaviest edge of its spanning tree."""
     return summaries.component_summary(read_graph_tables(spark, tables))
 
 
+@query
 def lightest_edge_roots(spark: SparkSession, tables: str) -> DataFrame:
     """Every vertex with its nearest neighbour, and the mutual pair that following those leads to."""
     return fragments.lightest_edge_roots(read_graph_tables(spark, tables))
 
 
+@query
 def fragment_hierarchy(spark: SparkSession, tables: str) -> DataFrame:
     """The contraction rounds as a multi-level clustering of all vertices."""
     return fragments.fragment_hierarchy(read_graph_tables(spark, tables))
 
 
+@query
 def threshold_clusters(
     spark: SparkSession, tables: str, threshold: float = CLUSTER_THRESHOLD
 ) -> DataFrame:
@@ -60,6 +66,7 @@ FROM components
 """
 
 
+@query
 def threshold_sweep(
     spark: SparkSession, tables: str, thresholds: Sequence[float] = SWEEP_THRESHOLDS
 ) -> DataFrame:
@@ -67,17 +74,20 @@ def threshold_sweep(
     return clusters.threshold_sweep(read_graph_tables(spark, tables), thresholds)
 
 
+@query
 def split_into_clusters(spark: SparkSession, tables: str, mean_size: int = 5) -> DataFrame:
     """One cluster per ``mean_size`` vertices, made by cutting the forest's heaviest edges."""
     return clusters.split_into_clusters(read_graph_tables(spark, tables), mean_size)
 
 
+@query
 def single_linkage_dendrogram(spark: SparkSession, tables: str) -> DataFrame:
     """The whole merge tree, from which the clusters at any limit can be read."""
     merges = clusters.dendrogram(minimum_spanning_forest(read_edge_table(spark, tables)))
     return merges.select("merge_no", "uid", "weight", "cluster_size", "parent_merge_no")
 
 
+@query
 def density_clusters(
     spark: SparkSession, tables: str, neighbours: int = 3, min_size: int = 10
 ) -> DataFrame:

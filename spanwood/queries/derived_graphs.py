@@ -11,9 +11,11 @@ from spanwood.operators.forest import forests_per_graph
 from spanwood.operators.variants import bipartite_forest
 from spanwood.plans.joins import lookup, lookup_ends
 from spanwood.plans.scratch import materialize
+from spanwood.queries.catalog import query
 from spanwood.sources.tables import read_table
 
 
+@query
 def supplier_part_forest(spark: SparkSession, tables: str) -> DataFrame:
     """The cheapest offers that connect all suppliers and parts which ``lineitem`` connects."""
     offers = read_table(spark, tables, "lineitem").selectExpr(
@@ -22,6 +24,7 @@ def supplier_part_forest(spark: SparkSession, tables: str) -> DataFrame:
     return bipartite_forest(offers, "suppkey", "partkey")
 
 
+@query
 def nation_trade_forest(spark: SparkSession, tables: str) -> DataFrame:
     """The cheapest trades that connect the nations, for ``graph_scope`` 'all' and per 'region'."""
     trades = materialize(_cheapest_trades(spark, tables)).df
@@ -53,6 +56,7 @@ def _cheapest_trades(spark: SparkSession, tables: str) -> DataFrame:
     return trades.where("src != dst").groupBy(*sorted_ends()).agg(F.min("weight").alias("weight"))
 
 
+@query
 def approx_embedding_tree(spark: SparkSession, tables: str, slack: float = 0.1) -> DataFrame:
     """A tree over all embeddings whose length is meant to be within ``slack`` of the least."""
     vectors = read_table(spark, tables, "embeddings")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwood.operators import directions, edges
+from spanwood.queries.catalog import query
 from spanwood.queries.common_sql import USABLE
 from spanwood.sources.tables import read_edge_table, read_table
 
 
+@query
 def drop_self_loops(spark: SparkSession, tables: str) -> DataFrame:
     """Edge rows between two different vertices. Markers of lone vertices are self-loops too."""
     return edges.drop_self_loops(read_edge_table(spark, tables))
@@ -17,6 +19,7 @@ def drop_self_loops(spark: SparkSession, tables: str) -> DataFrame:
 DROP_SELF_LOOPS_SQL = "SELECT uid, src, dst, weight FROM graph_edges WHERE src <> dst"
 
 
+@query
 def forward_edges(spark: SparkSession, tables: str) -> DataFrame:
     """Half of a graph that is stored both ways: the rows from the smaller id to the larger."""
     return edges.forward_edges(read_edge_table(spark, tables))
@@ -25,6 +28,7 @@ def forward_edges(spark: SparkSession, tables: str) -> DataFrame:
 FORWARD_EDGES_SQL = "SELECT uid, src, dst, weight FROM graph_edges WHERE src < dst"
 
 
+@query
 def canonical_edges(spark: SparkSession, tables: str) -> DataFrame:
     """The lightest row of every link, in whichever direction and however often it is stored."""
     return edges.canonical_edges(read_edge_table(spark, tables))
@@ -37,6 +41,7 @@ FROM usable GROUP BY lo, hi
 """
 
 
+@query
 def edge_ranks(spark: SparkSession, tables: str) -> DataFrame:
     """Dense, repeatable edge ids that follow the weight order and leave no tie."""
     return edges.rank_edges(read_edge_table(spark, tables))
@@ -49,6 +54,7 @@ FROM usable
 """
 
 
+@query
 def lightest_out_edge(spark: SparkSession, tables: str) -> DataFrame:
     """Each vertex's lightest outgoing row."""
     return edges.lightest_out_edges(read_edge_table(spark, tables))
@@ -61,6 +67,7 @@ QUALIFY row_number() OVER (PARTITION BY src ORDER BY weight, dst, uid) = 1
 """
 
 
+@query
 def fetch_plan_edges(spark: SparkSession, tables: str) -> DataFrame:
     """The stored rows behind the uids that each named plan lists."""
     plans = read_table(spark, tables, "edge_plans").select("plan_name", "uid").dropna()
@@ -74,6 +81,7 @@ FROM edge_plans JOIN graph_edges USING (uid) WHERE plan_name IS NOT NULL
 """
 
 
+@query
 def reciprocal_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Rows matched with the rows that run back between the same vertices, naming the heavier."""
     return directions.reciprocal_pairs(read_edge_table(spark, tables))
@@ -88,6 +96,7 @@ WHERE up.src < up.dst
 """
 
 
+@query
 def break_two_cycles(spark: SparkSession, tables: str) -> DataFrame:
     """The usable rows that are left once every link keeps only its lighter direction."""
     return directions.break_two_cycles(read_edge_table(spark, tables))
@@ -100,6 +109,7 @@ WHERE uid NOT IN (SELECT uid_to_delete FROM ({RECIPROCAL_PAIRS_SQL}))
 """
 
 
+@query
 def symmetry_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Links that are not stored in both directions with one weight."""
     return directions.asymmetric_links(read_edge_table(spark, tables))

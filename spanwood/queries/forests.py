@@ -8,9 +8,11 @@ from spanwood.jobs import forests
 from spanwood.jobs.resumable import ResumableForest
 from spanwood.operators import audits, forest, fragments, steiner, variants
 from spanwood.plans.scratch import new_output_folder
+from spanwood.queries.catalog import query
 from spanwood.sources.tables import read_edge_table, read_graph_tables, read_table
 
 
+@query
 def spanning_forest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored rows that form the minimum spanning forest, written as a graph to ``output``."""
     output = output or new_output_folder(spark, "forest")
@@ -18,6 +20,7 @@ def spanning_forest(spark: SparkSession, tables: str, output: str | None = None)
     return spark.read.parquet(f"{output}/edges")
 
 
+@query
 def spanning_forest_restart(
     spark: SparkSession, tables: str, output: str | None = None, pause_after: int = 1
 ) -> DataFrame:
@@ -29,33 +32,39 @@ def spanning_forest_restart(
     return spark.read.parquet(f"{output}/forest")
 
 
+@query
 def forest_round_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """How the forest grows and the graph shrinks in each contraction round. Times are logged."""
     return fragments.round_metrics(read_graph_tables(spark, tables)).drop("seconds")
 
 
+@query
 def maximum_spanning_forest(spark: SparkSession, tables: str) -> DataFrame:
     """The strongest backbone, for weights that mean capacity or similarity."""
     return forest.maximum_spanning_forest(read_edge_table(spark, tables)).edges.drop("rank")
 
 
+@query
 def forest_with_pinned_edges(spark: SparkSession, tables: str) -> DataFrame:
     """The edges that are built already, and the cheapest ones that complete the network."""
     pinned = read_table(spark, tables, "pinned_edges")
     return variants.forest_with_pinned(read_edge_table(spark, tables), pinned)
 
 
+@query
 def backup_forests(spark: SparkSession, tables: str, layers: int = 3) -> DataFrame:
     """Successive forests that stay as connected as the graph after ``layers - 1`` link failures."""
     return variants.layered_forests(read_edge_table(spark, tables), layers)
 
 
+@query
 def mutual_reachability_forest(spark: SparkSession, tables: str, neighbours: int = 3) -> DataFrame:
     """The forest under weights that are raised where the graph is sparse, to resist noise."""
     found = variants.mutual_reachability_forest(read_edge_table(spark, tables), neighbours)
     return found.edges.drop("rank")
 
 
+@query
 def forest_repair(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the forest in ``output``, repair it for the retired rows, and list what changed."""
     edges = read_edge_table(spark, tables)
@@ -64,12 +73,14 @@ def forest_repair(spark: SparkSession, tables: str, output: str | None = None) -
     return forests.repair_forest(table, edges, read_table(spark, tables, "retired_edges"))
 
 
+@query
 def plan_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each proposed plan is valid, free of cycles, spanning and of minimum weight."""
     plans = read_table(spark, tables, "edge_plans")
     return audits.audit_plans(read_edge_table(spark, tables), plans)
 
 
+@query
 def approx_steiner_forest(spark: SparkSession, tables: str) -> DataFrame:
     """Edges that connect the labelled vertices, through any others, within twice the least cost."""
     terminals = read_table(spark, tables, "vertex_labels")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanwood.operators import groups
 from spanwood.plans.scratch import Stored
+from spanwood.queries.catalog import query
 from spanwood.sources.tables import read_edge_table, read_table
 
 _CROSSING = """
@@ -25,6 +26,7 @@ def _edges_and_groups(spark: SparkSession, tables: str) -> tuple[DataFrame, Stor
     return read_edge_table(spark, tables), groups.group_map(assignments)
 
 
+@query
 def contract_edges(spark: SparkSession, tables: str) -> DataFrame:
     """The rows between two groups, with the groups in place of their ends."""
     between = groups.edges_between_groups(*_edges_and_groups(spark, tables))
@@ -34,6 +36,7 @@ def contract_edges(spark: SparkSession, tables: str) -> DataFrame:
 EDGES_BETWEEN_GROUPS_SQL = f"WITH {_CROSSING} SELECT * FROM crossing"
 
 
+@query
 def lightest_exit_per_group(spark: SparkSession, tables: str) -> DataFrame:
     """Each group's size and its lightest edge to another group."""
     return groups.lightest_exits(*_edges_and_groups(spark, tables))
@@ -54,11 +57,13 @@ LEFT JOIN exits USING (group_id)
 """
 
 
+@query
 def group_backbone_forest(spark: SparkSession, tables: str) -> DataFrame:
     """The cheapest stored rows that connect the groups with each other."""
     return groups.backbone_forest(*_edges_and_groups(spark, tables))
 
 
+@query
 def forest_within_groups(spark: SparkSession, tables: str) -> DataFrame:
     """A minimum spanning forest inside every group."""
     return groups.forests_within_groups(*_edges_and_groups(spark, tables))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanwood.operators import labels, weight_model
 from spanwood.plans.scratch import materialize
+from spanwood.queries.catalog import query
 from spanwood.sources.tables import read_edge_table, read_graph_tables, read_table
 
 log = logging.getLogger(__name__)
@@ -16,12 +17,14 @@ log = logging.getLogger(__name__)
 CANDIDATE_THRESHOLDS = (0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5)
 
 
+@query
 def seeded_forest_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Every vertex with the training vertex whose tree reaches it most cheaply, and its class."""
     seeds = labels.training_classes(read_table(spark, tables, "vertex_labels"))
     return labels.seeded_labels(read_graph_tables(spark, tables), seeds)
 
 
+@query
 def learn_cut_threshold(
     spark: SparkSession, tables: str, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:
@@ -30,6 +33,7 @@ def learn_cut_threshold(
     return labels.score_thresholds(read_edge_table(spark, tables), known, thresholds)
 
 
+@query
 def predict_vertex_labels(spark: SparkSession, tables: str) -> DataFrame:
     """A class for every vertex, learnt from the training fold. The test accuracy is logged."""
     known = read_table(spark, tables, "vertex_labels")
@@ -39,6 +43,7 @@ def predict_vertex_labels(spark: SparkSession, tables: str) -> DataFrame:
     return predictions
 
 
+@query
 def predict_link_weights(spark: SparkSession, tables: str) -> DataFrame:
     """A weight for every link, measured or not. The error on the measured ones is logged."""
     predictions = weight_model.predict_weights(read_edge_table(spark, tables))

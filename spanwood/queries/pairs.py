@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanwood.operators import changes, components, paths
 from spanwood.operators.edges import links
 from spanwood.operators.forest import LINK_ORDER, spanning_forest
+from spanwood.queries.catalog import query
 from spanwood.queries.common_sql import USABLE, VERTICES, components_of
 from spanwood.sources.tables import read_edge_table, read_graph_tables, read_table
 
@@ -15,6 +16,7 @@ def _pairs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "vertex_pairs").select("pair_id", "src", "dst")
 
 
+@query
 def pair_connectivity(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each pair is connected now, and whether it still is without the retired rows."""
     graph, retired = read_graph_tables(spark, tables), read_table(spark, tables, "retired_edges")
@@ -36,6 +38,7 @@ FROM vertex_pairs LEFT JOIN labels a ON a.id = src LEFT JOIN labels b ON b.id =
 """
 
 
+@query
 def pair_bottlenecks(spark: SparkSession, tables: str) -> DataFrame:
     """The least weight limit under which each pair can still reach each other."""
     forest = spanning_forest(links(read_edge_table(spark, tables)), LINK_ORDER)
@@ -43,11 +46,13 @@ def pair_bottlenecks(spark: SparkSession, tables: str) -> DataFrame:
     return answers.drop("src", "dst")
 
 
+@query
 def pair_forest_paths(spark: SparkSession, tables: str) -> DataFrame:
     """The length and the cost of each pair's route over the minimum spanning forest."""
     return paths.route_pairs(read_graph_tables(spark, tables), _pairs(spark, tables))
 
 
+@query
 def pair_first_connected(spark: SparkSession, tables: str) -> DataFrame:
     """The moment when the links announced in the change feed first connected each pair."""
     feed = read_table(spark, tables, "edge_changes")

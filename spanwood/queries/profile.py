@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwood.operators import estimates, profile
+from spanwood.queries.catalog import query
 from spanwood.queries.common_sql import LINKS, USABLE, VERTICES
 from spanwood.sources.tables import read_edge_table, read_graph_tables
 
 
+@query
 def graph_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of vertices, rows and links, and the total and range of the finite weights."""
     return profile.graph_profile(read_graph_tables(spark, tables))
@@ -31,6 +33,7 @@ FROM graph_edges
 """
 
 
+@query
 def complete_vertex_set(spark: SparkSession, tables: str) -> DataFrame:
     """Every vertex with where it occurs, which shows unlisted ends and unused vertices."""
     return profile.vertex_roles(read_graph_tables(spark, tables))
@@ -46,6 +49,7 @@ FROM vertices
 """
 
 
+@query
 def vertex_degrees(spark: SparkSession, tables: str) -> DataFrame:
     """Each vertex's rows out and in and its distinct neighbours, to find hubs and lone vertices."""
     return profile.vertex_degrees(read_graph_tables(spark, tables))
@@ -63,11 +67,13 @@ FROM vertices LEFT JOIN ends USING (id) GROUP BY id
 """
 
 
+@query
 def approx_graph_size(spark: SparkSession, tables: str) -> DataFrame:
     """The usable rows, and estimates of their distinct ends and links, from a single scan."""
     return estimates.estimate_size(read_edge_table(spark, tables))
 
 
+@query
 def approx_weight_quantiles(
     spark: SparkSession, tables: str, percent_points: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
@@ -75,16 +81,19 @@ def approx_weight_quantiles(
     return estimates.weight_quantiles(read_edge_table(spark, tables), percent_points)
 
 
+@query
 def approx_hub_vertices(spark: SparkSession, tables: str, share: float = 0.002) -> DataFrame:
     """The vertices that are an end of at least ``share`` of the usable rows."""
     return estimates.hub_vertices(read_edge_table(spark, tables), share)
 
 
+@query
 def approx_component_count(spark: SparkSession, tables: str, tolerance: float = 0.01) -> DataFrame:
     """The number of connected components, to within ``tolerance`` times the number of vertices."""
     return estimates.estimate_component_count(read_graph_tables(spark, tables), tolerance)
 
 
+@query
 def approx_forest_weight(spark: SparkSession, tables: str) -> DataFrame:
     """The weight of the minimum spanning forest of the finite edges, to within 1.5%."""
     return estimates.estimate_forest_weight(read_edge_table(spark, tables))

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanwood.jobs import rewrites
 from spanwood.plans.scratch import new_output_folder
+from spanwood.queries.catalog import query
 from spanwood.sources.tables import read_edge_table, read_graph_tables, read_table
 
 
+@query
 def validate_graph(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the clean graph, and return the quarantined rows with their reasons."""
     output = output or new_output_folder(spark, "validated")
@@ -29,6 +31,7 @@ FROM graph_edges WHERE reason IS NOT NULL
 """
 
 
+@query
 def remove_retired_edges(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the edge table without its retired rows."""
     output = output or new_output_folder(spark, "remaining-edges")
@@ -42,6 +45,7 @@ SELECT uid, src, dst, weight FROM graph_edges ANTI JOIN retired_edges USING (uid
 """
 
 
+@query
 def symmetrize_graph(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the graph with each link once in each direction, under fresh uids."""
     output = output or new_output_folder(spark, "symmetric")
@@ -49,6 +53,7 @@ def symmetrize_graph(spark: SparkSession, tables: str, output: str | None = None
     return spark.read.parquet(f"{output}/edges")
 
 
+@query
 def contraction_round(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the smaller graph that is left when every vertex merges along its lightest edge."""
     output = output or new_output_folder(spark, "coarsened")
@@ -58,6 +63,7 @@ def contraction_round(spark: SparkSession, tables: str, output: str | None = Non
     )
 
 
+@query
 def largest_component_graph(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:

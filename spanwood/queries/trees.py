@@ -9,6 +9,7 @@ from spanwood.operators.components import lone_vertices
 from spanwood.operators.edges import links
 from spanwood.operators.forest import LINK_ORDER, spanning_forest
 from spanwood.plans.scratch import Stored
+from spanwood.queries.catalog import query
 from spanwood.sources.tables import read_edge_table, read_graph_tables
 
 
@@ -16,6 +17,7 @@ def _rooted(edges: DataFrame) -> Stored:
     return trees.root_forest(spanning_forest(links(edges), LINK_ORDER))
 
 
+@query
 def rooted_forest(spark: SparkSession, tables: str) -> DataFrame:
     """The forest as a hierarchy: each vertex's root, parent, depth and the size of its subtree."""
     graph = read_graph_tables(spark, tables)
@@ -24,6 +26,7 @@ def rooted_forest(spark: SparkSession, tables: str) -> DataFrame:
     return linked.union(lone_vertices(graph, tree).selectExpr("id", "id", "NULL", "0", "1"))
 
 
+@query
 def forest_tour(spark: SparkSession, tables: str) -> DataFrame:
     """The vertices of each tree in the order of a round trip, which keeps near ones together."""
     graph = read_graph_tables(spark, tables)
@@ -32,28 +35,33 @@ def forest_tour(spark: SparkSession, tables: str) -> DataFrame:
     return trees.preorder_tour(tree).union(lone)
 
 
+@query
 def tree_diameters(spark: SparkSession, tables: str) -> DataFrame:
     """How stretched each tree is, and its most central vertex."""
     measured = trees.diameters(_rooted(read_edge_table(spark, tables)))
     return measured.withColumnRenamed("root", "component")
 
 
+@query
 def replacement_edges(spark: SparkSession, tables: str) -> DataFrame:
     """For each forest edge, the cheapest edge that restores the connection if its link fails."""
     return resilience.replacement_edges(read_edge_table(spark, tables))
 
 
+@query
 def non_forest_slack(spark: SparkSession, tables: str) -> DataFrame:
     """For each link outside the forest, the edge and the weight it must undercut to get in."""
     slack = resilience.non_forest_slack(read_edge_table(spark, tables))
     return slack.select("lo", "hi", "weight", "displaced_uid", "displaced_weight")
 
 
+@query
 def bridge_links(spark: SparkSession, tables: str) -> DataFrame:
     """The links that every spanning forest needs, and how many vertices lie on either side."""
     return resilience.bridges(read_edge_table(spark, tables))
 
 
+@query
 def cut_vertices(spark: SparkSession, tables: str) -> DataFrame:
     """The vertices whose failure no spanning tree can route around."""
     return resilience.cut_vertices(read_edge_table(spark, tables))

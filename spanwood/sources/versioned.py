@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanwood.plans.scratch import materialize
+from spanwood.plans.scratch import Stored, materialize
 from spanwood.sources import files
 
 MAX_PATCHES = 8
+KEPT_VERSIONS = 20
 
 Parts = dict[str, int]
 
@@ -22,7 +23,10 @@ class VersionedTable:
     A version exists once its file does, so readers never see half a change, and parts that a failed
     attempt left behind are ignored. Committing a version a second time does nothing, which makes a
     replayed batch harmless. Version 0 is the starting content, empty unless it is committed; later
-    versions are consecutive. There must be one writer at a time. Old versions stay readable.
+    versions are consecutive. There must be one writer at a time.
+
+    The last ``KEPT_VERSIONS`` stay readable. Parts that only older ones need are deleted by the
+    object that wrote them; those of earlier runs are left alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
@@ -30,6 +34,8 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self._written: dict[str, Stored] = {}
+        self._last_listed: dict[str, int] = {}
 
     def has(self, version: int) -> bool:
         return files.exists(self.spark, self._listing_path(version))
@@ -96,6 +102,7 @@ class VersionedTable:
         if not part.rows:
             part.discard()
             return {}
+        self._written[part.folder.name] = part
         return {part.folder.name: part.rows}
 
     def _parts(self, version: int) -> tuple[Parts, Parts]:
@@ -107,7 +114,13 @@ class VersionedTable:
         return {}, {}
 
     def _commit(self, version: int, base: Parts, patches: Parts) -> None:
-        files.write_json(self.spark, self._listing_path(version), {"base": base, "patches": patches})
+        listing = {"base": base, "patches": patches}
+        files.write_json(self.spark, self._listing_path(version), listing)
+        self._last_listed |= {name: version for name in base | patches if name in self._written}
+        for name, listed in list(self._last_listed.items()):
+            if listed <= version - KEPT_VERSIONS:
+                self._written.pop(name).discard()
+                del self._last_listed[name]
 
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

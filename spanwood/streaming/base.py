@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from spanwood.plans.scratch import materialize, scratch_scope
 from spanwood.sources.versioned import VersionedTable
 
+# No watermark bounds the state, so it has to be able to outgrow the executors' memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_files(
     spark: SparkSession, inbox: str, schema: str, max_bytes_per_batch: int | None = None
@@ -22,11 +32,11 @@ def arriving_files(
 
 
 class StreamJob(ABC):
-    """Folds a stream into versioned tables under ``output``, where its offsets are kept too.
+    """Folds a stream into versioned tables under ``output``, where its progress is kept too.
 
-    The tables are the only state, so it may grow beyond executor memory and no late row is ever
-    dropped. Batch ``n`` reads version ``n`` of each table and commits version ``n + 1``. If the job
-    is lost between two commits, Spark replays the batch and only the missing ones are made.
+    Batch ``n`` reads version ``n`` of each table and commits version ``n + 1``. If the job is lost
+    between two commits, Spark replays the batch and only the missing ones are made. There is no
+    watermark: a row counts however late it comes.
     """
 
     input_schema: str
@@ -35,6 +45,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming operators, if any, whose updated rows make up the batches to ``apply``."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Commit ``version`` of every table, from ``version - 1`` and the batch."""
@@ -48,9 +62,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume from saved progress. Keywords are those of ``writeStream.trigger``."""
-        writer = stream.writeStream.foreachBatch(self._apply_once)
-        writer = writer.option("checkpointLocation", f"{self.output}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = (
+            self.transform(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._apply_once)
+            .option("checkpointLocation", f"{self.output}/progress")
+        )
+        with _unless_set(stream.sparkSession, STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str, max_bytes_per_batch: int | None = None) -> None:
         """Take in the files that have arrived under ``inbox`` since the last run, then stop."""
@@ -58,8 +77,21 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        # The source is read once, and the work continues in the job's own session.
+        # The batch is computed once, and the work continues in the job's own session.
         with scratch_scope():
             stored = materialize(batch)
             rows = self.spark.read.schema(batch.schema).parquet(stored.folder.path)
             self.apply(rows, batch_id + 1)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks, for a query that starts within the block."""
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)

@@ -1,4 +1,4 @@
-"""Running summaries of a link change feed."""
+"""Running summaries of a link change feed, as streaming aggregates that are upserted to a table."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spanwood.operators.changes import CHANGE_SCHEMA, announced_links
 from spanwood.operators.edges import argmin
-from spanwood.plans.scratch import materialize
 from spanwood.streaming.base import StreamJob
 
 HOURLY_COUNTS = {
@@ -16,14 +15,13 @@ HOURLY_COUNTS = {
     "n_other": "NOT (op <=> 'upsert' OR op <=> 'delete')",
     "n_late": "logged_at > changed_at + INTERVAL 1 HOUR",
 }
-OFFER_ORDER = ("weight", "neighbour", "change_id")
 
 
 class HourlyChanges(StreamJob):
     """Keeps ``hours``: the changes per hour of event time, by kind, and how many were logged late.
 
-    A redelivered change counts once and a late one corrects its hour, however late. A watermark
-    could promise neither, so the ids counted so far are kept in the table ``seen``.
+    A redelivered change counts once and a late one corrects its hour, however late. The price is
+    that the state holds every change id.
     """
 
     input_schema = CHANGE_SCHEMA
@@ -32,22 +30,16 @@ class HourlyChanges(StreamJob):
         super().__init__(spark, output)
         counts = ", ".join(f"{name} bigint" for name in HOURLY_COUNTS)
         self.hours = self.table("hours", f"window_start timestamp_ntz, {counts}", "window_start")
-        self.seen = self.table("seen", "change_id bigint")
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        dated = batch.where("changed_at IS NOT NULL")
-        changes = dated.select("change_id", "changed_at", "logged_at", "op").distinct()
-        # Where ids grow with time, their range lets the scan skip nearly all that were seen.
-        least, greatest = dated.selectExpr("min(change_id)", "max(change_id)").first()
-        seen = self.seen.read(version - 1).where(F.col("change_id").between(least, greatest))
-        new = materialize(changes.join(seen, "change_id", "left_anti")).df
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        dated = stream.where("changed_at IS NOT NULL").drop("src", "dst", "weight")
+        # Copies are equal in all columns, so it does not matter which of them is kept.
+        hours = dated.dropDuplicates(["change_id"]).groupBy(F.window("changed_at", "1 hour"))
         counts = [F.expr(f"count_if({test}) AS {name}") for name, test in HOURLY_COUNTS.items()]
-        added = new.groupBy(F.window("changed_at", "1 hour").start.alias("window_start")).agg(*counts)
-        earlier = self.hours.read(version - 1).join(added, "window_start", "left_semi")
-        sums = [F.sum(name).alias(name) for name in HOURLY_COUNTS]
-        self.hours.upsert(added.unionByName(earlier).groupBy("window_start").agg(*sums), version)
-        self.seen.append(new, version)
+        return hours.agg(*counts).selectExpr("window.start AS window_start", *HOURLY_COUNTS)
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self.hours.upsert(batch, version)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -63,13 +55,14 @@ class LightestOffers(StreamJob):
         schema = "id bigint, neighbour bigint, weight double, change_id bigint"
         self.offers = self.table("offers", schema, "id")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        offers = announced_links(batch).selectExpr(
-            "stack(2, lo, hi, hi, lo) AS (id, neighbour)", "weight", "change_id", "true AS is_new"
+    def transform(self, stream: DataFrame) -> DataFrame:
+        offers = announced_links(stream).selectExpr(
+            "stack(2, lo, hi, hi, lo) AS (id, neighbour)", "weight", "change_id"
         )
-        held = self.offers.read(version - 1).join(offers.select("id").distinct(), "id", "left_semi")
-        both = offers.unionByName(held.withColumn("is_new", F.lit(False)))
-        self.offers.upsert(argmin(both, ["id"], (*OFFER_ORDER, "is_new")).where("is_new"), version)
+        return argmin(offers, ["id"], ("weight", "neighbour", "change_id"))
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self.offers.upsert(batch, version)
 
     def result(self) -> DataFrame:
         return self.offers.read()

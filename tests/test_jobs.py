@@ -13,6 +13,7 @@ from spanwood.jobs import forests, rewrites
 from spanwood.jobs.link_store import LinkStore
 from spanwood.jobs.resumable import ResumableForest
 from spanwood.plans import limits
+from spanwood.sources import versioned
 from spanwood.sources.graph_folder import read_graph, write_graph
 from spanwood.sources.tables import read_edge_table, read_graph_tables, read_table
 from spanwood.sources.versioned import MAX_PATCHES, VersionedTable
@@ -158,3 +159,15 @@ def test_a_versioned_table_folds_its_patches_and_keeps_its_history(spark, output
     assert_rows(table.read(2).where("value > 0"), [(1, 1), (2, 2), (3, 2)])
     with pytest.raises(ValueError, match="no version"):
         table.append(table.read(), last + 2)
+
+
+def test_a_versioned_table_deletes_only_its_own_outdated_parts(spark, output, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
+    VersionedTable(spark, output, "id bigint").replace(spark.range(1), version=0)
+    table = VersionedTable(spark, output, "id bigint")
+    table.replace(spark.range(2), version=1)
+    table.replace(spark.range(3), version=2)
+    for version in (3, 4, 5):
+        table.append(spark.range(1), version)
+    assert [table.read(version).count() for version in (0, 4, 5)] == [1, 5, 6]
+    assert len(os.listdir(f"{output}/parts")) == 5

@@ -16,7 +16,7 @@ from spanwood.plans.joins import lookup, tiled_join
 from spanwood.plans.ordering import with_position, with_running_totals
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.ranges import aggregate_ranges, least_covering
-from spanwood.plans.scratch import materialize, scratch_scope, shared_folder
+from spanwood.plans.scratch import keeping_only_result, materialize, scratch_scope, shared_folder
 from tests.support import assert_rows, plan_of
 
 
@@ -35,6 +35,20 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark,
     assert lasting.df.count() == 5
 
 
+def test_only_the_tables_that_a_result_reads_outlast_its_computation(spark):
+    tables = []
+
+    def compute():
+        tables.append(materialize(spark.range(5)))
+        tables.append(materialize(tables[0].df.where("id > 1")))
+        return tables[1].df.selectExpr("sum(id)")
+
+    with scratch_scope():
+        assert keeping_only_result(compute).first()[0] == 9
+        assert [os.path.exists(table.folder.path) for table in tables] == [False, True]
+    assert not os.path.exists(tables[1].folder.path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -57,6 +71,11 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_huge, how):
     assert largest_partition_share(joined) < 0.35
 
 
+def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_huge):
+    copies = spark.range(3000, numPartitions=30).selectExpr("7L AS id")
+    assert largest_partition_share(lookup(copies, spark.range(10), "id", 10)) < 0.35
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark, as_if_huge):
     left, right = (spark.range(90).selectExpr(f"id AS {name}", "id DIV 80 AS key") for name in "xy")
     joined = tiled_join(left, right, ["key"])
