@@ -132,7 +132,9 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the docstring of its function."""
     parser = argparse.ArgumentParser(prog="spanwood", description=__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(run: Callable, *paths: str, **choices: dict) -> argparse.ArgumentParser:
@@ -166,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command line and return its exit status."""
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.command == "queries":
@@ -177,7 +180,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spanwood").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"spanwood {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"spanwood {args.command}")
+    spark = builder.config("spark.ui.enabled", args.ui).getOrCreate()
     try:
         args.run(spark, args)
     except (GraphFormatError, FileExistsError) as error:

@@ -41,10 +41,12 @@ def _line_pattern(vertex: str) -> str:
 
 
 def is_valid(text: Column) -> Column:
+    """True if the whole line is well formed. One bad entry makes it false."""
     return text.rlike(_line_pattern(_ID))
 
 
 def is_blank(text: Column) -> Column:
+    """True for a line of nothing but spaces and tabs."""
     return text.rlike(rf"\A{_GAP}\z")
 
 
@@ -71,6 +73,7 @@ def line_pieces(text: Column) -> Column:
 
 
 def is_entry(piece: Column) -> Column:
+    """False for what follows a last comma, and for the only piece of a line without entries."""
     return piece.contains("(")
 
 

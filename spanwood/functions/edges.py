@@ -16,6 +16,7 @@ def is_usable() -> Column:
 
 
 def is_number(name: str) -> Column:
+    """False for null and for NaN."""
     return F.expr(f"{name} IS NOT NULL AND NOT isnan({name})")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,12 @@ def running_sums(batches: Batches, names: list[str]) -> Batches:
         yield pa.record_batch(columns, schema=batch.schema)
 
 
+def drop_nearby_copies(batches: Batches, key: str) -> Batches:
+    """Keep one row per ``key`` within each Arrow batch."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+
 def chain_ends(batches: Batches, sums: list[str]) -> Batches:
     """Replace ``next`` by the end of each row's chain, adding up ``sums`` along it."""
     node, target, *amounts = _gather(batches, "node", "next", *sums)
@@ -34,6 +41,18 @@ def chain_ends(batches: Batches, sums: list[str]) -> Batches:
     yield pa.record_batch([node, target, *amounts], ["node", "next", *sums])
 
 
+def least_ids(batches: Batches) -> Batches:
+    """For each end of the ``(lo, hi)`` rows, the least id connected to it."""
+    ids, ends = np.unique(_gather(batches, "lo", "hi"), return_inverse=True)
+    label, ends = np.arange(len(ids)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
+        (label,) = _jump(np.where(label < np.arange(len(ids)), label, -1), label)
+        ends = label[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"id": ids, "component": ids[label]})
+
+
 def forest_edges(batches: Batches) -> Batches:
     """Keep the ``(a, b, rank)`` rows that form their minimum spanning forest."""
     a, b, rank = _gather(batches, "a", "b", "rank")
@@ -59,6 +78,28 @@ def ladders(batches: Batches) -> Batches:
     yield pa.record_batch([above, *lists], ["id", "exits", "fragments"])
 
 
+def round_figures(batches: Batches) -> Batches:
+    """Per round over the ``(a, b, rank)`` rows: edges chosen, pairs left joined, and seconds."""
+    a, b, rank = _gather(batches, "a", "b", "rank")
+    started = time.perf_counter()
+    for ids, exits, fragments in _rounds(a, b, rank):
+        a, b = np.sort([fragments[_index_in(a, ids)], fragments[_index_in(b, ids)]], axis=0)
+        a, b = a[a != b], b[a != b]
+        pairs = pa.table({"a": a, "b": b}).group_by(["a", "b"]).aggregate([])
+        figures = [len(np.unique(exits))], [len(pairs)], [time.perf_counter() - started]
+        yield pa.record_batch(list(figures), ["n_chosen", "n_edges_left", "seconds"])
+        started = time.perf_counter()
+
+
+def settle_stabilities(batches: Batches) -> Batches:
+    """Resolve ``best = max(best, base + best(x) + best(y))``. Children have the smaller ids."""
+    columns = _gather(batches, "id", "best", "base", "x", "x_best", "y", "y_best")
+    settled: dict[int, float] = {}
+    for id_, best, base, x, x_best, y, y_best in sorted(zip(*(c.tolist() for c in columns))):
+        settled[id_] = max(best, base + settled.get(x, x_best) + settled.get(y, y_best))
+    yield pa.record_batch({"id": list(settled), "settled": list(settled.values())})
+
+
 def settle_distances(batches: Batches) -> Batches:
     """Finish a shortest-path search over arcs, given the distances known at their two ends."""
     tail, head, weight, via, *known = _gather(

@@ -17,6 +17,7 @@ class GraphFormatError(ValueError):
 
 
 def schema_of(columns: dict[str, str]) -> str:
+    """The columns as a DDL string."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
@@ -52,6 +53,7 @@ class Graph:
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> Graph:
+        """The graph whose vertices are the ends of its edge rows."""
         check_columns(edges, EDGE_COLUMNS, "edges")
         return cls(end_ids(edges).where("id IS NOT NULL").distinct(), edges)
 

@@ -39,7 +39,8 @@ def convert_adjacency(
     edges = adjacency.parse_edges(lines.withColumn("graph_name", F.sha2("graph_name", 256)))
     edges = edges.withColumn("uid", F.monotonically_increasing_id())
     edges.write.partitionBy("graph_name").parquet(f"{drafts.path}/edges")
-    vertices = adjacency.vertices_of(spark.read.schema(edges.schema).parquet(f"{drafts.path}/edges"))
+    stored_edges = spark.read.schema(edges.schema).parquet(f"{drafts.path}/edges")
+    vertices = adjacency.vertices_of(stored_edges)
     vertices.write.partitionBy("graph_name").parquet(f"{drafts.path}/vertices")
 
     for name in names:

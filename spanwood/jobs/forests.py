@@ -59,6 +59,7 @@ def report_forest(spark: SparkSession, path: str) -> ForestReport:
 
 
 def forest_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table at ``path`` that holds a forest's rows through successive repairs."""
     return VersionedTable(spark, path, FOREST_SCHEMA)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.operators import changes as feed
+from spanwood.plans.overlap import together
 from spanwood.sources.versioned import VersionedTable
 
 
@@ -34,12 +35,18 @@ class LinkStore:
         """The links in force: ``lo``, ``hi``, ``weight`` and the ``change_id`` that set it."""
         return feed.live_links(self.states.read(version))
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> None:
-        """Merge one batch as the given version, or as the next."""
+    def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
+        """Merge one batch as the given version, or as the next. Returns the states that it set."""
         if version is None:
             version = self.states.latest() + 1
-        self.quarantine.upsert(feed.rejected_changes(changes), self.quarantine.latest() + 1)
-        self.states.upsert(feed.newer_states(self.states.read(version - 1), changes), version)
+        rejected = feed.rejected_changes(changes)
+        newer = feed.newer_states(self.states.read(version - 1), changes)
+        changed, _ = together(
+            changes.sparkSession,
+            lambda: self.states.upsert(newer, version),
+            lambda: self.quarantine.upsert(rejected, self.quarantine.latest() + 1),
+        )
+        return changed
 
     def merge_backlog(self, changes: DataFrame, batches: int) -> None:
         """Merge a long feed in about equal ``batches`` by ``logged_at``, committing each."""

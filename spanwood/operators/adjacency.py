@@ -57,7 +57,8 @@ def vertices_of(edges: DataFrame) -> DataFrame:
 def vertex_line_counts(lines: DataFrame) -> DataFrame:
     """Per ``(graph_name, id)`` anywhere in valid lines, the lines it starts and their entries."""
     mentions = _entries(lines).selectExpr(
-        "graph_name", "stack(2, src, place = 0, dst IS NOT NULL, dst, false, false) AS (id, line, entry)"
+        "graph_name",
+        "stack(2, src, place = 0, dst IS NOT NULL, dst, false, false) AS (id, line, entry)",
     )
     counts = F.expr("count_if(line) AS n_lines"), F.expr("count_if(entry) AS n_entries")
     return mentions.where("id IS NOT NULL").groupBy("graph_name", "id").agg(*counts)
@@ -87,7 +88,8 @@ def format_lines(graph: Graph, entries_per_line: int) -> DataFrame:
     hubs = materialize(degrees.where(F.col("count") > entries_per_line).select("id"))
     short = lookup(rows, hubs.df, "id", hubs.rows, "left_anti").withColumn("line_no", F.lit(1))
 
-    long = with_position(lookup(rows, hubs.df, "id", hubs.rows, "left_semi"), rows.columns, "place").df
+    of_hubs = lookup(rows, hubs.df, "id", hubs.rows, "left_semi")
+    long = with_position(of_hubs, rows.columns, "place").df
     starts = long.groupBy("id").agg(F.min("place").alias("start"))
     long = lookup(long, starts, "id", hubs.rows).selectExpr(
         *rows.columns, f"int((place - start) DIV {entries_per_line}) + 1 AS line_no"

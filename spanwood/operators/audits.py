@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spanwood.functions.edges import finite_sum, is_number
 from spanwood.operators.edges import links, usable_edges
 from spanwood.operators.forest import LINK_ORDER, ends_within, spanning_forest
+from spanwood.plans.overlap import together
 from spanwood.plans.scratch import materialize
 
 
@@ -28,10 +29,13 @@ def audit_plans(edges: DataFrame, plans: DataFrame) -> DataFrame:
         finite_sum("weight").alias("plan_weight"),
     )
 
-    acyclic = spanning_forest(valid.select("plan_name", "lo", "hi"), (), ends_within("plan_name"))
+    acyclic, best = together(
+        edges.sparkSession,
+        lambda: spanning_forest(valid.drop("uid", "weight"), (), ends_within("plan_name")),
+        lambda: spanning_forest(links(edges), LINK_ORDER).stored_edges,
+    )
     spans = acyclic.edges.groupBy("plan_name").agg(F.expr("count(*) AS n_spanning"))
 
-    best = spanning_forest(links(edges), LINK_ORDER).stored_edges
     needed = best.df.groupBy("weight").count()
     agreeing = valid.groupBy("plan_name", "weight").count().join(needed, ["weight", "count"])
     matches = agreeing.groupBy("plan_name").agg(F.expr("sum(count) AS n_matching"))

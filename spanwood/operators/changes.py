@@ -1,4 +1,4 @@
-"""Operators over a feed of link changes ``(change_id, changed_at, logged_at, op, src, dst, weight)``.
+"""Operators over a feed of link changes, whose columns are in ``CHANGE_SCHEMA``.
 
 A *link state* is ``(lo, hi, weight, changed_at, change_id)``. A deleted link keeps its row with a
 null weight, so that an older upsert that arrives late cannot revive it. A link that no change has
@@ -14,7 +14,7 @@ from spanwood.functions.edges import finite_sum, sorted_ends
 from spanwood.operators.edges import links, usable_edges
 from spanwood.operators.forest import LINK_ORDER, forests_per_graph, spanning_forest
 from spanwood.operators.paths import with_bottleneck
-from spanwood.plans.joins import broadcast_if_small
+from spanwood.plans.joins import sized
 from spanwood.plans.ordering import with_position
 from spanwood.plans.scratch import materialize
 
@@ -48,6 +48,7 @@ def announced_links(changes: DataFrame) -> DataFrame:
 
 
 def starting_states(edges: DataFrame) -> DataFrame:
+    """The state of every link of stored edge rows, before any change."""
     return links(edges).selectExpr(
         "*", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id"
     )
@@ -70,6 +71,7 @@ def newer_states(states: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def live_links(states: DataFrame) -> DataFrame:
+    """The links that are not deleted."""
     return states.where("weight IS NOT NULL").drop("changed_at")
 
 
@@ -80,7 +82,8 @@ def first_connected(changes: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     dated = announced_links(changes).where("changed_at IS NOT NULL")
     since = dated.groupBy("lo", "hi").agg(F.min("changed_at").alias("since"))
-    return with_bottleneck(pairs, spanning_forest(since, ("since", "lo", "hi")), connected_at="since")
+    forest = spanning_forest(since, ("since", "lo", "hi"))
+    return with_bottleneck(pairs, forest, connected_at="since")
 
 
 def weekly_forests(edges: DataFrame, changes: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def weekly_forests(edges: DataFrame, changes: DataFrame) -> DataFrame:
     starting = materialize(links(edges).join(touched, ["lo", "hi"], "left")).df
     steady = spanning_forest(starting.where("touched IS NULL").drop("touched"), LINK_ORDER)
 
-    versions = closing.join(broadcast_if_small(weeks.df, weeks.rows), "week_start")
+    versions = closing.join(sized(weeks.df, weeks.rows), "week_start")
     versions = versions.select(*LINK_ORDER, "week")
     versions = versions.union(starting.where("touched").selectExpr(*LINK_ORDER, "-1"))
     # A link has at most one version per week, however often it changes.

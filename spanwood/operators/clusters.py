@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.functions.ladders import cluster_at, rungs_climbed
 from spanwood.graph import Graph
-from spanwood.operators.components import connected_components, lone_vertices, name_by_least_id
+from spanwood.operators.components import label_ends, label_ids, lone_vertices, name_by_least_id
 from spanwood.operators.edges import links, usable_edges
 from spanwood.operators.forest import LINK_ORDER, SpanningForest, spanning_forest
-from spanwood.plans.joins import lookup
+from spanwood.plans.joins import lookup, sized
 from spanwood.plans.ordering import with_position, with_running_totals
+from spanwood.plans.overlap import together
 from spanwood.plans.scratch import Stored, materialize
 
 CLUSTER_COLUMNS = ("id", "cluster_id", "cluster_size")
@@ -22,10 +24,9 @@ CLUSTER_COLUMNS = ("id", "cluster_id", "cluster_size")
 
 def threshold_clusters(graph: Graph, threshold: float) -> DataFrame:
     """Per vertex, the least id and the size of its cluster under edges of at most ``threshold``."""
-    joined = connected_components(usable_edges(graph.edges).where(F.col("weight") <= threshold))
-    clusters = graph.vertex_ids().join(joined.df, "id", "left")
-    clusters = clusters.selectExpr("id", "coalesce(component, id)", "coalesce(size, 1)")
-    return clusters.toDF(*CLUSTER_COLUMNS)
+    joined = label_ends(usable_edges(graph.edges).where(F.col("weight") <= threshold))
+    members = materialize(label_ids(graph.vertex_ids(), joined))
+    return name_by_least_id(members, "component").df.toDF(*CLUSTER_COLUMNS)
 
 
 def forest_up_to(edges: DataFrame, thresholds: Sequence[float]) -> SpanningForest:
@@ -63,8 +64,8 @@ def for_each_threshold(figures: DataFrame, thresholds: Sequence[float]) -> DataF
 
 def threshold_sweep(graph: Graph, thresholds: Sequence[float]) -> DataFrame:
     """Per threshold: ``n_clusters``, ``n_singletons`` and the ``largest_size`` of a cluster."""
-    n_vertices = graph.vertex_ids().count()
-    forest = forest_up_to(graph.edges, thresholds)
+    grow = partial(forest_up_to, graph.edges, thresholds)
+    forest, n_vertices = together(graph.edges.sparkSession, grow, graph.vertex_ids().count)
     members = cut_ladders(forest.ladders.df, forest, thresholds)
     sizes = members.groupBy("threshold", "cluster").agg(F.count("cluster").alias("size"))
     figures = sizes.groupBy("threshold").agg(
@@ -109,7 +110,8 @@ def merge_tree(forest: SpanningForest) -> Stored:
     vertices for which it is a higher exit than any before, so sizes are running totals. The chains
     are those of Sao, Prokopenko and Lebrun-Grandié, "PANDORA", 2024.
     """
-    ladders, edges = forest.ladders, forest.stored_edges.df
+    ladders, stored = forest.ladders_and_edges()
+    edges = stored.df
     records = "filter(exits, (step, i) -> step = array_max(slice(exits, 1, i + 1)))"
     gains = ladders.df.selectExpr(f"explode({records}) AS rank").groupBy("rank").count()
 
@@ -117,14 +119,14 @@ def merge_tree(forest: SpanningForest) -> Stored:
     placed = around.withColumn("height", rungs_climbed("rank")).selectExpr(
         *edges.columns, "fragments[height - 1] AS chain", "get(exits, height) AS chain_exit"
     )
-    placed = materialize(placed.join(gains, "rank")).df
+    placed = materialize(placed.join(sized(gains, stored.rows), "rank")).df
     chained = with_running_totals(placed, ("chain", "rank"), step="1", gained="count")
 
     # A chain is named by its first merge, the fragment's core.
     starts = chained.df.where("rank = chain").selectExpr("chain", "gained - count AS before")
     successors = chained.df.selectExpr("chain", "step - 1 AS step", "rank AS successor")
     linked = lookup(chained.df, starts, "chain", chained.rows).join(
-        successors, ["chain", "step"], "left"
+        sized(successors, chained.rows), ["chain", "step"], "left"
     )
     derived = "gained - before AS cluster_size", "coalesce(successor, chain_exit) AS parent"
     return materialize(linked.selectExpr(*edges.columns, *derived))
@@ -132,8 +134,8 @@ def merge_tree(forest: SpanningForest) -> Stored:
 
 def dendrogram(forest: SpanningForest) -> DataFrame:
     """The merge tree with ``merge_no`` and ``parent_merge_no`` counted from 1 in edge order."""
-    merges = with_position(merge_tree(forest).df, ["rank"], "merge_no", start=1).df
-    parents = merges.selectExpr("rank AS parent", "merge_no AS parent_merge_no")
-    below = merges.join(parents, "parent")
-    tops = merges.where("parent IS NULL")
+    merges = with_position(merge_tree(forest).df, ["rank"], "merge_no", start=1)
+    parents = merges.df.selectExpr("rank AS parent", "merge_no AS parent_merge_no")
+    below = merges.df.join(sized(parents, merges.rows), "parent")
+    tops = merges.df.where("parent IS NULL")
     return below.unionByName(tops, allowMissingColumns=True).drop("rank", "parent")

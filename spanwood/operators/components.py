@@ -1,60 +1,103 @@
-"""Connected components, as a contraction under an arbitrary edge order."""
+"""Connected components, each named by its least vertex id.
+
+In a *hooking*, every vertex points to the least id among itself and its neighbours. Following the
+pointers leads to a *leader*, which is the least id of all that reach it, and the leaders are the
+vertices of the next hooking. Any two hookings at least halve the vertices that still have edges,
+so their number is logarithmic in the size of a component, whatever its shape.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanwood.functions import kernels
 from spanwood.graph import Graph
-from spanwood.operators.contraction import Contraction, contract
 from spanwood.operators.edges import usable_edges, with_uids, without_uids
-from spanwood.plans.joins import broadcast_if_small, lookup, lookup_ends
-from spanwood.plans.ordering import with_rank
+from spanwood.plans.joins import bounded, lookup, lookup_ends, sized
+from spanwood.plans.pointers import follow_pointers
+from spanwood.plans.remainders import finish, fits_one_task
 from spanwood.plans.scratch import Stored, materialize
 
 
-def unordered_edges(edges: DataFrame, ends: Sequence[str] = ("lo", "hi")) -> DataFrame:
-    """The distinct pairs of the SQL expressions ``ends``, as input for a contraction."""
-    first, second = ends
-    pairs = edges.where(f"{first} != {second}").selectExpr(
-        f"least({first}, {second}) AS a", f"greatest({first}, {second}) AS b"
-    )
-    return with_rank(pairs.distinct()).df
+@dataclass(frozen=True)
+class Hooking:
+    """Each vertex ``id`` with its ``leader``, and the pairs of leaders that are still joined."""
+
+    leaders: Stored
+    remainder: Stored
+
+    @property
+    def n_leaders(self) -> int:
+        """How many vertices lead, whether or not they still have edges."""
+        return self.leaders.totals["n_leaders"]
+
+    @property
+    def is_last(self) -> bool:
+        """Whether the remainder is small enough to ``finish``."""
+        return fits_one_task(self.remainder)
+
+    def finish(self) -> DataFrame:
+        """After the last hooking, the ``component`` of each ``id`` in the remainder."""
+        return finish(self.remainder, kernels.least_ids, "id bigint, component bigint")
+
+
+def hookings(edges: DataFrame, ends: Sequence[str] = ("lo", "hi")) -> Iterator[Hooking]:
+    """Hook again and again, until one ``is_last``. A remainder lasts until the next hooking."""
+    current = _hook(_distinct_pairs(edges, ends))
+    yield current
+    while not current.is_last:
+        current = _hook(current.remainder)
+        yield current
 
 
-def connected_components(edges: DataFrame, ends: Sequence[str] = ("lo", "hi")) -> Stored:
-    """Per ``id`` at an end of the edges, its ``component`` (the least id in it) and its ``size``.
+def label_ends(edges: DataFrame, ends: Sequence[str] = ("lo", "hi")) -> Stored:
+    """Per ``id`` in the bigint columns ``ends``, the least id connected to it, as ``component``.
 
-    Edges are undirected; self-loops and null ends are ignored. Every row counts, whatever its
-    weight. The number of Spark jobs is logarithmic in the size of a component, whatever its shape.
+    Edges are undirected, and count whatever their weight. Self-loops and null ends are ignored.
     """
-    return components_of(contract(unordered_edges(edges, ends)))
+    history = list(hookings(edges, ends))
+    labels = history[-1].finish()
+    for hooking in reversed(history):
+        above = labels.toDF("leader", "component")
+        joined = lookup(hooking.leaders.df, above, "leader", hooking.n_leaders, "left")
+        labels = joined.selectExpr("id", "coalesce(component, leader) AS component")
+    return Stored(labels, history[0].leaders.rows)
 
 
-def components_of(contraction: Contraction) -> Stored:
-    return name_by_least_id(materialize(contraction.roots()), "root")
+def label_ids(ids: DataFrame, labels: Stored) -> DataFrame:
+    """Add the ``component`` of each distinct ``id``. One without a label is its own."""
+    joined = ids.join(sized(labels.df, labels.rows), "id", "left")
+    return joined.withColumn("component", F.coalesce("component", "id"))
+
+
+def connected_components(graph: Graph) -> DataFrame:
+    """Every vertex ``id`` with its ``component``: the least id it reaches over usable edges."""
+    return with_lone_vertices(graph, label_ends(usable_edges(graph.edges)))
 
 
 def name_by_least_id(members: Stored, key: str) -> Stored:
-    """Replace each ``id``'s arbitrary ``key`` by ``component``, the least id that shares it."""
+    """Replace each ``id``'s ``key`` by ``component``, the least id that shares it, and ``size``."""
+    keyed = members.df.selectExpr("id", f"{key} AS _key")
     summary = F.expr("min(id) AS component"), F.expr("count(*) AS size")
-    names = members.df.groupBy(key).agg(*summary)
-    named = lookup(members.df.select("id", key), names, key, members.rows)
+    names = bounded(keyed.groupBy("_key").agg(*summary), members.rows)
+    named = lookup(keyed, names.df, "_key", names.rows)
     return replace(members, df=named.select("id", "component", "size"))
 
 
 def lone_vertices(graph: Graph, linked: Stored) -> DataFrame:
     """The vertices of the graph that are no ``id`` in ``linked``, a table of all usable ends."""
-    ids = broadcast_if_small(linked.df.select("id"), linked.rows)
+    ids = sized(linked.df.select("id"), linked.rows)
     return graph.loose_ids().distinct().join(ids, "id", "left_anti")
 
 
-def with_lone_vertices(graph: Graph, components: Stored) -> DataFrame:
-    """Add each vertex without usable edges to ``components``, as a component of its own."""
-    return components.df.union(lone_vertices(graph, components).selectExpr("id", "id", "1L"))
+def with_lone_vertices(graph: Graph, labels: Stored) -> DataFrame:
+    """``(id, component)`` of the usable ends in ``labels``, and of all other vertices, alone."""
+    lone = lone_vertices(graph, labels).select("id", "id")
+    return labels.df.select("id", "component").union(lone)
 
 
 def connectivity_around_retirement(graph: Graph, retired: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -63,16 +106,13 @@ def connectivity_around_retirement(graph: Graph, retired: DataFrame, pairs: Data
     Both are null unless both ends are vertices. The graph is searched once, without the retired
     uids; putting them back only merges whole components, which is a far smaller search.
     """
-    remaining = connected_components(usable_edges(without_uids(graph.edges, retired)))
-    labelled = graph.vertex_ids().join(remaining.df, "id", "left")
-    after = materialize(labelled.selectExpr("id", "coalesce(component, id) AS after"))
-
-    restored = usable_edges(with_uids(graph.edges, retired.select("uid"))).select("lo", "hi")
-    restored = materialize(restored.distinct()).df
-    bridging = lookup_ends(restored, after.df, ("lo", "hi"), after.rows)
-    merged = connected_components(bridging, ("lo_after", "hi_after"))
-    renames = merged.df.selectExpr("id AS after", "component")
-    labels = lookup(after.df, renames, "after", merged.rows, "left")
+    remaining = label_ends(usable_edges(without_uids(graph.edges, retired)))
+    after = materialize(label_ids(graph.vertex_ids(), remaining).toDF("id", "after"))
+
+    restored = _distinct_pairs(usable_edges(with_uids(graph.edges, retired.select("uid"))))
+    bridging = lookup_ends(restored.df, after.df, ("lo", "hi"), after.rows)
+    merged = label_ends(bridging, ("lo_after", "hi_after"))
+    labels = lookup(after.df, merged.df.toDF("after", "component"), "after", merged.rows, "left")
     labels = labels.selectExpr("id", "coalesce(component, after) AS before", "after")
 
     return lookup_ends(pairs, labels, ("src", "dst"), after.rows, "left").selectExpr(
@@ -80,3 +120,21 @@ def connectivity_around_retirement(graph: Graph, retired: DataFrame, pairs: Data
         "src_before = dst_before AS connected_before",
         "src_after = dst_after AS connected_after",
     )
+
+
+def _distinct_pairs(edges: DataFrame, ends: Sequence[str] = ("lo", "hi")) -> Stored:
+    apart = edges.where(F.col(ends[0]) != F.col(ends[1]))
+    pairs = apart.select(F.least(*ends).alias("lo"), F.greatest(*ends).alias("hi"))
+    return materialize(pairs.distinct())
+
+
+def _hook(pairs: Stored) -> Hooking:
+    ends = pairs.df.selectExpr("explode(array(lo, hi)) AS node", "lo")
+    pointers = materialize(ends.groupBy("node").agg(F.min("lo").alias("next")))
+    followed = follow_pointers(pointers.df, pointers.rows, jumps=0).toDF("id", "leader")
+    leaders = materialize(followed, n_leaders="count_if(id = leader)")
+    relabelled = lookup_ends(pairs.df, leaders.df, ("lo", "hi"), leaders.rows)
+    remainder = _distinct_pairs(relabelled, ("lo_leader", "hi_leader"))
+    pointers.discard()
+    pairs.discard()
+    return Hooking(leaders, remainder)

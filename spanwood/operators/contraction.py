@@ -1,4 +1,4 @@
-"""Graph contraction along lightest edges, the engine behind forests, components and clusters.
+"""Graph contraction along lightest edges, on which all forests and clusterings rest.
 
 Edges are rows ``(a, b, rank)``: two different ends and a unique non-negative 64-bit rank that
 stands for the whole edge order. Every vertex starts as its own *fragment*. In a *round* each
@@ -16,23 +16,34 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanwood.functions import kernels
-from spanwood.plans.joins import lookup, lookup_ends
+from spanwood.plans.joins import bounded, lookup, lookup_ends
 from spanwood.plans.limits import task_rows
 from spanwood.plans.pointers import follow_pointers
+from spanwood.plans.remainders import finish, fits_one_task
 from spanwood.plans.scratch import Stored, materialize
 
 log = logging.getLogger(__name__)
 
 EDGE_SCHEMA = "a bigint, b bigint, rank bigint"
 LADDER_SCHEMA = "id bigint, exits array<bigint>, fragments array<bigint>"
+FIGURES_SCHEMA = "n_chosen bigint, n_edges_left bigint, seconds double"
+
+
+class RoundFigures(NamedTuple):
+    """The edges that a round picked, the pairs of fragments it left joined, and its time."""
+
+    n_chosen: int
+    n_edges_left: int
+    seconds: float
 
 
 @dataclass(frozen=True)
@@ -41,7 +52,7 @@ class Round:
 
     merges: Stored
     remainder: Stored
-    seconds: float
+    figures: RoundFigures
 
 
 def count_fragments(merges: Stored) -> int:
@@ -61,9 +72,7 @@ def merge_fragments(edges: DataFrame, keep_in: str | None = None) -> Stored:
     # Each picked edge points to the edge picked at its far end; only a core points to itself.
     far_picks = picks.df.selectExpr("id AS nearest", "node AS next")
     pointers = lookup(picks.df, far_picks, "nearest", picks.rows)
-    if picks.rows > task_rows(edges.sparkSession):
-        pointers = materialize(pointers).df
-    cores = follow_pointers(pointers, picks.rows, jumps=0)
+    cores = follow_pointers(bounded(pointers, picks.rows).df, picks.rows, jumps=0)
     merges = cores.selectExpr("id", "nearest", "node AS exit", "next AS fragment")
     return materialize(merges, keep_in, core_ends="count_if(exit = fragment)")
 
@@ -77,19 +86,20 @@ def contract_once(edges: DataFrame, keep_in: str | None = None) -> Round:
         "least(a_fragment, b_fragment) AS a", "greatest(a_fragment, b_fragment) AS b", "rank"
     )
     remainder = materialize(crossing.groupBy("a", "b").agg(F.expr("min(rank) AS rank")), keep_in)
-    seconds = time.perf_counter() - started
-    log.info("round chose %d edges, left %d: %.3f s", count_picked(merges), remainder.rows, seconds)
-    return Round(merges, remainder, seconds)
+    figures = RoundFigures(count_picked(merges), remainder.rows, time.perf_counter() - started)
+    log.info("contracted along %d edges, leaving %d, in %.3f s", *figures)
+    return Round(merges, remainder, figures)
 
 
-def all_rounds(edges: DataFrame) -> Iterator[Round]:
-    """Run every round as Spark jobs, until no edge is left. A remainder lasts until the next."""
-    current = contract_once(edges)
-    yield current
-    while current.remainder.rows:
-        previous, current = current, contract_once(current.remainder.df)
-        previous.remainder.discard()
-        yield current
+def measure_rounds(edges: DataFrame) -> tuple[Stored, list[RoundFigures]]:
+    """Contract until no edge is left. Returns the first round's merges, and all rounds' figures."""
+    rounds = [contract_once(edges)]
+    while not fits_one_task(rounds[-1].remainder):
+        rounds.append(contract_once(rounds[-1].remainder.df))
+        rounds[-2].remainder.discard()
+    last = finish(rounds[-1].remainder, kernels.round_figures, FIGURES_SCHEMA).collect()
+    figures = [done.figures for done in rounds if done.merges.rows]
+    return rounds[0].merges, figures + [RoundFigures(*row) for row in last]
 
 
 @dataclass(frozen=True)
@@ -101,32 +111,36 @@ class Contraction:
 
     @classmethod
     def begin(cls, edges: DataFrame, keep_in: str | None = None) -> Contraction:
+        """Run the first round. With ``keep_in``, its tables outlive the application there."""
         first = contract_once(edges, keep_in)
         remainder = _thin_out(first.remainder, count_fragments(first.merges), keep_in)
         return cls((first.merges,), remainder)
 
     def advance(self, keep_in: str | None = None) -> Contraction:
+        """This contraction after one more round."""
         following = Contraction.begin(self.remainder.df, keep_in)
         return Contraction(self.levels + following.levels, following.remainder)
 
     @property
     def finished(self) -> bool:
-        return self.remainder.rows <= task_rows(self.remainder.df.sparkSession)
+        """Whether the remainder is small enough to need no more rounds of Spark jobs."""
+        return fits_one_task(self.remainder)
 
     @property
     def n_vertices(self) -> int:
+        """How many vertices have an edge."""
         return self.levels[0].rows
 
     def forest_ranks(self) -> DataFrame:
         """The ``rank`` of every edge of the minimum spanning forest, once each."""
-        ranks = self._finish(kernels.forest_edges, EDGE_SCHEMA).select("rank")
+        ranks = finish(self.remainder, kernels.forest_edges, EDGE_SCHEMA).select("rank")
         for level in self.levels:
             ranks = ranks.union(picked_ranks(level.df))
         return ranks
 
     def roots(self) -> DataFrame:
         """Per vertex ``id``, its last fragment: a ``root`` that its whole component shares."""
-        roots = self._finish(kernels.ladders, LADDER_SCHEMA)
+        roots = finish(self.remainder, kernels.ladders, LADDER_SCHEMA)
         roots = roots.selectExpr("id", "element_at(fragments, -1) AS root")
         for level in reversed(self.levels):
             members, above = level.df.select("id", "fragment"), roots.toDF("fragment", "root")
@@ -141,7 +155,7 @@ class Contraction:
         and ``fragments[i]`` the fragment that holds it afterwards. A ladder has at most
         log2(vertices) rungs; the total ``rungs`` counts them over all vertices.
         """
-        ladders = self._finish(kernels.ladders, LADDER_SCHEMA)
+        ladders = finish(self.remainder, kernels.ladders, LADDER_SCHEMA)
         for level in reversed(self.levels):
             above = ladders.withColumnRenamed("id", "fragment")
             rungs_above = count_fragments(level) * count_fragments(level).bit_length()
@@ -155,11 +169,6 @@ class Contraction:
             ladders, rungs="coalesce(sum(size(exits)), 0)", height="coalesce(max(size(exits)), 0)"
         )
 
-    def _finish(self, kernel, schema: str) -> DataFrame:
-        if not self.finished:
-            raise ValueError(f"{self.remainder.rows} edges are too many for one task")
-        return self.remainder.df.coalesce(1).mapInArrow(kernel, schema)
-
 
 def contract(
     edges: DataFrame, until: Callable[[Contraction], bool] = lambda _: False

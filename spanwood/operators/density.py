@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanwood.functions import kernels
 from spanwood.graph import Graph
 from spanwood.operators.clusters import merge_tree
 from spanwood.operators.components import name_by_least_id
 from spanwood.operators.variants import mutual_reachability_forest
-from spanwood.plans.joins import lookup, lookup_ends
+from spanwood.plans.joins import lookup, lookup_ends, sized
 from spanwood.plans.pointers import follow_pointers
+from spanwood.plans.remainders import finish, fits_one_task
 from spanwood.plans.scratch import Stored, materialize
 
 
@@ -86,29 +88,40 @@ def _best_stabilities(branches: DataFrame) -> Stored:
     children = children.agg(F.expr("min(id) AS x"), F.expr("max(id) AS y"))
     start = branches.join(children, "id", "left").selectExpr("*", "stability AS best", "0D AS base")
     state = materialize(start, n_open="count(x)")
-    while state.totals["n_open"]:
+    while n_open := state.totals["n_open"]:
         below = state.df.select("id", "best", "base", "x", "y")
         seen = lookup_ends(state.df.dropna(subset="x"), below, ("x", "y"), state.rows, "left")
-        seen = seen.selectExpr(
-            "*",
-            "y IS NULL AND x_x IS NOT NULL AND x_y IS NULL AS skips",
-            "nvl2(x_x, x, NULL) AS open_x",
-            "nvl2(y_x, y, NULL) AS open_y",
-            "base + nvl2(x_x, 0, x_best) + nvl2(y_x, 0, coalesce(y_best, 0)) AS known",
-        )
-        stepped = seen.selectExpr(
-            *branches.columns,
-            "if(skips, x_x, coalesce(open_x, open_y)) AS x",
-            "nvl2(open_x, open_y, NULL) AS y",
-            "greatest(best, known + if(skips, x_best, 0)) AS best",
-            "known + if(skips, x_base, 0) AS base",
-        )
-        previous = state
-        state = materialize(stepped.unionByName(state.df.where("x IS NULL")), n_open="count(x)")
+        rest = Stored(seen.fillna({"y": -1, "y_best": 0.0}), n_open)
+        if fits_one_task(rest):
+            settled = finish(rest, kernels.settle_stabilities, "id bigint, settled double")
+            known = state.df.join(sized(settled, n_open), "id", "left")
+            return materialize(known.withColumn("best", F.coalesce("settled", "best")))
+        stepped = _fold_children(seen).unionByName(state.df.where("x IS NULL"))
+        previous, state = state, materialize(stepped, n_open="count(x)")
         previous.discard()
     return state
 
 
+def _fold_children(seen: DataFrame) -> DataFrame:
+    """One step for the open branches, which carry their children's rows as ``x_*`` and ``y_*``."""
+    folded = seen.selectExpr(
+        "*",
+        "y IS NULL AND x_x IS NOT NULL AND x_y IS NULL AS skips",
+        "nvl2(x_x, x, NULL) AS open_x",
+        "nvl2(y_x, y, NULL) AS open_y",
+        "base + nvl2(x_x, 0, x_best) + nvl2(y_x, 0, coalesce(y_best, 0)) AS known",
+    )
+    return folded.selectExpr(
+        "id",
+        "stability",
+        "above",
+        "if(skips, x_x, coalesce(open_x, open_y)) AS x",
+        "nvl2(open_x, open_y, NULL) AS y",
+        "greatest(best, known + if(skips, x_best, 0)) AS best",
+        "known + if(skips, x_base, 0) AS base",
+    )
+
+
 def _enclosing_choice(branches: Stored) -> Stored:
     """Per ``branch`` within a cluster, that ``choice``: the outermost that beats its children."""
     upward = branches.df.selectExpr(

@@ -37,6 +37,7 @@ def forward_edges(edges: DataFrame) -> DataFrame:
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
+    """The rows that are not ``rejected_edges``."""
     return edges.where(rejection_reason().isNull())
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from spanwood.functions.edges import is_finite
 from spanwood.graph import Graph
-from spanwood.operators.components import lone_vertices, unordered_edges
-from spanwood.operators.contraction import Contraction, contract, count_fragments, count_picked
+from spanwood.operators.components import hookings, lone_vertices
+from spanwood.operators.contraction import contract
 from spanwood.operators.edges import links, usable_edges
 from spanwood.plans.ordering import with_position
+from spanwood.plans.overlap import together
 
 # 2^15 registers give a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -58,26 +59,27 @@ def hub_vertices(edges: DataFrame, share: float) -> DataFrame:
         f"approx_top_k(id, {most_hubs}, {counters}) AS frequent", "count(*) / 2 AS n_rows"
     )
     candidates = sketch.selectExpr("inline(frequent) AS (id, degree_estimate)", "n_rows")
-    return candidates.where(F.col("degree_estimate") >= 0.75 * share * F.col("n_rows")).drop("n_rows")
+    is_hub = F.col("degree_estimate") >= 0.75 * share * F.col("n_rows")
+    return candidates.where(is_hub).drop("n_rows")
 
 
 def estimate_component_count(graph: Graph, tolerance: float) -> DataFrame:
     """``n_vertices``, and the number of components to within ``tolerance`` times that.
 
-    Contraction stops once so few fragments are still merging that guessing half of them to vanish
-    is close enough. That takes at most log2(1 / tolerance) rounds, however large the graph.
+    Hooking stops once so few leaders are left that guessing half of them to vanish is close
+    enough. That takes about log2(1 / tolerance) steps, however large the graph.
     """
-
-    def close_enough(contraction: Contraction) -> bool:
-        return count_fragments(contraction.levels[-1]) <= 2 * tolerance * contraction.n_vertices
-
-    contraction = contract(unordered_edges(usable_edges(graph.edges)), until=close_enough)
-    n_vertices = contraction.n_vertices + lone_vertices(graph, contraction.levels[0]).count()
-    if contraction.finished:
-        n_merges = contraction.forest_ranks().count()
+    linked = None
+    for hooking in hookings(usable_edges(graph.edges)):
+        linked = linked or hooking.leaders
+        if hooking.n_leaders <= 2 * tolerance * linked.rows:
+            break
+    n_vertices = linked.rows + lone_vertices(graph, linked).count()
+    n_merges = linked.rows - hooking.n_leaders
+    if hooking.is_last:
+        n_merges += hooking.finish().where("id != component").count()
     else:
-        levels = contraction.levels
-        n_merges = sum(map(count_picked, levels)) + count_fragments(levels[-1]) // 2
+        n_merges += hooking.n_leaders // 2
     return graph.edges.sparkSession.range(1, numPartitions=1).selectExpr(
         f"{n_vertices}L AS n_vertices", f"{n_vertices - n_merges}L AS components_estimate"
     )
@@ -95,10 +97,12 @@ def estimate_forest_weight(edges: DataFrame) -> DataFrame:
     rank = f"shiftleft({ZERO_CLASS} + {signed}, {POSITION_BITS}) + position AS rank"
     ranked = with_position(links(finite), (), "position").df.selectExpr("lo AS a", "hi AS b", rank)
 
-    chosen = contract(ranked).forest_ranks()
+    count = usable_edges(finite).count
+    contraction, n_edges = together(edges.sparkSession, lambda: contract(ranked), count)
+    chosen = contraction.forest_ranks()
     classes = chosen.selectExpr(f"shiftright(rank, {POSITION_BITS}) - {ZERO_CLASS} AS signed")
     middle = f"pow(2, (abs(signed) + 0.5D) / {CLASSES_PER_OCTAVE} + {LEAST_EXPONENT})"
     return classes.selectExpr(
-        f"{usable_edges(finite).count()}L AS n_edges",
+        f"{n_edges}L AS n_edges",
         f"coalesce(sum(sign(signed) * {middle}), 0D) AS weight_estimate",
     )

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.functions.edges import EDGE_ORDER
-from spanwood.operators.components import components_of
+from spanwood.operators.components import name_by_least_id
 from spanwood.operators.contraction import Contraction, contract
 from spanwood.operators.edges import collapse_copies
-from spanwood.plans.joins import broadcast_if_small
+from spanwood.plans.joins import sized
 from spanwood.plans.ordering import Order, with_rank
+from spanwood.plans.overlap import together
 from spanwood.plans.scratch import Stored, materialize
 
 FOREST_COLUMNS = ("uid", "lo", "hi", "weight")
@@ -29,16 +30,20 @@ class SpanningForest:
     ranked: Stored
     contraction: Contraction
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.ranked.df.sparkSession
+
     @property
     def edges(self) -> DataFrame:
         """The input rows that are in the forest, each with its ``rank`` in the edge order."""
-        ranks = broadcast_if_small(self.contraction.forest_ranks(), self.contraction.n_vertices)
+        ranks = sized(self.contraction.forest_ranks(), self.contraction.n_vertices)
         return self.ranked.df.join(ranks, "rank", "left_semi")
 
     @property
     def other_edges(self) -> DataFrame:
         """The ranked input rows that are not in the forest."""
-        ranks = broadcast_if_small(self.stored_edges.df.select("rank"), self.stored_edges.rows)
+        ranks = sized(self.stored_edges.df.select("rank"), self.stored_edges.rows)
         return self.ranked.df.join(ranks, "rank", "left_anti")
 
     @cached_property
@@ -49,12 +54,17 @@ class SpanningForest:
     @cached_property
     def components(self) -> Stored:
         """Per vertex ``id``, the least id of its tree as ``component``, and the tree's ``size``."""
-        return components_of(self.contraction)
+        return name_by_least_id(materialize(self.contraction.roots()), "root")
 
     @cached_property
     def ladders(self) -> Stored:
+        """Per vertex ``id``, the fragments around it; see ``Contraction.ladders``."""
         return self.contraction.ladders()
 
+    def ladders_and_edges(self) -> list[Stored]:
+        """``ladders`` and ``stored_edges``, computed side by side."""
+        return together(self.spark, lambda: self.ladders, lambda: self.stored_edges)
+
 
 def spanning_forest(
     edges: DataFrame, order: Order, ends: Sequence[str] = ("lo", "hi")
@@ -99,4 +109,5 @@ def ends_within(graph: str) -> tuple[str, str]:
 
 
 def contraction_input(ranked: DataFrame, ends: Sequence[str] = ("lo", "hi")) -> DataFrame:
+    """Ranked rows as the ``(a, b, rank)`` that a contraction takes."""
     return ranked.selectExpr(f"{ends[0]} AS a", f"{ends[1]} AS b", "rank")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from spanwood.functions.edges import EDGE_ORDER
 from spanwood.graph import EDGE_COLUMNS, Graph
 from spanwood.operators.components import lone_vertices, name_by_least_id, with_lone_vertices
-from spanwood.operators.contraction import all_rounds, count_picked, merge_fragments, picked_ranks
+from spanwood.operators.contraction import measure_rounds, merge_fragments, picked_ranks
 from spanwood.operators.edges import collapse_copies, links
 from spanwood.operators.forest import LINK_ORDER, contraction_input, spanning_forest
-from spanwood.plans.joins import broadcast_if_small, lookup, lookup_ends
+from spanwood.plans.joins import bounded, lookup, lookup_ends, sized
 from spanwood.plans.ordering import with_rank
 from spanwood.plans.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 METRICS_SCHEMA = pa.schema(
     {
         "round_no": pa.int32(),
@@ -59,7 +62,7 @@ def coarsen(graph: Graph) -> Coarsening:
     ranked = with_rank(collapse_copies(graph.edges), EDGE_ORDER).df
     merges = merge_fragments(contraction_input(ranked))
     named = with_lone_vertices(graph, name_by_least_id(merges, "fragment"))
-    fragments = materialize(named.selectExpr("id", "component AS fragment"))
+    fragments = materialize(named.toDF("id", "fragment"))
 
     relabelled = lookup_ends(ranked, fragments.df, ("lo", "hi"), fragments.rows)
     pair = "least(lo_fragment, hi_fragment) AS src", "greatest(lo_fragment, hi_fragment) AS dst"
@@ -67,19 +70,21 @@ def coarsen(graph: Graph) -> Coarsening:
     crossing = relabelled.where("lo_fragment != hi_fragment")
     edges = crossing.groupBy(*map(F.expr, pair)).agg(*map(F.expr, first))
 
-    ranks = broadcast_if_small(picked_ranks(merges.df), merges.rows)
+    ranks = sized(picked_ranks(merges.df), merges.rows)
     picked = ranked.join(ranks, "rank", "left_semi").select(*EDGE_COLUMNS)
     vertices = fragments.df.where("id = fragment").select("id")
     return Coarsening(Graph(vertices, edges), fragments.df, picked)
 
 
 def fragment_hierarchy(graph: Graph) -> DataFrame:
-    """For every vertex ``id`` and ``round_no``, the least id in its ``fragment`` after the round."""
+    """Per vertex ``id`` and ``round_no``, the least id in its ``fragment`` after the round."""
     ladders = spanning_forest(links(graph.edges), LINK_ORDER).ladders
     height = ladders.totals["height"]
-    rungs = ladders.df.selectExpr("id", "size(fragments) AS top", "posexplode(fragments) AS (i, core)")
-    names = rungs.groupBy("core").agg(F.min("id").alias("fragment"))
-    named = lookup(rungs, names, "core", ladders.rows)
+    rungs = ladders.df.selectExpr(
+        "id", "size(fragments) AS top", "posexplode(fragments) AS (i, core)"
+    )
+    names = bounded(rungs.groupBy("core").agg(F.min("id").alias("fragment")), ladders.rows)
+    named = lookup(rungs, names.df, "core", names.rows)
     # A component's last fragment, like a lone vertex, stays as it is while others go on merging.
     lasting = named.selectExpr(
         "id", "i + 1 AS since", f"if(i + 1 = top, {height}, i + 1) AS until", "fragment"
@@ -92,16 +97,15 @@ def fragment_hierarchy(graph: Graph) -> DataFrame:
 def round_metrics(graph: Graph) -> DataFrame:
     """One row per round: edges chosen, components and links between them left, and ``seconds``.
 
-    The figures are taken while each round writes its tables, so they cost no jobs of their own.
+    The figures are taken while each round runs, so they cost no jobs of their own.
     """
-    rounds = list(all_rounds(_ranked_links(graph)))
-    n_components = rounds[0].merges.rows + lone_vertices(graph, rounds[0].merges).count()
+    linked, rounds = measure_rounds(_ranked_links(graph))
+    n_components = linked.rows + lone_vertices(graph, linked).count()
     rows = []
-    for round_no, done in enumerate(rounds, start=1):
-        if n_chosen := count_picked(done.merges):
-            n_components -= n_chosen
-            figures = round_no, n_chosen, n_components, done.remainder.rows, done.seconds
-            rows.append(dict(zip(METRICS_SCHEMA.names, figures)))
+    for round_no, figures in enumerate(rounds, start=1):
+        n_components -= figures.n_chosen
+        rows.append({"round_no": round_no, "n_components": n_components, **figures._asdict()})
+        log.info("round %d took %.3f s", round_no, figures.seconds)
     return graph.edges.sparkSession.createDataFrame(pa.Table.from_pylist(rows, METRICS_SCHEMA))
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from spanwood.graph import Graph
 from spanwood.operators.clusters import cut_ladders, for_each_threshold, forest_up_to
-from spanwood.operators.components import connected_components, lone_vertices
+from spanwood.operators.components import label_ends, label_ids, lone_vertices
 from spanwood.operators.edges import argmin, links
 from spanwood.operators.forest import LINK_ORDER, spanning_forest
-from spanwood.plans.joins import lookup, lookup_ends
+from spanwood.plans.joins import bounded, lookup, lookup_ends, sized
+from spanwood.plans.overlap import together
 from spanwood.plans.scratch import materialize
 
 # A fragment's vote is judged as if it had this many more members, all of other classes.
@@ -30,6 +31,7 @@ def known_classes(labels: DataFrame) -> DataFrame:
 
 
 def training_classes(labels: DataFrame) -> DataFrame:
+    """``(id, vertex_class)`` of the training ids. No row of another fold is read."""
     return known_classes(labels.where("fold = 'train'")).drop("is_test")
 
 
@@ -45,9 +47,9 @@ def seeded_labels(graph: Graph, seeds: DataFrame) -> DataFrame:
     ends = [f"if({end}_seed, {seeds.totals['fused']}L, {end})" for end in ("lo", "hi")]
     forest = spanning_forest(flagged.where("lo_seed IS NULL OR hi_seed IS NULL"), LINK_ORDER, ends)
 
-    trees = graph.vertex_ids().join(connected_components(forest.edges).df, "id", "left")
-    trees = materialize(trees.selectExpr("id", "coalesce(component, id) AS tree")).df
-    owners = trees.join(seeds.df, "id").withColumnRenamed("id", "seed_id")
+    trees = label_ids(graph.vertex_ids(), label_ends(forest.edges))
+    trees = materialize(trees.toDF("id", "tree")).df
+    owners = trees.join(sized(seeds.df, seeds.rows), "id").withColumnRenamed("id", "seed_id")
     return lookup(trees, owners, "tree", seeds.rows, "left").drop("tree")
 
 
@@ -56,10 +58,14 @@ def score_thresholds(edges: DataFrame, labels: DataFrame, thresholds: Sequence[f
 
     The lowest threshold with the highest ``n_correct`` is ``chosen``.
     """
-    known = materialize(known_classes(labels), n_test="count_if(is_test)")
-    forest = forest_up_to(edges, thresholds)
-    members = cut_ladders(forest.ladders.df.join(known.df, "id"), forest, thresholds)
-    tallies = members.dropna(subset="cluster").groupBy("threshold", "cluster", "vertex_class").agg(
+    known, forest = together(
+        edges.sparkSession,
+        lambda: materialize(known_classes(labels), n_test="count_if(is_test)"),
+        lambda: forest_up_to(edges, thresholds),
+    )
+    labelled = forest.ladders.df.join(sized(known.df, known.rows), "id")
+    members = cut_ladders(labelled, forest, thresholds).dropna(subset="cluster")
+    tallies = members.groupBy("threshold", "cluster", "vertex_class").agg(
         F.expr("-count_if(NOT is_test) AS against"), F.expr("count_if(is_test) AS n_tested")
     )
     order = "against", "vertex_class", "n_tested"
@@ -82,25 +88,33 @@ def predict_classes(graph: Graph, training: DataFrame) -> DataFrame:
     Each proposes the commonest class of its training ids, and the most convinced one is believed.
     Vertices with no training id in their component get the commonest class of all.
     """
-    training = materialize(training).df
-    ladders = spanning_forest(links(graph.edges), LINK_ORDER).ladders
-    voters = ladders.df.join(training, "id").selectExpr("explode(fragments) AS fragment", "vertex_class")
-    tallies = voters.groupBy("fragment", "vertex_class").agg(F.expr("-count(*) AS against"))
-    turnout = F.expr("-sum(against) AS n_votes")
-    verdicts = argmin(tallies, ["fragment"], ("against", "vertex_class"), also=[turnout]).selectExpr(
-        "fragment", f"against / (n_votes + {DOUBTERS}) AS doubt", "vertex_class"
+    shares = training.groupBy("vertex_class").count().orderBy(F.desc("count"), "vertex_class")
+    ladders, known, commonest = together(
+        training.sparkSession,
+        lambda: spanning_forest(links(graph.edges), LINK_ORDER).ladders,
+        lambda: materialize(training),
+        shares.first,
     )
+    verdicts = bounded(_verdicts(ladders.df.join(sized(known.df, known.rows), "id")), ladders.rows)
 
     rungs = ladders.df.selectExpr("id", "explode(fragments) AS fragment")
-    heard = lookup(rungs, verdicts, "fragment", ladders.rows, "left").fillna(0.0, "doubt")
+    heard = lookup(rungs, verdicts.df, "fragment", verdicts.rows, "left").fillna(0.0, "doubt")
     believed = argmin(heard, ["id"], ("doubt", "vertex_class")).drop("doubt")
     everyone = believed.unionByName(lone_vertices(graph, ladders), allowMissingColumns=True)
-    shares = training.groupBy("vertex_class").count().orderBy(F.desc("count"), "vertex_class")
-    commonest = shares.first()
     fallback = F.lit(commonest["vertex_class"] if commonest else None)
     return everyone.select("id", F.coalesce("vertex_class", fallback).alias("predicted_class"))
 
 
+def _verdicts(voters: DataFrame) -> DataFrame:
+    """Per ``fragment`` on the voters' ladders, their commonest class and the ``doubt`` in it."""
+    votes = voters.selectExpr("explode(fragments) AS fragment", "vertex_class")
+    tallies = votes.groupBy("fragment", "vertex_class").agg(F.expr("-count(*) AS against"))
+    turnout = F.expr("-sum(against) AS n_votes")
+    winners = argmin(tallies, ["fragment"], ("against", "vertex_class"), also=[turnout])
+    doubt = F.col("against") / (F.col("n_votes") + DOUBTERS)
+    return winners.select("fragment", doubt.alias("doubt"), "vertex_class")
+
+
 def held_out_accuracy(predictions: DataFrame, labels: DataFrame) -> float | None:
     """The share of the predicted test ids that got their class; None if there are none."""
     tested = predictions.join(known_classes(labels).where("is_test"), "id")

@@ -12,9 +12,10 @@ from spanwood.graph import Graph
 from spanwood.operators.edges import links
 from spanwood.operators.forest import LINK_ORDER, SpanningForest, spanning_forest
 from spanwood.operators.trees import root_forest
-from spanwood.plans.joins import lookup, lookup_ends
+from spanwood.plans.joins import lookup, lookup_ends, sized
+from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
-from spanwood.plans.ranges import aggregate_ranges
+from spanwood.plans.ranges import aggregate_covering, aggregate_ranges
 from spanwood.plans.scratch import Stored, materialize
 
 
@@ -25,11 +26,11 @@ def with_bottleneck(
 
     For example ``limit="weight"``. They are null if the ends are null, equal or not connected.
     """
-    ladders = forest.ladders
+    ladders, edges = forest.ladders_and_edges()
     climbed = lookup_ends(pairs, ladders.df, ends, ladders.totals["rungs"], "left")
     asked = climbed.select(*pairs.columns, highest_rank_between(*ends).alias("_rank"))
     wanted = [f"{source} AS {name}" for name, source in columns.items()]
-    answers = forest.stored_edges.df.selectExpr("rank AS _rank", *wanted)
+    answers = edges.df.selectExpr("rank AS _rank", *wanted)
     return lookup(asked, answers, "_rank", ladders.rows, "left", costly_rows=True).drop("_rank")
 
 
@@ -40,17 +41,45 @@ def route_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     """
     forest = spanning_forest(links(graph.edges), LINK_ORDER)
     routes = heavy_routes(root_forest(forest))
-    steps = edge_points(routes, forest).selectExpr("*", "1L AS n_hops", "weight AS path_weight")
-    stretches = path_ranges(pairs, routes, ("src", "dst"), "pair_id")
-    routed = aggregate_ranges(stretches, steps, ["pair_id"], n_hops="sum", path_weight="sum")
 
     staying = pairs.where("src = dst").selectExpr("pair_id", "src AS id")
-    vertices = routes.df.select("id").union(graph.loose_ids())
-    known = materialize(staying.select("id").distinct().join(vertices.distinct(), "id", "left_semi"))
+    vertices = routes.df.select("id").union(graph.loose_ids()).distinct()
+    routed, known = together(
+        forest.spark,
+        lambda: _path_totals(pairs, ("src", "dst"), "pair_id", forest, routes),
+        lambda: materialize(vertices.join(staying.select("id").distinct(), "id", "left_semi")),
+    )
     stayed = lookup(staying, known.df, "id", known.rows).selectExpr("pair_id", "0L", "0D")
     return pairs.select("pair_id").join(routed.union(stayed), "pair_id", "left")
 
 
+def link_detours(edges: DataFrame) -> DataFrame:
+    """Per link outside the minimum forest, the ``n_hops`` and ``path_weight`` of the way round."""
+    forest = spanning_forest(links(edges), LINK_ORDER)
+    routes = heavy_routes(root_forest(forest))
+    detours = _path_totals(forest.other_edges, ("lo", "hi"), "rank", forest, routes)
+    return forest.ranked.df.join(detours, "rank").drop("rank")
+
+
+def edge_loads(forest: SpanningForest, pairs: DataFrame) -> DataFrame:
+    """The forest's edges with ``n_routes``: how many ``(src, dst)`` pairs are routed over each."""
+    routes = heavy_routes(root_forest(forest))
+    demands = pairs.groupBy("src", "dst").agg(F.count("*").alias("n_routes"))
+    stretches = path_ranges(demands, routes, ("src", "dst"), "n_routes")
+    loads = aggregate_covering(edge_points(routes, forest), stretches, ["rank"], n_routes="sum")
+    loaded = forest.stored_edges.df.join(sized(loads, routes.rows), "rank", "left")
+    return loaded.fillna(0, "n_routes").drop("rank")
+
+
+def _path_totals(
+    pairs: DataFrame, ends: Sequence[str], key: str, forest: SpanningForest, routes: Stored
+) -> DataFrame:
+    """Per unique ``key`` of a pair that forest edges join, its ``n_hops`` and ``path_weight``."""
+    steps = edge_points(routes, forest).selectExpr("*", "1L AS n_hops", "weight AS path_weight")
+    stretches = path_ranges(pairs, routes, ends, key)
+    return aggregate_ranges(stretches, steps, [key], n_hops="sum", path_weight="sum")
+
+
 def heavy_routes(tree: Stored) -> Stored:
     """Cut rooted trees into *lines*, each running on into the largest subtree below it.
 
@@ -60,9 +89,13 @@ def heavy_routes(tree: Stored) -> Stored:
     """
     children = tree.df.where("id != root").groupBy("parent")
     heirs = children.agg(F.expr("max(struct(subtree_size, id)).id AS id"))
-    pointers = tree.df.join(heirs.selectExpr("id", "true AS heir"), "id", "left").selectExpr(
-        "id AS node", "if(heir, parent, id) AS next", "if(heir, 1L, 0L) AS position",
-        "parent", "subtree_size",
+    heirs = sized(heirs.selectExpr("id", "true AS heir"), tree.rows)
+    pointers = tree.df.join(heirs, "id", "left").selectExpr(
+        "id AS node",
+        "if(heir, parent, id) AS next",
+        "if(heir, 1L, 0L) AS position",
+        "parent",
+        "subtree_size",
     )
     followed = follow_pointers(materialize(pointers).df, tree.rows, ["position"])
     placed = materialize(followed.withColumnsRenamed({"node": "id", "next": "line"}))

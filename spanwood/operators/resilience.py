@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwood.operators.components import connected_components
+from spanwood.graph import Graph
+from spanwood.operators.components import label_ends, label_ids, name_by_least_id
 from spanwood.operators.edges import canonical_edges, links
 from spanwood.operators.forest import FOREST_COLUMNS, LINK_ORDER, SpanningForest, spanning_forest
 from spanwood.operators.paths import edge_points, heavy_routes, path_ranges, with_bottleneck
 from spanwood.operators.trees import root_forest
-from spanwood.plans.joins import lookup, lookup_ends
-from spanwood.plans.ranges import aggregate_ranges, least_covering
+from spanwood.plans.joins import lookup, lookup_ends, sized
+from spanwood.plans.overlap import together
+from spanwood.plans.ranges import aggregate_covering, aggregate_ranges
 from spanwood.plans.scratch import Stored, materialize
 
+# No link outside the forest leaves the subtree, so the edge above it is its only connection.
+HANGS_BY_BRIDGE = "low >= enter AND high <= leave"
+
 
 def non_forest_slack(edges: DataFrame) -> DataFrame:
     """Per link outside the forest, the edge that it would displace by becoming lighter than it."""
@@ -32,7 +37,7 @@ def replacement_edges(edges: DataFrame) -> DataFrame:
     forest = _forest_of_links(edges)
     routes = heavy_routes(root_forest(forest))
     covers = path_ranges(forest.other_edges, routes, ("lo", "hi"), "rank")
-    first = least_covering(edge_points(routes, forest), covers, ["uid"], "rank")
+    first = aggregate_covering(edge_points(routes, forest), covers, ["uid"], rank="min")
     details = forest.ranked.df.selectExpr(
         "rank", "uid AS replacement_uid", "weight AS replacement_weight"
     )
@@ -40,12 +45,34 @@ def replacement_edges(edges: DataFrame) -> DataFrame:
     return forest.stored_edges.df.select(*FOREST_COLUMNS).join(found, "uid", "left")
 
 
+def optimal_links(edges: DataFrame) -> DataFrame:
+    """The links that are in some minimum spanning forest, however it settles ties.
+
+    ``chosen`` marks the forest under ``(weight, lo, hi)``, and ``required`` the links that are in
+    every one. A link outside can be swapped for any edge of its own weight on its forest path.
+    """
+    forest = spanning_forest(links(edges), LINK_ORDER)
+    outside = forest.other_edges.select(*LINK_ORDER)
+
+    def tied_links() -> DataFrame:
+        compared = with_bottleneck(outside, forest, ("lo", "hi"), bottleneck="weight")
+        return materialize(compared.where("weight = bottleneck")).df
+
+    tied, routes = together(forest.spark, tied_links, lambda: heavy_routes(root_forest(forest)))
+    covers = path_ranges(tied, routes, ("lo", "hi"), "bottleneck")
+    rivals = aggregate_covering(edge_points(routes, forest), covers, ["rank"], bottleneck="min")
+    chosen = forest.stored_edges.df.join(sized(rivals, routes.rows), "rank", "left").selectExpr(
+        "lo", "hi", "weight", "true AS chosen", "NOT weight <=> bottleneck AS required"
+    )
+    return chosen.union(tied.selectExpr("lo", "hi", "weight", "false", "false"))
+
+
 def bridges(edges: DataFrame) -> DataFrame:
     """The links on no cycle, with the number of vertices on their ``lo`` and their ``hi`` side."""
     forest = spanning_forest(links(edges), order=())
     tree = root_forest(forest)
     subtrees = _subtree_reach(tree, _chords(forest, tree))
-    closed = subtrees.where("low >= enter AND high <= leave").selectExpr(
+    closed = subtrees.where(HANGS_BY_BRIDGE).selectExpr(
         "least(id, parent) AS lo",
         "greatest(id, parent) AS hi",
         "if(id < parent, subtree_size, tree_size - subtree_size) AS n_lo_side",
@@ -54,6 +81,15 @@ def bridges(edges: DataFrame) -> DataFrame:
     return forest.stored_edges.df.drop("rank").join(closed, ["lo", "hi"])
 
 
+def bridge_free_zones(graph: Graph) -> DataFrame:
+    """Per vertex, the least id and the size of its *zone*, which no single link failure splits."""
+    forest = spanning_forest(links(graph.edges), order=())
+    tree = root_forest(forest)
+    on_cycles = _subtree_reach(tree, _chords(forest, tree)).where(f"NOT ({HANGS_BY_BRIDGE})")
+    members = materialize(label_ids(graph.vertex_ids(), label_ends(on_cycles, ("id", "parent"))))
+    return name_by_least_id(members, "component").df.toDF("id", "zone_id", "zone_size")
+
+
 def cut_vertices(edges: DataFrame) -> DataFrame:
     """The vertices whose removal breaks their component into ``n_pieces``, two or more.
 
@@ -68,11 +104,9 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     parents = tree.df.selectExpr("id AS parent", "enter AS parent_enter", "leave AS parent_leave")
     subtrees = lookup(_subtree_reach(tree, chords), parents, "parent", tree.rows, costly_rows=True)
     upward = subtrees.where("low < parent_enter OR high > parent_leave").select("id", "parent")
-    blocks = connected_components(across.union(upward)).df
 
-    tree_edges = tree.df.where("id != root").join(blocks, "id", "left")
-    touched = tree_edges.selectExpr("coalesce(component, id) AS block", "array(id, parent) AS ends")
-    touched = touched.selectExpr("explode(ends) AS id", "block")
+    tree_edges = label_ids(tree.df.where("id != root"), label_ends(across.union(upward)))
+    touched = tree_edges.selectExpr("explode(array(id, parent)) AS id", "component AS block")
     pieces = touched.groupBy("id").agg(F.count_distinct("block").alias("n_pieces"))
     return pieces.where("n_pieces >= 2")
 
@@ -90,7 +124,7 @@ def _chords(forest: SpanningForest, tree: Stored) -> DataFrame:
 
 
 def _subtree_reach(tree: Stored, chords: DataFrame) -> DataFrame:
-    """Per vertex below a root, the ``low`` and ``high`` tour steps that its subtree has links to."""
+    """Per vertex below a root, the ``low`` and ``high`` tour steps that its subtree links to."""
     ends = chords.selectExpr(
         "hi_root AS line",
         "2 * hi_tree_size AS span",

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from spanwood.functions import kernels
 from spanwood.functions.edges import is_finite
-from spanwood.operators.components import connected_components
+from spanwood.operators.components import label_ends
 from spanwood.operators.edges import argmin, canonical_edges
 from spanwood.operators.forest import FOREST_COLUMNS, spanning_forest
-from spanwood.plans.joins import broadcast_if_small, lookup, lookup_ends
+from spanwood.plans.joins import lookup, lookup_ends, sized
 from spanwood.plans.limits import task_rows
 from spanwood.plans.pointers import follow_pointers
+from spanwood.plans.remainders import finish, fits_one_task
 from spanwood.plans.scratch import Stored, materialize
 
 PATH_SCHEMA = "id bigint, distance double, previous bigint, via bigint"
@@ -31,6 +32,7 @@ def steiner_forest(edges: DataFrame, terminals: DataFrame) -> DataFrame:
     counted = canonical_edges(edges.where(is_finite("weight") & (F.col("weight") >= 0)))
     links = materialize(counted.select(*FOREST_COLUMNS))
     terminals = terminals.select("id").dropna().distinct()
+    # Chains only cost sweeps, and a graph this small needs a single sweep anyway.
     if links.rows <= task_rows(edges.sparkSession) // 2:
         return links.df.join(_chosen_uids(links.df, terminals), "uid", "left_semi")
     chained, shortcuts = _shorten_chains(links.df, terminals)
@@ -68,9 +70,8 @@ def nearest_terminals(links: DataFrame, terminals: DataFrame) -> Stored:
         live = materialize(rated.where(~hopeless.eqNullSafe(True)))
         while spent:
             spent.pop().discard()
-        if live.rows <= task_rows(links.sparkSession):
-            rest = live.df.select(*arcs.columns, "tail_distance", "head_distance").coalesce(1)
-            settled = rest.mapInArrow(kernels.settle_distances, PATH_SCHEMA)
+        if fits_one_task(live):
+            settled = finish(live, kernels.settle_distances, PATH_SCHEMA)
             known = settled.unionByName(paths.df.drop("fresh"))
             return materialize(argmin(known, ["id"], known.columns[1:]))
         arcs = live.df.select(*arcs.columns)
@@ -98,7 +99,7 @@ def _ways_home(paths: Stored, starts: DataFrame) -> DataFrame:
     """The ``uid`` of each link between a start and its terminal. Marks spread in doubling jumps."""
 
     def mark(steps: DataFrame, ids: DataFrame) -> Stored:
-        hits = broadcast_if_small(ids.distinct().withColumn("hit", F.lit(True)), paths.rows)
+        hits = sized(ids.distinct().withColumn("hit", F.lit(True)), paths.rows)
         marked = steps.join(hits, "id", "left").withColumn("marked", F.coalesce("hit", "marked"))
         return materialize(marked.drop("hit"), n_open="count_if(marked AND jump IS NOT NULL)")
 
@@ -122,11 +123,12 @@ def _shorten_chains(links: DataFrame, terminals: DataFrame) -> tuple[DataFrame,
     ends = links.selectExpr("explode(array(lo, hi)) AS id", "uid").groupBy("id")
     pairs = ends.agg(F.expr("count(*) AS n"), F.expr("min(uid) AS x"), F.expr("max(uid) AS y"))
     passages = materialize(pairs.where("n = 2").join(terminals, "id", "left_anti"))
-    chains = connected_components(passages.df, ("x", "y")).df.selectExpr("id AS uid", "component")
+    chains = label_ends(passages.df, ("x", "y")).df.toDF("uid", "chain")
     chained = links.join(chains, "uid", "left")
-    chained = materialize(chained.selectExpr(*links.columns, "coalesce(component, uid) AS chain")).df
+    chained = materialize(chained.withColumn("chain", F.coalesce("chain", "uid"))).df
 
-    flagged = lookup_ends(chained, passages.df.select("id", "n"), ("lo", "hi"), passages.rows, "left")
+    flags = passages.df.select("id", "n")
+    flagged = lookup_ends(chained, flags, ("lo", "hi"), passages.rows, "left")
     outer = "nvl2(lo_n, NULL, lo), nvl2(hi_n, NULL, hi)"
     shortcuts = flagged.groupBy(F.col("chain").alias("uid")).agg(
         F.expr(f"min(least({outer})) AS lo"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spanwood.functions.edges import is_usable
 from spanwood.graph import Graph
-from spanwood.operators.components import connected_components, lone_vertices
+from spanwood.operators.components import label_ends, lone_vertices
 from spanwood.operators.edges import links, usable_edges
 from spanwood.operators.forest import LINK_ORDER, spanning_forest
-from spanwood.plans.joins import broadcast_if_small, lookup_ends
+from spanwood.plans.joins import lookup_ends, sized
 from spanwood.plans.ordering import with_position
 from spanwood.plans.scratch import materialize
 
@@ -20,7 +20,7 @@ def component_summary(graph: Graph) -> DataFrame:
     forest = spanning_forest(links(graph.edges), LINK_ORDER)
     components = forest.components
     chosen = forest.contraction.forest_ranks().withColumn("chosen", F.lit(True))
-    marked = forest.ranked.df.join(broadcast_if_small(chosen, components.rows), "rank", "left")
+    marked = forest.ranked.df.join(sized(chosen, components.rows), "rank", "left")
     # Summing per vertex first leaves a join on a unique key, however large a hub is.
     per_vertex = marked.groupBy(F.col("lo").alias("id")).agg(
         F.expr("count(*) AS links"),
@@ -42,9 +42,9 @@ def largest_component(edges: DataFrame) -> tuple[Graph, DataFrame]:
 
     Of equally large components the one with the least id is taken.
     """
-    components = materialize(connected_components(usable_edges(edges)).df)
-    winner = components.df.orderBy(F.desc("size"), "component").first()
-    members = components.df.where(F.col("component") == (winner and winner["component"]))
+    labels = materialize(label_ends(usable_edges(edges)).df).df
+    winner = labels.groupBy("component").count().orderBy(F.desc("count"), "component").first()
+    members = labels.where(F.col("component") == (winner and winner["component"]))
     numbers = with_position(members.select("id"), ["id"], "number")
     renumbered = lookup_ends(edges.where(is_usable()), numbers.df, ("src", "dst"), numbers.rows)
     renumbered = renumbered.selectExpr("uid", "src_number AS src", "dst_number AS dst", "weight")

@@ -8,59 +8,83 @@ the root are running totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwood.operators.forest import SpanningForest
-from spanwood.plans.joins import lookup
-from spanwood.plans.ordering import with_position, with_running_totals
+from spanwood.plans.joins import bounded, lookup, sized
+from spanwood.plans.ordering import with_rank, with_running_totals
+from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.scratch import Stored, materialize
 
+# The arcs out of a vertex are linked in slices of at most 2^20, and then the slices are linked.
+SLICE_BITS = 20
 
-def root_forest(forest: SpanningForest) -> Stored:
+
+def root_forest(forest: SpanningForest, neighbours_by_id: bool = False) -> Stored:
     """Root each tree of ``(lo, hi)`` edges at its least id.
 
     One row per vertex ``id``: ``root``, ``parent``, ``tree_size``, ``subtree_size``, and the steps
-    at which the tour of its tree comes to ``enter`` and to ``leave`` its subtree.
+    at which the tour of its tree comes to ``enter`` and to ``leave`` its subtree. The tour turns
+    around a vertex in the order of its edges, or at the price of a sort, of ``neighbours_by_id``.
     """
-    arcs = _tour_arcs(forest)
+
+    def ranked_edges() -> Stored:
+        if neighbours_by_id:
+            return with_rank(forest.edges.select("lo", "hi"), ("lo", "hi"))
+        return forest.stored_edges
+
+    edges, trees = together(forest.spark, ranked_edges, lambda: _trees(forest))
+    arcs = _tour_arcs(edges.df, trees)
     ranked = follow_pointers(arcs.df, arcs.rows, ["to_go"])
     # Of an edge's two arcs, the one further from the end of the tour leads down.
-    descents = ranked.groupBy(F.least("tail", "head"), F.greatest("tail", "head")).agg(
+    descents = ranked.groupBy(F.shiftright("node", 1)).agg(
+        F.expr("min(next) AS tour_end"),
         F.expr("max_by(head, to_go) AS id"),
-        F.expr("max_by(tail, to_go) AS parent"),
+        F.expr("min_by(head, to_go) AS parent"),
         F.expr("max(to_go) AS down"),
         F.expr("min(to_go) AS up"),
     )
-    vertices = forest.components.df.join(descents, "id", "left").selectExpr(
+    below = lookup(descents, trees.df, "tour_end", trees.rows, costly_rows=True).selectExpr(
         "id",
-        "component AS root",
+        "root",
         "parent",
-        "size AS tree_size",
-        "coalesce(2 * size - 1 - down, 0) AS enter",
-        "2 * size - 1 - coalesce(up, 0) AS leave",
-        "(leave - enter + 1) DIV 2 AS subtree_size",
+        "tree_size",
+        "2 * tree_size - 1 - down AS enter",
+        "2 * tree_size - 1 - up AS leave",
     )
+    roots = trees.df.selectExpr("root", "root", "NULL", "tree_size", "0", "2 * tree_size - 1")
+    vertices = below.union(roots).selectExpr("*", "(leave - enter + 1) DIV 2 AS subtree_size")
     return materialize(vertices)
 
 
-def _tour_arcs(forest: SpanningForest) -> Stored:
-    """Both directions of each edge, each pointing to the arc after it in the tour.
+def _trees(forest: SpanningForest) -> Stored:
+    """Per tree its ``root`` and ``tree_size``, and a negative ``tour_end`` that names no arc."""
+    members = forest.contraction.roots().groupBy(F.expr("-1 - root AS tour_end"))
+    return materialize(members.agg(F.expr("min(id) AS root"), F.expr("count(*) AS tree_size")))
+
+
+def _tour_arcs(edges: DataFrame, trees: Stored) -> Stored:
+    """Both directions of each edge, each with its ``head`` and pointing to the ``next`` arc.
 
-    The tour leaves a vertex towards the next larger neighbour than it came from, wrapping around;
-    it ends where it would wrap around at the root. One global sort finds all those neighbours.
+    An edge's arcs are numbered ``2 * rank`` and ``2 * rank + 1``, so the way back is one bit away.
+    The tour leaves a vertex by the arc after the way back, wrapping around; it ends where it would
+    wrap around at the root. Thanks to the slices, no window ever holds all arcs of a hub.
     """
-    both_ways = forest.stored_edges.df.selectExpr("stack(2, lo, hi, hi, lo) AS (tail, head)")
-    arcs = with_position(both_ways, ("tail", "head"), "node").df
-    fans = arcs.groupBy(F.col("tail").alias("id"))
-    fans = fans.agg(F.expr("min(node) AS first"), F.expr("max(node) AS node"))
-    wraps = fans.join(forest.components.df, "id")
-    wraps = wraps.selectExpr("node", "if(id = component, -1, first) AS wrap")
-    turns = arcs.join(wraps, "node", "left").selectExpr(
-        "head AS tail", "tail AS head", "coalesce(wrap, node + 1) AS next", "1L AS to_go"
+    arcs = edges.selectExpr("stack(2, lo, 2 * rank, hi, 2 * rank + 1) AS (tail, arc)")
+    in_slice = Window.partitionBy("tail", F.shiftright("arc", SLICE_BITS)).orderBy("arc")
+    sliced = arcs.withColumns(
+        {"next": F.lead("arc").over(in_slice), "first": F.first("arc").over(in_slice)}
     )
-    return materialize(arcs.join(turns, ["tail", "head"]))
+
+    roots = sized(trees.df.selectExpr("root AS tail", "tour_end"), trees.rows)
+    around = Window.partitionBy("tail").orderBy("arc")
+    onward = F.coalesce(F.lead("first").over(around), "tour_end", F.first("first").over(around))
+    slice_ends = sliced.where("next IS NULL").join(roots, "tail", "left").withColumn("next", onward)
+
+    turns = sliced.where("next IS NOT NULL").unionByName(slice_ends.drop("tour_end"))
+    return materialize(turns.selectExpr("arc ^ 1 AS node", "next", "1L AS to_go", "tail AS head"))
 
 
 def sum_from_root(tree: DataFrame, **amounts: str) -> DataFrame:
@@ -72,11 +96,15 @@ def sum_from_root(tree: DataFrame, **amounts: str) -> DataFrame:
 
 
 def with_depth(tree: Stored) -> DataFrame:
+    """Add each vertex's ``depth``, the number of edges between it and its root."""
     return sum_from_root(tree.df, depth="1")
 
 
 def preorder_tour(tree: Stored) -> DataFrame:
-    """Per vertex, its ``tour_pos`` in the preorder with ascending children, and the ``next_id``."""
+    """Per vertex, its ``tour_pos`` in the preorder with ascending children, and the ``next_id``.
+
+    The forest must have been rooted with ``neighbours_by_id``.
+    """
     # The Euler tour also takes children in ascending order, but starts after the grandparent and
     # wraps around. So the smaller siblings are those since the least one, counted cyclically.
     children = tree.df.where("id != root")
@@ -84,7 +112,11 @@ def preorder_tour(tree: Stored) -> DataFrame:
         F.expr("min_by(enter, id) AS least_enter"), F.expr("sum(subtree_size) AS n_below")
     )
     placed = lookup(children, families, "parent", tree.rows).selectExpr(
-        "id", "root", "enter", "leave", "tree_size",
+        "id",
+        "root",
+        "enter",
+        "leave",
+        "tree_size",
         "pmod((enter - least_enter) DIV 2, n_below) AS n_skipped",
     )
     roots = tree.df.where("id = root").selectExpr(*placed.columns[:-1], "0L")
@@ -102,8 +134,9 @@ def diameters(tree: Stored) -> DataFrame:
     among its own ancestors. A step down from the root comes closer to it only towards an ancestor.
     """
     depths = with_depth(tree)
-    deepest = depths.groupBy("root").agg(F.expr("max(struct(depth, enter)) AS far"))
-    marked = lookup(tree.df, deepest, "root", tree.rows).selectExpr(
+    far = F.expr("max(struct(depth, enter)) AS far")
+    deepest = bounded(depths.groupBy("root").agg(far), tree.rows)
+    marked = lookup(tree.df, deepest.df, "root", deepest.rows).selectExpr(
         *tree.df.columns, "far.depth AS far_depth", "far.enter BETWEEN enter AND leave AS above_far"
     )
     shifted = sum_from_root(materialize(marked).df, shift="if(above_far, -1, 1)")

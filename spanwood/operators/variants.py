@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwood.functions.edges import EDGE_ORDER, is_number
-from spanwood.operators.components import connected_components
+from spanwood.operators.components import label_ends
 from spanwood.operators.contraction import contract
 from spanwood.operators.edges import collapse_copies, links, usable_edges, with_uids
 from spanwood.operators.forest import (
@@ -78,9 +78,8 @@ def bipartite_forest(facts: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def edges_between_pieces(candidates: DataFrame, kept: DataFrame) -> DataFrame:
-    """The candidates that join two trees of ``kept``, which are named ``lo_piece``, ``hi_piece``."""
-    pieces = connected_components(kept)
-    labels = materialize(pieces.df.select("id", "component"))
+    """The candidates that join two trees of ``kept``, named ``lo_piece`` and ``hi_piece``."""
+    labels = materialize(label_ends(kept).df)
     labelled = lookup_ends(candidates, labels.df, ("lo", "hi"), labels.rows, "left").selectExpr(
         *candidates.columns,
         "coalesce(lo_component, lo) AS lo_piece",

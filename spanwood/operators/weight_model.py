@@ -29,7 +29,7 @@ NEUTRAL_LINKS = 4
 
 
 def predict_weights(edges: DataFrame) -> DataFrame:
-    """Per pair ``lo < hi`` with rows: its least finite ``known_weight`` and ``predicted_weight``."""
+    """Per pair ``lo < hi``: ``predicted_weight`` and the least finite ``known_weight``."""
     links = _links_with_kind(edges)
     # At most 64 kinds exist, one per bit of a degree.
     links = links.join(F.broadcast(materialize(_quantiles_per_kind(links)).df), "kind")
@@ -84,11 +84,13 @@ def _quantiles_per_kind(links: DataFrame) -> DataFrame:
 
     histogram = Window.partitionBy("kind", "target")
     share = F.try_divide(F.sum("n").over(histogram.orderBy("value")), F.sum("n").over(histogram))
-    steps = [f"min(if(share >= {(i + 1) / (QUANTILES + 1)}D, value, NULL))" for i in range(QUANTILES)]
+    levels = [step / (QUANTILES + 1) for step in range(1, QUANTILES + 1)]
+    steps = [f"min(if(share >= {level}D, value, NULL))" for level in levels]
     fitted = bins.withColumn("share", share).groupBy("kind", "target")
     fitted = fitted.agg(F.array(*map(F.expr, steps)).alias("own"), F.sum("n").alias("support"))
 
-    overall = F.max(F.when(F.col("kind") == ALL_KINDS, F.col("own"))).over(Window.partitionBy("target"))
+    of_all_kinds = F.when(F.col("kind") == ALL_KINDS, F.col("own"))
+    overall = F.max(of_all_kinds).over(Window.partitionBy("target"))
     used = F.when(F.col("support") >= MIN_SUPPORT, F.col("own")).otherwise(overall)
     by_fold = F.expr("sort_array(collect_list(struct(target, used))).used AS quantiles")
     return fitted.withColumn("used", used).groupBy("kind").agg(by_fold)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.plans.limits import broadcast_rows, shuffle_partitions, task_rows
-from spanwood.plans.scratch import materialize
+from spanwood.plans.scratch import Stored, materialize
 
 # A key beyond the most frequent 256 holds under 0.4% of the rows and is joined without salt.
 MAX_SALTED_KEYS = 256
@@ -17,9 +17,27 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 SALTS_PER_PARTITION = 4
 
 
-def broadcast_if_small(table: DataFrame, table_rows: int) -> DataFrame:
-    """Hint a broadcast if ``table_rows``, an upper bound on the table's rows, allows one."""
-    return F.broadcast(table) if _is_small(table, table_rows) else table
+def sized(table: DataFrame, table_rows: int) -> DataFrame:
+    """Hint the cheapest join for a table without hot keys and of at most ``table_rows`` rows.
+
+    A small table is broadcast. One whose share of a shuffle partition fits a task is hashed, which
+    spares the other side a sort. A larger one is left to a sort-merge join, which can spill.
+    """
+    spark = table.sparkSession
+    if _is_small(table, table_rows):
+        return F.broadcast(table)
+    if table_rows <= task_rows(spark) * shuffle_partitions(spark):
+        return table.hint("shuffle_hash")
+    return table
+
+
+def bounded(table: DataFrame, at_most: int) -> Stored:
+    """Prepare a table of ``at_most`` rows for joins.
+
+    A small one stays as it is. Any other is stored, so that it is computed only once and its true
+    count, which may yet allow a broadcast, replaces the bound.
+    """
+    return Stored(table, at_most) if _is_small(table, at_most) else materialize(table)
 
 
 def lookup(
@@ -40,7 +58,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if costly_rows:
         rows = materialize(rows).df
-    return _salted_join(rows, table, keys, how, hot_key_hashes(rows, [keys]))
+    return _salted_join(rows, sized(table, table_rows), keys, how, hot_key_hashes(rows, [keys]))
 
 
 def lookup_ends(
@@ -54,20 +72,27 @@ def lookup_ends(
 
     Every other column ``x`` of the table is added once per end, as ``<end>_x``.
     """
-    small = _is_small(table, table_rows)
-    hot = [] if small else hot_key_hashes(edges, [[end] for end in ends])
+    hot = [] if _is_small(table, table_rows) else hot_key_hashes(edges, [[end] for end in ends])
     for end in ends:
         side = table.toDF(*(end if name == "id" else f"{end}_{name}" for name in table.columns))
-        edges = _salted_join(edges, F.broadcast(side) if small else side, [end], how, hot)
+        edges = _salted_join(edges, sized(side, table_rows), [end], how, hot)
     return edges
 
 
+def semi_join(table: DataFrame, keys: DataFrame, key_rows: int) -> DataFrame:
+    """The rows of a table with unique keys that are named by ``keys``, which may repeat heavily."""
+    listed = keys if _is_small(keys, key_rows) else keys.distinct()
+    return table.join(sized(listed, key_rows), keys.columns, "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join for keys that may be hot on both sides.
 
     The matches of a hot key form a rectangle, which is cut into a grid with one task per tile.
     """
-    hot = hot_key_hashes(left.select(*on).union(right.select(*on)), [on])
+    # A key with this many rows on both sides together can fill a task with its matches.
+    hot_rows = 2 * math.isqrt(task_rows(left.sparkSession))
+    hot = hot_key_hashes(left.select(*on).union(right.select(*on)), [on], hot_rows)
     if not hot:
         return left.join(right, list(on))
     _check_key_types(left, right, on)
@@ -77,12 +102,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return rows.join(columns, [*on, "_row", "_column"]).drop("_row", "_column")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[int]:
-    """The ``xxhash64`` of the values of any of ``keys`` that would fill a tenth of a task.
+def hot_key_hashes(
+    rows: DataFrame, keys: Sequence[Sequence[str]], hot_rows: int | None = None
+) -> list[int]:
+    """The ``xxhash64`` of the values of any of ``keys`` with ``hot_rows``, or a tenth of a task.
 
     They are judged from a sample. That steers only where rows go, never which rows come out.
     """
-    hot_rows = max(task_rows(rows.sparkSession) // 10, 2)
+    hot_rows = max(hot_rows or task_rows(rows.sparkSession) // 10, 2)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     hashes = F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("hash")
     counts = rows.sample(fraction, seed=0).select(hashes).groupBy("hash").count()

@@ -12,7 +12,6 @@ from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +35,9 @@ def with_rank(
 def with_position(df: DataFrame, order: Order, name: str, start: int = 0) -> Stored:
     """Store the rows with their position along ``order``, counted from ``start`` without gaps."""
     ranked = with_rank(df, order, name)
-    rows = ranked.df.withColumn("_part", F.shiftright(name, ROW_BITS))
-    offsets = _partition_offsets(rows.groupBy("_part").agg(F.count("*").alias("_before")))
-    position = F.expr(f"({name} & {(1 << ROW_BITS) - 1}) + _before + {start}")
-    numbered = rows.join(offsets, "_part").select(*df.columns, position.alias(name))
-    return replace(ranked, df=numbered)
+    (before,) = _totals_before(ranked.df, name, [F.count("*")])
+    position = F.expr(f"({name} & {(1 << ROW_BITS) - 1}) + {start}") + before
+    return replace(ranked, df=ranked.df.withColumn(name, position))
 
 
 def with_running_totals(df: DataFrame, order: Order, **amounts: str) -> Stored:
@@ -52,18 +49,19 @@ def with_running_totals(df: DataFrame, order: Order, **amounts: str) -> Stored:
         "monotonically_increasing_id() AS _rank",
     )
     local = materialize(rows.mapInArrow(partial(kernels.running_sums, names=names), rows.schema))
-    rows = local.df.withColumn("_part", F.shiftright("_rank", ROW_BITS))
-    last = [F.max_by(name, "_rank").alias(f"_before_{name}") for name in names]
-    offsets = _partition_offsets(rows.groupBy("_part").agg(*last))
-    totals = [F.expr(f"{name} + _before_{name} AS {name}") for name in names]
-    return replace(local, df=rows.join(offsets, "_part").select(*df.columns, *totals))
-
-
-def _partition_offsets(totals: DataFrame) -> DataFrame:
-    """Turn one row of totals per shuffle partition into the sums over the partitions before it."""
-    rows = sorted(totals.collect())
-    columns = {"_part": [row["_part"] for row in rows]}
-    for name in totals.columns[1:]:
-        columns[name] = list(accumulate((row[name] for row in rows), initial=0))[:-1]
-    table = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-    return F.broadcast(totals.sparkSession.createDataFrame(table))
+    before = _totals_before(local.df, "_rank", [F.max_by(name, "_rank") for name in names])
+    totals = {name: F.col(name) + earlier for name, earlier in zip(names, before)}
+    return replace(local, df=local.df.withColumns(totals).drop("_rank"))
+
+
+def _totals_before(rows: DataFrame, rank: str, totals: list[Column]) -> list[Column]:
+    """For each aggregate in ``totals``, its sum over the partitions before a row's own.
+
+    One row per partition is collected, and the sums go back into the plan as constant arrays.
+    """
+    partition = F.shiftright(rank, ROW_BITS).cast("int")
+    found = {number: values for number, *values in rows.groupBy(partition).agg(*totals).collect()}
+    table = [found.get(number, [0] * len(totals)) for number in range(max(found, default=0) + 1)]
+    # As one string, an array of any length reaches the JVM in a single call.
+    sums = (",".join(map(str, accumulate(column, initial=0))) for column in zip(*table))
+    return [F.split(F.lit(text), ",").cast("array<bigint>")[partition] for text in sums]

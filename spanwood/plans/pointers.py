@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from spanwood.functions import kernels
-from spanwood.plans.joins import broadcast_if_small, lookup
-from spanwood.plans.limits import task_rows
-from spanwood.plans.scratch import materialize
+from spanwood.plans.joins import lookup, semi_join
+from spanwood.plans.remainders import finish, fits_one_task
+from spanwood.plans.scratch import Stored, materialize
 
 # With a stop at every fourth node, three jumps leave about a third of a long chain unresolved.
 STOP_SPACING = 4
@@ -30,7 +30,6 @@ def follow_pointers(
     row to the next of some randomly chosen stops, and only the nodes still pointed at are
     followed further, so the total work is linear. Pass ``jumps=0`` if most chains are short.
     """
-    limit = task_rows(nodes.sparkSession)
     passable = f"node != next AND pmod(xxhash64(node, {level}), {STOP_SPACING}) != 0"
     previous = None
     for _ in range(jumps):
@@ -40,17 +39,14 @@ def follow_pointers(
         nodes, previous = jumped.df, jumped
 
     moving = nodes.where("node != next").select("node", "next", *sums)
-    pointed_at = moving.selectExpr("next AS node").distinct()
-    inner = moving.join(broadcast_if_small(pointed_at, rows), "node", "left_semi")
-    if rows > limit:
-        counted = materialize(inner)
-        inner, rows = counted.df, counted.rows
-    if rows > limit:
-        resolved = follow_pointers(inner, rows, sums, level=level + 1)
+    inner = Stored(semi_join(moving, moving.selectExpr("next AS node"), rows), rows)
+    if not fits_one_task(inner):
+        inner = materialize(inner.df)
+    if fits_one_task(inner):
+        resolved = finish(inner, partial(kernels.chain_ends, sums=list(sums)), moving.schema)
     else:
-        finish = partial(kernels.chain_ends, sums=list(sums))
-        resolved = inner.repartition(1).mapInArrow(finish, inner.schema)
-    return _advance(nodes, resolved, rows, sums)
+        resolved = follow_pointers(inner.df, inner.rows, sums, level=level + 1)
+    return _advance(nodes, resolved, inner.rows, sums)
 
 
 def _advance(nodes: DataFrame, ahead: DataFrame, rows: int, sums: Sequence[str]) -> DataFrame:

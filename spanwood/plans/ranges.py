@@ -8,7 +8,7 @@ logarithmic in a range's length, and values are only ever combined, never subtra
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.plans.joins import lookup
@@ -27,22 +27,28 @@ def aggregate_ranges(
     Points also need ``span``, an upper bound on the length of the ranges that hold them.
     Aggregates must be ``sum``, ``min`` or ``max``. A group without points gives no row.
     """
-    combined = [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
+    combined = _combined(aggregates)
     nearby = points.repartition("line", F.shiftright("position", NEIGHBOURHOOD_BITS))
     cells = materialize(_cells_around(nearby).groupBy(*CELL).agg(*combined))
     tiles = _cells_tiling(ranges).select(*by, *CELL)
     return lookup(tiles, cells.df, CELL, cells.rows).groupBy(*by).agg(*combined)
 
 
-def least_covering(points: DataFrame, ranges: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Per ``by`` group of points, the least ``value`` of any range that covers one of them.
+def aggregate_covering(
+    points: DataFrame, ranges: DataFrame, by: list[str], **aggregates: str
+) -> DataFrame:
+    """Aggregate the ranges that cover the points of each ``by`` group.
 
-    Points need ``span`` as in ``aggregate_ranges``. A group that nothing covers gives no row.
+    Points and aggregates are as in ``aggregate_ranges``. A group that nothing covers gives no row.
     """
-    least = F.min(value).alias(value)
-    cells = materialize(_cells_tiling(ranges).groupBy(*CELL).agg(least))
+    combined = _combined(aggregates)
+    cells = materialize(_cells_tiling(ranges).groupBy(*CELL).agg(*combined))
     around = _cells_around(points).select(*by, *CELL)
-    return lookup(around, cells.df, CELL, cells.rows).groupBy(*by).agg(least)
+    return lookup(around, cells.df, CELL, cells.rows).groupBy(*by).agg(*combined)
+
+
+def _combined(aggregates: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
 
 
 def _levels(length: str) -> str:

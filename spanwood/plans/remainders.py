@@ -1,0 +1,30 @@
+"""The end of a shrinking iteration.
+
+Every loop in this library sheds a share of its rows per step, so its last steps move few rows and
+are all latency. Once what is left is known to be within ``limits.task_rows``, one task finishes it.
+That bound is checked here, for all of them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from spanwood.plans.limits import task_rows
+from spanwood.plans.scratch import Stored
+
+
+def fits_one_task(remainder: Stored) -> bool:
+    """Whether ``finish`` would accept the remainder."""
+    return remainder.rows <= task_rows(remainder.df.sparkSession)
+
+
+def finish(remainder: Stored, kernel: Callable, schema: str | StructType) -> DataFrame:
+    """Apply a ``mapInArrow`` function to all of a remainder at once."""
+    if not fits_one_task(remainder):
+        raise ValueError(f"{remainder.rows} rows are too many for one task")
+    # The shuffle keeps the work that leads to an unwritten remainder in many tasks.
+    gathered = remainder.df.coalesce(1) if remainder.folder else remainder.df.repartition(1)
+    return gathered.mapInArrow(kernel, schema)

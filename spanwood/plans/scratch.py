@@ -8,6 +8,7 @@ true sizes. Its row count comes from the write itself, so loops need no counting
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,12 +21,17 @@ from pyspark.sql import functions as F
 from spanwood.sources.files import OwnFolder, unique_name
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
+_choosing_folder = threading.Lock()
 _open_scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
 class Stored:
-    """A written table, with its row count and any other totals taken while it was written."""
+    """A table of known size, which lets plans be chosen without running anything.
+
+    For a table that ``materialize`` wrote, ``rows`` is exact, and ``totals`` were taken during the
+    write. For a plan over such tables, ``rows`` is an upper bound.
+    """
 
     df: DataFrame
     rows: int
@@ -56,12 +62,13 @@ def new_output_folder(spark: SparkSession, label: str) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    shared = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = OwnFolder(spark, shared, "spanwood-scratch")
-        _application_folders[key].delete_on_exit()
-    return _application_folders[key].path
+    with _choosing_folder:
+        shared = shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
+        if key not in _application_folders:
+            _application_folders[key] = OwnFolder(spark, shared, "spanwood-scratch")
+            _application_folders[key].delete_on_exit()
+        return _application_folders[key].path
 
 
 def materialize(df: DataFrame, keep_in: str | None = None, **totals: str) -> Stored:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwood.operators import clusters, components, density, fragments, summaries
-from spanwood.operators.edges import usable_edges
 from spanwood.operators.forest import minimum_spanning_forest
 from spanwood.queries.catalog import query
 from spanwood.queries.common_sql import USABLE, VERTICES, components_of
@@ -20,9 +19,7 @@ SWEEP_THRESHOLDS = (0.05, 0.1, 0.2, 0.3, 0.5, 1.0)
 @query
 def connected_components(spark: SparkSession, tables: str) -> DataFrame:
     """Every vertex with the least id that it can reach."""
-    graph = read_graph_tables(spark, tables)
-    linked = components.connected_components(usable_edges(graph.edges))
-    return components.with_lone_vertices(graph, linked).drop("size")
+    return components.connected_components(read_graph_tables(spark, tables))
 
 
 CONNECTED_COMPONENTS_SQL = f"""
@@ -39,7 +36,7 @@ def component_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def lightest_edge_roots(spark: SparkSession, tables: str) -> DataFrame:
-    """Every vertex with its nearest neighbour, and the mutual pair that following those leads to."""
+    """Every vertex with its nearest neighbour, and the mutual pair where that chain ends."""
     return fragments.lightest_edge_roots(read_graph_tables(spark, tables))
 
 

@@ -8,6 +8,9 @@ USABLE = """usable AS (
 LINKS = f"""{USABLE},
 links AS (SELECT lo, hi, min(weight) AS weight FROM usable GROUP BY lo, hi)"""
 
+EDGE_ORDER = "weight, lo, hi, uid"
+LINK_ORDER = "weight, lo, hi"
+
 VERTICES = """vertices AS (
     SELECT id FROM (
         SELECT id FROM graph_vertices
@@ -30,3 +33,37 @@ def components_of(edges: str, ids: str, name: str = "components") -> str:
     WHERE fresh.component < known.component
     GROUP BY arcs.head
 )"""
+
+
+def forest_of(
+    edges: str, order: str, name: str = "forest", ends: tuple[str, str] = ("lo", "hi")
+) -> str:
+    """Expressions ending in ``name``, the rows of ``edges`` in their forest under ``order``.
+
+    A tree joins the one behind its first edge if that lies downhill, by a hash that changes with
+    every step, and does not move itself. The vertex that named the tree notes the edge.
+    """
+    return f"""{name}_rows AS (SELECT *, row_number() OVER (ORDER BY {order}) AS nth FROM {edges}),
+{name}_arcs AS (
+    SELECT {ends[0]} AS tail, {ends[1]} AS head, nth FROM {name}_rows
+    UNION ALL SELECT {ends[1]}, {ends[0]}, nth FROM {name}_rows
+),
+{name}_trees(id, tree, noted, step) USING KEY (id) AS (
+    SELECT DISTINCT tail, tail, NULL::BIGINT, 0 FROM {name}_arcs
+    UNION ALL (
+        WITH exits AS (
+            SELECT a.tree, arg_min(b.tree, nth) AS target, min(nth) AS nth,
+                   (SELECT max(step) + 1 FROM {name}_trees) AS step
+            FROM {name}_arcs
+            JOIN recurring.{name}_trees a ON a.id = tail
+            JOIN recurring.{name}_trees b ON b.id = head
+            WHERE a.tree <> b.tree GROUP BY a.tree
+        )
+        SELECT member.id, own.target, coalesce(member.noted, own.nth), own.step
+        FROM exits own JOIN exits other ON other.tree = own.target
+        JOIN recurring.{name}_trees member ON member.tree = own.tree
+        WHERE hash(own.tree, own.step) > hash(own.target, own.step)
+          AND hash(other.tree, own.step) < hash(other.target, own.step)
+    )
+),
+{name} AS (SELECT * EXCLUDE (nth) FROM {name}_rows SEMI JOIN {name}_trees ON nth = noted)"""

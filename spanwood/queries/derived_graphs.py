@@ -12,6 +12,7 @@ from spanwood.operators.variants import bipartite_forest
 from spanwood.plans.joins import lookup, lookup_ends
 from spanwood.plans.scratch import materialize
 from spanwood.queries.catalog import query
+from spanwood.queries.common_sql import forest_of
 from spanwood.sources.tables import read_table
 
 
@@ -24,6 +25,18 @@ def supplier_part_forest(spark: SparkSession, tables: str) -> DataFrame:
     return bipartite_forest(offers, "suppkey", "partkey")
 
 
+_TWO_SIDES = "2 * suppkey::HUGEINT", "2 * partkey::HUGEINT + 1"
+SUPPLIER_PART_FOREST_SQL = f"""
+WITH RECURSIVE offers AS (
+    SELECT l_suppkey AS suppkey, l_partkey AS partkey, min(l_extendedprice) AS weight
+    FROM lineitem WHERE suppkey IS NOT NULL AND partkey IS NOT NULL AND NOT isnan(l_extendedprice)
+    GROUP BY suppkey, partkey
+),
+{forest_of("offers", "weight, suppkey, partkey", ends=_TWO_SIDES)}
+SELECT * FROM forest
+"""
+
+
 @query
 def nation_trade_forest(spark: SparkSession, tables: str) -> DataFrame:
     """The cheapest trades that connect the nations, for ``graph_scope`` 'all' and per 'region'."""
@@ -42,8 +55,8 @@ def _cheapest_trades(spark: SparkSession, tables: str) -> DataFrame:
 
     def with_nation(facts: DataFrame, party: str, prefix: str, key: str, end: str) -> DataFrame:
         parties = read_table(spark, tables, party)
-        nations = parties.selectExpr(f"{prefix}_{key} AS {key}", f"bigint({prefix}_nationkey) AS {end}")
-        return lookup(facts, nations.dropna(), key, parties.count()).drop(key)
+        nations = parties.selectExpr(f"{prefix}_{key}", f"bigint({prefix}_nationkey)").dropna()
+        return lookup(facts, nations.toDF(key, end), key, parties.count()).drop(key)
 
     sales = read_table(spark, tables, "lineitem").where(is_number("l_extendedprice"))
     sales = sales.selectExpr("l_orderkey AS orderkey", "l_suppkey AS suppkey", "l_extendedprice")

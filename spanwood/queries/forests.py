@@ -9,6 +9,7 @@ from spanwood.jobs.resumable import ResumableForest
 from spanwood.operators import audits, forest, fragments, steiner, variants
 from spanwood.plans.scratch import new_output_folder
 from spanwood.queries.catalog import query
+from spanwood.queries.common_sql import EDGE_ORDER, LINK_ORDER, LINKS, USABLE, forest_of
 from spanwood.sources.tables import read_edge_table, read_graph_tables, read_table
 
 
@@ -20,11 +21,17 @@ def spanning_forest(spark: SparkSession, tables: str, output: str | None = None)
     return spark.read.parquet(f"{output}/edges")
 
 
+FOREST_ROWS_SQL = f"""
+WITH RECURSIVE {USABLE}, {forest_of("usable", EDGE_ORDER)}
+SELECT uid, src, dst, weight FROM forest
+"""
+
+
 @query
 def spanning_forest_restart(
     spark: SparkSession, tables: str, output: str | None = None, pause_after: int = 1
 ) -> DataFrame:
-    """The forest in two runs: one that stops after ``pause_after`` saved steps, one that resumes."""
+    """The forest in two runs: one stops after ``pause_after`` saved steps, the other resumes."""
     output = output or new_output_folder(spark, "resumed-forest")
     for max_steps in (pause_after, None):
         edges = read_edge_table(spark, tables)
@@ -32,6 +39,12 @@ def spanning_forest_restart(
     return spark.read.parquet(f"{output}/forest")
 
 
+FOREST_EDGES_SQL = f"""
+WITH RECURSIVE {USABLE}, {forest_of("usable", EDGE_ORDER)}
+SELECT uid, lo, hi, weight FROM forest
+"""
+
+
 @query
 def forest_round_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """How the forest grows and the graph shrinks in each contraction round. Times are logged."""
@@ -44,6 +57,12 @@ def maximum_spanning_forest(spark: SparkSession, tables: str) -> DataFrame:
     return forest.maximum_spanning_forest(read_edge_table(spark, tables)).edges.drop("rank")
 
 
+MAXIMUM_FOREST_SQL = f"""
+WITH RECURSIVE {USABLE}, {forest_of("usable", "weight DESC, lo, hi, uid")}
+SELECT uid, lo, hi, weight FROM forest
+"""
+
+
 @query
 def forest_with_pinned_edges(spark: SparkSession, tables: str) -> DataFrame:
     """The edges that are built already, and the cheapest ones that complete the network."""
@@ -51,12 +70,28 @@ def forest_with_pinned_edges(spark: SparkSession, tables: str) -> DataFrame:
     return variants.forest_with_pinned(read_edge_table(spark, tables), pinned)
 
 
+COMPLETED_NETWORK_SQL = f"""
+WITH RECURSIVE {USABLE},
+marked AS (SELECT *, EXISTS (FROM pinned_edges p WHERE p.uid = usable.uid) AS pinned FROM usable),
+{forest_of("marked", f"pinned DESC, {EDGE_ORDER}")}
+SELECT uid, lo, hi, weight, pinned FROM marked WHERE pinned OR uid IN (SELECT uid FROM forest)
+"""
+
+
 @query
 def backup_forests(spark: SparkSession, tables: str, layers: int = 3) -> DataFrame:
     """Successive forests that stay as connected as the graph after ``layers - 1`` link failures."""
     return variants.layered_forests(read_edge_table(spark, tables), layers)
 
 
+THREE_FOREST_LAYERS_SQL = f"""
+WITH RECURSIVE {LINKS}, {forest_of("links", LINK_ORDER, "main")},
+unused AS (FROM links ANTI JOIN main USING (lo, hi)), {forest_of("unused", LINK_ORDER, "spare")},
+rest AS (FROM unused ANTI JOIN spare USING (lo, hi)), {forest_of("rest", LINK_ORDER, "reserve")}
+SELECT *, 1 AS layer FROM main UNION ALL SELECT *, 2 FROM spare UNION ALL SELECT *, 3 FROM reserve
+"""
+
+
 @query
 def mutual_reachability_forest(spark: SparkSession, tables: str, neighbours: int = 3) -> DataFrame:
     """The forest under weights that are raised where the graph is sparse, to resist noise."""
@@ -64,6 +99,21 @@ def mutual_reachability_forest(spark: SparkSession, tables: str, neighbours: int
     return found.edges.drop("rank")
 
 
+REACHABILITY_FOREST_SQL = f"""
+WITH RECURSIVE {LINKS},
+cores AS (
+    SELECT id, list_max(min(weight, 3)) AS core
+    FROM (SELECT unnest([lo, hi]) AS id, weight FROM links) GROUP BY id
+),
+reaches AS (
+    SELECT lo, hi, weight, greatest(weight, a.core, b.core) AS reach
+    FROM links JOIN cores a ON a.id = lo JOIN cores b ON b.id = hi
+),
+{forest_of("reaches", "reach, lo, hi")}
+SELECT * FROM forest
+"""
+
+
 @query
 def forest_repair(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the forest in ``output``, repair it for the retired rows, and list what changed."""
@@ -73,6 +123,15 @@ def forest_repair(spark: SparkSession, tables: str, output: str | None = None) -
     return forests.repair_forest(table, edges, read_table(spark, tables, "retired_edges"))
 
 
+FOREST_CHANGES_SQL = f"""
+WITH RECURSIVE {USABLE}, {forest_of("usable", EDGE_ORDER)},
+remaining AS (FROM usable ANTI JOIN retired_edges USING (uid)),
+{forest_of("remaining", EDGE_ORDER, "repaired")}
+SELECT uid, lo, hi, weight, 'removed' AS change_kind FROM forest ANTI JOIN repaired USING (uid)
+UNION ALL SELECT uid, lo, hi, weight, 'added' FROM repaired ANTI JOIN forest USING (uid)
+"""
+
+
 @query
 def plan_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each proposed plan is valid, free of cycles, spanning and of minimum weight."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanwood.operators import groups
 from spanwood.plans.scratch import Stored
 from spanwood.queries.catalog import query
+from spanwood.queries.common_sql import EDGE_ORDER, USABLE, forest_of
 from spanwood.sources.tables import read_edge_table, read_table
 
 _CROSSING = """
@@ -63,7 +64,30 @@ def group_backbone_forest(spark: SparkSession, tables: str) -> DataFrame:
     return groups.backbone_forest(*_edges_and_groups(spark, tables))
 
 
+BACKBONE_FOREST_SQL = f"""
+WITH RECURSIVE {_CROSSING}, {USABLE},
+joining AS (
+    SELECT uid, least(src_group, dst_group) AS lo, greatest(src_group, dst_group) AS hi,
+           src, dst, usable.weight
+    FROM crossing JOIN usable USING (uid)
+),
+{forest_of("joining", EDGE_ORDER)}
+SELECT uid, lo AS lo_group, hi AS hi_group, src, dst, weight FROM forest
+"""
+
+
 @query
 def forest_within_groups(spark: SparkSession, tables: str) -> DataFrame:
     """A minimum spanning forest inside every group."""
     return groups.forests_within_groups(*_edges_and_groups(spark, tables))
+
+
+FORESTS_WITHIN_GROUPS_SQL = f"""
+WITH RECURSIVE {_CROSSING}, {USABLE},
+inside AS (
+    SELECT a.group_id, uid, lo, hi, weight
+    FROM usable JOIN sites a ON a.id = lo JOIN sites b ON b.id = hi WHERE a.group_id = b.group_id
+),
+{forest_of("inside", EDGE_ORDER)}
+SELECT * FROM forest
+"""

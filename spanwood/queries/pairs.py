@@ -1,4 +1,4 @@
-"""Answers to the requests in ``vertex_pairs``, one row per request."""
+"""Answers to the requests in ``vertex_pairs``, and the load that they put on the forest."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanwood.operators import changes, components, paths
 from spanwood.operators.edges import links
-from spanwood.operators.forest import LINK_ORDER, spanning_forest
+from spanwood.operators.forest import LINK_ORDER, minimum_spanning_forest, spanning_forest
 from spanwood.queries.catalog import query
 from spanwood.queries.common_sql import USABLE, VERTICES, components_of
 from spanwood.sources.tables import read_edge_table, read_graph_tables, read_table
@@ -52,6 +52,13 @@ def pair_forest_paths(spark: SparkSession, tables: str) -> DataFrame:
     return paths.route_pairs(read_graph_tables(spark, tables), _pairs(spark, tables))
 
 
+@query
+def forest_edge_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of the requests each forest edge carries, for sizing the links of a backbone."""
+    forest = minimum_spanning_forest(read_edge_table(spark, tables))
+    return paths.edge_loads(forest, _pairs(spark, tables))
+
+
 @query
 def pair_first_connected(spark: SparkSession, tables: str) -> DataFrame:
     """The moment when the links announced in the change feed first connected each pair."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanwood.operators import resilience, trees
+from spanwood.operators import paths, resilience, trees
 from spanwood.operators.components import lone_vertices
 from spanwood.operators.edges import links
 from spanwood.operators.forest import LINK_ORDER, spanning_forest
@@ -13,8 +13,8 @@ from spanwood.queries.catalog import query
 from spanwood.sources.tables import read_edge_table, read_graph_tables
 
 
-def _rooted(edges: DataFrame) -> Stored:
-    return trees.root_forest(spanning_forest(links(edges), LINK_ORDER))
+def _rooted(edges: DataFrame, neighbours_by_id: bool = False) -> Stored:
+    return trees.root_forest(spanning_forest(links(edges), LINK_ORDER), neighbours_by_id)
 
 
 @query
@@ -30,7 +30,7 @@ def rooted_forest(spark: SparkSession, tables: str) -> DataFrame:
 def forest_tour(spark: SparkSession, tables: str) -> DataFrame:
     """The vertices of each tree in the order of a round trip, which keeps near ones together."""
     graph = read_graph_tables(spark, tables)
-    tree = _rooted(graph.edges)
+    tree = _rooted(graph.edges, neighbours_by_id=True)
     lone = lone_vertices(graph, tree).selectExpr("id", "id", "0", "id")
     return trees.preorder_tour(tree).union(lone)
 
@@ -55,6 +55,24 @@ def non_forest_slack(spark: SparkSession, tables: str) -> DataFrame:
     return slack.select("lo", "hi", "weight", "displaced_uid", "displaced_weight")
 
 
+@query
+def optimal_links(spark: SparkSession, tables: str) -> DataFrame:
+    """The links that some or all minimum forests hold, which shows where two may rightly differ."""
+    return resilience.optimal_links(read_edge_table(spark, tables))
+
+
+@query
+def link_detours(spark: SparkSession, tables: str) -> DataFrame:
+    """For each link that the forest leaves out, how long and costly the way over the forest is."""
+    return paths.link_detours(read_edge_table(spark, tables))
+
+
+@query
+def bridge_free_zones(spark: SparkSession, tables: str) -> DataFrame:
+    """The groups of vertices that stay connected whichever single link fails."""
+    return resilience.bridge_free_zones(read_graph_tables(spark, tables))
+
+
 @query
 def bridge_links(spark: SparkSession, tables: str) -> DataFrame:
     """The links that every spanning forest needs, and how many vertices lie on either side."""

@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
     # File paths are URIs, in which a plus sign stands for itself and not for a space.
     escaped = F.replace(F.split_part(path, F.lit("/"), F.lit(depth + 1)), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(escaped).alias("graph_name"), F.col("value").alias("line_text"))
+    return lines.select(F.url_decode(escaped), "value").toDF("graph_name", "line_text")
 
 
 def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:

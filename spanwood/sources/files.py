@@ -17,15 +17,18 @@ def _locate(spark: SparkSession, path: str):
 
 
 def unique_name(label: str) -> str:
+    """A name that starts with ``label`` and that nothing else has."""
     return f"{label}-{uuid.uuid4().hex[:16]}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing ``path`` is a folder."""
     system, location = _locate(spark, path)
     return system.getFileStatus(location).isDirectory()
 
@@ -57,6 +60,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
@@ -77,6 +81,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def refuse_existing(spark: SparkSession, path: str, replace: bool) -> None:
+    """Raise ``FileExistsError`` if ``path`` is taken and may not be replaced."""
     if not replace and exists(spark, path):
         raise FileExistsError(f"{path} exists already; ask for it to be replaced")
 
@@ -111,10 +116,12 @@ class OwnFolder:
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
     def delete(self) -> None:
+        """Delete the folder now."""
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
 
     def delete_on_exit(self) -> None:
+        """Make the folder, and have it deleted when the application ends."""
         system, location = _locate(self._spark, self.path)
         system.mkdirs(location)
         system.deleteOnExit(location)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwood.graph import Graph, GraphFormatError
+from spanwood.plans.overlap import together
 from spanwood.sources import files
 
 # Edge tables from other tools may hold the edge id under this name.
@@ -31,8 +34,8 @@ def write_tables(path: str, replace: bool = False, **tables: DataFrame) -> None:
     """Publish a folder that holds one Parquet table per keyword."""
     spark = next(iter(tables.values())).sparkSession
     with files.publishing(spark, path, replace) as draft:
-        for name, table in tables.items():
-            table.write.parquet(f"{draft}/{name}")
+        writes = [partial(df.write.parquet, f"{draft}/{name}") for name, df in tables.items()]
+        together(spark, *writes)
 
 
 def _read_part(spark: SparkSession, path: str, part: str) -> DataFrame:

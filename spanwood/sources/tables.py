@@ -8,14 +8,17 @@ from spanwood.graph import EDGE_COLUMNS, Graph, check_columns
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table, with whatever columns it has."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def read_edge_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``graph_edges``, with its columns checked."""
     edges = read_table(spark, folder, "graph_edges")
     check_columns(edges, EDGE_COLUMNS, "graph_edges")
     return edges.select(*EDGE_COLUMNS)
 
 
 def read_graph_tables(spark: SparkSession, folder: str) -> Graph:
+    """The graph in the tables ``graph_vertices`` and ``graph_edges``."""
     return Graph(read_table(spark, folder, "graph_vertices"), read_edge_table(spark, folder))

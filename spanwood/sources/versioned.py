@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwood.plans.joins import sized
 from spanwood.plans.scratch import Stored, materialize
 from spanwood.sources import files
 
@@ -38,6 +39,7 @@ class VersionedTable:
         self._last_listed: dict[str, int] = {}
 
     def has(self, version: int) -> bool:
+        """Whether the version has been committed."""
         return files.exists(self.spark, self._listing_path(version))
 
     def latest(self) -> int:
@@ -51,58 +53,69 @@ class VersionedTable:
         return version
 
     def read(self, version: int | None = None) -> DataFrame:
-        base, patches = self._parts(self.latest() if version is None else version)
-        return self._patched(self._scan(base), [self._scan([name]) for name in patches])
+        """The rows of a version, by default the newest."""
+        return self._patched(*self._parts(self.latest() if version is None else version))
 
     def rows_written(self, version: int) -> int:
         """The rows in a version's parts. That is its exact size unless it holds upserts."""
         return sum(sum(parts.values()) for parts in self._parts(version))
 
     def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole content."""
         if not self.has(version):
-            self._commit(version, self._write(rows), {})
+            self._commit(version, self._write(rows, version), {})
 
     def append(self, rows: DataFrame, version: int) -> None:
+        """Add ``rows`` to the content of the version before."""
         if not self.has(version):
             base, patches = self._parts(version - 1)
-            self._commit(version, base | self._write(rows), patches)
+            self._commit(version, base | self._write(rows, version), patches)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert ``rows``, one per key, in place of those with the same key.
+    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        """Insert ``rows``, one per key, in place of those with the same key, and return them.
 
         They are written as a patch, so the cost follows the batch and not the table. Patches are
         folded in when they are many or have outgrown the rest.
         """
         if self.has(version):
-            return
+            return rows
         base, patches = self._parts(version - 1)
+        patch = self._write(rows, version)
         if not base:
-            self.replace(rows, version)
+            self._commit(version, patch, {})
         elif len(patches) >= MAX_PATCHES or sum(patches.values()) > sum(base.values()):
-            self.replace(self._patched(self.read(version - 1), [rows]), version)
+            self.replace(self._patched(base, patches | patch), version)
         else:
-            self._commit(version, base, patches | self._write(rows))
+            self._commit(version, base, patches | patch)
+        return self._scan(patch)
 
-    def _patched(self, base: DataFrame, patches: list[DataFrame]) -> DataFrame:
+    def _patched(self, base: Parts, patches: Parts) -> DataFrame:
+        rows = self._scan(base)
         if not patches:
-            return base
-        newest = patches[0]
-        if len(patches) > 1:
-            aged = (patch.withColumn("_age", F.lit(-at)) for at, patch in enumerate(patches))
-            row = F.min_by(F.struct(*base.columns), "_age").alias("_row")
-            newest = reduce(DataFrame.union, aged).groupBy(self.key).agg(row).select("_row.*")
-        return base.join(newest, self.key, "left_anti").select(base.columns).unionByName(newest)
+            return rows
+        outdated = sized(self._scan(patches).select(self.key), sum(patches.values()))
+        kept = rows.join(outdated, self.key, "left_anti").select(rows.columns)
+        return kept.unionByName(self._newest(patches))
+
+    def _newest(self, patches: Parts) -> DataFrame:
+        """Per key in any of the patches, its row in the last one."""
+        scans = [self._scan([name]) for name in patches]
+        if len(scans) == 1:
+            return scans[0]
+        numbered = (scan.withColumn("_patch", F.lit(at)) for at, scan in enumerate(scans))
+        row = F.max_by(F.struct(*scans[0].columns), "_patch").alias("_row")
+        return reduce(DataFrame.union, numbered).groupBy(self.key).agg(row).select("_row.*")
 
     def _scan(self, names: Sequence[str] | Parts) -> DataFrame:
         paths = [f"{self.path}/parts/{name}" for name in names]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> Parts:
+    def _write(self, rows: DataFrame, version: int) -> Parts:
         part = materialize(rows.to(self._scan([]).schema), keep_in=f"{self.path}/parts")
         if not part.rows:
             part.discard()
             return {}
-        self._written[part.folder.name] = part
+        self._written[part.folder.name], self._last_listed[part.folder.name] = part, version
         return {part.folder.name: part.rows}
 
     def _parts(self, version: int) -> tuple[Parts, Parts]:

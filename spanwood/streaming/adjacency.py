@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.operators import adjacency
+from spanwood.plans.joins import sized
 from spanwood.plans.ordering import with_position
+from spanwood.plans.overlap import together
 from spanwood.streaming.base import StreamJob
 
 
 class AdjacencyIngest(StreamJob):
-    """Grows the tables ``edges``, ``vertices`` and ``quarantine`` of many graphs as lines arrive."""
+    """Grows the ``edges``, ``vertices`` and ``quarantine`` of many graphs as lines arrive."""
 
     input_schema = "line_id bigint, graph_name string, line_text string"
 
@@ -24,25 +26,34 @@ class AdjacencyIngest(StreamJob):
         self.line_counts = self.table("line_counts", "graph_name string, count bigint")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        first_uid = self.edges.rows_written(version - 1)
-        edges = with_position(adjacency.parse_edges(batch), (), "uid", start=first_uid).df
-        self.edges.append(edges, version)
-
-        # Narrowing the stored ids to those of the batch first spares them a shuffle.
-        seen = adjacency.vertices_of(edges)
-        known = self.vertices.read(version - 1).join(seen, seen.columns, "left_semi")
-        self.vertices.append(seen.join(known, seen.columns, "left_anti"), version)
-
-        self.quarantine.append(adjacency.rejected_lines(batch), version)
-        self.line_counts.append(batch.groupBy("graph_name").count(), version)
+        together(
+            self.spark,
+            lambda: self._grow_graphs(batch, version),
+            lambda: self.quarantine.append(adjacency.rejected_lines(batch), version),
+            lambda: self.line_counts.append(batch.groupBy("graph_name").count(), version),
+        )
 
     def result(self) -> DataFrame:
         """Per graph, the lines taken in and rejected, and the edges and vertices stored."""
-        version = self.line_counts.latest()
-        counted = {"n_rejected": self.quarantine, "n_edges": self.edges, "n_vertices": self.vertices}
-        lines = self.line_counts.read(version).groupBy("graph_name")
-        summary = lines.agg(F.sum("count").alias("n_lines"))
-        for name, table in counted.items():
-            counts = table.read(version).groupBy("graph_name").agg(F.count("*").alias(name))
-            summary = summary.join(counts, "graph_name", "left")
-        return summary.fillna(0)
+        tables = {"n_rejected": self.quarantine, "n_edges": self.edges, "n_vertices": self.vertices}
+        version = min(table.latest() for table in (self.line_counts, *tables.values()))
+        tallies = self.line_counts.read(version).toDF("graph_name", "n_lines")
+        for name, table in tables.items():
+            ones = table.read(version).selectExpr("graph_name", f"1L AS {name}")
+            tallies = tallies.unionByName(ones, allowMissingColumns=True)
+        sums = [F.sum(name).alias(name) for name in tallies.columns[1:]]
+        return tallies.groupBy("graph_name").agg(*sums).fillna(0)
+
+    def _grow_graphs(self, batch: DataFrame, version: int) -> None:
+        first_uid = self.edges.rows_written(version - 1)
+        edges = with_position(adjacency.parse_edges(batch), (), "uid", start=first_uid)
+
+        # Narrowing the stored ids to those of the batch first spares them a shuffle.
+        seen, most = adjacency.vertices_of(edges.df), 2 * edges.rows
+        known = self.vertices.read(version - 1).join(sized(seen, most), seen.columns, "left_semi")
+        new = seen.join(sized(known, most), seen.columns, "left_anti")
+        together(
+            self.spark,
+            lambda: self.edges.append(edges.df, version),
+            lambda: self.vertices.append(new, version),
+        )

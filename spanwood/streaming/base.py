@@ -58,6 +58,7 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def table(self, name: str, schema: str, *key: str) -> VersionedTable:
+        """One of the job's tables. Upserts need a ``key``."""
         return VersionedTable(self.spark, f"{self.output}/{name}", schema, key)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:

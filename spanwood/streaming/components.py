@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanwood.operators.changes import CHANGE_SCHEMA, announced_links
-from spanwood.operators.components import connected_components
+from spanwood.operators.components import label_ends
 from spanwood.plans.joins import lookup, lookup_ends
 from spanwood.plans.scratch import materialize
 from spanwood.streaming.base import StreamJob
@@ -26,18 +27,20 @@ class GrowingComponents(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         labels = self.labels.read(version - 1).toDF("id", "label")
-        links = announced_links(batch).select("lo", "hi", "change_id")
+        links = announced_links(batch).select("lo", "hi")
         ids = links.selectExpr("explode(array(lo, hi)) AS id").distinct()
         found = ids.join(labels.join(ids, "id", "left_semi"), "id", "left")
-        ends = materialize(found.selectExpr("id", "coalesce(label, id) AS label", "label IS NULL AS new"))
+        ends = materialize(
+            found.selectExpr("id", "coalesce(label, id) AS label", "label IS NULL AS new")
+        )
 
         between = lookup_ends(links, ends.df.drop("new"), ("lo", "hi"), ends.rows)
-        merged = connected_components(between, ("lo_label", "hi_label"))
-        renames = materialize(merged.df.where("id != component").selectExpr("id AS label", "component"))
+        merged = label_ends(between, ("lo_label", "hi_label")).df
+        renames = materialize(merged.where("id != component").toDF("label", "component"))
         moved = lookup(labels, renames.df, "label", renames.rows)
         added = lookup(ends.df.where("new").drop("new"), renames.df, "label", renames.rows, "left")
-        changed = moved.unionByName(added).selectExpr("id", "coalesce(component, label) AS component")
-        self.labels.upsert(changed, version)
+        changed = moved.unionByName(added).withColumn("component", F.coalesce("component", "label"))
+        self.labels.upsert(changed.drop("label"), version)
 
     def result(self) -> DataFrame:
         return self.labels.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanwood.graph import EDGE_COLUMNS, schema_of
 from spanwood.jobs.link_store import LinkStore
-from spanwood.operators.changes import CHANGE_SCHEMA, live_links, newer_states
+from spanwood.operators.changes import CHANGE_SCHEMA, live_links
 from spanwood.operators.edges import rejected_edges
 from spanwood.operators.forest import (
     FOREST_SCHEMA,
@@ -15,6 +15,7 @@ from spanwood.operators.forest import (
     spanning_forest,
 )
 from spanwood.operators.variants import edges_between_pieces
+from spanwood.plans.overlap import together
 from spanwood.plans.scratch import materialize, scratch_scope
 from spanwood.streaming.base import StreamJob
 
@@ -37,10 +38,13 @@ class GrowingForest(StreamJob):
         self.quarantine = self.table("quarantine", f"{self.input_schema}, reason string")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.quarantine.append(rejected_edges(batch), version)
         kept = self.forest.read(version - 1).withColumnsRenamed({"lo": "src", "hi": "dst"})
         candidates = kept.unionByName(batch.select(*EDGE_COLUMNS))
-        self.forest.replace(minimum_spanning_forest(candidates).edges, version)
+        together(
+            self.spark,
+            lambda: self.quarantine.append(rejected_edges(batch), version),
+            lambda: self.forest.replace(minimum_spanning_forest(candidates).edges, version),
+        )
 
     def result(self) -> DataFrame:
         return self.forest.read()
@@ -64,8 +68,7 @@ class MaintainedForest(StreamJob):
                 self._publish(self.store.links(0), version=0)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.store.merge(batch, version)
-        changed = materialize(newer_states(self.store.states.read(version - 1), batch)).df
+        changed = self.store.merge(batch, version)
         self._publish(self._candidates(changed, version), version)
 
     def result(self) -> DataFrame:
@@ -86,7 +89,8 @@ class MaintainedForest(StreamJob):
             return links
         candidates = intact.df.select(*LINK_ORDER).union(live_links(changed).select(*LINK_ORDER))
         if intact.rows < n_before:
-            candidates = candidates.union(edges_between_pieces(links, intact.df).select(*LINK_ORDER))
+            reconnecting = edges_between_pieces(links, intact.df)
+            candidates = candidates.union(reconnecting.select(*LINK_ORDER))
         return candidates.groupBy("lo", "hi").min("weight").toDF("lo", "hi", "weight")
 
     def _publish(self, links: DataFrame, version: int) -> None:

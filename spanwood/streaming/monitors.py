@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwood.functions import kernels
 from spanwood.operators.changes import CHANGE_SCHEMA, announced_links
 from spanwood.operators.edges import argmin
 from spanwood.streaming.base import StreamJob
@@ -33,8 +36,11 @@ class HourlyChanges(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.where("changed_at IS NOT NULL").drop("src", "dst", "weight")
-        # Copies are equal in all columns, so it does not matter which of them is kept.
-        hours = dated.dropDuplicates(["change_id"]).groupBy(F.window("changed_at", "1 hour"))
+        # Copies are equal in all columns, so it does not matter which of them is kept. A streaming
+        # dropDuplicates shuffles every row, so a flood of copies is thinned out before it.
+        thin = partial(kernels.drop_nearby_copies, key="change_id")
+        thinned = dated.mapInArrow(thin, dated.schema)
+        hours = thinned.dropDuplicates(["change_id"]).groupBy(F.window("changed_at", "1 hour"))
         counts = [F.expr(f"count_if({test}) AS {name}") for name, test in HOURLY_COUNTS.items()]
         return hours.agg(*counts).selectExpr("window.start AS window_start", *HOURLY_COUNTS)
 

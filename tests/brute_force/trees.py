@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 from tests.brute_force.basics import (
+    Sets,
     Trees,
     forest,
     grouped,
@@ -66,6 +67,42 @@ def non_forest_slack(tables):
         yield link.lo, link.hi, link.weight, last.uid, last.weight
 
 
+def optimal_links(tables):
+    links, lighter = lightest_per_link(usable(tables)), Sets()
+    chosen = set(forest(links))
+    for equal in grouped((link.weight, link) for link in links).values():
+        ends = {link: (lighter.find(link.lo), lighter.find(link.hi)) for link in equal}
+        useful = {e: e._replace(lo=lo, hi=hi) for e, (lo, hi) in ends.items() if lo != hi}
+        around = neighbours(useful.values())
+        for link, edge in useful.items():
+            required = edge.hi not in search(around, edge.lo, blocked=edge)
+            yield link.lo, link.hi, link.weight, link in chosen, required
+            lighter.join(link.lo, link.hi)
+
+
+def link_detours(tables):
+    chosen, others = _forest_and_other_links(tables)
+    trees = Trees(chosen)
+    for link in others:
+        path = trees.path(link.lo, link.hi)
+        yield link.lo, link.hi, link.weight, len(path), sum(e.weight for e in path)
+
+
+def forest_edge_loads(tables):
+    chosen = forest(usable(tables))
+    trees = Trees(chosen)
+    requests = rows_of(tables, "vertex_pairs")
+    loads = Counter(edge for _, src, dst in requests for edge in trees.path(src, dst) or ())
+    return [(e.uid, e.lo, e.hi, e.weight, loads[e]) for e in chosen]
+
+
+def bridge_free_zones(tables):
+    cut = {row[:2] for row in bridge_links(tables)}
+    zone = Sets(e for e in usable(tables) if (e.lo, e.hi) not in cut).find
+    sizes = Counter(map(zone, vertices(tables)))
+    return [(id_, zone(id_), sizes[zone(id_)]) for id_ in vertices(tables)]
+
+
 def bridge_links(tables):
     links = lightest_per_link(usable(tables))
     around = neighbours(links)

@@ -100,7 +100,8 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Write every table, empty unless it has ``rows``."""
     for name, columns in SCHEMAS.items():
         records = [dict(zip(columns, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -128,7 +129,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         ],
         "edge_changes": _changes(draw, edges, ids),
         "vertex_groups": [
-            (draw.choice(ids), draw.choice([None, LEAST, 0, 3, 3, 3, *range(9)])) for _ in range(260)
+            (draw.choice(ids), draw.choice([None, LEAST, 0, 3, 3, 3, *range(9)]))
+            for _ in range(260)
         ],
         "retired_edges": [(uid,) for uid in [*draw.choices(uids, k=130), None]],
         "pinned_edges": [(uid,) for uid in [*draw.choices(uids, k=90), None]],
@@ -139,7 +141,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         "vertex_pairs": [
             (number, *pair)
             for number, pair in enumerate(
-                [tuple(draw.choices(ids, k=2)) for _ in range(200)] * 2 + [(id_, id_) for id_ in ids]
+                [tuple(draw.choices(ids, k=2)) for _ in range(200)] * 2
+                + [(id_, id_) for id_ in ids]
             )
         ],
         "vertex_labels": [
@@ -172,7 +175,7 @@ def _weight(draw: random.Random) -> float | None:
 
 
 def _edges(draw: random.Random) -> list[tuple]:
-    """A random core with a hub, a rising path, a ring of ties, tight triangles, islands and dirt."""
+    """A core with a hub, a rising path, a ring of ties, tight triangles, islands and dirt."""
     core = ODD_IDS + draw.sample(range(1, 100), 54)
     path = [core[7], *draw.sample(range(100, 200), 35)]
     links = [(*draw.choices(core, k=2), _weight(draw)) for _ in range(75)]

@@ -36,7 +36,8 @@ def test_randomly_damaged_lines_are_judged_as_a_hand_written_parser_judges_them(
     draw, texts = random.Random(0), []
     for text in draw.choices(VALID_LINES, k=5000):
         at = draw.randrange(len(text))
-        texts.append(text[:at] + draw.choice(["", *"0123456789+-.eE:,() \t"]) + text[at + draw.randrange(2) :])
+        inserted = draw.choice(["", *"0123456789+-.eE:,() \t"])
+        texts.append(text[:at] + inserted + text[at + draw.randrange(2) :])
     lines = line_frame(spark, texts)
     assert_rows(parse_edges(lines), adjacency.stored_edges(lines.collect()))
     assert_rows(rejected_lines(lines).drop("reason"), adjacency.rejected(lines.collect()))

@@ -67,7 +67,9 @@ def test_a_missing_graph_is_explained(spark, tmp_path, capsys):
     assert "'vertices' is missing" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("command", "n_edges"), [("symmetrize", 8), ("coarsen", 0), ("largest", 6)])
+@pytest.mark.parametrize(
+    ("command", "n_edges"), [("symmetrize", 8), ("coarsen", 0), ("largest", 6)]
+)
 def test_rewrites_give_graph_folders(spark, graph, run, tmp_path, command, n_edges):
     run(command, graph, tmp_path / "result")
     assert read_graph(spark, str(tmp_path / "result")).edges.count() == n_edges

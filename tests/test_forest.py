@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 from math import inf, nan
 
 import pytest
 
 from spanwood.graph import Graph
-from spanwood.operators import estimates, fragments
+from spanwood.operators import components, density, estimates, fragments, trees
 from spanwood.operators.edges import total_weight
 from spanwood.operators.forest import minimum_spanning_forest
 from spanwood.plans import limits
 from spanwood.queries import clusters, profile
+from spanwood.queries.trees import forest_tour, rooted_forest
+from tests import brute_force
 from tests.brute_force import basics, bounds
 from tests.brute_force.clusters import density_clusters
 from tests.support import assert_rows, edge_frame
@@ -44,6 +47,24 @@ def test_a_long_rising_path_merges_in_one_round(spark, settings):
     assert metrics.first().seconds > 0
 
 
+@pytest.mark.parametrize("task_rows", [0, 300])
+def test_components_of_a_shuffled_path_and_of_a_star_around_the_greatest_id(
+    spark, settings, task_rows
+):
+    settings({limits.TASK_ROWS: task_rows})
+    path = random.Random(0).sample(range(-200, 200), 400)
+    links = [(*ends, 1.0) for ends in pairwise(path)] + [(999, i, 1.0) for i in range(500, 600)]
+    found = components.connected_components(Graph.from_edges(edge_frame(spark, links)))
+    star = [(id_, 500) for id_ in [*range(500, 600), 999]]
+    assert_rows(found, [(id_, -200) for id_ in path] + star)
+
+
+def test_a_hub_is_rooted_across_many_slices(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(trees, "SLICE_BITS", 3)
+    for query in (rooted_forest, forest_tour):
+        brute_force.check(query.__name__, query(spark, odd_tables), odd_tables)
+
+
 def test_a_dense_graph_is_thinned_instead_of_contracted_again(spark, settings):
     settings({limits.TASK_ROWS: 400})
     draw = random.Random(0)
@@ -69,7 +90,11 @@ def test_the_weight_estimate_covers_all_magnitudes(spark, weight):
     )
 
 
-def test_density_clusters_choose_among_deeply_nested_branches(spark, sample_tables):
+@pytest.mark.parametrize("open_branches", [0, 8, 1000])
+def test_density_clusters_choose_among_deeply_nested_branches(
+    spark, sample_tables, monkeypatch, open_branches
+):
+    monkeypatch.setattr(density, "fits_one_task", lambda rest: rest.rows <= open_branches)
     found = clusters.density_clusters(spark, sample_tables, neighbours=1, min_size=2).collect()
     assert_rows(found, density_clusters(sample_tables, neighbours=1, min_size=2))
     assert len({row.cluster_id for row in found}) > 20

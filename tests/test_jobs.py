@@ -36,7 +36,7 @@ def as_rows(values) -> list[tuple]:
     return [(value,) for value in values]
 
 
-def test_the_report_reads_a_folder_with_the_other_name_for_edge_ids(spark, graph, odd_tables, output):
+def test_the_report_accepts_the_other_name_for_edge_ids(spark, graph, odd_tables, output):
     graph.vertices.write.parquet(f"{output}/vertices")
     graph.edges.withColumnRenamed("uid", "UniqueID").write.parquet(f"{output}/edges")
     *figures, seconds = vars(forests.report_forest(spark, output)).values()

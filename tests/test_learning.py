@@ -13,7 +13,8 @@ LABEL_SCHEMA = "id bigint, vertex_class string, fold string"
 
 
 def test_test_rows_are_kept_from_training_and_training_ids_from_the_score(spark):
-    rows = [(1, "b", "train"), (1, "a", "test"), (2, None, "train"), (2, "c", "test"), (3, "a", "test")]
+    rows = [(1, "b", "train"), (1, "a", "test"), (2, None, "train")]
+    rows += [(2, "c", "test"), (3, "a", "test")]
     labels = spark.createDataFrame(rows, LABEL_SCHEMA)
     assert_rows(training_classes(labels), [(1, "b")])
     predictions = spark.range(5).withColumn("predicted_class", F.lit("a"))

@@ -14,9 +14,17 @@ from spanwood.operators.edges import argmin
 from spanwood.plans import limits
 from spanwood.plans.joins import lookup, tiled_join
 from spanwood.plans.ordering import with_position, with_running_totals
+from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
-from spanwood.plans.ranges import aggregate_ranges, least_covering
-from spanwood.plans.scratch import keeping_only_result, materialize, scratch_scope, shared_folder
+from spanwood.plans.ranges import aggregate_covering, aggregate_ranges
+from spanwood.plans.remainders import finish
+from spanwood.plans.scratch import (
+    Stored,
+    keeping_only_result,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support import assert_rows, plan_of
 
 
@@ -62,6 +70,26 @@ def test_only_a_table_within_the_bound_is_broadcast(spark, settings):
     assert "Broadcast" not in plan_of(lookup(rows, spark.range(11), "id", 11))
 
 
+def test_a_table_is_hashed_only_while_its_partitions_fit_a_task(spark, as_if_huge):
+    rows, most = spark.range(1000), 40 * limits.shuffle_partitions(spark)
+    assert "ShuffledHashJoin" in plan_of(lookup(rows, spark.range(most), "id", most))
+    assert "SortMergeJoin" in plan_of(lookup(rows, spark.range(most + 1), "id", most + 1))
+
+
+def test_one_task_is_refused_more_rows_than_the_bound(spark, as_if_huge):
+    with pytest.raises(ValueError, match="too many"):
+        finish(Stored(spark.range(41), 41), iter, "id bigint")
+
+
+def test_overlapped_steps_keep_the_scope_and_end_before_a_failure_is_raised(spark):
+    written = []
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        together(spark, lambda: 1 / 0, lambda: written.append(materialize(spark.range(3))))
+    assert written[0].rows == 3
+    assert not os.path.exists(written[0].folder.path)
+    assert together(spark, spark.range(1).count, spark.range(2).count) == [1, 2]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_spread_over_tasks(spark, as_if_huge, how):
     rows = spark.range(3000).selectExpr("id", "nullif(if(id < 2000, 7, id), 2500) AS key")
@@ -114,19 +142,24 @@ def test_pointers_are_followed_through_several_levels(spark, settings):
 
 
 def test_ranges_meet_exactly_the_points_within_them(spark):
-    points = spark.range(19).selectExpr("0 AS line", "id AS position", "19 AS span", "1L << id AS bit")
+    points = spark.range(19).selectExpr(
+        "0 AS line", "id AS position", "19 AS span", "1L << id AS bit"
+    )
     spans = [(first, last) for first in range(19) for last in range(first, 19)]
     ranges = spark.createDataFrame([*spans, (5, 4)], "first bigint, last bigint")
     ranges = ranges.selectExpr("*", "0 AS line", "100 * last + first AS name")
 
     summed = aggregate_ranges(ranges, points, ["first", "last"], bit="sum")
     assert_rows(summed, [(first, last, (2 << last) - (1 << first)) for first, last in spans])
-    covered = least_covering(points, ranges.where("last = first + 6 AND last < 17"), ["position"], "name")
+    sliding = ranges.where("last = first + 6 AND last < 17")
+    covered = aggregate_covering(points, sliding, ["position"], name="min")
     assert_rows(covered, [(at, 101 * max(at, 6) - 6) for at in range(17)])
+    counted = aggregate_covering(points, ranges.withColumn("n", F.lit(1)), ["position"], n="sum")
+    assert_rows(counted, [(at, (at + 1) * (19 - at)) for at in range(19)])
 
 
 def test_argmin_takes_all_columns_from_one_row_and_aggregates_before_the_shuffle(spark):
-    rows = spark.createDataFrame([(1, 0.5, 9), (1, 0.7, 2), (1, 0.5, 8), (2, 1.0, 3)], ["g", "w", "x"])
-    first = argmin(rows, ["g"], ["w", "x"])
+    rows = [(1, 0.5, 9), (1, 0.7, 2), (1, 0.5, 8), (2, 1.0, 3)]
+    first = argmin(spark.createDataFrame(rows, ["g", "w", "x"]), ["g"], ["w", "x"])
     assert_rows(first, [(1, 0.5, 8), (2, 1.0, 3)])
     assert "partial_min" in plan_of(first)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spanwood.queries import (
+    QUERIES,
     adjacency,
     changes,
     clusters,
@@ -22,6 +23,16 @@ from tests import brute_force
 from tests.support import assert_matches_sql
 
 STATED_IN_SQL = {
+    forests.spanning_forest: forests.FOREST_ROWS_SQL,
+    forests.spanning_forest_restart: forests.FOREST_EDGES_SQL,
+    forests.maximum_spanning_forest: forests.MAXIMUM_FOREST_SQL,
+    forests.forest_with_pinned_edges: forests.COMPLETED_NETWORK_SQL,
+    forests.backup_forests: forests.THREE_FOREST_LAYERS_SQL,
+    forests.mutual_reachability_forest: forests.REACHABILITY_FOREST_SQL,
+    forests.forest_repair: forests.FOREST_CHANGES_SQL,
+    groups.group_backbone_forest: groups.BACKBONE_FOREST_SQL,
+    groups.forest_within_groups: groups.FORESTS_WITHIN_GROUPS_SQL,
+    derived_graphs.supplier_part_forest: derived_graphs.SUPPLIER_PART_FOREST_SQL,
     edges.drop_self_loops: edges.DROP_SELF_LOOPS_SQL,
     edges.forward_edges: edges.FORWARD_EDGES_SQL,
     edges.canonical_edges: edges.CANONICAL_EDGES_SQL,
@@ -82,10 +93,14 @@ STATED_IN_PYTHON = [
     trees.tree_diameters,
     trees.replacement_edges,
     trees.non_forest_slack,
+    trees.optimal_links,
+    trees.link_detours,
     trees.bridge_links,
+    trees.bridge_free_zones,
     trees.cut_vertices,
     pairs.pair_bottlenecks,
     pairs.pair_forest_paths,
+    pairs.forest_edge_loads,
     pairs.pair_first_connected,
     derived_graphs.supplier_part_forest,
     derived_graphs.nation_trade_forest,
@@ -102,6 +117,7 @@ ON_LARGE_PLANS = [
     edges.reciprocal_pairs,
     edges.break_two_cycles,
     edges.edge_ranks,
+    forests.forest_round_metrics,
     clusters.connected_components,
     clusters.single_linkage_dendrogram,
     adjacency.adjacency_forests,
@@ -125,13 +141,18 @@ def each(queries):
 
 
 def check(spark, query, tables):
+    result = query(spark, tables)
     if query in STATED_IN_SQL:
-        assert_matches_sql(query(spark, tables), STATED_IN_SQL[query], tables)
-    else:
-        brute_force.check(query.__name__, query(spark, tables), tables)
+        assert_matches_sql(result, STATED_IN_SQL[query], tables)
+    if query in STATED_IN_PYTHON:
+        brute_force.check(query.__name__, result, tables)
+
+
+def test_every_query_has_a_check():
+    assert {*STATED_IN_SQL, *STATED_IN_PYTHON} == set(QUERIES.values())
 
 
-@each([*STATED_IN_SQL, *STATED_IN_PYTHON])
+@each(QUERIES.values())
 def test_on_odd_rows(spark, odd_tables, query):
     check(spark, query, odd_tables)
 
