@@ -90,5 +90,9 @@ def entry_weight(piece: Column) -> Column:
 
 def format_line(vertex: Column, entries: Column) -> Column:
     """The text of a line, from an array of ``(dst, weight)`` structs. Weights read back exactly."""
-    texts = F.transform(entries, lambda entry: F.format_string("%s (%s)", entry.dst, entry.weight))
+    texts = F.transform(entries, _format_entry)
     return F.concat(vertex.cast("string"), F.lit(":"), F.array_join(texts, ", "))
+
+
+def _format_entry(entry: Column) -> Column:
+    return F.concat(entry.dst.cast("string"), F.lit(" ("), entry.weight.cast("string"), F.lit(")"))

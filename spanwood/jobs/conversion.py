@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spanwood.graph import Graph
 from spanwood.operators import adjacency
+from spanwood.plans.overlap import together
 from spanwood.plans.scratch import materialize, scratch_scope
 from spanwood.sources import adjacency_text, files
 
@@ -31,41 +32,53 @@ def convert_adjacency(
     for name in names:
         files.refuse_existing(spark, f"{target}/{name}", replace)
     lines = adjacency_text.read_lines(spark, source)
-    rejected = materialize(adjacency.rejected_lines(lines), keep_in=f"{target}/{QUARANTINE}")
+    drafts = files.OwnFolder(spark, target, "_drafts")
+    try:
+        rejected, _ = together(
+            spark,
+            lambda: materialize(adjacency.rejected_lines(lines), keep_in=f"{target}/{QUARANTINE}"),
+            lambda: _draft_graphs(lines, names, drafts.path),
+        )
+        for name in names:
+            files.publish(spark, f"{drafts.path}/graphs/{name}", f"{target}/{name}", replace)
+    finally:
+        drafts.delete()
     log.info("quarantined %d lines in %s", rejected.rows, rejected.folder.path)
+    return names
 
-    drafts = files.OwnFolder(spark, target, "_drafts")
+
+def _draft_graphs(lines: DataFrame, names: list[str], folder: str) -> None:
+    """Write the graph folders ``folder/graphs/<name>``."""
+    spark = lines.sparkSession
     # A digest stands for each name, since Spark would escape some characters in a folder's name.
     edges = adjacency.parse_edges(lines.withColumn("graph_name", F.sha2("graph_name", 256)))
     edges = edges.withColumn("uid", F.monotonically_increasing_id())
-    edges.write.partitionBy("graph_name").parquet(f"{drafts.path}/edges")
-    stored_edges = spark.read.schema(edges.schema).parquet(f"{drafts.path}/edges")
-    vertices = adjacency.vertices_of(stored_edges)
-    vertices.write.partitionBy("graph_name").parquet(f"{drafts.path}/vertices")
+    edges.write.partitionBy("graph_name").parquet(f"{folder}/edges")
+    vertices = adjacency.vertices_of(spark.read.schema(edges.schema).parquet(f"{folder}/edges"))
+    vertices.write.partitionBy("graph_name").parquet(f"{folder}/vertices")
 
     for name in names:
         digest = hashlib.sha256(name.encode()).hexdigest()
         for part, table in (("edges", edges), ("vertices", vertices)):
-            written = f"{drafts.path}/{part}/graph_name={digest}"
+            written = f"{folder}/{part}/graph_name={digest}"
             if not files.exists(spark, written):
                 table.drop("graph_name").limit(0).write.parquet(written)
-            files.move(spark, written, f"{drafts.path}/graphs/{name}/{part}")
-    for name in names:
-        files.publish(spark, f"{drafts.path}/graphs/{name}", f"{target}/{name}", replace)
-    drafts.delete()
-    return names
+            files.move(spark, written, f"{folder}/graphs/{name}/{part}")
 
 
 def write_adjacency_forests(lines: DataFrame, output: str, replace: bool = False) -> DataFrame:
     """Write each graph's forest to ``output/forests/graph=<name>``, and return them as read back.
 
-    Malformed lines go to ``output/quarantine``.
+    Names are URL-encoded in the path. Malformed lines go to ``output/quarantine``.
     """
     spark = lines.sparkSession
     with files.publishing(spark, output, replace) as draft, scratch_scope():
-        adjacency.rejected_lines(lines).write.parquet(f"{draft}/quarantine")
-        forests = adjacency.forests_of_lines(lines)
-        split = forests.withColumn("graph", F.col("graph_name"))
+        forests, _ = together(
+            spark,
+            lambda: adjacency.forests_of_lines(lines),
+            lambda: adjacency.rejected_lines(lines).write.parquet(f"{draft}/quarantine"),
+        )
+        split = forests.withColumn("graph", F.url_encode("graph_name"))
         split.write.partitionBy("graph").parquet(f"{draft}/forests")
     return spark.read.schema(split.schema).parquet(f"{output}/forests").drop("graph")
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.functions.edges import rejection_reason
-from spanwood.graph import EDGE_COLUMNS, Graph
+from spanwood.graph import Graph
 from spanwood.operators.edges import rejected_edges, total_weight, without_uids
-from spanwood.operators.forest import FOREST_COLUMNS, FOREST_SCHEMA, minimum_spanning_forest
+from spanwood.operators.forest import FOREST_SCHEMA, forest_rows, minimum_spanning_forest
 from spanwood.operators.variants import reconnecting_edges
-from spanwood.plans.scratch import scratch_scope
+from spanwood.plans.overlap import together
+from spanwood.plans.scratch import materialize, scratch_scope
 from spanwood.sources import files
-from spanwood.sources.graph_folder import read_graph, write_graph
+from spanwood.sources.graph_folder import read_graph
 from spanwood.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,14 @@ class ForestReport:
 
 def write_forest(graph: Graph, output: str, replace: bool = False) -> None:
     """Write a graph folder of all vertices and the forest's rows, with a ``quarantine`` table."""
-    files.refuse_existing(graph.edges.sparkSession, output, replace)
-    with scratch_scope():
-        forest = minimum_spanning_forest(graph.edges, (*FOREST_COLUMNS, "src", "dst"))
-        result = Graph(graph.vertex_ids(), forest.edges.select(*EDGE_COLUMNS))
-        write_graph(result, output, replace, quarantine=rejected_edges(graph.edges))
+    spark = graph.edges.sparkSession
+    with files.publishing(spark, output, replace) as draft, scratch_scope():
+        together(
+            spark,
+            lambda: forest_rows(graph.edges).write.parquet(f"{draft}/edges"),
+            lambda: graph.vertex_ids().write.parquet(f"{draft}/vertices"),
+            lambda: rejected_edges(graph.edges).write.parquet(f"{draft}/quarantine"),
+        )
 
 
 def report_forest(spark: SparkSession, path: str) -> ForestReport:
@@ -51,8 +55,8 @@ def report_forest(spark: SparkSession, path: str) -> ForestReport:
     with _timed(seconds, "reading"):
         graph = read_graph(spark, path)
     with _timed(seconds, "counting"):
-        n_edges, n_rejected = graph.edges.agg(F.count("*"), F.count(rejection_reason())).first()
-        n_vertices = graph.vertices.count()
+        counts = graph.edges.agg(F.count("*"), F.count(rejection_reason()))
+        (n_edges, n_rejected), n_vertices = together(spark, counts.first, graph.vertices.count)
     with _timed(seconds, "running"), scratch_scope():
         n_forest_edges, weight = total_weight(minimum_spanning_forest(graph.edges).edges).first()
     return ForestReport(n_edges, n_vertices, n_rejected, n_forest_edges, weight, seconds)
@@ -77,7 +81,7 @@ def repair_forest(table: VersionedTable, edges: DataFrame, retired: DataFrame) -
     version = table.latest()
     before = table.read(version)
     with scratch_scope():
-        kept = without_uids(before, retired)
+        kept = materialize(without_uids(before, retired)).df
         added = reconnecting_edges(without_uids(edges, retired), kept)
         table.replace(kept.unionByName(added), version + 1)
     after = table.read(version + 1)

@@ -16,6 +16,7 @@ from spanwood.operators.forest import LINK_ORDER, forests_per_graph, spanning_fo
 from spanwood.operators.paths import with_bottleneck
 from spanwood.plans.joins import sized
 from spanwood.plans.ordering import with_position
+from spanwood.plans.overlap import together
 from spanwood.plans.scratch import materialize
 
 CHANGE_SCHEMA = (
@@ -95,21 +96,23 @@ def weekly_forests(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """
     monday = F.expr("date_sub(date(changed_at), weekday(date(changed_at))) AS week_start")
     closing = materialize(latest_states(changes, monday)).df
-    weeks = with_position(closing.select("week_start").distinct(), ["week_start"], "week")
     touched = closing.select("lo", "hi").distinct().withColumn("touched", F.lit(True))
-    starting = materialize(links(edges).join(touched, ["lo", "hi"], "left")).df
-    steady = spanning_forest(starting.where("touched IS NULL").drop("touched"), LINK_ORDER)
-
-    versions = closing.join(sized(weeks.df, weeks.rows), "week_start")
-    versions = versions.select(*LINK_ORDER, "week")
+    weeks, starting = together(
+        edges.sparkSession,
+        lambda: with_position(closing.select("week_start").distinct(), ["week_start"], "week"),
+        lambda: materialize(links(edges).join(touched, ["lo", "hi"], "left")).df,
+    )
+    versions = closing.join(sized(weeks.df, weeks.rows), "week_start").select(*LINK_ORDER, "week")
     versions = versions.union(starting.where("touched").selectExpr(*LINK_ORDER, "-1"))
-    # A link has at most one version per week, however often it changes.
-    until = F.lead("week", default=weeks.rows).over(Window.partitionBy("lo", "hi").orderBy("week"))
-    spans = versions.select(*LINK_ORDER, F.expr("greatest(week, 0) AS since"), until.alias("until"))
-    changing = materialize(_in_each_week(spans.where("weight IS NOT NULL"))).df
-    lasting = steady.edges.selectExpr(*LINK_ORDER, "0L AS since", f"{weeks.rows}L AS until")
+    steady, changing = together(
+        edges.sparkSession,
+        lambda: spanning_forest(starting.where("touched IS NULL").drop("touched"), LINK_ORDER),
+        lambda: materialize(_in_each_week(_weeks_in_force(versions, weeks.rows))).df,
+    )
+    always = "0L AS since", f"{weeks.rows}L AS until"
+    lasting = steady.stored_edges.df.selectExpr(*LINK_ORDER, *always)
 
-    forests = forests_per_graph(changing.union(_in_each_week(materialize(lasting).df)), "week")
+    forests = forests_per_graph(changing.union(_in_each_week(lasting)), "week")
     sizes = F.expr("count(*) AS n_forest_edges"), finite_sum("weight").alias("total_weight")
     figures = weeks.df.join(changing.groupBy("week").count(), "week", "left")
     figures = figures.join(forests.groupBy("week").agg(*sizes), "week", "left").fillna(0)
@@ -118,6 +121,14 @@ def weekly_forests(edges: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _weeks_in_force(versions: DataFrame, n_weeks: int) -> DataFrame:
+    """Each weight that a link had, ``since`` which week and ``until`` which, exclusive."""
+    # A link has at most one version per week, however often it changes.
+    until = F.lead("week", default=n_weeks).over(Window.partitionBy("lo", "hi").orderBy("week"))
+    spans = versions.select(*LINK_ORDER, F.expr("greatest(week, 0) AS since"), until.alias("until"))
+    return spans.where("weight IS NOT NULL")
+
+
 def _in_each_week(spans: DataFrame) -> DataFrame:
     weeks = "explode(sequence(since, until - 1)) AS week"
     return spans.where("since < until").selectExpr(*LINK_ORDER, weeks)

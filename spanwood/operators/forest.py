@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.functions.edges import EDGE_ORDER
+from spanwood.graph import EDGE_COLUMNS
 from spanwood.operators.components import name_by_least_id
 from spanwood.operators.contraction import Contraction, contract
 from spanwood.operators.edges import collapse_copies
@@ -79,14 +80,16 @@ def spanning_forest(
     return SpanningForest(ranked, contract(contraction_input(ranked.df, ends)))
 
 
-def minimum_spanning_forest(
-    edges: DataFrame, columns: Sequence[str] = FOREST_COLUMNS
-) -> SpanningForest:
-    """The unique minimum spanning forest of stored edge rows; unusable rows are ignored.
+def minimum_spanning_forest(edges: DataFrame) -> SpanningForest:
+    """The unique minimum spanning forest of stored edge rows; unusable rows are ignored."""
+    return spanning_forest(collapse_copies(edges).select(*FOREST_COLUMNS), EDGE_ORDER)
 
-    ``columns`` are those that the forest's edges keep, and may add ``src`` and ``dst``.
-    """
-    return spanning_forest(collapse_copies(edges).select(*columns), EDGE_ORDER)
+
+def forest_rows(edges: DataFrame) -> DataFrame:
+    """The edge rows of the minimum spanning forest, in the direction in which they are stored."""
+    order = "weight", F.least("src", "dst"), F.greatest("src", "dst"), "uid"
+    rows = collapse_copies(edges).select(*EDGE_COLUMNS)
+    return spanning_forest(rows, order, ends=("src", "dst")).edges.drop("rank")
 
 
 def maximum_spanning_forest(edges: DataFrame) -> SpanningForest:

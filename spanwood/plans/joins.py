@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.plans.limits import broadcast_rows, shuffle_partitions, task_rows
+from spanwood.plans.overlap import together
 from spanwood.plans.scratch import Stored, materialize
 
 # A key beyond the most frequent 256 holds under 0.4% of the rows and is joined without salt.
 MAX_SALTED_KEYS = 256
 SAMPLED_ROWS_PER_HOT_KEY = 100
 SALTS_PER_PARTITION = 4
+# Matches stream through a task, so it can give many more of them than it may hold rows.
+MATCHES_PER_TASK_ROW = 16
 
 
 def sized(table: DataFrame, table_rows: int) -> DataFrame:
@@ -88,17 +92,24 @@ def semi_join(table: DataFrame, keys: DataFrame, key_rows: int) -> DataFrame:
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join for keys that may be hot on both sides.
 
-    The matches of a hot key form a rectangle, which is cut into a grid with one task per tile.
+    The matches of a key form a rectangle, which is cut along each side that is long. A row is
+    copied to every tile in its strip, so a side is copied only if the other is long.
     """
-    # A key with this many rows on both sides together can fill a task with its matches.
-    hot_rows = 2 * math.isqrt(task_rows(left.sparkSession))
-    hot = hot_key_hashes(left.select(*on).union(right.select(*on)), [on], hot_rows)
-    if not hot:
+    spark, key = left.sparkSession, F.xxhash64(*on)
+    long_side = math.isqrt(MATCHES_PER_TASK_ROW * task_rows(spark))
+    searches = (partial(hot_key_hashes, side, [on], long_side) for side in (left, right))
+    hot_left, hot_right = together(spark, *searches)
+    if not (hot_left or hot_right):
         return left.join(right, list(on))
     _check_key_types(left, right, on)
-    spread = F.when(F.xxhash64(*on).isin(hot), math.isqrt(_salts(left)) + 1).otherwise(1)
-    rows = _copy(_scatter(left, "_row", spread), "_column", spread)
-    columns = _copy(_scatter(right, "_column", spread), "_row", spread)
+
+    def cuts(own: list[int], other: list[int]) -> Column:
+        shared = F.when(key.isin(other), math.isqrt(_salts(left)) + 1).otherwise(_salts(left))
+        return F.when(key.isin(own), shared).otherwise(1)
+
+    n_rows, n_columns = cuts(hot_left, hot_right), cuts(hot_right, hot_left)
+    rows = _copy(_scatter(left, "_row", n_rows), "_column", n_columns)
+    columns = _copy(_scatter(right, "_column", n_columns), "_row", n_rows)
     return rows.join(columns, [*on, "_row", "_column"]).drop("_row", "_column")
 
 

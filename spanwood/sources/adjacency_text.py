@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from spanwood.functions.paths import name_in_path
 from spanwood.graph import GraphFormatError
 from spanwood.sources import files
 
@@ -22,10 +22,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     graph_names(spark, source)
     lines = spark.read.option("recursiveFileLookup", "true").text(source)
     depth = files.absolute(spark, source).rstrip("/").count("/") + files.is_folder(spark, source)
-    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    # File paths are URIs, in which a plus sign stands for itself and not for a space.
-    escaped = F.replace(F.split_part(path, F.lit("/"), F.lit(depth + 1)), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(escaped), "value").toDF("graph_name", "line_text")
+    return lines.select(name_in_path(depth), "value").toDF("graph_name", "line_text")
 
 
 def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:

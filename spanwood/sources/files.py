@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,11 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:16]}"
 
 
+def literally(name: str) -> str:
+    """The name with its wildcard characters escaped, as Spark's readers take paths as patterns."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     system, location = _locate(spark, path)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanwood.graph import Graph, GraphFormatError
+from spanwood.functions.paths import name_in_path
+from spanwood.graph import EDGE_COLUMNS, Graph, GraphFormatError, schema_of
 from spanwood.plans.overlap import together
 from spanwood.sources import files
 
@@ -25,6 +27,13 @@ def read_graph(spark: SparkSession, path: str) -> Graph:
         raise GraphFormatError(f"{path}/{error}") from None
 
 
+def read_edges_of(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The edges of the graph folders ``folder/<name>`` in one scan, with their ``graph_name``."""
+    paths = [f"{folder}/{files.literally(name)}/edges" for name in names]
+    edges = spark.read.schema(schema_of(EDGE_COLUMNS)).parquet(*paths)
+    return edges.select(name_in_path(-3).alias("graph_name"), *EDGE_COLUMNS)
+
+
 def write_graph(graph: Graph, path: str, replace: bool = False, **extras: DataFrame) -> None:
     """Write a graph folder, with ``extras`` as further tables in it. It appears when complete."""
     write_tables(path, replace, vertices=graph.vertices, edges=graph.edges, **extras)

@@ -13,6 +13,7 @@ from spanwood.plans.scratch import Stored, materialize
 from spanwood.sources import files
 
 MAX_PATCHES = 8
+MAX_SMALL_PARTS = 8
 KEPT_VERSIONS = 20
 
 Parts = dict[str, int]
@@ -66,10 +67,18 @@ class VersionedTable:
             self._commit(version, self._write(rows, version), {})
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows`` to the content of the version before."""
-        if not self.has(version):
-            base, patches = self._parts(version - 1)
-            self._commit(version, base | self._write(rows, version), patches)
+        """Add ``rows`` to the content of the version before.
+
+        Small parts are rewritten as one when they are many, so their number stays logarithmic.
+        """
+        if self.has(version):
+            return
+        base, patches = self._parts(version - 1)
+        small = _small_parts(base)
+        if len(small) >= MAX_SMALL_PARTS:
+            base = {name: size for name, size in base.items() if name not in small}
+            base |= self._write(self._scan(small), version)
+        self._commit(version, base | self._write(rows, version), patches)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert ``rows``, one per key, in place of those with the same key, and return them.
@@ -137,3 +146,11 @@ class VersionedTable:
 
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
+
+
+def _small_parts(parts: Parts) -> list[str]:
+    """The most parts of which none outweighs the others, so that merging them doubles each."""
+    names = sorted(parts, key=parts.get)
+    while names and 2 * parts[names[-1]] > sum(map(parts.get, names)):
+        names.pop()
+    return names

@@ -202,6 +202,7 @@ def _lines(draw: random.Random) -> list[tuple]:
     texts = [("forms", text) for text in VALID_LINES * 2 + BLANK_LINES + BROKEN_LINES]
     texts += [("broken", text) for text in reversed(BROKEN_LINES)]
     texts += [("pair", "0:1 (0.5)"), ("", "5:9 (3)"), ("01", "7:")]
+    texts += [("café", "1:2 (0.5)"), ("cafè", "1:2 (0.25)")]
     for vertex in range(30):
         entries = (f"{draw.randrange(35)} ({draw.choice(WEIGHTS)})" for _ in range(vertex % 5))
         texts.append(("a/b c+%41", f"{vertex}:{', '.join(entries)}"))

@@ -10,7 +10,7 @@ import pytest
 from spanwood.graph import Graph, GraphFormatError
 from spanwood.jobs.conversion import convert_adjacency, export_adjacency, write_adjacency_forests
 from spanwood.operators.adjacency import parse_edges, rejected_lines, vertex_line_counts
-from spanwood.sources.graph_folder import read_graph
+from spanwood.sources.graph_folder import read_edges_of, read_graph
 from spanwood.sources.tables import read_graph_tables
 from tests.brute_force import adjacency, basics, open_columns
 from tests.made_up import BLANK_LINES, BROKEN_LINES, VALID_LINES
@@ -72,6 +72,16 @@ def test_files_and_folders_of_files_become_graph_folders(spark, tmp_path):
     assert spark.read.parquet(str(quarantine)).first()[:2] == ("split", "not a line")
 
 
+def test_converted_graphs_are_read_back_under_their_own_names(spark, tmp_path):
+    names = ["*", "a+b 5%", "x[1]{2}", "x1"]
+    (tmp_path / "text").mkdir()
+    for number, name in enumerate(names):
+        (tmp_path / "text" / name).write_text(f"{number}:")
+    convert_adjacency(spark, f"{tmp_path}/text", f"{tmp_path}/graphs")
+    edges = read_edges_of(spark, f"{tmp_path}/graphs", names)
+    assert_rows(edges.select("src", "graph_name"), enumerate(names))
+
+
 def test_a_graph_is_replaced_only_on_request(spark, tmp_path):
     source, target = tmp_path / "net", str(tmp_path / "graphs")
     with pytest.raises(GraphFormatError, match="missing"):

@@ -161,6 +161,18 @@ def test_a_versioned_table_folds_its_patches_and_keeps_its_history(spark, output
         table.append(table.read(), last + 2)
 
 
+def test_small_appended_parts_are_merged_and_a_large_one_is_left_alone(spark, output):
+    table = VersionedTable(spark, output, "id bigint")
+    table.replace(spark.range(-1000, 0), version=0)
+    for version in range(1, 21):
+        table.append(spark.range(version - 1, version), version)
+    assert_rows(table.read(), as_rows(range(-1000, 20)))
+    assert table.rows_written(20) == 1020
+    in_force = set(table.read().inputFiles())
+    assert set(table.read(0).inputFiles()) < in_force
+    assert len({os.path.dirname(file) for file in in_force}) <= 1 + versioned.MAX_SMALL_PARTS
+
+
 def test_a_versioned_table_deletes_only_its_own_outdated_parts(spark, output, monkeypatch):
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     VersionedTable(spark, output, "id bigint").replace(spark.range(1), version=0)

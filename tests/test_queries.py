@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from spanwood.queries import (
@@ -152,6 +155,11 @@ def test_every_query_has_a_check():
     assert {*STATED_IN_SQL, *STATED_IN_PYTHON} == set(QUERIES.values())
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^- \*\*(\w+)", page, re.MULTILINE)) == sorted(QUERIES)
+
+
 @each(QUERIES.values())
 def test_on_odd_rows(spark, odd_tables, query):
     check(spark, query, odd_tables)
