@@ -97,7 +97,7 @@ def heavy_routes(tree: Stored) -> Stored:
         "parent",
         "subtree_size",
     )
-    followed = follow_pointers(materialize(pointers).df, tree.rows, ["position"])
+    followed = follow_pointers(materialize(pointers).df, tree.rows, ["position"], jumps=0)
     placed = materialize(followed.withColumnsRenamed({"node": "id", "next": "line"}))
     above = _lines_above(placed)
     routes = lookup(placed.df, above.df, "line", above.totals["rungs"], "left").selectExpr(
@@ -138,7 +138,7 @@ def edge_points(routes: Stored, forest: SpanningForest) -> DataFrame:
         "position",
         "position + subtree_size AS span",
     )
-    return forest.stored_edges.df.join(lower_ends, ["lo", "hi"])
+    return forest.stored_edges.df.join(sized(lower_ends, routes.rows), ["lo", "hi"])
 
 
 def path_ranges(pairs: DataFrame, routes: Stored, ends: Sequence[str], keep: str) -> DataFrame:

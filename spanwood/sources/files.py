@@ -95,22 +95,28 @@ def refuse_existing(spark: SparkSession, path: str, replace: bool) -> None:
 def publish(spark: SparkSession, draft: str, path: str, replace: bool = False) -> None:
     """Move a finished draft into place. What it replaces is kept beside it, under a hidden name."""
     if replace and exists(spark, path):
-        move(spark, path, _hidden_sibling(path, "replaced"))
+        parent, name = _split(path)
+        move(spark, path, f"{parent}{unique_name('_replaced')}.{name}")
     move(spark, draft, path)
 
 
 @contextmanager
 def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
-    """Yield a hidden draft path, which becomes ``path`` only if the block succeeds."""
+    """Yield a hidden draft path, which becomes ``path`` if the block succeeds, and goes if not."""
     refuse_existing(spark, path, replace)
-    draft = _hidden_sibling(path, "draft")
-    yield draft
-    publish(spark, draft, path, replace)
+    draft = OwnFolder(spark, _split(path)[0], "_draft")
+    try:
+        yield draft.path
+    except Exception:
+        draft.delete()
+        raise
+    publish(spark, draft.path, path, replace)
 
 
-def _hidden_sibling(path: str, label: str) -> str:
+def _split(path: str) -> tuple[str, str]:
+    """The folder that holds ``path``, ending in a slash, and the name within it."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_{unique_name(label)}.{name}"
+    return f"{parent}{slash}" or "./", name
 
 
 class OwnFolder:

@@ -7,6 +7,7 @@ from itertools import pairwise
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from spanwood.graph import Graph
 from spanwood.operators import components, density, estimates, fragments, trees
@@ -15,6 +16,7 @@ from spanwood.operators.forest import minimum_spanning_forest
 from spanwood.plans import limits
 from spanwood.queries import clusters, profile
 from spanwood.queries.trees import forest_tour, rooted_forest
+from spanwood.sources.tables import read_edge_table
 from tests import brute_force
 from tests.brute_force import basics, bounds
 from tests.brute_force.clusters import density_clusters
@@ -39,6 +41,15 @@ def test_forests_worked_by_hand(spark, links, uids, total):
     assert tuple(total_weight(forest).first()) == (len(uids), total)
 
 
+def test_the_forest_ignores_direction_repeats_and_partitioning(spark, odd_tables, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    edges = read_edge_table(spark, odd_tables)
+    turned = edges.selectExpr("uid", "dst AS src", "src AS dst", "weight")
+    repeats = edges.where("uid BETWEEN 0 AND 10000").withColumn("uid", F.col("uid") + 20_000)
+    forest = minimum_spanning_forest(repeats.union(turned).repartition(13))
+    assert_rows(forest.edges.drop("rank"), basics.stored(basics.forest(basics.usable(odd_tables))))
+
+
 def test_a_long_rising_path_merges_in_one_round(spark, settings):
     settings({limits.TASK_ROWS: 200})
     edges = edge_frame(spark, [(i - 1, i, float(i)) for i in range(1, 5001)])

@@ -13,7 +13,7 @@ from spanwood.jobs import forests, rewrites
 from spanwood.jobs.link_store import LinkStore
 from spanwood.jobs.resumable import ResumableForest
 from spanwood.plans import limits
-from spanwood.sources import versioned
+from spanwood.sources import files, versioned
 from spanwood.sources.graph_folder import read_graph, write_graph
 from spanwood.sources.tables import read_edge_table, read_graph_tables, read_table
 from spanwood.sources.versioned import MAX_PATCHES, VersionedTable
@@ -61,6 +61,13 @@ def test_a_failed_write_leaves_the_old_graph_in_place(spark, graph, output):
     assert read_graph(spark, output).edges.count() == graph.edges.count()
 
 
+def test_a_failed_job_takes_its_draft_with_it(spark, tmp_path, output):
+    with pytest.raises(OSError, match="lost"), files.publishing(spark, output) as draft:
+        spark.range(3).write.parquet(draft)
+        raise OSError("lost")
+    assert not list(tmp_path.iterdir())
+
+
 def test_validation_puts_every_row_in_one_place(spark, graph, odd_tables, output):
     counts = rewrites.validate(graph, output)
     clean, quarantine = read_graph(spark, output), spark.read.parquet(f"{output}/quarantine")

@@ -114,9 +114,10 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark, as_if_huge)
 def test_keys_that_are_hot_on_either_side_alone_are_spread_over_tasks(spark, as_if_huge):
     left = spark.range(602).selectExpr("id AS x", "id DIV 600 AS key")
     right = spark.range(603).selectExpr("id AS y", "1 - id DIV 600 AS key")
-    joined = tiled_join(left, right, ["key"])
-    assert_rows(joined, left.join(right, "key").collect())
-    assert largest_partition_share(joined) < 0.35
+    for other in (right, right.where("key = 0")):
+        joined = tiled_join(left, other, ["key"])
+        assert_rows(joined, left.join(other, "key").collect())
+        assert largest_partition_share(joined) < 0.35
 
 
 def test_salting_refuses_keys_that_would_hash_differently(spark, as_if_huge):
