@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spanwood.operators.changes import CHANGE_SCHEMA, announced_links
 from spanwood.operators.components import label_ends
-from spanwood.plans.joins import lookup, lookup_ends
+from spanwood.plans.joins import lookup, semi_join, sized
 from spanwood.plans.scratch import materialize
 from spanwood.streaming.base import StreamJob
 
@@ -15,8 +14,8 @@ from spanwood.streaming.base import StreamJob
 class GrowingComponents(StreamJob):
     """Keeps ``labels``: per vertex, the least id that the upserts so far connect it to.
 
-    A batch is searched with each known component taken as one vertex, so the search is as large as
-    the batch, and only the labels that change are written.
+    A batch is searched together with one link from each of its known vertices to that one's label.
+    So the search is as large as the batch, and only the labels that change are written.
     """
 
     input_schema = CHANGE_SCHEMA
@@ -27,20 +26,16 @@ class GrowingComponents(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         labels = self.labels.read(version - 1).toDF("id", "label")
-        links = announced_links(batch).select("lo", "hi")
-        ids = links.selectExpr("explode(array(lo, hi)) AS id").distinct()
-        found = ids.join(labels.join(ids, "id", "left_semi"), "id", "left")
-        ends = materialize(
-            found.selectExpr("id", "coalesce(label, id) AS label", "label IS NULL AS new")
-        )
-
-        between = lookup_ends(links, ends.df.drop("new"), ("lo", "hi"), ends.rows)
-        merged = label_ends(between, ("lo_label", "hi_label")).df
-        renames = materialize(merged.where("id != component").toDF("label", "component"))
-        moved = lookup(labels, renames.df, "label", renames.rows)
-        added = lookup(ends.df.where("new").drop("new"), renames.df, "label", renames.rows, "left")
-        changed = moved.unionByName(added).withColumn("component", F.coalesce("component", "label"))
-        self.labels.upsert(changed.drop("label"), version)
+        links = materialize(announced_links(batch).select("lo", "hi"))
+        ends = links.df.selectExpr("explode(array(lo, hi)) AS id")
+        known = materialize(semi_join(labels, ends, 2 * links.rows))
+        merged = materialize(label_ends(links.df.union(known.df)).df)
+
+        renames = merged.df.where("id != component").toDF("label", "component")
+        moved = lookup(labels, renames, "label", merged.rows).drop("label")
+        stored_ids = known.df.selectExpr("explode(array(id, label)) AS id").distinct()
+        added = merged.df.join(sized(stored_ids, 2 * known.rows), "id", "left_anti")
+        self.labels.upsert(moved.unionByName(added), version)
 
     def result(self) -> DataFrame:
         return self.labels.read()
