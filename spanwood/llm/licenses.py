@@ -69,7 +69,8 @@ def _template_table(
 
 def _hits(docs: DataFrame, templates: DataFrame, widths: list[int]) -> DataFrame:
     """One row per k-gram and template ``place`` that holds it, and some row for every document."""
-    places = templates.select("*", F.posexplode("words").alias("at", "word")).select(
+    listed = templates.select("*", F.posexplode("words").alias("at", "word"))
+    places = listed.where("at + width <= size(words)").select(
         F.coalesce(*(F.when(F.col("width") == k, _gram(k)) for k in widths)).alias("gram"),
         "template",
         F.col("at").alias("place"),
