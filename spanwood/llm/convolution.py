@@ -152,7 +152,7 @@ def _initial_net(
     text would hardly ever win, and the net would memorise the words that do.
     """
     directions = random.exponential(2 / DIMENSIONS, (BUCKETS, DIMENSIONS))
-    embeddings = directions * (_association(texts, labels)[:, None] + 0.005)
+    embeddings = directions * (_salience(texts, labels)[:, None] + 0.005)
     embeddings[PADDING] = 0
     filters = random.exponential(0.5, _filter_mask().shape) * _filter_mask()
     n_filters = filters.shape[1]
@@ -160,6 +160,17 @@ def _initial_net(
     return ConvolutionalNet(*(np.array(array, np.float32) for array in arrays))
 
 
+def _salience(texts: Encoded, labels: np.ndarray) -> np.ndarray:
+    """Per bucket, its own association with label 1, and what it gains from neighbouring words."""
+    alone, words = _association(texts, labels), texts.buckets[:, 0].astype(np.int64)
+    following = np.roll(words, -1)
+    pairs = (mix((words * BUCKETS + following).view(np.uint64)) % BUCKETS).astype(np.int32)
+    together = _association(Encoded(pairs[:, None], texts.bounds), labels)[pairs]
+    gains = np.maximum(together - np.maximum(alone[words], alone[following]), 0)
+    gained = sum(np.bincount(side, gains, BUCKETS) for side in (words, following))
+    return alone + gained / (np.bincount(words, minlength=BUCKETS) + NEUTRAL_TEXTS)
+
+
 def _association(texts: Encoded, labels: np.ndarray) -> np.ndarray:
     """Per bucket, a cautious log-ratio of how many texts hold it under either label, or 0."""
     held = np.sort(owners_of(texts.bounds)[:, None] * BUCKETS + texts.buckets, axis=None)
