@@ -36,11 +36,11 @@ def pack_postings(owners: np.ndarray, keys: np.ndarray, n_buckets: int) -> Batch
     runs = run_bounds(ordered)
     repeated = ordered[runs[:-1][np.diff(runs) > 1]]
     known = np.asarray(pc.is_in(keys, pa.array(repeated)))
-    yield _pack(-1 - owners[known] % n_buckets, owners[known], keys[known])
+    yield from _pack(-1 - owners[known] % n_buckets, owners[known], keys[known])
 
     owners = np.append(owners[~known], np.full(len(repeated), WITNESS))
     keys = np.append(keys[~known], repeated)
-    yield _pack(keys >> 32, owners, keys.astype("<u4"))
+    yield from _pack(keys >> 32, owners, keys.astype("<u4"))
 
 
 def shared_postings(packed: DataFrame) -> DataFrame:
@@ -48,13 +48,14 @@ def shared_postings(packed: DataFrame) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(_unpack_shared, "owner bigint, key bigint")
 
 
-def _pack(buckets: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+def _pack(buckets: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> Batches:
     # A stable sort leaves equal owners side by side, where the shuffle's compression finds them.
     order = pc.sort_indices(buckets).to_numpy()
     buckets = buckets[order]
     bounds = run_bounds(buckets)
     packed = to_binary(owners[order], bounds), to_binary(keys[order], bounds)
-    return pa.record_batch([buckets[bounds[:-1]], *packed], ["bucket", "owners", "keys"])
+    if len(buckets):
+        yield pa.record_batch([buckets[bounds[:-1]], *packed], ["bucket", "owners", "keys"])
 
 
 def _unpack_shared(rows: pa.Table) -> pa.Table:
