@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,6 @@ from spanwood.plans.limits import broadcast_rows, shuffle_partitions, task_rows
 from spanwood.plans.overlap import together
 from spanwood.plans.scratch import Stored, materialize
 
-# A key beyond the most frequent 256 holds under 0.4% of the rows and is joined without salt.
-MAX_SALTED_KEYS = 256
 SAMPLED_ROWS_PER_HOT_KEY = 100
 SALTS_PER_PARTITION = 4
 # Matches stream through a task, so it can give many more of them than it may hold rows.
@@ -62,7 +61,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if costly_rows:
         rows = materialize(rows).df
-    return _salted_join(rows, sized(table, table_rows), keys, how, hot_key_hashes(rows, [keys]))
+    return _salted_join(rows, Stored(table, table_rows), keys, how, hot_keys(rows, [keys]))
 
 
 def lookup_ends(
@@ -76,10 +75,10 @@ def lookup_ends(
 
     Every other column ``x`` of the table is added once per end, as ``<end>_x``.
     """
-    hot = [] if _is_small(table, table_rows) else hot_key_hashes(edges, [[end] for end in ends])
+    hot = None if _is_small(table, table_rows) else hot_keys(edges, [[end] for end in ends])
     for end in ends:
         side = table.toDF(*(end if name == "id" else f"{end}_{name}" for name in table.columns))
-        edges = _salted_join(edges, sized(side, table_rows), [end], how, hot)
+        edges = _salted_join(edges, Stored(side, table_rows), [end], how, hot)
     return edges
 
 
@@ -90,42 +89,54 @@ def semi_join(table: DataFrame, keys: DataFrame, key_rows: int) -> DataFrame:
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join for keys that may be hot on both sides.
+    """An inner join for keys that may be hot on both sides."""
+    rows, columns = cut_into_tiles(left, right, on)
+    salts = [name for name in ("_row", "_column") if name in rows.columns]
+    return rows.join(columns, [*on, *salts]).drop(*salts)
 
-    The matches of a key form a rectangle, which is cut along each side that is long. A row is
-    copied to every tile in its strip, so a side is copied only if the other is long.
+
+def cut_into_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[DataFrame]:
+    """The two sides of ``tiled_join``, as they are shuffled.
+
+    The matches of a key form a rectangle, and each side of it is cut in proportion to its length.
+    A row is copied to every tile in its strip, so once for every few thousand of its matches.
     """
-    spark, key = left.sparkSession, F.xxhash64(*on)
-    long_side = math.isqrt(MATCHES_PER_TASK_ROW * task_rows(spark))
-    searches = (partial(hot_key_hashes, side, [on], long_side) for side in (left, right))
+    spark = left.sparkSession
+    tile_side = math.isqrt(MATCHES_PER_TASK_ROW * task_rows(spark))
+    searches = (partial(hot_keys, side, [on], tile_side) for side in (left, right))
     hot_left, hot_right = together(spark, *searches)
-    if not (hot_left or hot_right):
-        return left.join(right, list(on))
-    _check_key_types(left, right, on)
+    if hot_left.rows:
+        left, right = _salt(left, right, on, hot_left, "_row")
+    if hot_right.rows:
+        right, left = _salt(right, left, on, hot_right, "_column")
+    return [left, right]
 
-    def cuts(own: list[int], other: list[int]) -> Column:
-        shared = F.when(key.isin(other), math.isqrt(_salts(left)) + 1).otherwise(_salts(left))
-        return F.when(key.isin(own), shared).otherwise(1)
 
-    n_rows, n_columns = cuts(hot_left, hot_right), cuts(hot_right, hot_left)
-    rows = _copy(_scatter(left, "_row", n_rows), "_column", n_columns)
-    columns = _copy(_scatter(right, "_column", n_columns), "_row", n_rows)
-    return rows.join(columns, [*on, "_row", "_column"]).drop("_row", "_column")
+def hot_keys(
+    rows: DataFrame, keys: Sequence[Sequence[str]], rows_per_salt: int | None = None
+) -> Stored:
+    """The ``_hash`` of every hot value of any of ``keys``, and its number of ``_salts``.
 
+    A value gets a salt for each ``rows_per_salt`` of its rows, by default a tenth of a task. The
+    counts come from a sample, which steers only where rows go, never which rows come out.
 
-def hot_key_hashes(
-    rows: DataFrame, keys: Sequence[Sequence[str]], hot_rows: int | None = None
-) -> list[int]:
-    """The ``xxhash64`` of the values of any of ``keys`` with ``hot_rows``, or a tenth of a task.
-
-    They are judged from a sample. That steers only where rows go, never which rows come out.
+    The table can always be broadcast. If it has too many rows for that, only values are left out
+    that hold less than a quarter of a mean shuffle partition, and so need no salt.
     """
-    hot_rows = max(hot_rows or task_rows(rows.sparkSession) // 10, 2)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    hashes = F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("hash")
-    counts = rows.sample(fraction, seed=0).select(hashes).groupBy("hash").count()
-    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row["hash"] for row in hottest.limit(MAX_SALTED_KEYS).collect()]
+    spark = rows.sparkSession
+    rows_per_salt = max(rows_per_salt or task_rows(spark) // 10, 2)
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / rows_per_salt)
+    hashes = F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("_hash")
+    sampled = rows.sample(fraction, seed=0).select(hashes).groupBy("_hash")
+    loads = sampled.agg((F.count("*") / (fraction * rows_per_salt)).alias("load"))
+    hot = materialize(loads.where("load > 1"), load="coalesce(sum(load), 0)")
+
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
+    most_keys = max(broadcast_rows(spark), most_salts)
+    least_load = hot.totals["load"] / most_keys if hot.rows > most_keys else 0
+    listed = hot.df.where(F.col("load") >= least_load)
+    salts = f"int(least(ceil(load), {most_salts})) AS _salts"
+    return replace(hot, df=listed.selectExpr("_hash", salts), rows=min(hot.rows, most_keys))
 
 
 def _is_small(table: DataFrame, table_rows: int) -> bool:
@@ -133,28 +144,33 @@ def _is_small(table: DataFrame, table_rows: int) -> bool:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: list[int]
+    rows: DataFrame, table: Stored, keys: list[str], how: str, hot: Stored | None
 ) -> DataFrame:
-    """Scatter the rows of hot keys over many tasks, and copy their table rows to each of them."""
-    if not hot:
-        return rows.join(table, keys, how)
-    _check_key_types(rows, table, keys)
-    spread = F.when(F.xxhash64(*keys).isin(hot), _salts(rows)).otherwise(1)
-    scattered, copied = _scatter(rows, "_salt", spread), _copy(table, "_salt", spread)
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    if not (hot and hot.rows):
+        return rows.join(sized(table.df, table.rows), keys, how)
+    scattered, copied = _salt(rows, table.df, keys, hot, "_salt")
+    return scattered.join(sized(copied, table.rows), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts(df: DataFrame) -> int:
-    return SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+def _salt(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Stored, salt: str
+) -> list[DataFrame]:
+    """Scatter the rows of each hot key over its salts, and copy its table rows to all of them.
 
+    Salts go by content and partition: copies of a row part, and a task run again salts alike.
+    """
+    _check_key_types(rows, table, keys)
 
-def _scatter(df: DataFrame, salt: str, spread: Column) -> DataFrame:
-    """Salt by content and partition: copies of a row part, and a task run again salts alike."""
-    return df.withColumn(salt, F.pmod(F.hash(*df.columns, F.spark_partition_id()), spread))
-
+    def salted(df: DataFrame, value: Callable[[Column], Column]) -> DataFrame:
+        rated = df.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot.df), "_hash", "left")
+        return rated.withColumn(salt, value(F.col("_salts"))).drop("_hash", "_salts")
 
-def _copy(df: DataFrame, salt: str, spread: Column) -> DataFrame:
-    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1)))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    content = F.hash(*hashable, F.spark_partition_id())
+    return [
+        salted(rows, lambda n: F.when(n.isNull(), 0).otherwise(F.pmod(content, n))),
+        salted(table, lambda n: F.explode(F.sequence(F.lit(0), F.coalesce(n - 1, F.lit(0))))),
+    ]
 
 
 def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
