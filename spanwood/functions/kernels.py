@@ -1,9 +1,8 @@
-"""Array helpers for ``mapInArrow``. Callers bound the rows that a task hands them at a time."""
+"""Array helpers for one Arrow batch, or for one of the many bounded cells of a shuffled table."""
 
 from __future__ import annotations
 
 import sys
-import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,143 +33,55 @@ def drop_nearby_copies(batches: Batches, key: str) -> Batches:
         yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
 
-def chain_ends(batches: Batches, sums: list[str]) -> Batches:
-    """Replace ``next`` by the end of each row's chain, adding up ``sums`` along it."""
-    node, target, *amounts = _gather(batches, "node", "next", *sums)
-    target, *amounts = _jump(_index_in(target, node), target, *amounts)
-    yield pa.record_batch([node, target, *amounts], ["node", "next", *sums])
-
-
-def least_ids(batches: Batches) -> Batches:
-    """For each end of the ``(lo, hi)`` rows, the least id connected to it."""
-    ids, ends = np.unique(_gather(batches, "lo", "hi"), return_inverse=True)
-    label, ends = np.arange(len(ids)), ends.reshape(2, -1)
-    while ends.size:
-        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
-        (label,) = _jump(np.where(label < np.arange(len(ids)), label, -1), label)
-        ends = label[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"id": ids, "component": ids[label]})
-
-
-def forest_edges(batches: Batches) -> Batches:
-    """Keep the ``(a, b, rank)`` rows that form their minimum spanning forest."""
-    a, b, rank = _gather(batches, "a", "b", "rank")
-    picked = [exits for _, exits, _ in _rounds(a, b, rank)]
-    if picked:
-        kept = _index_in(rank, np.concatenate(picked)) >= 0
-        yield pa.record_batch({"a": a[kept], "b": b[kept], "rank": rank[kept]})
-
-
-def ladders(batches: Batches) -> Batches:
-    """For each end of the ``(a, b, rank)`` rows, its exit and its fragment in every round."""
-    above = np.empty(0, np.int64)
-    exits = fragments = np.empty((1, 0), np.int64)
-    for ids, picked, merged in reversed(list(_rounds(*_gather(batches, "a", "b", "rank")))):
-        # An extra last row of -1 pads the ladders of the fragments that merge no further.
-        row = np.append(_index_in(merged, above), -1)
-        exits = np.column_stack([np.append(picked, -1), exits[row]])
-        fragments = np.column_stack([np.append(merged, -1), fragments[row]])
-        above = ids
-    used = exits >= 0
-    offsets = np.append(0, used[:-1].sum(axis=1).cumsum())
-    lists = [pa.ListArray.from_arrays(offsets, rungs[used]) for rungs in (exits, fragments)]
-    yield pa.record_batch([above, *lists], ["id", "exits", "fragments"])
-
-
-def round_figures(batches: Batches) -> Batches:
-    """Per round over the ``(a, b, rank)`` rows: edges chosen, pairs left joined, and seconds."""
-    a, b, rank = _gather(batches, "a", "b", "rank")
-    started = time.perf_counter()
-    for ids, exits, fragments in _rounds(a, b, rank):
-        a, b = np.sort([fragments[_index_in(a, ids)], fragments[_index_in(b, ids)]], axis=0)
-        a, b = a[a != b], b[a != b]
-        pairs = pa.table({"a": a, "b": b}).group_by(["a", "b"]).aggregate([])
-        figures = [len(np.unique(exits))], [len(pairs)], [time.perf_counter() - started]
-        yield pa.record_batch(list(figures), ["n_chosen", "n_edges_left", "seconds"])
-        started = time.perf_counter()
-
-
-def settle_stabilities(batches: Batches) -> Batches:
-    """Resolve ``best = max(best, base + best(x) + best(y))``. Children have the smaller ids."""
-    columns = _gather(batches, "id", "best", "base", "x", "x_best", "y", "y_best")
-    settled: dict[int, float] = {}
-    for id_, best, base, x, x_best, y, y_best in sorted(zip(*(c.tolist() for c in columns))):
-        settled[id_] = max(best, base + settled.get(x, x_best) + settled.get(y, y_best))
-    yield pa.record_batch({"id": list(settled), "settled": list(settled.values())})
-
-
-def settle_distances(batches: Batches) -> Batches:
-    """Finish a shortest-path search over arcs, given the distances known at their two ends."""
-    tail, head, weight, via, *known = _gather(
-        batches, "tail", "head", "weight", "via", "tail_distance", "head_distance"
-    )
-    ids, tail, head = _number_ends(tail, head)
+def forest_edges(cell: pa.Table) -> pa.Table:
+    """Of the ``(a, b, rank)`` rows of one cell, those that are not the last on any cycle in it."""
+    edges = cell.select(["a", "b", "rank"]).sort_by("rank")
+    ids, a, b = _numbered(edges["a"], edges["b"])
+    rows, kept, own = np.arange(len(edges)), np.zeros(len(edges), bool), np.arange(len(ids))
+    while len(rows):
+        pick = np.full(len(ids), len(rows))
+        for end in (a, b):
+            np.minimum.at(pick, end, np.arange(len(rows)))
+        picking = np.flatnonzero(pick < len(rows))
+        kept[rows[pick[picking]]] = True
+        parent = own.copy()
+        parent[picking] = a[pick[picking]] + b[pick[picking]] - picking
+        parent = np.where(parent[parent] == own, np.minimum(parent, own), parent)
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        crossing = parent[a] != parent[b]
+        a, b, rows = parent[a[crossing]], parent[b[crossing]], rows[crossing]
+    return edges.filter(kept)
+
+
+def relax_arcs(arcs: pa.Table, known: pa.Table) -> pa.Table:
+    """The paths over one cell's arcs that are shorter than the ``known`` distances of its ends."""
+    ids, tail, head, reached = _numbered(arcs["tail"], arcs["head"], known["id"])
+    weight, via = arcs["weight"].to_numpy(), arcs["via"].to_numpy()
     distance, reached_by = np.full(len(ids), np.nan), np.full(len(ids), -1)
-    distance[tail], distance[head] = known
-    by_tail, degree = np.argsort(tail), np.bincount(tail, minlength=len(ids))
+    np.fmin.at(distance, reached, known["distance"].to_numpy())
+    by_tail, degree = np.lexsort((via, tail)), np.bincount(tail, minlength=len(ids))
     first = degree.cumsum() - degree
-    fresh = np.flatnonzero(~np.isnan(distance))
+    fresh = np.unique(reached)
     while len(fresh):
         counts = degree[fresh]
         shifts = np.repeat(first[fresh] - (counts.cumsum() - counts), counts)
-        arcs = by_tail[np.arange(len(shifts)) + shifts]
-        offers = distance[tail[arcs]] + weight[arcs]
+        tried = by_tail[np.arange(len(shifts)) + shifts]
+        offers = distance[tail[tried]] + weight[tried]
         # An unknown distance is NaN, which any offer beats.
-        better = ~(offers >= distance[head[arcs]])
-        arcs, offers = arcs[better], offers[better]
-        np.fmin.at(distance, head[arcs], offers)
-        arcs = arcs[offers == distance[head[arcs]]]
-        reached_by[head[arcs]] = arcs
-        fresh = np.unique(head[arcs])
-    arcs = reached_by[reached_by >= 0]
-    columns = [ids[head[arcs]], distance[head[arcs]], ids[tail[arcs]], via[arcs]]
-    yield pa.record_batch(columns, ["id", "distance", "previous", "via"])
-
-
-def _rounds(a: np.ndarray, b: np.ndarray, rank: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per contraction round: the fragments, the rank each picks, and what each merges into."""
-    order = np.argsort(rank)
-    a, b, rank = a[order], b[order], rank[order]
-    while len(rank):
-        ids, a, b = _number_ends(a, b)
-        pick = np.full(len(ids), len(rank))
-        np.minimum.at(pick, a, np.arange(len(rank)))
-        np.minimum.at(pick, b, np.arange(len(rank)))
-        nearest = a[pick] + b[pick] - np.arange(len(ids))
-        (fragment,) = _jump(np.where(pick[nearest] == pick, -1, nearest), rank[pick])
-        yield ids, rank[pick], fragment
-        crossing = fragment[a] != fragment[b]
-        a, b, rank = fragment[a[crossing]], fragment[b[crossing]], rank[crossing]
-
-
-def _jump(ahead: np.ndarray, value: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
-    """Follow row numbers until -1: each row's last ``value``, and its sums of ``amounts``."""
-    ahead, value, *amounts = (np.array(column) for column in (ahead, value, *amounts))
-    moving = np.flatnonzero(ahead >= 0)
-    for _ in range(len(ahead).bit_length() + 1):
-        step = ahead[moving]
-        for amount in amounts:
-            amount[moving] += amount[step]
-        value[moving], ahead[moving] = value[step], ahead[step]
-        moving = moving[ahead[moving] >= 0]
-    if len(moving):
-        raise ValueError("the pointers form a cycle")
-    return [value, *amounts]
-
-
-def _number_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct ids in two columns, and the columns as positions among them."""
-    encoded = pa.array(np.concatenate([a, b])).dictionary_encode()
-    return encoded.dictionary.to_numpy(), *np.split(encoded.indices.to_numpy(), 2)
-
-
-def _index_in(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return pc.index_in(values, value_set=pa.array(keys)).fill_null(-1).to_numpy()
-
-
-def _gather(batches: Batches, *names: str) -> list[np.ndarray]:
-    held = list(batches)
-    if not held:
-        return [np.empty(0, np.int64) for _ in names]
-    return [column.to_numpy() for column in pa.Table.from_batches(held).select(names).columns]
+        better = ~(offers >= distance[head[tried]])
+        tried, offers = tried[better], offers[better]
+        np.fmin.at(distance, head[tried], offers)
+        best = tried[offers == distance[head[tried]]]
+        reached_by[head[best]] = best
+        fresh = np.unique(head[best])
+    used = reached_by[reached_by >= 0]
+    columns = [ids[head[used]], distance[head[used]], ids[tail[used]], via[used]]
+    return pa.table(columns, ["id", "distance", "previous", "via"])
+
+
+def _numbered(*columns: pa.ChunkedArray) -> list[np.ndarray]:
+    """The distinct ids in some columns, and the columns as positions among them."""
+    encoded = pa.array(np.concatenate([ids.to_numpy() for ids in columns])).dictionary_encode()
+    cuts = np.cumsum([len(ids) for ids in columns[:-1]])
+    return [encoded.dictionary.to_numpy(), *np.split(encoded.indices.to_numpy(), cuts)]

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanwood.functions.edges import EDGE_ORDER
-from spanwood.operators.contraction import Contraction
+from spanwood.graph import EDGE_COLUMNS
+from spanwood.operators.contraction import Contraction, RoundFigures
 from spanwood.operators.edges import collapse_copies
 from spanwood.operators.forest import FOREST_COLUMNS, SpanningForest, contraction_input
 from spanwood.plans.ordering import with_rank
@@ -25,7 +26,8 @@ class ResumableForest:
 
     The steps are ranking the edges and each contraction round. A step writes its tables under new
     names and then a small record of them; whatever has no record is ignored. The forest appears at
-    ``output`` only when it is complete. Progress made on other input files is refused.
+    ``output`` only when it is complete. Each record holds a checksum of the edge rows, so progress
+    made on any other rows is refused, wherever they were read from.
     """
 
     def __init__(self, edges: DataFrame, progress: str, output: str):
@@ -33,7 +35,7 @@ class ResumableForest:
         self.edges = edges
         self.progress = progress
         self.output = output
-        self._input = hashlib.sha256("\n".join(sorted(edges.inputFiles())).encode()).hexdigest()
+        self._input = _checksum(edges)
 
     def run(self, max_steps: int | None = None) -> bool:
         """Go on from the last saved step, for at most ``max_steps``. True once it is published."""
@@ -51,35 +53,30 @@ class ResumableForest:
                     forest.edges.select(*FOREST_COLUMNS).write.parquet(draft)
                 return True
             with scratch_scope():
-                steps.append(self._save(len(steps), self._next_tables(steps, forest)))
+                steps.append(self._save(len(steps), self._next_step(steps, forest)))
         return False
 
-    def _next_tables(self, steps: list[dict], forest: SpanningForest | None) -> dict[str, Stored]:
+    def _next_step(self, steps: list[dict], forest: SpanningForest | None) -> dict[str, Any]:
         keep_in = f"{self.progress}/tables"
         if not steps:
             rows = collapse_copies(self.edges).select(*FOREST_COLUMNS)
-            return {"ranked": with_rank(rows, EDGE_ORDER, keep_in=keep_in)}
+            return {"ranked": _describe(with_rank(rows, EDGE_ORDER, keep_in=keep_in))}
         if forest:
-            contraction = forest.contraction.advance(keep_in)
+            edges = forest.contraction.remainder.df
         else:
-            ranked = self._open(steps[0]["ranked"])
-            contraction = Contraction.begin(contraction_input(ranked.df), keep_in)
-        return {"merges": contraction.levels[-1], "remainder": contraction.remainder}
+            edges = contraction_input(self._open(steps[0]["ranked"]).df)
+        done = Contraction.begin(edges, keep_in)
+        tables = {"merges": _describe(done.levels[0]), "remainder": _describe(done.remainder)}
+        return {**tables, "rounds": done.rounds}
 
     def _restore(self, steps: list[dict]) -> SpanningForest:
         levels = tuple(self._open(step["merges"]) for step in steps[1:])
-        contraction = Contraction(levels, self._open(steps[-1]["remainder"]))
+        rounds = tuple(RoundFigures(*figures) for step in steps[1:] for figures in step["rounds"])
+        contraction = Contraction(levels, rounds, self._open(steps[-1]["remainder"]))
         return SpanningForest(self._open(steps[0]["ranked"]), contraction)
 
-    def _save(self, number: int, tables: dict[str, Stored]) -> dict:
-        record: dict[str, Any] = {"input": self._input}
-        for role, table in tables.items():
-            record[role] = {
-                "name": table.folder.name,
-                "schema": table.df.schema.jsonValue(),
-                "rows": table.rows,
-                "totals": table.totals,
-            }
+    def _save(self, number: int, step: dict[str, Any]) -> dict:
+        record = {"input": self._input, **step}
         files.write_json(self.spark, f"{self.progress}/steps/{number:04d}.json", record)
         return record
 
@@ -93,5 +90,17 @@ class ResumableForest:
         names = files.children(self.spark, folder)
         steps = [files.read_json(self.spark, f"{folder}/{name}") for name in names]
         if any(step["input"] != self._input for step in steps):
-            raise ValueError(f"{self.progress} holds the progress of a run on other input files")
+            raise ValueError(f"{self.progress} holds the progress of a run on other input rows")
         return steps
+
+
+def _describe(table: Stored) -> dict[str, Any]:
+    schema = table.df.schema.jsonValue()
+    return {"name": table.folder.name, "schema": schema, "rows": table.rows, "totals": table.totals}
+
+
+def _checksum(edges: DataFrame) -> str:
+    """The number of rows and the sum of their hashes: one scan, in any order of rows and files."""
+    # Spark's hash passes over nulls, so it has to be told where they are.
+    hashed = F.xxhash64(*EDGE_COLUMNS, *map(F.isnull, EDGE_COLUMNS)).cast("decimal(38)")
+    return ":".join(map(str, edges.agg(F.count("*"), F.sum(hashed)).first()))

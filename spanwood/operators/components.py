@@ -10,17 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwood.functions import kernels
 from spanwood.graph import Graph
 from spanwood.operators.edges import usable_edges, with_uids, without_uids
 from spanwood.plans.joins import bounded, lookup, lookup_ends, sized
 from spanwood.plans.pointers import follow_pointers
-from spanwood.plans.remainders import finish, fits_one_task
-from spanwood.plans.scratch import Stored, materialize
+from spanwood.plans.scratch import Stored, materialize, written
 
 
 @dataclass(frozen=True)
@@ -33,23 +32,14 @@ class Hooking:
     @property
     def n_leaders(self) -> int:
         """How many vertices lead, whether or not they still have edges."""
-        return self.leaders.totals["n_leaders"]
-
-    @property
-    def is_last(self) -> bool:
-        """Whether the remainder is small enough to ``finish``."""
-        return fits_one_task(self.remainder)
-
-    def finish(self) -> DataFrame:
-        """After the last hooking, the ``component`` of each ``id`` in the remainder."""
-        return finish(self.remainder, kernels.least_ids, "id bigint, component bigint")
+        return self.leaders.totals["n_ends"]
 
 
 def hookings(edges: DataFrame, ends: Sequence[str] = ("lo", "hi")) -> Iterator[Hooking]:
-    """Hook again and again, until one ``is_last``. A remainder lasts until the next hooking."""
+    """Hook again and again, until no pair is left. A remainder lasts until the next hooking."""
     current = _hook(_distinct_pairs(edges, ends))
     yield current
-    while not current.is_last:
+    while current.remainder.rows:
         current = _hook(current.remainder)
         yield current
 
@@ -59,13 +49,13 @@ def label_ends(edges: DataFrame, ends: Sequence[str] = ("lo", "hi")) -> Stored:
 
     Edges are undirected, and count whatever their weight. Self-loops and null ends are ignored.
     """
-    history = list(hookings(edges, ends))
-    labels = history[-1].finish()
-    for hooking in reversed(history):
-        above = labels.toDF("leader", "component")
-        joined = lookup(hooking.leaders.df, above, "leader", hooking.n_leaders, "left")
+    history = [hooking.leaders for hooking in hookings(edges, ends)]
+    labels = history[-1].df.toDF("id", "component")
+    for leaders, above in reversed(list(pairwise(history))):
+        known = labels.toDF("leader", "component")
+        joined = lookup(leaders.df, known, "leader", above.rows, "left")
         labels = joined.selectExpr("id", "coalesce(component, leader) AS component")
-    return Stored(labels, history[0].leaders.rows)
+    return materialize(labels)
 
 
 def label_ids(ids: DataFrame, labels: Stored) -> DataFrame:
@@ -131,8 +121,8 @@ def _distinct_pairs(edges: DataFrame, ends: Sequence[str] = ("lo", "hi")) -> Sto
 def _hook(pairs: Stored) -> Hooking:
     ends = pairs.df.selectExpr("explode(array(lo, hi)) AS node", "lo")
     pointers = materialize(ends.groupBy("node").agg(F.min("lo").alias("next")))
-    followed = follow_pointers(pointers.df, pointers.rows, jumps=0).toDF("id", "leader")
-    leaders = materialize(followed, n_leaders="count_if(id = leader)")
+    followed = written(follow_pointers(pointers.df, pointers.rows))
+    leaders = replace(followed, df=followed.df.toDF("id", "leader"))
     relabelled = lookup_ends(pairs.df, leaders.df, ("lo", "hi"), leaders.rows)
     remainder = _distinct_pairs(relabelled, ("lo_leader", "hi_leader"))
     pointers.discard()

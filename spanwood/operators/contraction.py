@@ -7,8 +7,8 @@ Every new fragment holds exactly one edge that was picked from both sides, its *
 by that edge's rank. Vertex ids may therefore have any orderable type, while all later rounds work
 on three longs per edge.
 
-A round at least halves the fragments that still have edges. Rounds run as Spark jobs until the
-contracted remainder is counted to be within ``limits.task_rows``; one task finishes that.
+A round at least halves the fragments that still have edges. Every round is the same few Spark
+queries, however little is left.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ import logging
 import math
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +30,11 @@ from spanwood.functions import kernels
 from spanwood.plans.joins import bounded, lookup, lookup_ends
 from spanwood.plans.limits import task_rows
 from spanwood.plans.pointers import follow_pointers
-from spanwood.plans.remainders import finish, fits_one_task
-from spanwood.plans.scratch import Stored, materialize
+from spanwood.plans.scratch import Stored, materialize, written
 
 log = logging.getLogger(__name__)
 
 EDGE_SCHEMA = "a bigint, b bigint, rank bigint"
-LADDER_SCHEMA = "id bigint, exits array<bigint>, fragments array<bigint>"
-FIGURES_SCHEMA = "n_chosen bigint, n_edges_left bigint, seconds double"
 
 
 class RoundFigures(NamedTuple):
@@ -46,18 +45,9 @@ class RoundFigures(NamedTuple):
     seconds: float
 
 
-@dataclass(frozen=True)
-class Round:
-    """What one round merged, and the lightest edge between each two fragments that it left."""
-
-    merges: Stored
-    remainder: Stored
-    figures: RoundFigures
-
-
 def count_fragments(merges: Stored) -> int:
     """How many fragments a round formed."""
-    return merges.totals["core_ends"] // 2
+    return merges.totals["n_ends"] // 2
 
 
 def count_picked(merges: Stored) -> int:
@@ -65,66 +55,57 @@ def count_picked(merges: Stored) -> int:
     return merges.rows - count_fragments(merges)
 
 
-def merge_fragments(edges: DataFrame, keep_in: str | None = None) -> Stored:
-    """Per end ``id``: the rank of its ``exit``, that edge's ``nearest`` end, its ``fragment``."""
-    ends = edges.selectExpr("stack(2, a, b, b, a) AS (id, nearest)", "rank")
-    picks = materialize(ends.groupBy("id").agg(F.min("rank").alias("node"), _nearest_end(edges)))
+def merge_along(picks: DataFrame, keep_in: str | None = None) -> Stored:
+    """Add its new ``fragment`` to each ``id`` that picks the edge ``exit`` to ``nearest``.
+
+    Any unique longs may name the edges, as long as all picks follow one order of them.
+    """
+    stored = materialize(picks.selectExpr("id", "nearest", "exit AS node"))
     # Each picked edge points to the edge picked at its far end; only a core points to itself.
-    far_picks = picks.df.selectExpr("id AS nearest", "node AS next")
-    pointers = lookup(picks.df, far_picks, "nearest", picks.rows)
-    cores = follow_pointers(bounded(pointers, picks.rows).df, picks.rows, jumps=0)
-    merges = cores.selectExpr("id", "nearest", "node AS exit", "next AS fragment")
-    return materialize(merges, keep_in, core_ends="count_if(exit = fragment)")
-
-
-def contract_once(edges: DataFrame, keep_in: str | None = None) -> Round:
-    """Run one round. With ``keep_in``, its two tables outlive the application in that folder."""
-    started = time.perf_counter()
-    merges = merge_fragments(edges, keep_in)
-    relabelled = lookup_ends(edges, merges.df.select("id", "fragment"), ("a", "b"), merges.rows)
-    crossing = relabelled.where("a_fragment != b_fragment").selectExpr(
-        "least(a_fragment, b_fragment) AS a", "greatest(a_fragment, b_fragment) AS b", "rank"
-    )
-    remainder = materialize(crossing.groupBy("a", "b").agg(F.expr("min(rank) AS rank")), keep_in)
-    figures = RoundFigures(count_picked(merges), remainder.rows, time.perf_counter() - started)
-    log.info("contracted along %d edges, leaving %d, in %.3f s", *figures)
-    return Round(merges, remainder, figures)
-
-
-def measure_rounds(edges: DataFrame) -> tuple[Stored, list[RoundFigures]]:
-    """Contract until no edge is left. Returns the first round's merges, and all rounds' figures."""
-    rounds = [contract_once(edges)]
-    while not fits_one_task(rounds[-1].remainder):
-        rounds.append(contract_once(rounds[-1].remainder.df))
-        rounds[-2].remainder.discard()
-    last = finish(rounds[-1].remainder, kernels.round_figures, FIGURES_SCHEMA).collect()
-    figures = [done.figures for done in rounds if done.merges.rows]
-    return rounds[0].merges, figures + [RoundFigures(*row) for row in last]
+    far_picks = stored.df.selectExpr("id AS nearest", "node AS next")
+    pointers = bounded(lookup(stored.df, far_picks, "nearest", stored.rows), stored.rows)
+    cores = follow_pointers(pointers.df, stored.rows)
+    stored.discard()
+    pointers.discard()
+    merges = cores.df.withColumnsRenamed({"node": "exit", "next": "fragment"})
+    return written(replace(cores, df=merges), keep_in)
 
 
 @dataclass(frozen=True)
 class Contraction:
-    """The merges of the rounds run so far and the edges they left; complete once ``finished``."""
+    """The merges and figures of the rounds run so far, and the edges that they left."""
 
     levels: tuple[Stored, ...]
+    rounds: tuple[RoundFigures, ...]
     remainder: Stored
 
     @classmethod
-    def begin(cls, edges: DataFrame, keep_in: str | None = None) -> Contraction:
-        """Run the first round. With ``keep_in``, its tables outlive the application there."""
-        first = contract_once(edges, keep_in)
-        remainder = _thin_out(first.remainder, count_fragments(first.merges), keep_in)
-        return cls((first.merges,), remainder)
+    def begin(cls, edges: DataFrame, keep_in: str | None = None, thin: bool = True) -> Contraction:
+        """Run one round. With ``keep_in``, its tables outlive the application in that folder."""
+        started = time.perf_counter()
+        ends = edges.selectExpr("stack(2, a, b, b, a) AS (id, nearest)", "rank").groupBy("id")
+        merges = merge_along(ends.agg(F.min("rank").alias("exit"), _nearest_end(edges)), keep_in)
+
+        relabelled = lookup_ends(edges, merges.df.select("id", "fragment"), ("a", "b"), merges.rows)
+        crossing = relabelled.where("a_fragment != b_fragment").selectExpr(
+            "least(a_fragment, b_fragment) AS a", "greatest(a_fragment, b_fragment) AS b", "rank"
+        )
+        lightest = materialize(crossing.groupBy("a", "b").agg(F.expr("min(rank) AS rank")), keep_in)
+        remainder = _thin_out(lightest, count_fragments(merges), keep_in) if thin else lightest
+
+        figures = RoundFigures(count_picked(merges), lightest.rows, time.perf_counter() - started)
+        log.info("contracted along %d edges, leaving %d, in %.3f s", *figures)
+        return cls((merges,), (figures,) if merges.rows else (), remainder)
 
-    def advance(self, keep_in: str | None = None) -> Contraction:
+    def advance(self, keep_in: str | None = None, thin: bool = True) -> Contraction:
         """This contraction after one more round."""
-        following = Contraction.begin(self.remainder.df, keep_in)
-        return Contraction(self.levels + following.levels, following.remainder)
+        more = Contraction.begin(self.remainder.df, keep_in, thin)
+        return Contraction(self.levels + more.levels, self.rounds + more.rounds, more.remainder)
 
     @property
     def finished(self) -> bool:
-        """Whether the remainder is small enough to need no more rounds of Spark jobs."""
-        return fits_one_task(self.remainder)
+        """Whether no edge is left."""
+        return not self.remainder.rows
 
     @property
     def n_vertices(self) -> int:
@@ -132,19 +113,15 @@ class Contraction:
         return self.levels[0].rows
 
     def forest_ranks(self) -> DataFrame:
-        """The ``rank`` of every edge of the minimum spanning forest, once each."""
-        ranks = finish(self.remainder, kernels.forest_edges, EDGE_SCHEMA).select("rank")
-        for level in self.levels:
-            ranks = ranks.union(picked_ranks(level.df))
-        return ranks
+        """The ``rank`` of every edge picked so far, once each."""
+        return reduce(DataFrame.union, (picked_ranks(level.df) for level in self.levels))
 
     def roots(self) -> DataFrame:
-        """Per vertex ``id``, its last fragment: a ``root`` that its whole component shares."""
-        roots = finish(self.remainder, kernels.ladders, LADDER_SCHEMA)
-        roots = roots.selectExpr("id", "element_at(fragments, -1) AS root")
-        for level in reversed(self.levels):
-            members, above = level.df.select("id", "fragment"), roots.toDF("fragment", "root")
-            joined = lookup(members, above, "fragment", count_fragments(level), "left")
+        """Per vertex ``id``, its last fragment as ``root``; in the end, one per component."""
+        roots = self.levels[-1].df.selectExpr("id", "fragment AS root")
+        for level, above in reversed(list(pairwise(self.levels))):
+            members, known = level.df.select("id", "fragment"), roots.toDF("fragment", "root")
+            joined = lookup(members, known, "fragment", above.rows, "left")
             roots = joined.selectExpr("id", "coalesce(root, fragment) AS root")
         return roots
 
@@ -155,12 +132,11 @@ class Contraction:
         and ``fragments[i]`` the fragment that holds it afterwards. A ladder has at most
         log2(vertices) rungs; the total ``rungs`` counts them over all vertices.
         """
-        ladders = finish(self.remainder, kernels.ladders, LADDER_SCHEMA)
-        for level in reversed(self.levels):
-            above = ladders.withColumnRenamed("id", "fragment")
-            rungs_above = count_fragments(level) * count_fragments(level).bit_length()
-            joined = lookup(level.df.drop("nearest"), above, "fragment", rungs_above, "left")
-            ladders = joined.selectExpr(
+        top = "id", "array(exit) AS exits", "array(fragment) AS fragments"
+        ladders = self.levels[-1].df.selectExpr(*top)
+        for height, (level, above) in enumerate(reversed(list(pairwise(self.levels))), start=1):
+            members, known = level.df.drop("nearest"), ladders.withColumnRenamed("id", "fragment")
+            ladders = lookup(members, known, "fragment", height * above.rows, "left").selectExpr(
                 "id",
                 "concat(array(exit), coalesce(exits, array())) AS exits",
                 "concat(array(fragment), coalesce(fragments, array())) AS fragments",
@@ -171,12 +147,16 @@ class Contraction:
 
 
 def contract(
-    edges: DataFrame, until: Callable[[Contraction], bool] = lambda _: False
+    edges: DataFrame, until: Callable[[Contraction], bool] = lambda _: False, thin: bool = True
 ) -> Contraction:
-    """Contract ``(a, b, rank)`` edges until the remainder can be finished, or ``until`` holds."""
-    contraction = Contraction.begin(edges)
+    """Contract ``(a, b, rank)`` edges until none is left, or ``until`` holds.
+
+    With ``thin``, dense remainders shed edges that no round would pick, which later figures of
+    edges left then omit.
+    """
+    contraction = Contraction.begin(edges, thin=thin)
     while not (contraction.finished or until(contraction)):
-        previous, contraction = contraction, contraction.advance()
+        previous, contraction = contraction, contraction.advance(thin=thin)
         previous.remainder.discard()
     return contraction
 

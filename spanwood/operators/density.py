@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwood.functions import kernels
 from spanwood.graph import Graph
 from spanwood.operators.clusters import merge_tree
 from spanwood.operators.components import name_by_least_id
 from spanwood.operators.variants import mutual_reachability_forest
-from spanwood.plans.joins import lookup, lookup_ends, sized
+from spanwood.plans.joins import lookup, lookup_ends
 from spanwood.plans.pointers import follow_pointers
-from spanwood.plans.remainders import finish, fits_one_task
 from spanwood.plans.scratch import Stored, materialize
 
 
@@ -56,7 +54,7 @@ def _assign_branches(tree: Stored, min_size: int) -> Stored:
         "cluster_size",
         "reach",
     )
-    followed = follow_pointers(materialize(pointers).df, tree.rows)
+    followed = follow_pointers(materialize(pointers).df, tree.rows).df
     named = followed.withColumnsRenamed({"node": "rank", "next": "branch"})
     return materialize(named, least_positive="min(if(reach > 0, reach, NULL))")
 
@@ -88,14 +86,9 @@ def _best_stabilities(branches: DataFrame) -> Stored:
     children = children.agg(F.expr("min(id) AS x"), F.expr("max(id) AS y"))
     start = branches.join(children, "id", "left").selectExpr("*", "stability AS best", "0D AS base")
     state = materialize(start, n_open="count(x)")
-    while n_open := state.totals["n_open"]:
+    while state.totals["n_open"]:
         below = state.df.select("id", "best", "base", "x", "y")
         seen = lookup_ends(state.df.dropna(subset="x"), below, ("x", "y"), state.rows, "left")
-        rest = Stored(seen.fillna({"y": -1, "y_best": 0.0}), n_open)
-        if fits_one_task(rest):
-            settled = finish(rest, kernels.settle_stabilities, "id bigint, settled double")
-            known = state.df.join(sized(settled, n_open), "id", "left")
-            return materialize(known.withColumn("best", F.coalesce("settled", "best")))
         stepped = _fold_children(seen).unionByName(state.df.where("x IS NULL"))
         previous, state = state, materialize(stepped, n_open="count(x)")
         previous.discard()
@@ -131,7 +124,7 @@ def _enclosing_choice(branches: Stored) -> Stored:
         "stability > 0 AND stability >= best AS wins",
         "bigint(wins) AS n_winners",
     )
-    counted = follow_pointers(upward, branches.rows, ["n_winners"], jumps=0).where("n_winners > 0")
+    counted = follow_pointers(upward, branches.rows, ["n_winners"]).df.where("n_winners > 0")
     inside = counted.selectExpr("node", "if(wins AND n_winners = 1, node, above) AS next")
-    followed = follow_pointers(materialize(inside).df, branches.rows, jumps=0)
+    followed = follow_pointers(materialize(inside).df, branches.rows).df
     return materialize(followed.toDF("branch", "choice"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spanwood.functions.edges import is_finite
 from spanwood.graph import Graph
 from spanwood.operators.components import hookings, lone_vertices
-from spanwood.operators.contraction import contract
+from spanwood.operators.contraction import Contraction
 from spanwood.operators.edges import links, usable_edges
 from spanwood.plans.ordering import with_position
 from spanwood.plans.overlap import together
@@ -22,6 +22,7 @@ QUANTILE_ACCURACY = 20_000
 
 # Weight classes: 24 to each doubling, over the whole range of doubles, for both signs.
 CLASSES_PER_OCTAVE = 24
+ROUNDING_ERROR = 0.015
 LEAST_EXPONENT, GREATEST_EXPONENT = -1075, 1024
 ZERO_CLASS = (GREATEST_EXPONENT - LEAST_EXPONENT) * CLASSES_PER_OCTAVE
 POSITION_BITS = 63 - (2 * ZERO_CLASS).bit_length()
@@ -66,43 +67,73 @@ def hub_vertices(edges: DataFrame, share: float) -> DataFrame:
 def estimate_component_count(graph: Graph, tolerance: float) -> DataFrame:
     """``n_vertices``, and the number of components to within ``tolerance`` times that.
 
-    Hooking stops once so few leaders are left that guessing half of them to vanish is close
-    enough. That takes about log2(1 / tolerance) steps, however large the graph.
+    Every vertex that a hooking puts under a leader is one component fewer. Hooking stops once so
+    few merges are still possible that guessing half of them is close enough. That takes about
+    log2(1 / tolerance) steps, however large the graph.
     """
-    linked = None
+    linked, n_merged = None, 0
     for hooking in hookings(usable_edges(graph.edges)):
         linked = linked or hooking.leaders
-        if hooking.n_leaders <= 2 * tolerance * linked.rows:
+        n_merged += hooking.leaders.rows - hooking.n_leaders
+        n_possible = min(hooking.n_leaders, hooking.remainder.rows)
+        if n_possible - n_possible // 2 <= tolerance * linked.rows:
             break
     n_vertices = linked.rows + lone_vertices(graph, linked).count()
-    n_merges = linked.rows - hooking.n_leaders
-    if hooking.is_last:
-        n_merges += hooking.finish().where("id != component").count()
-    else:
-        n_merges += hooking.n_leaders // 2
+    estimate = n_vertices - n_merged - n_possible // 2
     return graph.edges.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"{n_vertices}L AS n_vertices", f"{n_vertices - n_merges}L AS components_estimate"
+        f"{n_vertices}L AS n_vertices", f"{estimate}L AS components_estimate"
     )
 
 
-def estimate_forest_weight(edges: DataFrame) -> DataFrame:
-    """``n_edges`` of finite weight, and their forest's weight to within 1.5% of its absolute sum.
+def estimate_forest_weight(edges: DataFrame, tolerance: float = ROUNDING_ERROR) -> DataFrame:
+    """``n_edges`` of finite weight, and their forest's weight, off by ``tolerance`` at most.
 
-    Weights are rounded to narrow classes, and the class forms the high bits of an edge's rank. So
-    the edges are neither sorted beforehand nor looked up afterwards.
+    The tolerance is a share of the sum of the forest's absolute weights. ``ROUNDING_ERROR`` of it
+    goes to rounding weights to narrow classes, which form the high bits of the ranks, so that edges
+    are neither sorted nor looked up. The rest lets the contraction stop early.
     """
+    if tolerance < ROUNDING_ERROR:
+        raise ValueError(f"the tolerance must be at least {ROUNDING_ERROR}")
+    spare = (tolerance - ROUNDING_ERROR) / (1 + ROUNDING_ERROR)
     finite = edges.where(is_finite("weight"))
     steps = f"floor((log2(abs(weight)) - {LEAST_EXPONENT}) * {CLASSES_PER_OCTAVE})"
     signed = f"if(weight = 0, 0, bigint(sign(weight)) * least({steps}, {ZERO_CLASS - 1}))"
     rank = f"shiftleft({ZERO_CLASS} + {signed}, {POSITION_BITS}) + position AS rank"
     ranked = with_position(links(finite), (), "position").df.selectExpr("lo AS a", "hi AS b", rank)
 
-    count = usable_edges(finite).count
-    contraction, n_edges = together(edges.sparkSession, lambda: contract(ranked), count)
-    chosen = contraction.forest_ranks()
-    classes = chosen.selectExpr(f"shiftright(rank, {POSITION_BITS}) - {ZERO_CLASS} AS signed")
-    middle = f"pow(2, (abs(signed) + 0.5D) / {CLASSES_PER_OCTAVE} + {LEAST_EXPONENT})"
-    return classes.selectExpr(
-        f"{n_edges}L AS n_edges",
-        f"coalesce(sum(sign(signed) * {middle}), 0D) AS weight_estimate",
+    def weigh() -> float:
+        contraction = Contraction.begin(ranked)
+        while (known := _weight_bounds(contraction)).doubt > spare * known.absolute:
+            previous, contraction = contraction, contraction.advance()
+            previous.remainder.discard()
+        return known.estimate
+
+    estimate, n_edges = together(edges.sparkSession, weigh, usable_edges(finite).count)
+    return edges.sparkSession.range(1, numPartitions=1).select(
+        F.lit(n_edges).cast("bigint").alias("n_edges"), F.lit(estimate).alias("weight_estimate")
+    )
+
+
+def _weight_bounds(contraction: Contraction) -> Row:
+    """An ``estimate`` that is off by at most ``doubt``, and the ``absolute`` weight picked so far.
+
+    Each edge still to be picked leads from a different fragment to its parent. So a fragment adds
+    nothing, or a weight between those of its lightest and its heaviest edge.
+    """
+
+    def weight(rank: str) -> str:
+        signed = f"(shiftright({rank}, {POSITION_BITS}) - {ZERO_CLASS})"
+        exponent = f"(abs({signed}) + 0.5D) / {CLASSES_PER_OCTAVE} + {LEAST_EXPONENT}"
+        return f"sign({signed}) * pow(2, {exponent})"
+
+    ends = contraction.remainder.df.selectExpr("explode(array(a, b)) AS id", "rank")
+    to_come = ends.groupBy("id").agg(
+        F.expr(f"least({weight('min(rank)')}, 0) AS low"),
+        F.expr(f"greatest({weight('max(rank)')}, 0) AS high"),
     )
+    picked = contraction.forest_ranks().selectExpr(weight("rank"), weight("rank"))
+    return to_come.drop("id").union(picked).selectExpr(
+        "coalesce(sum(low / 2 + high / 2), 0D) AS estimate",
+        "coalesce(sum(high / 2 - low / 2), 0D) AS doubt",
+        "coalesce(sum(if(low = high, abs(low), 0)), 0D) AS absolute",
+    ).first()

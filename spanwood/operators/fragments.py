@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from spanwood.functions.edges import EDGE_ORDER
 from spanwood.graph import EDGE_COLUMNS, Graph
 from spanwood.operators.components import lone_vertices, name_by_least_id, with_lone_vertices
-from spanwood.operators.contraction import measure_rounds, merge_fragments, picked_ranks
-from spanwood.operators.edges import collapse_copies, links
+from spanwood.operators.contraction import contract, merge_along, picked_ranks
+from spanwood.operators.edges import argmin, links, usable_edges
 from spanwood.operators.forest import LINK_ORDER, contraction_input, spanning_forest
 from spanwood.plans.joins import bounded, lookup, lookup_ends, sized
 from spanwood.plans.ordering import with_rank
-from spanwood.plans.scratch import materialize
+from spanwood.plans.scratch import Stored, materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def lightest_edge_roots(graph: Graph) -> DataFrame:
 
     The root is the smaller of the two vertices that are each other's nearest.
     """
-    merges = merge_fragments(_ranked_links(graph))
+    merges = _merge_once(usable_edges(graph.edges))
     cores = merges.df.where("exit = fragment AND id < nearest").selectExpr("fragment", "id AS root")
     rooted = lookup(merges.df, cores, "fragment", merges.rows).select("id", "nearest", "root")
     return rooted.union(lone_vertices(graph, merges).selectExpr("id", "NULL", "id"))
@@ -59,19 +59,19 @@ def lightest_edge_roots(graph: Graph) -> DataFrame:
 
 def coarsen(graph: Graph) -> Coarsening:
     """Merge every vertex along its lightest edge, once."""
-    ranked = with_rank(collapse_copies(graph.edges), EDGE_ORDER).df
-    merges = merge_fragments(contraction_input(ranked))
+    usable = usable_edges(graph.edges.select(*EDGE_COLUMNS))
+    merges = _merge_once(usable)
     named = with_lone_vertices(graph, name_by_least_id(merges, "fragment"))
     fragments = materialize(named.toDF("id", "fragment"))
 
-    relabelled = lookup_ends(ranked, fragments.df, ("lo", "hi"), fragments.rows)
+    relabelled = lookup_ends(usable, fragments.df, ("lo", "hi"), fragments.rows)
     pair = "least(lo_fragment, hi_fragment) AS src", "greatest(lo_fragment, hi_fragment) AS dst"
-    first = "min_by(uid, rank) AS uid", "min_by(weight, rank) AS weight", "sum(n_rows) AS n_edges"
-    crossing = relabelled.where("lo_fragment != hi_fragment")
-    edges = crossing.groupBy(*map(F.expr, pair)).agg(*map(F.expr, first))
+    crossing = relabelled.where("lo_fragment != hi_fragment").selectExpr(*pair, *EDGE_ORDER)
+    edges = argmin(crossing, ("src", "dst"), EDGE_ORDER, also=[F.count("*").alias("n_edges")])
+    edges = edges.select("src", "dst", "uid", "weight", "n_edges")
 
-    ranks = sized(picked_ranks(merges.df), merges.rows)
-    picked = ranked.join(ranks, "rank", "left_semi").select(*EDGE_COLUMNS)
+    uids = sized(picked_ranks(merges.df).toDF("uid"), merges.rows)
+    picked = usable.join(uids, "uid", "left_semi").select(*EDGE_COLUMNS)
     vertices = fragments.df.where("id = fragment").select("id")
     return Coarsening(Graph(vertices, edges), fragments.df, picked)
 
@@ -99,15 +99,22 @@ def round_metrics(graph: Graph) -> DataFrame:
 
     The figures are taken while each round runs, so they cost no jobs of their own.
     """
-    linked, rounds = measure_rounds(_ranked_links(graph))
+    ranked = with_rank(links(graph.edges), LINK_ORDER)
+    contraction = contract(contraction_input(ranked.df), thin=False)
+    linked = contraction.levels[0]
     n_components = linked.rows + lone_vertices(graph, linked).count()
     rows = []
-    for round_no, figures in enumerate(rounds, start=1):
+    for round_no, figures in enumerate(contraction.rounds, start=1):
         n_components -= figures.n_chosen
         rows.append({"round_no": round_no, "n_components": n_components, **figures._asdict()})
         log.info("round %d took %.3f s", round_no, figures.seconds)
     return graph.edges.sparkSession.createDataFrame(pa.Table.from_pylist(rows, METRICS_SCHEMA))
 
 
-def _ranked_links(graph: Graph) -> DataFrame:
-    return contraction_input(with_rank(links(graph.edges), LINK_ORDER).df)
+def _merge_once(usable: DataFrame) -> Stored:
+    """The merges of one round, with edges named by their uid. A single round needs no ranks.
+
+    Among a vertex's edges of equal weight, the order by ``(lo, hi)`` is that of their far ends.
+    """
+    ends = usable.selectExpr("stack(2, lo, hi, hi, lo) AS (id, nearest)", "weight", "uid AS exit")
+    return merge_along(argmin(ends, ["id"], ("weight", "nearest", "exit")))

@@ -74,10 +74,18 @@ def edge_loads(forest: SpanningForest, pairs: DataFrame) -> DataFrame:
 def _path_totals(
     pairs: DataFrame, ends: Sequence[str], key: str, forest: SpanningForest, routes: Stored
 ) -> DataFrame:
-    """Per unique ``key`` of a pair that forest edges join, its ``n_hops`` and ``path_weight``."""
+    """Per unique ``key`` of a pair that forest edges join, its ``n_hops`` and ``path_weight``.
+
+    All but one range of a path start at the top of a line, and there is only one such range per
+    vertex. So each distinct range is summed once, however many paths hold it.
+    """
     steps = edge_points(routes, forest).selectExpr("*", "1L AS n_hops", "weight AS path_weight")
-    stretches = path_ranges(pairs, routes, ends, key)
-    return aggregate_ranges(stretches, steps, [key], n_hops="sum", path_weight="sum")
+    stretches = materialize(path_ranges(pairs, routes, ends, key)).df
+    stretch = ["line", "first", "last"]
+    distinct = materialize(stretches.select(stretch).distinct())
+    totals = aggregate_ranges(distinct.df, steps, stretch, n_hops="sum", path_weight="sum")
+    sums = (F.sum(name).alias(name) for name in ("n_hops", "path_weight"))
+    return lookup(stretches, totals, stretch, distinct.rows).groupBy(key).agg(*sums)
 
 
 def heavy_routes(tree: Stored) -> Stored:
@@ -97,7 +105,7 @@ def heavy_routes(tree: Stored) -> Stored:
         "parent",
         "subtree_size",
     )
-    followed = follow_pointers(materialize(pointers).df, tree.rows, ["position"], jumps=0)
+    followed = follow_pointers(materialize(pointers).df, tree.rows, ["position"]).df
     placed = materialize(followed.withColumnsRenamed({"node": "id", "next": "line"}))
     above = _lines_above(placed)
     routes = lookup(placed.df, above.df, "line", above.totals["rungs"], "left").selectExpr(

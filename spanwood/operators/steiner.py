@@ -7,21 +7,28 @@ terminals, and a minimum spanning forest of these is expanded back into links.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.functions import kernels
 from spanwood.functions.edges import is_finite
 from spanwood.operators.components import label_ends
+from spanwood.operators.contraction import contract, count_fragments
 from spanwood.operators.edges import argmin, canonical_edges
-from spanwood.operators.forest import FOREST_COLUMNS, spanning_forest
+from spanwood.operators.forest import FOREST_COLUMNS, contraction_input, spanning_forest
 from spanwood.plans.joins import lookup, lookup_ends, sized
-from spanwood.plans.limits import task_rows
+from spanwood.plans.limits import shuffle_partitions
+from spanwood.plans.ordering import with_rank
 from spanwood.plans.pointers import follow_pointers
-from spanwood.plans.remainders import finish, fits_one_task
 from spanwood.plans.scratch import Stored, materialize
 
 PATH_SCHEMA = "id bigint, distance double, previous bigint, via bigint"
+# A task relaxes a cell of about so many arcs, which is made up of a few connected regions.
+CELL_ARCS = 200_000
+REGIONS_PER_CELL = 4
+MAX_FRONTIERS = 8
 
 
 def steiner_forest(edges: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -32,9 +39,6 @@ def steiner_forest(edges: DataFrame, terminals: DataFrame) -> DataFrame:
     counted = canonical_edges(edges.where(is_finite("weight") & (F.col("weight") >= 0)))
     links = materialize(counted.select(*FOREST_COLUMNS))
     terminals = terminals.select("id").dropna().distinct()
-    # Chains only cost sweeps, and a graph this small needs a single sweep anyway.
-    if links.rows <= task_rows(edges.sparkSession) // 2:
-        return links.df.join(_chosen_uids(links.df, terminals), "uid", "left_semi")
     chained, shortcuts = _shorten_chains(links.df, terminals)
     chosen = materialize(_chosen_uids(shortcuts, terminals).toDF("chain"))
     return lookup(chained, chosen.df, "chain", chosen.rows).select(*FOREST_COLUMNS)
@@ -44,44 +48,71 @@ def nearest_terminals(links: DataFrame, terminals: DataFrame) -> Stored:
     """Shortest paths from all terminals at once, over links ``(uid, lo, hi, weight)``.
 
     Per reached vertex ``id``: its ``distance``, and the ``previous`` vertex and the link ``via``
-    which it is reached. Each sweep relaxes the arcs of the vertices that the last one improved.
-    No later offer can be under the least of those, which rules out more arcs with every sweep; once
-    the rest are counted to fit a task, it settles them.
+    which it is reached. The arcs are dealt into cells once. In a sweep, each cell with a newly
+    improved vertex relaxes its arcs for as many hops as it can, and only the *frontier* of improved
+    vertices is written. So the sweeps count the regions that a path crosses, not its links.
+    """
+    arcs = _cells(links)
+    ends = arcs.selectExpr("cell", "stack(2, tail, true, head, false) AS (id, is_tail)")
+    members = materialize(ends.groupBy("cell", "id").agg(F.max("is_tail").alias("is_tail"))).df
+    start = "id", "0D AS distance", "id AS previous", "bigint(NULL) AS via"
+    frontiers = [materialize(terminals.selectExpr(*start))]
+    while (fresh := frontiers[-1]).rows:
+        if len(frontiers) > MAX_FRONTIERS:
+            frontiers = [_merged(frontiers[:-1]), fresh]
+        woken = lookup(members.where("is_tail"), fresh.df.select("id"), "id", fresh.rows)
+        awake = materialize(woken.select("cell").distinct())
+        cells = sized(awake.df, awake.rows)
+        distances = _union(frontiers).select("id", "distance")
+        n_known = sum(frontier.rows for frontier in frontiers)
+        known = lookup(members.join(cells, "cell", "left_semi"), distances, "id", n_known)
+        work = arcs.join(cells, "cell", "left_semi").groupBy("cell").cogroup(known.groupBy("cell"))
+        # Only strictly shorter paths are offered, so zero weights cannot close a cycle.
+        frontiers.append(_shortest(work.applyInArrow(kernels.relax_arcs, PATH_SCHEMA)))
+    return _merged(frontiers)
+
+
+def _cells(links: DataFrame) -> DataFrame:
+    """Both directions of each link, with the ``cell`` of the region in which its ``tail`` lies.
+
+    The regions are the fragments of a contraction that is stopped when they are few enough. One
+    with too many arcs, such as that around a hub, is dealt out over several cells.
     """
-    totals = {"n_fresh": "count_if(fresh)", "floor": "min(if(fresh, distance, NULL))"}
-    start = "id", "0D AS distance", "true AS fresh", "id AS previous", "bigint(NULL) AS via"
-    paths = materialize(terminals.selectExpr(*start), **totals)
+    ranked = with_rank(links, ("weight", F.xxhash64("uid"), "uid"))
+    n_cells = max(shuffle_partitions(links.sparkSession), 2 * ranked.rows // CELL_ARCS)
+    regions = contract(
+        contraction_input(ranked.df),
+        until=lambda so_far: count_fragments(so_far.levels[-1]) <= REGIONS_PER_CELL**2 * n_cells,
+    )
     arcs = links.selectExpr("stack(2, lo, hi, hi, lo) AS (tail, head)", "weight", "uid AS via")
-    spent: list[Stored] = []
-    while True:
-        fresh = paths.df.where("fresh").selectExpr("id AS tail", "distance")
-        offers = lookup(arcs, fresh, "tail", paths.totals["n_fresh"])
-        offers = offers.selectExpr("head", "distance + weight", "true", "tail", "via")
-        # A path already known wins a tie, so zero weights cannot close a cycle.
-        known = paths.df.withColumn("fresh", F.lit(False)).union(offers)
-        spent.append(paths)
-        paths = materialize(argmin(known, ["id"], known.columns[1:]), **totals)
-        if not paths.totals["n_fresh"]:
-            return paths
-
-        distances = paths.df.select("id", "distance")
-        rated = lookup_ends(arcs, distances, ("head", "tail"), paths.rows, "left")
-        hopeless = F.col("weight") + paths.totals["floor"] >= F.col("head_distance")
-        live = materialize(rated.where(~hopeless.eqNullSafe(True)))
-        while spent:
-            spent.pop().discard()
-        if fits_one_task(live):
-            settled = finish(live, kernels.settle_distances, PATH_SCHEMA)
-            known = settled.unionByName(paths.df.drop("fresh"))
-            return materialize(argmin(known, ["id"], known.columns[1:]))
-        arcs = live.df.select(*arcs.columns)
-        spent.append(live)
+    placed = lookup(arcs, regions.roots().toDF("tail", "region"), "tail", regions.n_vertices)
+    placed = materialize(placed).df
+    n_parts = F.ceil(F.count("*") * REGIONS_PER_CELL / CELL_ARCS).alias("n_parts")
+    large = materialize(placed.groupBy("region").agg(n_parts).where("n_parts > 1"))
+    cell = f"pmod(xxhash64(region, pmod(xxhash64(via), n_parts)), {n_cells}) AS cell"
+    parted = lookup(placed, large.df, "region", large.rows, "left")
+    return materialize(parted.selectExpr(*arcs.columns, cell)).df
+
+
+def _shortest(paths: DataFrame) -> Stored:
+    return materialize(argmin(paths, ["id"], ("distance", "previous", "via")))
+
+
+def _union(frontiers: list[Stored]) -> DataFrame:
+    return reduce(DataFrame.union, (frontier.df for frontier in frontiers))
+
+
+def _merged(frontiers: list[Stored]) -> Stored:
+    merged = _shortest(_union(frontiers))
+    for frontier in frontiers:
+        frontier.discard()
+    return merged
 
 
 def _chosen_uids(links: DataFrame, terminals: DataFrame) -> DataFrame:
     paths = nearest_terminals(links, terminals)
     pointers = paths.df.selectExpr("id AS node", "previous AS next", "distance")
-    regions = follow_pointers(pointers, paths.rows, jumps=0).toDF("id", "terminal", "distance")
+    regions = follow_pointers(pointers, paths.rows).df.toDF("id", "terminal", "distance")
     borders = lookup_ends(links, materialize(regions).df, ("lo", "hi"), paths.rows)
     borders = borders.where("lo_terminal != hi_terminal").selectExpr(
         "least(lo_terminal, hi_terminal) AS x",

@@ -42,7 +42,7 @@ def largest_component(edges: DataFrame) -> tuple[Graph, DataFrame]:
 
     Of equally large components the one with the least id is taken.
     """
-    labels = materialize(label_ends(usable_edges(edges)).df).df
+    labels = label_ends(usable_edges(edges)).df
     winner = labels.groupBy("component").count().orderBy(F.desc("count"), "component").first()
     members = labels.where(F.col("component") == (winner and winner["component"]))
     numbers = with_position(members.select("id"), ["id"], "number")

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from spanwood.operators.forest import SpanningForest
 from spanwood.plans.joins import bounded, lookup, sized
-from spanwood.plans.ordering import with_rank, with_running_totals
+from spanwood.plans.ordering import with_rank
 from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.scratch import Stored, materialize
 
-# The arcs out of a vertex are linked in slices of at most 2^20, and then the slices are linked.
+# A window holds at most 2^20 of a vertex's arcs or of a tour's steps; then these slices are linked.
 SLICE_BITS = 20
 
 
@@ -37,7 +37,7 @@ def root_forest(forest: SpanningForest, neighbours_by_id: bool = False) -> Store
 
     edges, trees = together(forest.spark, ranked_edges, lambda: _trees(forest))
     arcs = _tour_arcs(edges.df, trees)
-    ranked = follow_pointers(arcs.df, arcs.rows, ["to_go"])
+    ranked = follow_pointers(arcs.df, arcs.rows, ["to_go"]).df
     # Of an edge's two arcs, the one further from the end of the tour leads down.
     descents = ranked.groupBy(F.shiftright("node", 1)).agg(
         F.expr("min(next) AS tour_end"),
@@ -89,10 +89,27 @@ def _tour_arcs(edges: DataFrame, trees: Stored) -> Stored:
 
 def sum_from_root(tree: DataFrame, **amounts: str) -> DataFrame:
     """Add sums of integer SQL ``amounts`` over each vertex and its ancestors below the root."""
-    events = tree.selectExpr("*", "stack(2, enter, 1, leave, -1) AS (_step, _sign)")
-    signed = {name: f"if(id = root, 0, _sign * ({sql}))" for name, sql in amounts.items()}
-    totals = with_running_totals(events, ("root", "_step"), **signed)
-    return totals.df.where("_sign = 1").drop("_step", "_sign")
+    events = tree.selectExpr("*", "stack(2, enter, 1, leave, -1) AS (_step, _sign)").selectExpr(
+        "*",
+        f"shiftright(_step, {SLICE_BITS}) AS _slice",
+        *(f"bigint(if(id = root, 0, _sign * ({sql}))) AS {name}" for name, sql in amounts.items()),
+    )
+    # Steps have no gaps, so what the slices up to one add is carried into the next.
+    along_tour = Window.partitionBy("root").orderBy("_slice")
+    long_tours = events.where(f"2 * tree_size > {1 << SLICE_BITS}")
+    carries = long_tours.groupBy("root", F.expr("_slice + 1 AS _slice")).agg(
+        *(F.sum(name).alias(name) for name in amounts)
+    )
+    carried = (F.sum(name).over(along_tour).alias(f"_{name}") for name in amounts)
+    carries = materialize(carries.select("root", "_slice", *carried))
+
+    in_slice = Window.partitionBy("root", "_slice").orderBy("_step")
+    entered = events.withColumns({name: F.sum(name).over(in_slice) for name in amounts})
+    joined = entered.where("_sign = 1").join(
+        sized(carries.df, carries.rows), ["root", "_slice"], "left"
+    )
+    totals = (f"{name} + coalesce(_{name}, 0) AS {name}" for name in amounts)
+    return joined.selectExpr(*tree.columns, *totals)
 
 
 def with_depth(tree: Stored) -> DataFrame:
@@ -121,6 +138,7 @@ def preorder_tour(tree: Stored) -> DataFrame:
     )
     roots = tree.df.where("id = root").selectExpr(*placed.columns[:-1], "0L")
     ordered = sum_from_root(materialize(placed.union(roots)).df, tour_pos="n_skipped + 1")
+    ordered = materialize(ordered.select("id", "root", "tree_size", "tour_pos")).df
     following = ordered.selectExpr(
         "root", "pmod(tour_pos - 1, tree_size) AS tour_pos", "id AS next_id"
     )
@@ -140,7 +158,7 @@ def diameters(tree: Stored) -> DataFrame:
         *tree.df.columns, "far.depth AS far_depth", "far.enter BETWEEN enter AND leave AS above_far"
     )
     shifted = sum_from_root(materialize(marked).df, shift="if(above_far, -1, 1)")
-    measured = shifted.withColumn("distance", F.expr("far_depth + shift"))
+    measured = materialize(shifted.withColumn("distance", F.expr("far_depth + shift"))).df
 
     sole_child = "parent = root AND subtree_size = tree_size - 1"
     shapes = measured.groupBy("root").agg(

@@ -79,7 +79,7 @@ def bipartite_forest(facts: DataFrame, left: str, right: str) -> DataFrame:
 
 def edges_between_pieces(candidates: DataFrame, kept: DataFrame) -> DataFrame:
     """The candidates that join two trees of ``kept``, named ``lo_piece`` and ``hi_piece``."""
-    labels = materialize(label_ends(kept).df)
+    labels = label_ends(kept)
     labelled = lookup_ends(candidates, labels.df, ("lo", "hi"), labels.rows, "left").selectExpr(
         *candidates.columns,
         "coalesce(lo_component, lo) AS lo_piece",

@@ -1,4 +1,4 @@
-"""The size bounds that choose between plans. Both are ordinary session settings."""
+"""The size bounds that choose how joins are run. They are session settings, and change no row."""
 
 from __future__ import annotations
 
@@ -9,10 +9,7 @@ BROADCAST_ROWS = "spark.spanwood.broadcastRows"
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows, of a few 64-bit numbers each, that one task may hold as arrays.
-
-    At 0, iterations run as shuffles to their very end.
-    """
+    """The most rows, of a few 64-bit numbers each, that one task may hold in memory."""
     return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 

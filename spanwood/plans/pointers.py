@@ -3,56 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from spanwood.functions import kernels
-from spanwood.plans.joins import lookup, semi_join
-from spanwood.plans.remainders import finish, fits_one_task
+from spanwood.plans.joins import bounded, lookup, semi_join
 from spanwood.plans.scratch import Stored, materialize
 
-# With a stop at every fourth node, three jumps leave about a third of a long chain unresolved.
-STOP_SPACING = 4
-JUMPS = 3
+# Nearly all chains of picks are shorter than this, and so are resolved in one level.
+LEAP = 8
+# With a stop at every eighth node, a level shortens a chain fivefold and keeps under half its rows.
+STOP_SPACING = 8
+MAX_LEVELS = 64
 
 
-def follow_pointers(
-    nodes: DataFrame, rows: int, sums: Sequence[str] = (), jumps: int = JUMPS, level: int = 0
-) -> DataFrame:
+def follow_pointers(nodes: DataFrame, rows: int, sums: Sequence[str] = ()) -> Stored:
     """Replace ``next`` in every row by the last node of its chain, adding up ``sums`` on the way.
 
     ``nodes`` has at most ``rows`` rows of ``node``, ``next``, the columns in ``sums`` and any
-    others, which pass through. A chain ends at a node that has no row or points to itself, and
-    there must be no longer cycle.
+    others, which pass through. A chain ends at a node that has no row or points to itself; the
+    total ``n_ends`` counts the latter. There must be no longer cycle.
 
-    Pointer jumping alone would shuffle all rows once per doubling. Here a few jumps carry each
-    row to the next of some randomly chosen stops, and only the nodes still pointed at are
-    followed further, so the total work is linear. Pass ``jumps=0`` if most chains are short.
+    A *level* moves all pointers several hops, and counts the unresolved ones as it writes them. If
+    any are left, the next level goes on with only the nodes that they point at. From then on they
+    halt at randomly chosen stops, so that ever fewer nodes are pointed at and the work is linear.
     """
-    passable = f"node != next AND pmod(xxhash64(node, {level}), {STOP_SPACING}) != 0"
-    previous = None
-    for _ in range(jumps):
-        jumped = materialize(_advance(nodes, nodes.where(passable), rows, sums))
-        if previous:
-            previous.discard()
-        nodes, previous = jumped.df, jumped
-
-    moving = nodes.where("node != next").select("node", "next", *sums)
-    inner = Stored(semi_join(moving, moving.selectExpr("next AS node"), rows), rows)
-    if not fits_one_task(inner):
-        inner = materialize(inner.df)
-    if fits_one_task(inner):
-        resolved = finish(inner, partial(kernels.chain_ends, sums=list(sums)), moving.schema)
-    else:
-        resolved = follow_pointers(inner.df, inner.rows, sums, level=level + 1)
-    return _advance(nodes, resolved, inner.rows, sums)
-
-
-def _advance(nodes: DataFrame, ahead: DataFrame, rows: int, sums: Sequence[str]) -> DataFrame:
-    """Move every pointer that names a row of ``ahead`` on to where that row points."""
-    ahead = ahead.selectExpr("node AS next", *(f"{name} AS _{name}" for name in ("next", *sums)))
-    moved = {name: f"{name} + coalesce(_{name}, 0) AS {name}" for name in sums}
-    moved["next"] = "coalesce(_next, next) AS next"
-    joined = lookup(nodes, ahead, "next", rows, "left")
+    levels = [_leap(nodes.selectExpr("*", "node != next AS open"), rows, sums, "false")]
+    while n_open := levels[-1].totals["n_open"]:
+        if len(levels) == MAX_LEVELS:
+            raise ValueError("the pointers form a cycle")
+        moving = levels[-1].df.where("open OR node != next").select("node", "next", "open", *sums)
+        inner = semi_join(moving, moving.where("open").selectExpr("next AS node"), n_open)
+        is_stop = f"pmod(xxhash64(next, {len(levels)}), {STOP_SPACING}) = 0"
+        levels.append(_leap(bounded(inner, n_open).df, n_open, sums, is_stop))
+
+    resolved = levels.pop()
+    for level in reversed(levels):
+        resolved = replace(level, df=_advance(level.df, resolved, sums, "false"), folder=None)
+    return replace(resolved, df=resolved.df.drop("open"))
+
+
+def _leap(nodes: DataFrame, rows: int, sums: Sequence[str], is_stop: str) -> Stored:
+    """Store the rows with each pointer ``LEAP`` times as long.
+
+    One broadcast serves all hops. Rows that are too many for it are written after each hop anyway,
+    and then serve as the table for the next, which doubles their length.
+    """
+    ahead = moved = Stored(nodes, rows)
+    stride, length, spent = 1, 1, []
+    while (length := length + stride) < LEAP:
+        moved = bounded(_advance(moved.df, ahead, sums, is_stop), moved.rows)
+        if moved.folder:
+            ahead, stride = moved, length
+            spent.append(moved)
+    leapt = _advance(moved.df, ahead, sums, is_stop)
+    stored = materialize(leapt, n_open="count_if(open)", n_ends="count_if(node = next)")
+    for table in spent:
+        table.discard()
+    return stored
+
+
+def _advance(nodes: DataFrame, ahead: Stored, sums: Sequence[str], is_stop: str) -> DataFrame:
+    """Move each pointer on to where its row in ``ahead`` points, unless that is an open stop."""
+    renamed = (f"{name} AS _{name}" for name in ("next", "open", *sums))
+    targets = ahead.df.where("open OR node != next").selectExpr("node AS next", *renamed)
+    stays = f"_next IS NULL OR (_open AND {is_stop})"
+    moved = {name: f"if({stays}, {name}, {name} + _{name}) AS {name}" for name in sums}
+    moved |= {"next": f"if({stays}, next, _next) AS next", "open": "coalesce(_open, false) AS open"}
+    joined = lookup(nodes, targets, "next", ahead.rows, "left")
     return joined.selectExpr(*(moved.get(name, name) for name in nodes.columns))

@@ -30,7 +30,7 @@ def aggregate_ranges(
     combined = _combined(aggregates)
     nearby = points.repartition("line", F.shiftright("position", NEIGHBOURHOOD_BITS))
     cells = materialize(_cells_around(nearby).groupBy(*CELL).agg(*combined))
-    tiles = _cells_tiling(ranges).select(*by, *CELL)
+    tiles = _cells_tiling(ranges).select(*dict.fromkeys([*by, *CELL]))
     return lookup(tiles, cells.df, CELL, cells.rows).groupBy(*by).agg(*combined)
 
 

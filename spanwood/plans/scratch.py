@@ -12,7 +12,7 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +20,13 @@ from pyspark.sql import functions as F
 
 from spanwood.sources.files import OwnFolder, unique_name
 
+WRITE_OPTIONS = {
+    # Ids are mostly distinct, so a dictionary would be built only to be given up.
+    "parquet.enable.dictionary": "false",
+    # Nobody learns a table's name before it is complete, so it needs no marker file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _choosing_folder = threading.Lock()
 _open_scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
@@ -82,8 +89,7 @@ def materialize(df: DataFrame, keep_in: str | None = None, **totals: str) -> Sto
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in totals.items()]
     observed = df.observe(observation, F.expr("count(1) AS _rows"), *aggregates)
-    # Ids are mostly distinct, so a dictionary would be built only to be given up.
-    observed.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
+    observed.write.options(**WRITE_OPTIONS).parquet(folder.path)
     values = dict(observation.get)
     rows = values.pop("_rows")
     stored = Stored(spark.read.schema(df.schema).parquet(folder.path), rows, values, folder)
@@ -93,27 +99,41 @@ def materialize(df: DataFrame, keep_in: str | None = None, **totals: str) -> Sto
     return stored
 
 
+def written(table: Stored, keep_in: str | None = None) -> Stored:
+    """The table with its totals, materialized unless it is on disk already and may stay there."""
+    if table.folder and not keep_in:
+        return table
+    return replace(materialize(table.df, keep_in), totals=table.totals)
+
+
 @contextmanager
-def scratch_scope() -> Iterator[list[Stored]]:
-    """Delete the intermediate tables made inside the block when it ends."""
+def scratch_scope(keep: bool = False) -> Iterator[list[Stored]]:
+    """List the intermediate tables made inside the block, and delete them when it ends.
+
+    With ``keep``, a block that succeeds hands those still listed on to the enclosing scope instead.
+    """
     made: list[Stored] = []
-    token = _open_scope.set(made)
+    outer, token = _open_scope.get(), _open_scope.set(made)
+    kept = False
     try:
         yield made
+        kept = keep
     finally:
         _open_scope.reset(token)
-        for stored in made:
-            stored.discard()
+        if not kept:
+            for stored in made:
+                stored.discard()
+        elif outer is not None:
+            outer.extend(made)
 
 
 def keeping_only_result(compute: Callable[[], DataFrame]) -> DataFrame:
     """Call ``compute``, then delete the intermediate tables that its result does not read."""
-    outer = _open_scope.get()
-    with scratch_scope() as made:
+    with scratch_scope(keep=True) as made:
         result = compute()
         read = {file.rsplit("/", 2)[-2] for file in result.inputFiles()} if made else set()
-        needed = [stored for stored in made if stored.folder.name in read]
-        made[:] = [stored for stored in made if stored.folder.name not in read]
-    if outer is not None:
-        outer.extend(needed)
+        for stored in made:
+            if stored.folder.name not in read:
+                stored.discard()
+        made[:] = [stored for stored in made if stored.folder.name in read]
     return result

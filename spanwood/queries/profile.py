@@ -94,6 +94,6 @@ def approx_component_count(spark: SparkSession, tables: str, tolerance: float =
 
 
 @query
-def approx_forest_weight(spark: SparkSession, tables: str) -> DataFrame:
-    """The weight of the minimum spanning forest of the finite edges, to within 1.5%."""
-    return estimates.estimate_forest_weight(read_edge_table(spark, tables))
+def approx_forest_weight(spark: SparkSession, tables: str, tolerance: float = 0.05) -> DataFrame:
+    """The weight of the minimum spanning forest of the finite edges, to within ``tolerance``."""
+    return estimates.estimate_forest_weight(read_edge_table(spark, tables), tolerance)

@@ -29,7 +29,7 @@ class GrowingComponents(StreamJob):
         links = materialize(announced_links(batch).select("lo", "hi"))
         ends = links.df.selectExpr("explode(array(lo, hi)) AS id")
         known = materialize(semi_join(labels, ends, 2 * links.rows))
-        merged = materialize(label_ends(links.df.union(known.df)).df)
+        merged = label_ends(links.df.union(known.df))
 
         renames = merged.df.where("id != component").toDF("label", "component")
         moved = lookup(labels, renames, "label", merged.rows).drop("label")

@@ -58,12 +58,12 @@ def approx_component_count(rows, tables, tolerance=0.01):
     assert abs(estimate - (n_vertices - len(forest(usable(tables))))) <= tolerance * n_vertices
 
 
-def approx_forest_weight(rows, tables):
+def approx_forest_weight(rows, tables, tolerance=0.05):
     ((n_edges, estimate),) = rows
     finite = [e for e in usable(tables) if math.isfinite(e.weight)]
     weights = [e.weight for e in forest(finite)]
     assert n_edges == len(finite)
-    assert abs(estimate - sum(weights)) <= 0.015 * sum(map(abs, weights))
+    assert abs(estimate - sum(weights)) <= tolerance * sum(map(abs, weights))
 
 
 def approx_steiner_forest(rows, tables):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spanwood.plans import limits
+from spanwood.plans.latency import LOW_LATENCY
 from tests import made_up
 
 
@@ -18,7 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=LOW_LATENCY)
         # No result may depend on the zone, not even on one with a half-hour offset and summer time.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -28,14 +29,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_tables() -> str:
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -65,7 +77,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_huge(settings):
-    """Make small tables take the plans of huge ones: many rounds, salts, and no broadcasts."""
+    """Make small tables take the plans of huge ones: many partitions, salts, no broadcasts."""
     settings(
         {
             limits.TASK_ROWS: 40,

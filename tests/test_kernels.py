@@ -1,4 +1,4 @@
-"""The array helpers that finish an iteration, against plain Python on many random graphs."""
+"""The array helpers that work on one cell, against plain Python on many random graphs."""
 
 from __future__ import annotations
 
@@ -23,34 +23,23 @@ def random_graphs() -> list[list[Edge]]:
     return graphs
 
 
-def run(kernel, rows: list[tuple], names: list[str]) -> list[tuple]:
-    table = pa.table(list(zip(*rows))[: len(names)], names)
-    batches = kernel(iter(table.to_batches(max_chunksize=16)))
-    return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+def table_of(rows: list[tuple], names: list[str]) -> pa.Table:
+    return pa.table(list(zip(*rows))[: len(names)], names)
 
 
 def test_the_forest_is_that_of_sorting_with_union_find():
     for edges in random_graphs():
-        kept = run(kernels.forest_edges, edges, ["rank", "a", "b"])
-        assert sorted(kept) == sorted((e.lo, e.hi, e.weight) for e in basics.forest(edges))
+        kept = kernels.forest_edges(table_of(edges, ["rank", "a", "b"])).to_pydict().values()
+        assert sorted(zip(*kept)) == sorted((e.lo, e.hi, e.weight) for e in basics.forest(edges))
 
 
-def test_components_are_named_by_their_least_id():
+def test_relaxed_arcs_leave_no_shorter_path_and_name_the_arc_that_was_used():
     for edges in random_graphs():
-        labels, least = run(kernels.least_ids, edges, ["rank", "lo", "hi"]), basics.Sets(edges).find
-        assert sorted(labels) == sorted((id_, least(id_)) for id_ in basics.neighbours(edges))
-
-
-def test_every_round_is_counted():
-    for edges in random_graphs():
-        expected = []
-        for picked, of in basics.rounds(edges, basics.neighbours(edges)):
-            left = {frozenset((of[e.lo], of[e.hi])) for e in edges if of[e.lo] != of[e.hi]}
-            expected.append((len(picked), len(left)))
-        figures = run(kernels.round_figures, edges, ["rank", "a", "b"])
-        assert [row[:2] for row in figures] == expected
-
-
-def test_a_cycle_of_pointers_is_reported_instead_of_followed_for_ever():
-    with pytest.raises(ValueError, match="cycle"):
-        run(lambda rows: kernels.chain_ends(rows, []), [(1, 2), (2, 3), (3, 1)], ["node", "next"])
+        arcs = [(e.lo, e.hi, float(e.weight % 4), via) for via, e in enumerate(edges)]
+        start = [(edges[0].lo, 9.0), (edges[0].lo, 1.0)]
+        cell = table_of(arcs, ["tail", "head", "weight", "via"])
+        paths = kernels.relax_arcs(cell, table_of(start, ["id", "distance"])).to_pydict()
+        distance = dict(start) | dict(zip(paths["id"], paths["distance"]))
+        assert all(distance[head] <= distance[t] + w for t, head, w, _ in arcs if t in distance)
+        for id_, own, previous, via in zip(*paths.values()):
+            assert arcs[via] == (previous, id_, own - distance[previous], via)

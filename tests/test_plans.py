@@ -11,20 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanwood.operators.edges import argmin
-from spanwood.plans import limits
-from spanwood.plans.joins import lookup, tiled_join
+from spanwood.plans import limits, pointers
+from spanwood.plans.joins import cut_into_tiles, hot_keys, lookup, tiled_join
 from spanwood.plans.ordering import with_position, with_running_totals
 from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.ranges import aggregate_covering, aggregate_ranges
-from spanwood.plans.remainders import finish
-from spanwood.plans.scratch import (
-    Stored,
-    keeping_only_result,
-    materialize,
-    scratch_scope,
-    shared_folder,
-)
+from spanwood.plans.scratch import keeping_only_result, materialize, scratch_scope, shared_folder
 from tests.support import assert_rows, plan_of
 
 
@@ -76,11 +69,6 @@ def test_a_table_is_hashed_only_while_its_partitions_fit_a_task(spark, as_if_hug
     assert "SortMergeJoin" in plan_of(lookup(rows, spark.range(most + 1), "id", most + 1))
 
 
-def test_one_task_is_refused_more_rows_than_the_bound(spark, as_if_huge):
-    with pytest.raises(ValueError, match="too many"):
-        finish(Stored(spark.range(41), 41), iter, "id bigint")
-
-
 def test_overlapped_steps_keep_the_scope_and_end_before_a_failure_is_raised(spark):
     written = []
     with pytest.raises(ZeroDivisionError), scratch_scope():
@@ -120,6 +108,28 @@ def test_keys_that_are_hot_on_either_side_alone_are_spread_over_tasks(spark, as_
         assert largest_partition_share(joined) < 0.35
 
 
+def test_every_hot_key_gets_salts_in_proportion_to_its_rows(spark, settings):
+    settings({limits.TASK_ROWS: 100, limits.BROADCAST_ROWS: 500})
+    copies = "explode(sequence(1, if(id < 400, 20 + id % 3 * 40, 3))) AS copy"
+    rows = spark.range(1000).selectExpr("id", copies)
+    hashes = spark.range(1000).withColumn("_hash", F.xxhash64("id"))
+    salts = hot_keys(rows, [["id"]]).df.join(hashes, "_hash").select("id", "_salts")
+    assert_rows(salts, [(id_, 2 + id_ % 3 * 4) for id_ in range(400)])
+    assert_rows(lookup(rows, spark.range(1000), "id", 1000), rows.collect())
+
+
+def test_the_table_of_hot_keys_is_bounded_and_keeps_those_that_would_skew(spark, as_if_huge):
+    rows = spark.range(6000).selectExpr("if(id < 2000, -1, id DIV 10) AS key")
+    assert_rows(hot_keys(rows, [["key"]]).df.select("_salts"), [(32,)])
+
+
+def test_tiles_follow_the_size_of_a_key_and_not_the_number_of_partitions(spark, settings):
+    left, right = (spark.range(n).selectExpr("id", "7 AS key") for n in (10_000, 1_000))
+    settings({"spark.sql.shuffle.partitions": 20_000})
+    rows, columns = cut_into_tiles(left, right, ["key"])
+    assert rows.count() == 10_000 and 2_000 <= columns.count() <= 4_000
+
+
 def test_salting_refuses_keys_that_would_hash_differently(spark, as_if_huge):
     rows = spark.range(100).selectExpr("id", "1 AS key")
     with pytest.raises(TypeError, match="same types"):
@@ -136,8 +146,9 @@ def test_positions_and_running_totals_continue_across_partitions(spark, as_if_hu
     assert len(summed.inputFiles()) > 1
 
 
-def test_pointers_are_followed_through_several_levels(spark, settings):
-    settings({limits.TASK_ROWS: 50})
+@pytest.mark.parametrize("broadcast_rows", [300, 10_000])
+def test_pointers_are_followed_through_several_levels(spark, settings, broadcast_rows):
+    settings({limits.BROADCAST_ROWS: broadcast_rows})
     draw = random.Random(0)
     names = draw.sample(range(-5000, 5000), 1200)
     rows, expected = [(names[0], names[0], 0), (names[1], 99_999, 4)], {}
@@ -147,7 +158,16 @@ def test_pointers_are_followed_through_several_levels(spark, settings):
         expected[node] = end, cost + rest
     nodes = materialize(spark.createDataFrame(rows, "node bigint, next bigint, cost bigint"))
     followed = follow_pointers(nodes.df, nodes.rows, ["cost"])
-    assert_rows(followed, [(node, *rest) for node, rest in expected.items()])
+    assert_rows(followed.df, [(node, *rest) for node, rest in expected.items()])
+    assert followed.totals["n_ends"] == 1
+
+
+@pytest.mark.parametrize("length", [2, 3])
+def test_a_cycle_of_pointers_is_reported_instead_of_followed_for_ever(spark, monkeypatch, length):
+    monkeypatch.setattr(pointers, "MAX_LEVELS", 3)
+    ring = spark.range(length).selectExpr("id AS node", f"(id + 1) % {length} AS next")
+    with pytest.raises(ValueError, match="cycle"):
+        follow_pointers(ring, length)
 
 
 def test_ranges_meet_exactly_the_points_within_them(spark):
