@@ -14,6 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+DISTANCES_AT_ONCE = 1 << 22
+
 
 def curve_keys(
     batches: Batches, directions: np.ndarray, centres: np.ndarray, scales: np.ndarray
@@ -46,12 +48,26 @@ def window_tree(window: pa.Table) -> pa.Table:
     return pa.table({"lo": ends[0], "hi": ends[1], "distance": distance}).filter(ends[0] != ends[1])
 
 
-def probe_distances(batches: Batches, ids: np.ndarray, probes: np.ndarray) -> Batches:
-    """Per batch and probe ``id``, the ``distance`` to the nearest other vector in the batch."""
-    for batch in filter(len, batches):
-        squares = _squared_distances(probes, _points(batch["vector"]))
-        squares[ids[:, None] == batch["id"].to_numpy()] = np.inf
-        yield pa.record_batch({"id": ids, "distance": np.sqrt(squares.min(axis=1).clip(min=0))})
+def lightest_exits(batches: Batches, probes: pa.Table) -> Batches:
+    """Per task and probe, its ``rank`` and its edge to the nearest vector outside its fragment.
+
+    A probe's fragment is ``name`` at ``level``, and a vector has the ``names`` of all levels.
+    """
+    origins = _points(probes["vector"].combine_chunks())
+    levels, names = probes["level"].to_numpy(), probes["name"].to_numpy()
+    least, nearest = np.full(len(probes), np.inf), np.zeros(len(probes), np.int64)
+    step = max(DISTANCES_AT_ONCE // len(probes), 1)
+    for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        points = _points(rows["vector"])
+        ladders = rows["names"].flatten().to_numpy().reshape(len(rows), -1)
+        inside = ladders.T[levels] == names[:, None]
+        best = np.where(inside, np.inf, _squared_distances(origins, points)).argmin(axis=1)
+        distance = np.linalg.norm(origins - points[best], axis=1)
+        closer = (distance < least) & ~inside.all(axis=1)
+        least[closer], nearest[closer] = distance[closer], rows["id"].to_numpy()[best[closer]]
+    lo, hi = np.sort([probes["id"].to_numpy(), nearest], axis=0)
+    exits = {"rank": probes["rank"].to_numpy(), "lo": lo, "hi": hi, "distance": least}
+    yield pa.record_batch(exits).filter(least < np.inf)
 
 
 def _points(vectors: pa.ListArray) -> np.ndarray:

@@ -1,26 +1,45 @@
-"""A nearly minimum spanning tree over vectors, without listing their pairs."""
+"""A nearly minimum spanning tree over vectors, without listing their pairs.
+
+A *pass* lays the vectors along a few random space-filling curves, solves overlapping windows of
+each curve exactly, and takes the minimum spanning tree of all these edges and the tree so far. From
+the second pass on it does the same with one vector per fragment of each contraction round, so that
+near copies cannot crowd a window.
+
+Every edge of the tree is the exit of one fragment. These fragments are nested, so any spanning tree
+has a different edge out of each, and the true lightest exits add up to a lower bound. Passes go on
+until the tree is close enough to that bound.
+"""
 
 from __future__ import annotations
 
 import logging
-from functools import partial
+import math
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.functions import vectors as kernels
-from spanwood.operators.forest import spanning_forest
+from spanwood.operators.edges import argmin
+from spanwood.operators.forest import SpanningForest, spanning_forest
+from spanwood.plans.joins import lookup, semi_join
 from spanwood.plans.ordering import with_position
-from spanwood.plans.scratch import Stored, materialize
+from spanwood.plans.scratch import Stored, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+TREE_COLUMNS = ("lo", "hi", "distance")
 TREE_SCHEMA = "lo bigint, hi bigint, distance double"
 WINDOW = 256
 PROJECTIONS = 24
 CURVES_PER_PASS = 4
-PROBES = 256
+
+# A tree is accepted when its estimated excess over the bound is this share of what is allowed.
+# Enough edges are drawn that one beyond the allowance passes with no more than this probability.
+ACCEPTED_SHARE = 0.6
+RISK = 1e-6
+PROBE_VALUES_AT_ONCE = 1 << 21
 
 
 def comparable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -33,61 +52,115 @@ def comparable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def embedding_tree(embeddings: DataFrame, slack: float, seed: int = 0) -> DataFrame:
-    """One tree over the comparable vectors, meant to be within ``1 + slack`` of the least length.
+    """One tree over the comparable vectors, within ``1 + slack`` of the least length.
 
-    A pass lays the vectors along a few random space-filling curves, solves overlapping windows of
-    each curve exactly, and takes the minimum spanning tree of all these edges and the tree so far.
-    The overlaps make it span. Its length is not bounded in theory but measured: passes go on until
-    one gains less than a quarter of the slack, and a set of probe vectors have neighbours in the
-    tree that are within half the slack of their true nearest ones.
+    Equal vectors hang on the first of them by edges of length 0, and take no part in the search.
     """
-    vectors = materialize(comparable_vectors(embeddings).select("id", "vector"))
+    if slack <= 0:
+        raise ValueError("the slack must be positive")
+    vectors, copies = _set_copies_aside(comparable_vectors(embeddings))
     if vectors.rows < 2:
-        return embeddings.sparkSession.createDataFrame([], TREE_SCHEMA)
-    drawn = vectors.df.orderBy(F.xxhash64("id", F.lit(seed))).limit(PROBES).collect()
-    ids, probes = (np.array(column) for column in zip(*drawn))
-    scan = partial(kernels.probe_distances, ids=ids, probes=probes)
-    attainable = _sum_of_least(vectors.df.mapInArrow(scan, "id bigint, distance double"))
-
-    random = np.random.default_rng(seed)
-    tree = _shortest_tree(_window_edges(vectors.df, probes, random))
+        return copies
+    random, allowed = np.random.default_rng(seed), slack / (1 + slack)
+    n_draws = 2 * math.log(1 / RISK) / ((1 - ACCEPTED_SHARE) ** 2 * allowed)
+    curves = partial(_window_edges, vectors.df, *_moments(vectors.df), random)
+    edges, earlier = curves(vectors.df.selectExpr("id", "0 AS level")), []
     while True:
-        edges = _window_edges(vectors.df, probes, random).union(tree.df)
-        before, tree = tree.totals["length"], _shortest_tree(edges)
-        length = tree.totals["length"]
-        ends = tree.df.selectExpr("explode(array(lo, hi)) AS id", "distance")
-        missed = _sum_of_least(ends.where(F.col("id").isin(ids.tolist()))) - attainable
-        excess = missed / len(ids) * vectors.rows
-        log.info("tree length %g, of which about %g is avoidable", length, excess)
-        if before - length <= length * slack / 4 and excess <= length * slack / 2:
-            return tree.df
-
-
-def _window_edges(vectors: DataFrame, probes: np.ndarray, random: np.random.Generator) -> DataFrame:
-    """The exact trees of runs of ``WINDOW + 1`` vectors along new curves; neighbours share one."""
-    directions = random.standard_normal((CURVES_PER_PASS, probes.shape[1], PROJECTIONS))
-    low, high = np.quantile(probes @ directions, (0.35, 0.65), axis=1)
-    scales = (probes @ directions).std(axis=1)
-    encode = partial(
-        kernels.curve_keys,
-        directions=directions,
-        centres=random.uniform(low, high),
-        scales=np.where(scales > 0, scales, 1.0),
+        with scratch_scope(keep=True) as made:
+            distinct = edges.groupBy("lo", "hi").agg(F.min("distance").alias("distance"))
+            forest = spanning_forest(distinct, ("distance", "lo", "hi"))
+            for table in earlier:
+                table.discard()
+            tree = materialize(forest.edges, length="sum(distance)")
+            excess, exits = _excess(forest, tree, vectors, n_draws, int(random.integers(2**31)))
+            length = tree.totals["length"]
+            log.info("tree length %g, about %g above its lower bound", length, excess)
+            if excess <= ACCEPTED_SHARE * allowed * length:
+                return tree.df.select(*TREE_COLUMNS).union(copies)
+            found = curves(_representatives(forest, tree, vectors)), tree.df, exits
+        edges, earlier = reduce(DataFrame.union, (df.select(*TREE_COLUMNS) for df in found)), made
+
+
+def _set_copies_aside(vectors: DataFrame) -> tuple[Stored, DataFrame]:
+    """The first ``(id, vector)`` of each kind, and an edge from it to each of its copies."""
+    digest = "struct(xxhash64(vector), hash(vector)) AS digest"
+    named = materialize(vectors.selectExpr("id", "vector", digest)).df
+    firsts = materialize(named.groupBy("digest").agg(F.min("id").alias("first")))
+    copies = lookup(named.select("id", "digest"), firsts.df, "digest", firsts.rows)
+    distinct = semi_join(named.drop("digest"), firsts.df.selectExpr("first AS id"), firsts.rows)
+    zero_edges = copies.where("id != first").selectExpr("first AS lo", "id AS hi", "0D AS distance")
+    return materialize(distinct), zero_edges
+
+
+def _moments(vectors: DataFrame) -> np.ndarray:
+    """The mean and the standard deviation of each coordinate."""
+    values = vectors.select(F.posexplode("vector")).groupBy("pos")
+    return np.array(sorted(values.agg(F.avg("col"), F.stddev_pop("col")).collect())).T[1:]
+
+
+def _window_edges(
+    vectors: DataFrame,
+    means: np.ndarray,
+    deviations: np.ndarray,
+    random: np.random.Generator,
+    members: DataFrame,
+) -> DataFrame:
+    """The exact trees of runs of ``WINDOW + 1`` members along new curves; neighbours share one.
+
+    Members are rows ``(id, level)``, and each level has its own stretch of every curve.
+    """
+    directions = random.standard_normal((CURVES_PER_PASS, len(means), PROJECTIONS))
+    scales = np.sqrt(deviations**2 @ directions**2)
+    centres = means @ directions + random.uniform(-0.4, 0.4, scales.shape) * scales
+    encode = partial(kernels.curve_keys, directions=directions, centres=centres, scales=scales)
+    keys = vectors.mapInArrow(encode, "id bigint, curve bigint, key binary").join(members, "id")
+    places = with_position(keys, ("curve", "level", "key", "id"), "place").df
+    windows = f"explode(array(place DIV {WINDOW}, (place + 1) DIV {WINDOW})) AS window"
+    placed = places.selectExpr("id", windows).distinct().join(vectors, "id")
+    return placed.groupBy("window").applyInArrow(kernels.window_tree, TREE_SCHEMA)
+
+
+def _representatives(forest: SpanningForest, tree: Stored, vectors: Stored) -> DataFrame:
+    """``(id, level)``: all vectors at level 0, and above it an end of each fragment's core."""
+    cores = (
+        merges.df.where("exit = fragment AND id < nearest").select("exit", F.lit(level))
+        for level, merges in enumerate(forest.contraction.levels, start=1)
     )
-    keys = materialize(vectors.mapInArrow(encode, "id bigint, curve bigint, key binary"))
-    places = with_position(keys.df, ("curve", "key", "id"), "place").df
-    keys.discard()
-    windows = f"explode(array_distinct(array(place DIV {WINDOW}, (place + 1) DIV {WINDOW})))"
-    members = places.selectExpr("id", f"{windows} AS window").join(vectors, "id")
-    return members.groupBy("window").applyInArrow(kernels.window_tree, TREE_SCHEMA)
+    above = reduce(DataFrame.union, cores).toDF("rank", "level").join(tree.df, "rank")
+    return vectors.df.selectExpr("id", "0 AS level").union(above.select("lo", "level"))
 
 
-def _shortest_tree(edges: DataFrame) -> Stored:
-    distinct = edges.groupBy("lo", "hi").agg(F.min("distance").alias("distance"))
-    tree = spanning_forest(distinct, ("distance", "lo", "hi")).edges.drop("rank")
-    return materialize(tree, length="sum(distance)")
+def _excess(
+    forest: SpanningForest, tree: Stored, vectors: Stored, n_draws: float, seed: int
+) -> tuple[float, DataFrame]:
+    """An unbiased estimate of the tree's length above the lower bound, and the exits behind it.
 
-
-def _sum_of_least(distances: DataFrame) -> float:
-    least = distances.groupBy("id").agg(F.min("distance").alias("distance"))
-    return least.agg(F.sum("distance")).first()[0]
+    Edges are drawn in proportion to their length, so each stands for at most ``1 / n_draws`` of the
+    tree, and a longer one is always drawn. Their fragments are compared with all other vectors.
+    """
+    chance = F.least(F.col("distance") * (n_draws / tree.totals["length"]), F.lit(1.0))
+    luck = F.pmod(F.xxhash64("lo", "hi", F.lit(seed)), 2**53) / 2**53
+    drawn = tree.df.withColumn("chance", chance).where(luck < F.col("chance"))
+    picks = (
+        merges.df.where("exit != fragment OR id < nearest").select("exit", "id", F.lit(level))
+        for level, merges in enumerate(forest.contraction.levels)
+    )
+    picks = reduce(DataFrame.union, picks).toDF("rank", "name", "level")
+    drawn = materialize(drawn.withColumnRenamed("distance", "length").join(picks, "rank"))
+
+    names = forest.ladders.df.selectExpr("id", "concat(array(id), fragments) AS names")
+    named = materialize(vectors.df.join(names, "id")).df
+    rungs = named.selectExpr("id", "vector", "posexplode(names) AS (level, name)")
+    probes = lookup(rungs, drawn.df.select("rank", "name", "level"), ("level", "name"), drawn.rows)
+    probes = materialize(probes, n_values="sum(size(vector))")
+
+    def search(block: int) -> DataFrame:
+        own = probes.df.where(F.pmod(F.xxhash64("id", "level"), n_blocks) == block).toArrow()
+        scan = partial(kernels.lightest_exits, probes=own)
+        exits = named.mapInArrow(scan, f"rank bigint, {TREE_SCHEMA}")
+        return materialize(argmin(exits, ["rank"], ("distance", "lo", "hi"))).df
+
+    n_blocks = math.ceil(probes.totals["n_values"] / PROBE_VALUES_AT_ONCE)
+    exits = reduce(DataFrame.union, map(search, range(n_blocks)))
+    lightest = exits.groupBy("rank").agg(F.min("distance").alias("distance")).join(drawn.df, "rank")
+    return lightest.selectExpr("sum((length - distance) / chance)").first()[0], exits

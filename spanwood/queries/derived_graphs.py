@@ -71,6 +71,6 @@ def _cheapest_trades(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def approx_embedding_tree(spark: SparkSession, tables: str, slack: float = 0.1) -> DataFrame:
-    """A tree over all embeddings whose length is meant to be within ``slack`` of the least."""
+    """A tree over all embeddings whose length is within ``slack`` of the least."""
     vectors = read_table(spark, tables, "embeddings")
     return embedding_tree(vectors.selectExpr("vec_id AS id", "embedding AS vector"), slack)

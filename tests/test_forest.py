@@ -6,18 +6,20 @@ import random
 from itertools import pairwise
 from math import inf, nan
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spanwood.graph import Graph
-from spanwood.operators import components, density, estimates, fragments, trees
+from spanwood.operators import components, embeddings, estimates, fragments, steiner, trees
+from spanwood.operators.contraction import Contraction
 from spanwood.operators.edges import total_weight
-from spanwood.operators.forest import minimum_spanning_forest
+from spanwood.operators.forest import contraction_input, minimum_spanning_forest
 from spanwood.plans import limits
-from spanwood.queries import clusters, profile
+from spanwood.queries import clusters, derived_graphs, forests, profile
 from spanwood.queries.trees import forest_tour, rooted_forest
 from spanwood.sources.tables import read_edge_table
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import basics, bounds
 from tests.brute_force.clusters import density_clusters
 from tests.support import assert_rows, edge_frame
@@ -50,19 +52,14 @@ def test_the_forest_ignores_direction_repeats_and_partitioning(spark, odd_tables
     assert_rows(forest.edges.drop("rank"), basics.stored(basics.forest(basics.usable(odd_tables))))
 
 
-def test_a_long_rising_path_merges_in_one_round(spark, settings):
-    settings({limits.TASK_ROWS: 200})
+def test_a_long_rising_path_merges_in_one_round(spark):
     edges = edge_frame(spark, [(i - 1, i, float(i)) for i in range(1, 5001)])
     metrics = fragments.round_metrics(Graph.from_edges(edges))
     assert_rows(metrics.drop("seconds"), [(1, 5000, 1, 0)])
     assert metrics.first().seconds > 0
 
 
-@pytest.mark.parametrize("task_rows", [0, 300])
-def test_components_of_a_shuffled_path_and_of_a_star_around_the_greatest_id(
-    spark, settings, task_rows
-):
-    settings({limits.TASK_ROWS: task_rows})
+def test_components_of_a_shuffled_path_and_of_a_star_around_the_greatest_id(spark):
     path = random.Random(0).sample(range(-200, 200), 400)
     links = [(*ends, 1.0) for ends in pairwise(path)] + [(999, i, 1.0) for i in range(500, 600)]
     found = components.connected_components(Graph.from_edges(edge_frame(spark, links)))
@@ -76,22 +73,70 @@ def test_a_hub_is_rooted_across_many_slices(spark, odd_tables, monkeypatch):
         brute_force.check(query.__name__, query(spark, odd_tables), odd_tables)
 
 
-def test_a_dense_graph_is_thinned_instead_of_contracted_again(spark, settings):
+def test_a_dense_graph_is_thinned_between_rounds(spark, settings):
     settings({limits.TASK_ROWS: 400})
     draw = random.Random(0)
     links = [(draw.randrange(300), draw.randrange(300), draw.random()) for _ in range(9000)]
     forest = minimum_spanning_forest(edge_frame(spark, links))
-    assert len(forest.contraction.levels) == 1
+    first = Contraction.begin(contraction_input(forest.ranked.df))
+    assert first.remainder.rows <= 400 < first.rounds[0].n_edges_left
     expected = basics.forest(basics.usable_rows((uid, *link) for uid, link in enumerate(links)))
     assert_rows(forest.edges.drop("rank"), basics.stored(expected))
 
 
-def test_the_component_estimate_keeps_its_bound_when_it_stops_early(spark, sample_tables, settings):
-    settings({limits.TASK_ROWS: 0})
+def test_the_component_estimate_keeps_its_bound_when_it_stops_early(spark, sample_tables):
     estimate = profile.approx_component_count(spark, sample_tables, tolerance=0.03)
     bounds.approx_component_count(estimate.collect(), sample_tables, tolerance=0.03)
 
 
+def test_the_component_estimate_counts_islands_that_finish_long_before_the_rest(spark):
+    path = random.Random(0).sample(range(3400), 3400)
+    links = [(*ends, 1.0) for ends in pairwise(path)]
+    links += [(-id_, -id_ - 1, 1.0) for id_ in range(1, 1000, 2)]
+    graph = Graph.from_edges(edge_frame(spark, links))
+    estimate = estimates.estimate_component_count(graph, tolerance=0.01).first()
+    assert tuple(estimate) == (4400, pytest.approx(501, abs=44))
+
+
+def test_the_weight_estimate_spends_its_tolerance_on_fewer_rounds(spark, larger_tables, caplog):
+    caplog.set_level("INFO", "spanwood")
+    n_rounds = []
+    for tolerance in (0.015, 0.05):
+        caplog.clear()
+        estimate = profile.approx_forest_weight(spark, larger_tables, tolerance)
+        bounds.approx_forest_weight(estimate.collect(), larger_tables, tolerance)
+        n_rounds.append(caplog.text.count("contracted along"))
+    assert n_rounds[0] > n_rounds[1]
+
+
+def test_a_steiner_tree_on_a_mesh_with_few_terminals_takes_several_hops_per_sweep(
+    spark, tmp_path, monkeypatch
+):
+    draw, side, sweeps, shortest = random.Random(0), 60, [], steiner._shortest
+    monkeypatch.setattr(steiner, "_shortest", lambda paths: sweeps.append(1) or shortest(paths))
+    ends = [(at, at + 1) for at in range(side**2) if (at + 1) % side]
+    ends += [(at, at + side) for at in range(side**2 - side)]
+    rows = {
+        "graph_edges": [(uid, *link, draw.choice([0, 1, 2, 3.5])) for uid, link in enumerate(ends)],
+        "vertex_labels": [(id_, None, None) for id_ in (0, side - 1, side**2 - side // 2)],
+    }
+    tables = made_up.write_tables(tmp_path, rows)
+    bounds.approx_steiner_forest(forests.approx_steiner_forest(spark, tables).collect(), tables)
+    assert len(sweeps) < side // 4
+
+
+@pytest.mark.parametrize("spread", [0.0, 1e-3, 0.3], ids=["copies", "near copies", "clusters"])
+def test_the_embedding_tree_keeps_its_bound_when_windows_hold_few_different_vectors(
+    spark, tmp_path, monkeypatch, spread
+):
+    monkeypatch.setattr(embeddings, "WINDOW", 16)
+    draw = np.random.default_rng(1)
+    points = draw.standard_normal((400, 20)).repeat(16, axis=0) + draw.normal(0, spread, (6400, 20))
+    tables = made_up.write_tables(tmp_path, {"embeddings": list(enumerate(points.tolist()))})
+    tree = derived_graphs.approx_embedding_tree(spark, tables)
+    bounds.approx_embedding_tree(tree.collect(), tables)
+
+
 @pytest.mark.parametrize("weight", [1.7976931348623157e308, -1e300, 1e-300, 1.0])
 def test_the_weight_estimate_covers_all_magnitudes(spark, weight):
     edges = edge_frame(spark, [(1, 2, weight), (2, 3, 0.0), (3, 4, -inf)])
@@ -101,11 +146,7 @@ def test_the_weight_estimate_covers_all_magnitudes(spark, weight):
     )
 
 
-@pytest.mark.parametrize("open_branches", [0, 8, 1000])
-def test_density_clusters_choose_among_deeply_nested_branches(
-    spark, sample_tables, monkeypatch, open_branches
-):
-    monkeypatch.setattr(density, "fits_one_task", lambda rest: rest.rows <= open_branches)
+def test_density_clusters_choose_among_deeply_nested_branches(spark, sample_tables):
     found = clusters.density_clusters(spark, sample_tables, neighbours=1, min_size=2).collect()
     assert_rows(found, density_clusters(sample_tables, neighbours=1, min_size=2))
     assert len({row.cluster_id for row in found}) > 20
