@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from spanwood.sources import adjacency_text, files
 log = logging.getLogger(__name__)
 
 QUARANTINE = "_quarantine"
+RENAMING_THREADS = 16
 
 
 def convert_adjacency(
@@ -24,9 +27,9 @@ def convert_adjacency(
 ) -> list[str]:
     """Convert each graph at ``source`` to the graph folder ``target/<name>``; return the names.
 
-    Malformed lines go to a new table under ``target/_quarantine``. If a graph folder exists
-    already, nothing is written unless ``replace`` is set. All graphs are parsed and written
-    together, so the number of Spark jobs does not grow with theirs.
+    Malformed lines go, with their file, to a new table under ``target/_quarantine``. If a graph
+    folder exists already, nothing is written unless ``replace`` is set. All graphs are parsed and
+    written together, so the number of Spark jobs does not grow with theirs.
     """
     names = adjacency_text.graph_names(spark, source)
     for name in names:
@@ -37,18 +40,18 @@ def convert_adjacency(
         rejected, _ = together(
             spark,
             lambda: materialize(adjacency.rejected_lines(lines), keep_in=f"{target}/{QUARANTINE}"),
-            lambda: _draft_graphs(lines, names, drafts.path),
+            lambda: _draft_tables(lines, drafts.path),
         )
-        for name in names:
-            files.publish(spark, f"{drafts.path}/graphs/{name}", f"{target}/{name}", replace)
+        with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+            list(pool.map(partial(_publish_graph, spark, drafts.path, target, replace), names))
     finally:
         drafts.delete()
     log.info("quarantined %d lines in %s", rejected.rows, rejected.folder.path)
     return names
 
 
-def _draft_graphs(lines: DataFrame, names: list[str], folder: str) -> None:
-    """Write the graph folders ``folder/graphs/<name>``."""
+def _draft_tables(lines: DataFrame, folder: str) -> None:
+    """Write the edges and the vertices with one partition per graph, and an empty table of each."""
     spark = lines.sparkSession
     # A digest stands for each name, since Spark would escape some characters in a folder's name.
     edges = adjacency.parse_edges(lines.withColumn("graph_name", F.sha2("graph_name", 256)))
@@ -56,14 +59,20 @@ def _draft_graphs(lines: DataFrame, names: list[str], folder: str) -> None:
     edges.write.partitionBy("graph_name").parquet(f"{folder}/edges")
     vertices = adjacency.vertices_of(spark.read.schema(edges.schema).parquet(f"{folder}/edges"))
     vertices.write.partitionBy("graph_name").parquet(f"{folder}/vertices")
-
-    for name in names:
-        digest = hashlib.sha256(name.encode()).hexdigest()
-        for part, table in (("edges", edges), ("vertices", vertices)):
-            written = f"{folder}/{part}/graph_name={digest}"
-            if not files.exists(spark, written):
-                table.drop("graph_name").limit(0).write.parquet(written)
-            files.move(spark, written, f"{folder}/graphs/{name}/{part}")
+    for part, table in (("edges", edges), ("vertices", vertices)):
+        table.drop("graph_name").limit(0).write.parquet(f"{folder}/empty/{part}")
+
+
+def _publish_graph(spark: SparkSession, folder: str, target: str, replace: bool, name: str) -> None:
+    """Gather one graph's partitions into a graph folder. This takes no Spark job."""
+    digest = hashlib.sha256(name.encode()).hexdigest()
+    draft = f"{folder}/graph-{digest}"
+    for part in ("edges", "vertices"):
+        if files.exists(spark, written := f"{folder}/{part}/graph_name={digest}"):
+            files.move(spark, written, f"{draft}/{part}")
+        else:
+            files.copy(spark, f"{folder}/empty/{part}", f"{draft}/{part}")
+    files.publish(spark, draft, f"{target}/{name}", replace)
 
 
 def write_adjacency_forests(lines: DataFrame, output: str, replace: bool = False) -> DataFrame:

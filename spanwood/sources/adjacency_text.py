@@ -10,7 +10,13 @@ from spanwood.sources import files
 
 
 def graph_names(spark: SparkSession, source: str) -> list[str]:
-    """The graphs at ``source``: the file itself, or each file or folder of files within it."""
+    """The graphs at ``source``: the file itself, or each file or folder of files within it.
+
+    Files that Spark would silently pass over, for a name that starts with '_' or '.', are refused.
+    """
+    if files.exists(spark, source) and (hidden := files.hidden_below(spark, source)):
+        examples = ", ".join(hidden[:5])
+        raise GraphFormatError(f"Spark cannot read {len(hidden)} hidden files; rename {examples}")
     names = files.children(spark, source)
     if not names:
         raise GraphFormatError(f"{source} is missing or holds no adjacency files")
@@ -18,11 +24,12 @@ def graph_names(spark: SparkSession, source: str) -> list[str]:
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``(graph_name, line_text)`` for every line of every graph at ``source``, in one scan."""
+    """``graph_name``, ``line_text`` and ``file`` of every line at ``source``, in one scan."""
     graph_names(spark, source)
     lines = spark.read.option("recursiveFileLookup", "true").text(source)
     depth = files.absolute(spark, source).rstrip("/").count("/") + files.is_folder(spark, source)
-    return lines.select(name_in_path(depth), "value").toDF("graph_name", "line_text")
+    located = lines.select(name_in_path(depth), "value", "_metadata.file_path")
+    return located.toDF("graph_name", "line_text", "file")
 
 
 def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:

@@ -11,6 +11,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What Hadoop, Spark, file browsers and this library leave beside data.
+MARKER_NAME = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc|\.DS_Store|_(draft|replaced)-[0-9a-f]{16}.*"
+)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,6 +59,27 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def hidden_below(spark: SparkSession, path: str) -> list[str]:
+    """Paths at any depth whose names Spark's readers pass over, without known marker files."""
+    system, location = _locate(spark, path)
+    hidden, waiting = [], [system.getFileStatus(location)]
+    for status in waiting:
+        name = status.getPath().getName()
+        is_top_folder = status is waiting[0] and status.isDirectory()
+        if name.startswith(("_", ".")) and not is_top_folder:
+            hidden += [] if MARKER_NAME.fullmatch(name) else [status.getPath().toString()]
+        elif status.isDirectory():
+            waiting += system.listStatus(status.getPath())
+    return sorted(hidden)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to ``target``, which must not exist."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    tools = spark._jvm.org.apache.hadoop.fs.FileUtil
+    tools.copy(system, origin, system, destination, False, False, system.getConf())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist."""
     system, origin = _locate(spark, source)

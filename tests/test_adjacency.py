@@ -10,6 +10,7 @@ import pytest
 from spanwood.graph import Graph, GraphFormatError
 from spanwood.jobs.conversion import convert_adjacency, export_adjacency, write_adjacency_forests
 from spanwood.operators.adjacency import parse_edges, rejected_lines, vertex_line_counts
+from spanwood.sources.adjacency_text import graph_names
 from spanwood.sources.graph_folder import read_edges_of, read_graph
 from spanwood.sources.tables import read_graph_tables
 from tests.brute_force import adjacency, basics, open_columns
@@ -69,7 +70,23 @@ def test_files_and_folders_of_files_become_graph_folders(spark, tmp_path):
     assert read_graph(spark, f"{target}/a+b 5%.txt").edges.count() == 1
     assert read_graph(spark, f"{target}/nothing").edges.isEmpty()
     (quarantine,) = (target / "_quarantine").iterdir()
-    assert spark.read.parquet(str(quarantine)).first()[:2] == ("split", "not a line")
+    rejected = spark.read.parquet(str(quarantine)).first()
+    assert rejected[:2] == ("split", "not a line") and "/split/" in rejected.file
+
+
+@pytest.mark.parametrize("hidden", ["_b", ".b", "a/_more", "_c/part"])
+def test_a_file_that_spark_would_pass_over_is_reported(spark, tmp_path, hidden):
+    def write(name: str) -> None:
+        (tmp_path / "text" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "text" / name).write_text("1:2 (3)")
+
+    for name in ("a/part", "a/_SUCCESS", ".DS_Store"):
+        write(name)
+    assert graph_names(spark, f"{tmp_path}/text") == ["a"]
+    write(hidden)
+    with pytest.raises(GraphFormatError, match=f"1 hidden files; rename .*text/{hidden[:2]}"):
+        convert_adjacency(spark, f"{tmp_path}/text", f"{tmp_path}/graphs")
+    assert not (tmp_path / "graphs").exists()
 
 
 def test_converted_graphs_are_read_back_under_their_own_names(spark, tmp_path):
