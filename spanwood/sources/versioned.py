@@ -28,14 +28,24 @@ class VersionedTable:
     versions are consecutive. There must be one writer at a time.
 
     The last ``KEPT_VERSIONS`` stay readable. Parts that only older ones need are deleted by the
-    object that wrote them; those of earlier runs are left alone.
+    object that wrote them; those of earlier runs are listed by ``outdated_parts``.
+
+    An upserted row that fails the SQL condition ``live`` deletes its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        live: str = "true",
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.live = live
         self._written: dict[str, Stored] = {}
         self._last_listed: dict[str, int] = {}
 
@@ -61,6 +71,14 @@ class VersionedTable:
         """The rows in a version's parts. That is its exact size unless it holds upserts."""
         return sum(sum(parts.values()) for parts in self._parts(version))
 
+    def outdated_parts(self) -> list[str]:
+        """The folders that none of the kept versions needs, if no writer is at work."""
+        latest = self.latest()
+        kept = range(max(latest + 1 - KEPT_VERSIONS, 0), latest + 1)
+        needed = {name for version in kept for parts in self._parts(version) for name in parts}
+        names = files.children(self.spark, f"{self.path}/parts")
+        return [f"{self.path}/parts/{name}" for name in names if name not in needed]
+
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content."""
         if not self.has(version):
@@ -99,12 +117,12 @@ class VersionedTable:
         return self._scan(patch)
 
     def _patched(self, base: Parts, patches: Parts) -> DataFrame:
-        rows = self._scan(base)
+        rows = self._scan(base).where(self.live)
         if not patches:
             return rows
         outdated = sized(self._scan(patches).select(self.key), sum(patches.values()))
         kept = rows.join(outdated, self.key, "left_anti").select(rows.columns)
-        return kept.unionByName(self._newest(patches))
+        return kept.unionByName(self._newest(patches).where(self.live))
 
     def _newest(self, patches: Parts) -> DataFrame:
         """Per key in any of the patches, its row in the last one."""

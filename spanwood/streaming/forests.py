@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spanwood.functions.edges import EDGE_ORDER
 from spanwood.graph import EDGE_COLUMNS, schema_of
 from spanwood.jobs.link_store import LinkStore
 from spanwood.operators.changes import CHANGE_SCHEMA, live_links
-from spanwood.operators.edges import rejected_edges
-from spanwood.operators.forest import (
-    FOREST_SCHEMA,
-    LINK_ORDER,
-    minimum_spanning_forest,
-    spanning_forest,
-)
-from spanwood.operators.variants import edges_between_pieces
+from spanwood.operators.components import label_ends, label_ids
+from spanwood.operators.edges import collapse_copies, rejected_edges
+from spanwood.operators.forest import FOREST_COLUMNS, FOREST_SCHEMA, LINK_ORDER
+from spanwood.plans.joins import lookup, lookup_ends, sized
 from spanwood.plans.overlap import together
-from spanwood.plans.scratch import materialize, scratch_scope
+from spanwood.plans.scratch import Stored, materialize, scratch_scope
 from spanwood.streaming.base import StreamJob
-
-# A forest that loses more than this share of its links falls into so many pieces that nearly every
-# link runs between two of them, and looking for those links would save nothing.
-SHATTERED_SHARE = 0.01
+from spanwood.streaming.trees import TreeTable, vertices_of
 
 
 class GrowingForest(StreamJob):
@@ -34,20 +30,20 @@ class GrowingForest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.forest = self.table("forest", FOREST_SCHEMA)
+        self.forest = TreeTable(spark, f"{output}/trees", FOREST_SCHEMA, EDGE_ORDER)
         self.quarantine = self.table("quarantine", f"{self.input_schema}, reason string")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        kept = self.forest.read(version - 1).withColumnsRenamed({"lo": "src", "hi": "dst"})
-        candidates = kept.unionByName(batch.select(*EDGE_COLUMNS))
-        together(
+        arrived, _ = together(
             self.spark,
+            lambda: materialize(collapse_copies(batch).select(*FOREST_COLUMNS)),
             lambda: self.quarantine.append(rejected_edges(batch), version),
-            lambda: self.forest.replace(minimum_spanning_forest(candidates).edges, version),
         )
+        touched = self.forest.touched_by(arrived, version - 1)
+        self.forest.solve(touched, arrived.df.unionByName(touched.df.drop("tree")), version)
 
     def result(self) -> DataFrame:
-        return self.forest.read()
+        return self.forest.edges()
 
 
 class MaintainedForest(StreamJob):
@@ -58,40 +54,45 @@ class MaintainedForest(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.store = LinkStore(spark, output)
-        self.forest = self.table("forest", "lo bigint, hi bigint, weight double")
+        schema = "lo bigint, hi bigint, weight double"
+        self.forest = TreeTable(spark, f"{output}/trees", schema, LINK_ORDER)
 
     def begin_with(self, edges: DataFrame) -> None:
         """Store the starting graph and its forest, unless an earlier run has."""
         self.store.start(edges)
-        if not self.forest.has(0):
-            with scratch_scope():
-                self._publish(self.store.links(0), version=0)
+        with scratch_scope():
+            self.forest.start(self.store.links(0).select(*LINK_ORDER))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        changed = self.store.merge(batch, version)
-        self._publish(self._candidates(changed, version), version)
-
-    def result(self) -> DataFrame:
-        return self.forest.read()
-
-    def _candidates(self, changed: DataFrame, version: int) -> DataFrame:
-        """The links that can be in the new forest.
+        """Solve the touched trees again, from the links that can be in their new forest.
 
         An unchanged link outside the old forest stays out as long as the path between its ends is
         intact: none of that path's links is deleted or heavier.
         """
-        links = self.store.links(version).select(*LINK_ORDER)
-        after = changed.selectExpr("lo", "hi", "weight AS new_weight", "true AS changed")
-        compared = self.forest.read(version - 1).join(after, ["lo", "hi"], "left")
-        intact = materialize(compared.where("changed IS NULL OR new_weight <= weight"))
-        n_before = self.forest.rows_written(version - 1)
-        if n_before - intact.rows > SHATTERED_SHARE * n_before:
-            return links
-        candidates = intact.df.select(*LINK_ORDER).union(live_links(changed).select(*LINK_ORDER))
-        if intact.rows < n_before:
-            reconnecting = edges_between_pieces(links, intact.df)
-            candidates = candidates.union(reconnecting.select(*LINK_ORDER))
-        return candidates.groupBy("lo", "hi").min("weight").toDF("lo", "hi", "weight")
-
-    def _publish(self, links: DataFrame, version: int) -> None:
-        self.forest.replace(spanning_forest(links.select(*LINK_ORDER), LINK_ORDER).edges, version)
+        changed = materialize(self.store.merge(batch, version))
+        touched = self.forest.touched_by(changed, version - 1)
+        after = changed.df.selectExpr("lo", "hi", "weight AS new_weight", "true AS changed")
+        compared = touched.df.join(sized(after, changed.rows), ["lo", "hi"], "left").selectExpr(
+            *touched.df.columns, "changed IS NULL OR (new_weight <= weight) <=> true AS intact"
+        )
+        compared = materialize(compared, n_broken="count_if(NOT intact)")
+
+        sources = [compared.df.where("intact"), live_links(changed.df)]
+        if compared.totals["n_broken"]:
+            sources.append(_between_pieces(self.store.links(version), compared))
+        candidates = reduce(DataFrame.union, (links.select(*LINK_ORDER) for links in sources))
+        lightest = candidates.groupBy("lo", "hi").min("weight").toDF("lo", "hi", "weight")
+        self.forest.solve(touched, lightest, version)
+
+    def result(self) -> DataFrame:
+        return self.forest.edges()
+
+
+def _between_pieces(links: DataFrame, edges: Stored) -> DataFrame:
+    """The links between the pieces of those trees that have an edge which is not ``intact``."""
+    trees = edges.df.where("NOT intact").select("tree").distinct()
+    broken = lookup(edges.df, trees, "tree", edges.totals["n_broken"], "left_semi")
+    still_joined = label_ends(broken.where("intact"))
+    pieces = materialize(label_ids(vertices_of(broken).distinct(), still_joined))
+    labelled = lookup_ends(links, pieces.df, ("lo", "hi"), pieces.rows)
+    return labelled.where("lo_component != hi_component")
