@@ -15,9 +15,11 @@ from spanwood.graph import GraphFormatError
 from spanwood.jobs import conversion, forests, rewrites
 from spanwood.jobs.resumable import ResumableForest
 from spanwood.operators.fragments import round_metrics
+from spanwood.plans.latency import LOW_LATENCY
 from spanwood.queries import QUERIES
 from spanwood.sources import files
 from spanwood.sources.graph_folder import read_graph
+from spanwood.sources.versioned import VersionedTable
 from spanwood.streaming.adjacency import AdjacencyIngest
 from spanwood.streaming.base import arriving_files
 from spanwood.streaming.components import GrowingComponents
@@ -58,7 +60,7 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
-    """Count a graph, weigh its minimum spanning forest, and time each stage."""
+    """Count a graph, weigh its minimum spanning forest, and time each stage and round."""
     _print(asdict(forests.report_forest(spark, args.graph)))
 
 
@@ -69,8 +71,8 @@ def rounds(spark: SparkSession, args: Arguments) -> None:
 
 
 def forest(spark: SparkSession, args: Arguments) -> None:
-    """Write the minimum spanning forest as a graph."""
-    forests.write_forest(read_graph(spark, args.graph), args.output, args.replace)
+    """Write the minimum spanning forest as a graph, weigh it, and time each round."""
+    _print(asdict(forests.write_stored_forest(spark, args.graph, args.output, args.replace)))
 
 
 def resume(spark: SparkSession, args: Arguments) -> None:
@@ -90,6 +92,11 @@ def symmetrize(spark: SparkSession, args: Arguments) -> None:
     rewrites.symmetrize(read_graph(spark, args.graph), args.output, args.replace)
 
 
+def halve(spark: SparkSession, args: Arguments) -> None:
+    """Write the graph with only its rows towards a larger id, and count the links that suffer."""
+    _print(asdict(rewrites.halve(spark, args.graph, args.output, args.replace)))
+
+
 def coarsen(spark: SparkSession, args: Arguments) -> None:
     """Write the graph that is left when every vertex merges along its lightest edge."""
     rewrites.coarsen(read_graph(spark, args.graph), args.output, args.replace)
@@ -125,6 +132,13 @@ def snapshot(spark: SparkSession, args: Arguments) -> None:
         STREAMS[args.job](spark, args.state).result().write.parquet(draft)
 
 
+def outdated(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a stopped stream that no recent version needs, so they can be removed."""
+    for name in files.children(spark, args.state):
+        for path in VersionedTable(spark, f"{args.state}/{name}", schema="").outdated_parts():
+            _print({"outdated": path})
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made analysis and write its result as Parquet."""
     with files.publishing(spark, args.output, args.replace) as draft:
@@ -148,8 +162,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(report, "graph")
     add(rounds, "graph")
+    add(outdated, "state")
     writers = [add(convert, "source", "output")]
-    for rewrite in (forest, validate, symmetrize, coarsen, largest, export):
+    for rewrite in (forest, validate, symmetrize, halve, coarsen, largest, export):
         writers.append(add(rewrite, "graph", "output"))
     writers.append(add(retire, "graph", "retired", "output"))
     writers.append(add(query, "tables", "output", name=QUERIES))
@@ -180,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spanwood").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"spanwood {args.command}")
+    builder = SparkSession.builder.appName(f"spanwood {args.command}").config(map=LOW_LATENCY)
     spark = builder.config("spark.ui.enabled", args.ui).getOrCreate()
     try:
         args.run(spark, args)

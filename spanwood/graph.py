@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spanwood.functions.edges import is_usable
 
@@ -62,6 +63,16 @@ class Graph:
         ids = self.vertices.select("id").union(end_ids(self.edges))
         return ids.where("id IS NOT NULL").distinct()
 
+    def completed_vertices(self) -> DataFrame:
+        """The vertex rows as they are, and one with null attributes for each unlisted edge end."""
+        ends = end_ids(self.edges).where("id IS NOT NULL").distinct()
+        unlisted = ends.join(self.vertices.select("id").distinct(), "id", "left_anti")
+        columns = (
+            F.col("id") if field.name == "id" else F.lit(None).cast(field.dataType)
+            for field in self.vertices.schema
+        )
+        return self.vertices.union(unlisted.select(*columns))
+
     def loose_ids(self) -> DataFrame:
         """Ids, with repeats, among which are all vertices that no usable edge touches.
 

@@ -8,13 +8,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.functions.edges import rejection_reason
 from spanwood.graph import Graph
-from spanwood.operators.edges import rejected_edges, total_weight, without_uids
-from spanwood.operators.forest import FOREST_SCHEMA, forest_rows, minimum_spanning_forest
+from spanwood.operators.edges import WEIGHT_TOTALS, rejected_edges, total_weight, without_uids
+from spanwood.operators.forest import FOREST_SCHEMA, forest_of_rows, minimum_spanning_forest
 from spanwood.operators.variants import reconnecting_edges
 from spanwood.plans.overlap import together
 from spanwood.plans.scratch import materialize, scratch_scope
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ForestReport:
-    """Row counts of a stored graph, its forest's size and weight, and the time of each stage."""
+    """Row counts of a stored graph, its forest's size and weight, and the time of each step."""
 
     n_edges: int
     n_vertices: int
@@ -35,18 +35,44 @@ class ForestReport:
     n_forest_edges: int
     total_weight: float
     seconds: dict[str, float]
+    round_seconds: list[float]
 
 
-def write_forest(graph: Graph, output: str, replace: bool = False) -> None:
-    """Write a graph folder of all vertices and the forest's rows, with a ``quarantine`` table."""
+@dataclass(frozen=True)
+class WrittenForest:
+    """The size and weight of a forest that has been written, and the time of each of its rounds."""
+
+    n_forest_edges: int
+    total_weight: float
+    round_seconds: list[float]
+
+
+def write_forest(graph: Graph, output: str, replace: bool = False) -> WrittenForest:
+    """Write a graph folder of the forest's edge rows, with a ``quarantine`` table.
+
+    The vertex rows stay as they are, with all their columns, and unlisted edge ends are added.
+    """
     spark = graph.edges.sparkSession
     with files.publishing(spark, output, replace) as draft, scratch_scope():
-        together(
+        forest, _, _ = together(
             spark,
-            lambda: forest_rows(graph.edges).write.parquet(f"{draft}/edges"),
-            lambda: graph.vertex_ids().write.parquet(f"{draft}/vertices"),
+            lambda: forest_of_rows(graph.edges),
+            lambda: graph.completed_vertices().write.parquet(f"{draft}/vertices"),
             lambda: rejected_edges(graph.edges).write.parquet(f"{draft}/quarantine"),
         )
+        totals = Observation()
+        weighed = forest.edges.drop("rank").observe(totals, *map(F.expr, WEIGHT_TOTALS))
+        weighed.write.parquet(f"{draft}/edges")
+    written = WrittenForest(totals.get["n_edges"], totals.get["total_weight"], forest.round_seconds)
+    log.info("wrote %s to %s", written, output)
+    return written
+
+
+def write_stored_forest(
+    spark: SparkSession, path: str, output: str, replace: bool = False
+) -> WrittenForest:
+    """``write_forest`` for the graph folder at ``path``."""
+    return write_forest(read_graph(spark, path), output, replace)
 
 
 def report_forest(spark: SparkSession, path: str) -> ForestReport:
@@ -58,8 +84,9 @@ def report_forest(spark: SparkSession, path: str) -> ForestReport:
         counts = graph.edges.agg(F.count("*"), F.count(rejection_reason()))
         (n_edges, n_rejected), n_vertices = together(spark, counts.first, graph.vertices.count)
     with _timed(seconds, "running"), scratch_scope():
-        n_forest_edges, weight = total_weight(minimum_spanning_forest(graph.edges).edges).first()
-    return ForestReport(n_edges, n_vertices, n_rejected, n_forest_edges, weight, seconds)
+        forest = minimum_spanning_forest(graph.edges)
+        totals = total_weight(forest.edges).first()
+    return ForestReport(n_edges, n_vertices, n_rejected, *totals, seconds, forest.round_seconds)
 
 
 def forest_table(spark: SparkSession, path: str) -> VersionedTable:

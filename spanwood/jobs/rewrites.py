@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from spanwood.graph import Graph
+from spanwood.graph import EDGE_COLUMNS, Graph
 from spanwood.operators import directions, fragments, summaries
-from spanwood.operators.edges import clean_edges, rejected_edges, without_uids
+from spanwood.operators.edges import clean_edges, forward_edges, rejected_edges, without_uids
+from spanwood.plans.overlap import together
 from spanwood.plans.scratch import scratch_scope
 from spanwood.sources import files
-from spanwood.sources.graph_folder import write_graph
+from spanwood.sources.graph_folder import read_graph, read_part, write_graph
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,42 @@ def symmetrize(graph: Graph, output: str, replace: bool = False) -> None:
         write_graph(symmetric, output, replace)
 
 
+@dataclass(frozen=True)
+class HalvingReport:
+    """The rows of a halved graph, and the links that it keeps, loses or makes heavier."""
+
+    n_vertex_rows: int
+    n_edge_rows: int
+    n_dropped: int
+    n_links: int
+    n_links_lost: int
+    n_links_heavier: int
+
+
+def halve(spark: SparkSession, path: str, output: str, replace: bool = False) -> HalvingReport:
+    """Copy the graph folder at ``path`` with only its edge rows from a smaller id to a larger.
+
+    All columns stay under their names. No link is lost or gets heavier if both directions of each
+    are stored with equal weights.
+    """
+    graph = read_graph(spark, path)
+    rows = graph.edges.selectExpr("count_if(src < dst) AS n_kept", "count(*) - n_kept")
+    links = directions.direction_weights(graph.edges.select(*EDGE_COLUMNS)).selectExpr(
+        "count(weight_up)", "count_if(weight_up IS NULL)", "count_if(weight_up > weight_down)"
+    )
+    halved = forward_edges(read_part(spark, path, "edges"))
+    with files.publishing(spark, output, replace) as draft:
+        n_vertex_rows, of_rows, of_links, *_ = together(
+            spark,
+            graph.vertices.count,
+            rows.first,
+            links.first,
+            lambda: graph.vertices.write.parquet(f"{draft}/vertices"),
+            lambda: halved.write.parquet(f"{draft}/edges"),
+        )
+    return HalvingReport(n_vertex_rows, *of_rows, *of_links)
+
+
 def coarsen(graph: Graph, output: str, replace: bool = False) -> None:
     """Write the graph after one contraction round, with the tables ``fragments`` and ``picked``."""
     files.refuse_existing(graph.edges.sparkSession, output, replace)

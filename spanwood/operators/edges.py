@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from spanwood.functions.edges import EDGE_ORDER, is_usable, rejection_reason, sorted_ends
 from spanwood.plans.ordering import with_position, with_rank
 
+WEIGHT_TOTALS = ("count(1) AS n_edges", "coalesce(sum(weight), 0D) AS total_weight")
+
 
 def argmin(
     df: DataFrame, by: Sequence[str], order: Sequence[str], also: Sequence[Column] = ()
@@ -107,4 +109,4 @@ def with_uids(edges: DataFrame, listed: DataFrame) -> DataFrame:
 
 def total_weight(edges: DataFrame) -> DataFrame:
     """One row: ``n_edges`` and their ``total_weight``, which is 0.0 without edges."""
-    return edges.selectExpr("count(*) AS n_edges", "coalesce(sum(weight), 0D) AS total_weight")
+    return edges.selectExpr(*WEIGHT_TOTALS)

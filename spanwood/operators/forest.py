@@ -41,6 +41,11 @@ class SpanningForest:
         ranks = sized(self.contraction.forest_ranks(), self.contraction.n_vertices)
         return self.ranked.df.join(ranks, "rank", "left_semi")
 
+    @property
+    def round_seconds(self) -> list[float]:
+        """The time that each round took."""
+        return [figures.seconds for figures in self.contraction.rounds]
+
     @property
     def other_edges(self) -> DataFrame:
         """The ranked input rows that are not in the forest."""
@@ -85,11 +90,11 @@ def minimum_spanning_forest(edges: DataFrame) -> SpanningForest:
     return spanning_forest(collapse_copies(edges).select(*FOREST_COLUMNS), EDGE_ORDER)
 
 
-def forest_rows(edges: DataFrame) -> DataFrame:
-    """The edge rows of the minimum spanning forest, in the direction in which they are stored."""
+def forest_of_rows(edges: DataFrame) -> SpanningForest:
+    """The minimum spanning forest, with its edge rows in the direction in which they are stored."""
     order = "weight", F.least("src", "dst"), F.greatest("src", "dst"), "uid"
     rows = collapse_copies(edges).select(*EDGE_COLUMNS)
-    return spanning_forest(rows, order, ends=("src", "dst")).edges.drop("rank")
+    return spanning_forest(rows, order, ends=("src", "dst"))
 
 
 def maximum_spanning_forest(edges: DataFrame) -> SpanningForest:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.functions.edges import finite_sum, is_finite, is_usable
-from spanwood.graph import Graph
+from spanwood.graph import Graph, end_ids
 from spanwood.operators.edges import usable_edges
+from spanwood.plans.joins import lookup
+from spanwood.plans.scratch import materialize
 
 
 def vertex_roles(graph: Graph) -> DataFrame:
@@ -30,6 +32,12 @@ def vertex_degrees(graph: Graph) -> DataFrame:
     return per_end.union(others).groupBy("id").agg(*sums)
 
 
+def with_edge_counts(graph: Graph, name: str) -> DataFrame:
+    """Every vertex row, with the number of edge row ends at its ``id`` as the column ``name``."""
+    counts = materialize(end_ids(graph.edges).groupBy("id").agg(F.count("*").alias(name)))
+    return lookup(graph.vertices, counts.df, "id", counts.rows, "left").fillna(0, name)
+
+
 def graph_profile(graph: Graph) -> DataFrame:
     """One row of vertex, row and link counts, with the total and range of all finite weights."""
     finite = F.when(is_finite("weight"), F.col("weight"))

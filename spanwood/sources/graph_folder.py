@@ -18,7 +18,7 @@ EDGE_ID_ALIAS = "UniqueID"
 
 def read_graph(spark: SparkSession, path: str) -> Graph:
     """Open a graph folder. Raises ``GraphFormatError`` if a table or a column is not as needed."""
-    vertices, edges = (_read_part(spark, path, part) for part in ("vertices", "edges"))
+    vertices, edges = (read_part(spark, path, part) for part in ("vertices", "edges"))
     if "uid" not in edges.columns:
         edges = edges.withColumnRenamed(EDGE_ID_ALIAS, "uid")
     try:
@@ -47,7 +47,8 @@ def write_tables(path: str, replace: bool = False, **tables: DataFrame) -> None:
         together(spark, *writes)
 
 
-def _read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
+def read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """One table of a graph folder, exactly as it is stored."""
     if not files.children(spark, f"{path}/{part}"):
         raise GraphFormatError(f"{path} is no graph folder: '{part}' is missing or empty")
     return spark.read.parquet(f"{path}/{part}")

@@ -12,6 +12,7 @@ from tests.brute_force.basics import (
     rounds,
     stored,
     usable,
+    usable_rows,
     vertices,
 )
 from tests.support import rows_of
@@ -127,3 +128,21 @@ def nation_trade_forest(tables):
     regional = [e for e in trades if regions[e.lo] == regions[e.hi]]
     for scope, edges in (("all", trades), ("region", regional)):
         yield from ((scope, e.lo, e.hi, e.weight) for e in forest(edges))
+
+
+def attributed_forest_graph(tables):
+    listed, around = rows_of(tables, "vertex_labels"), neighbours(forest(usable(tables)))
+    ends = {end for row in rows_of(tables, "graph_edges") for end in row[1:3]}
+    added = [(id_, None, None) for id_ in ends - {None} - column(tables, "vertex_labels")]
+    return [(*row, len(around.get(row[0], ()))) for row in listed + added]
+
+
+def halve_stored_graph(tables):
+    rows = rows_of(tables, "graph_edges")
+    kept = [row for row in rows if None not in row[1:3] and row[1] < row[2]]
+    before, after = (
+        {e[1:3]: e.weight for e in lightest_per_link(usable_rows(own))} for own in (rows, kept)
+    )
+    of_rows = len(rows_of(tables, "graph_vertices")), len(kept), len(rows) - len(kept)
+    n_heavier = sum(weight > before[link] for link, weight in after.items())
+    return [(*of_rows, len(after), len(before) - len(after), n_heavier)]

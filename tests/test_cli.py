@@ -38,6 +38,7 @@ def run(capsys):
 def test_the_report_has_counts_the_total_and_times(graph, run):
     (report,) = run("report", graph)
     assert list(report.pop("seconds")) == ["reading", "counting", "running"]
+    assert [seconds > 0 for seconds in report.pop("round_seconds")] == [True]
     assert report == {
         "n_edges": 9,
         "n_vertices": 7,
@@ -58,7 +59,8 @@ def test_an_output_is_replaced_only_on_request(spark, graph, run, tmp_path, caps
     assert run("validate", graph, output) == [{"quarantined": {"nan_weight": 1}}]
     assert main(["forest", graph, output]) == 1
     assert "exists already" in capsys.readouterr().err
-    run("forest", graph, output, "--replace")
+    (written,) = run("forest", graph, output, "--replace")
+    assert (written["total_weight"], len(written["round_seconds"])) == (7.0, 1)
     assert_rows(read_graph(spark, output).edges.select("weight"), [(1.0,), (2.0,), (4.0,)])
 
 
@@ -68,7 +70,7 @@ def test_a_missing_graph_is_explained(spark, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    ("command", "n_edges"), [("symmetrize", 8), ("coarsen", 0), ("largest", 6)]
+    ("command", "n_edges"), [("symmetrize", 8), ("halve", 5), ("coarsen", 0), ("largest", 6)]
 )
 def test_rewrites_give_graph_folders(spark, graph, run, tmp_path, command, n_edges):
     run(command, graph, tmp_path / "result")
@@ -99,6 +101,8 @@ def test_a_stream_publishes_its_result_as_plain_parquet(spark, graph, run, tmp_p
     run("snapshot", "growing-forest", tmp_path / "state", tmp_path / "forest")
     weights = spark.read.parquet(str(tmp_path / "forest")).select("weight")
     assert_rows(weights, [(1.0,), (2.0,), (4.0,)])
+    (stray := tmp_path / "state" / "trees" / "parts" / "table-0").mkdir()
+    assert run("outdated", tmp_path / "state") == [{"outdated": str(stray)}]
 
 
 def test_queries_are_listed_and_run_by_name(spark, odd_tables, run, tmp_path, capsys):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+from dataclasses import astuple
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +14,7 @@ from spanwood.graph import Graph, GraphFormatError
 from spanwood.jobs import forests, rewrites
 from spanwood.jobs.link_store import LinkStore
 from spanwood.jobs.resumable import ResumableForest
-from spanwood.plans import limits
+from spanwood.operators.profile import with_edge_counts
 from spanwood.sources import files, versioned
 from spanwood.sources.graph_folder import read_graph, write_graph
 from spanwood.sources.tables import read_edge_table, read_graph_tables, read_table
@@ -39,9 +41,41 @@ def as_rows(values) -> list[tuple]:
 def test_the_report_accepts_the_other_name_for_edge_ids(spark, graph, odd_tables, output):
     graph.vertices.write.parquet(f"{output}/vertices")
     graph.edges.withColumnRenamed("uid", "UniqueID").write.parquet(f"{output}/edges")
-    *figures, seconds = vars(forests.report_forest(spark, output)).values()
+    *figures, seconds, round_seconds = vars(forests.report_forest(spark, output)).values()
     assert_rows([figures], forest_weight_report(odd_tables))
     assert list(seconds) == ["reading", "counting", "running"]
+    assert len(round_seconds) == len(basics.rounds(basics.usable(odd_tables), []))
+    assert 0 < min(round_seconds) <= sum(round_seconds) < seconds["running"]
+
+
+def test_the_forest_keeps_vertex_rows_and_columns_of_any_name_and_type(spark, output):
+    listed = [("a", 1, {"k": [1]}), ("a", 1, {"k": [1]}), (" B", None, None), (None, 9, {})]
+    vertices = spark.createDataFrame(listed, "`a.b c` string, id long, rank map<string,array<int>>")
+    edges = edge_frame(spark, [(1, 2, 0.5), (2, 1, 0.7), (3, None, 1.0)])
+    written = forests.write_forest(Graph(vertices, edges), output)
+    assert (written.n_forest_edges, written.total_weight, len(written.round_seconds)) == (1, 0.5, 1)
+    forest = read_graph(spark, output)
+    assert forest.vertices.dtypes == vertices.dtypes
+    assert_rows(forest.vertices, [*listed, (None, 2, None), (None, 3, None)])
+    assert_rows(forest.edges, [(0, 1, 2, 0.5)])
+    counted = with_edge_counts(forest, "n").select("id", "n")
+    assert_rows(counted, [(1, 1), (1, 1), (None, 0), (9, 0), (2, 1), (3, 0)])
+
+
+def test_halving_keeps_all_columns_and_counts_the_links_that_suffer(spark, tmp_path, output):
+    links = [(1, 2, 1.0), (2, 1, 1.0), (2, 3, 5.0), (3, 2, 4.0), (4, 3, 1.0), (3, 4, None)]
+    edges = edge_frame(spark, [*links, (5, 5, 0.1), (None, 6, 1.0)])
+    edges = edges.selectExpr("uid AS UniqueID", "src", "dst", "weight", "'note' AS lo")
+    edges.write.parquet(f"{tmp_path}/whole/edges")
+    vertices = spark.range(3).selectExpr("nullif(id, 0) AS id", "1")
+    vertices.write.parquet(f"{tmp_path}/whole/vertices")
+
+    assert astuple(rewrites.halve(spark, f"{tmp_path}/whole", output)) == (3, 3, 5, 2, 1, 1)
+    assert astuple(rewrites.halve(spark, output, output, replace=True)) == (3, 3, 0, 2, 0, 0)
+    halved = spark.read.parquet(f"{output}/edges")
+    assert halved.columns == edges.columns
+    assert_rows(halved, [(uid, *links[uid], "note") for uid in (0, 2, 5)])
+    assert_rows(read_graph(spark, output).vertices, [(None, 1), (1, 1), (2, 1)])
 
 
 def test_a_faulty_graph_folder_is_explained(spark, graph, output):
@@ -110,9 +144,8 @@ def test_a_stored_forest_is_repaired_twice(spark, output):
 
 
 def test_a_run_stopped_after_every_step_ends_as_an_uninterrupted_one(
-    spark, odd_tables, sample_tables, tmp_path, output, settings
+    spark, odd_tables, sample_tables, tmp_path, output
 ):
-    settings({limits.TASK_ROWS: 10})
     progress = tmp_path / "progress"
 
     def run(tables=odd_tables):
@@ -137,6 +170,22 @@ def test_a_run_stopped_after_every_step_ends_as_an_uninterrupted_one(
         run(sample_tables)
 
 
+def test_progress_is_refused_for_an_overwritten_or_filtered_input(
+    spark, odd_tables, sample_tables, tmp_path, output
+):
+    def run(edges):
+        return ResumableForest(edges, f"{tmp_path}/progress", output).run(max_steps=1)
+
+    shutil.copyfile(f"{odd_tables}/graph_edges.parquet", path := f"{tmp_path}/edges.parquet")
+    assert not run(spark.read.parquet(path))
+    with pytest.raises(ValueError, match="other input"):
+        run(spark.read.parquet(path).where("uid > 0"))
+    shutil.copyfile(f"{sample_tables}/graph_edges.parquet", path)
+    for edges in (spark.read.parquet(path), edge_frame(spark, [(1, 2, 1.0)])):
+        with pytest.raises(ValueError, match="other input"):
+            run(edges)
+
+
 def test_merging_ignores_the_order_and_repetition_of_batches(spark, odd_tables, output):
     feed, rows = read_table(spark, odd_tables, "edge_changes"), rows_of(odd_tables, "edge_changes")
     early = F.expr("logged_at < TIMESTAMP_NTZ'2025-03-10 02:00:00'")
@@ -190,3 +239,5 @@ def test_a_versioned_table_deletes_only_its_own_outdated_parts(spark, output, mo
         table.append(spark.range(1), version)
     assert [table.read(version).count() for version in (0, 4, 5)] == [1, 5, 6]
     assert len(os.listdir(f"{output}/parts")) == 5
+    (oldest,) = {os.path.dirname(file) for file in table.read(0).inputFiles()}
+    assert table.outdated_parts() == [oldest.removeprefix("file://")]
