@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanwood.operators import clusters, components, density, fragments, summaries
+from spanwood.operators import clusters, components, density, fragments, sizeable, summaries
 from spanwood.operators.forest import minimum_spanning_forest
 from spanwood.queries.catalog import query
 from spanwood.queries.common_sql import USABLE, VERTICES, components_of
@@ -90,3 +90,15 @@ def density_clusters(
 ) -> DataFrame:
     """The most stable clusters of at least ``min_size`` vertices, at any density, and the noise."""
     return density.density_clusters(read_graph_tables(spark, tables), neighbours, min_size)
+
+
+@query
+def min_size_districts(spark: SparkSession, tables: str, min_size: int = 10) -> DataFrame:
+    """Cheaply connected districts of at least ``min_size`` vertices, or else whole components."""
+    return sizeable.min_size_districts(read_graph_tables(spark, tables), min_size)
+
+
+@query
+def vertex_outlier_scores(spark: SparkSession, tables: str, min_size: int = 10) -> DataFrame:
+    """The weight limit that each vertex needs to be in a cluster of ``min_size``, and its rank."""
+    return sizeable.outlier_scores(read_graph_tables(spark, tables), min_size)

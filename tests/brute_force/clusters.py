@@ -158,3 +158,22 @@ def learn_cut_threshold(tables):
         scores[limit] = sum(winner.get(of(id_)) == name for id_, name in test.items())
     best = max(scores, key=scores.get)
     return [(limit, len(test), score, limit == best) for limit, score in scores.items()]
+
+
+def min_size_districts(tables, min_size=10):
+    members = {id_: [id_] for id_ in vertices(tables)}
+    for edge in usable(tables):
+        sides = members[edge.lo], members[edge.hi]
+        if sides[0] is not sides[1] and min(map(len, sides)) < min_size:
+            members |= dict.fromkeys(merged := sides[0] + sides[1], merged)
+    return [(id_, min(district), len(district)) for id_, district in members.items()]
+
+
+def vertex_outlier_scores(tables, min_size=10):
+    members, scores = {id_: [id_] for id_ in vertices(tables)}, {}
+    for edge in forest(usable(tables)):
+        members |= dict.fromkeys(merged := members[edge.lo] + members[edge.hi], merged)
+        if len(merged) >= min_size:
+            scores = dict.fromkeys(merged, edge.weight) | scores
+    ranks = {own: 1 + sum(other > own for other in scores.values()) for own in {*scores.values()}}
+    return [(id_, scores.get(id_), ranks.get(scores.get(id_))) for id_ in members]

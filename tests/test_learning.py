@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import statistics
+
+import pytest
 from pyspark.sql import functions as F
 
 from spanwood.operators.labels import held_out_accuracy, training_classes
 from spanwood.operators.weight_model import predict_weights
-from spanwood.sources.tables import read_edge_table
+from spanwood.queries import learning
+from spanwood.sources.tables import read_edge_table, read_table
 from tests.support import assert_rows
 
 LABEL_SCHEMA = "id bigint, vertex_class string, fold string"
@@ -30,3 +34,22 @@ def test_a_link_does_not_influence_its_own_prediction(spark, odd_tables):
         after = {row[:2]: row.predicted_weight for row in predict_weights(changed).collect()}
         assert after[link] == before[link]
         assert after != before
+
+
+def logged_figure(caplog, name: str) -> float:
+    (record,) = [record for record in caplog.records if record.msg.startswith(name)]
+    return record.args[0]
+
+
+def test_the_accuracy_is_reported(spark, odd_tables, caplog):
+    caplog.set_level("INFO", "spanwood")
+    predictions = learning.predict_vertex_labels(spark, odd_tables)
+    accuracy = held_out_accuracy(predictions, read_table(spark, odd_tables, "vertex_labels"))
+    assert 0 < logged_figure(caplog, "accuracy") == accuracy
+
+
+def test_the_mean_absolute_error_is_reported(spark, odd_tables, caplog):
+    caplog.set_level("INFO", "spanwood")
+    rows = learning.predict_link_weights(spark, odd_tables).dropna().collect()
+    error = statistics.mean(abs(row.known_weight - row.predicted_weight) for row in rows)
+    assert logged_figure(caplog, "mean absolute error") == pytest.approx(error)

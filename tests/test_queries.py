@@ -91,6 +91,8 @@ STATED_IN_PYTHON = [
     clusters.split_into_clusters,
     clusters.single_linkage_dendrogram,
     clusters.density_clusters,
+    clusters.min_size_districts,
+    clusters.vertex_outlier_scores,
     trees.rooted_forest,
     trees.forest_tour,
     trees.tree_diameters,
@@ -180,7 +182,13 @@ def test_on_the_plans_for_large_inputs(spark, odd_tables, as_if_huge, query):
     check(spark, query, odd_tables)
 
 
-@each([forests.spanning_forest, clusters.threshold_sweep, trees.forest_tour, profile.graph_profile])
+@pytest.mark.exhaustive
+@each([query for query in QUERIES.values() if query not in ON_LARGE_PLANS])
+def test_all_others_on_the_plans_for_large_inputs(spark, odd_tables, as_if_huge, query):
+    check(spark, query, odd_tables)
+
+
+@each(QUERIES.values())
 def test_on_empty_tables(spark, empty_tables, query):
     check(spark, query, empty_tables)
 
