@@ -22,6 +22,7 @@ from spanwood.llm.arrays import Batches, bounds_of, ranges
 from spanwood.llm.words import bytes_in, padded_bytes, text_portions
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 IDENTIFIED = "struct<lang: string, score: double, mixture: map<string, double>>"
 
 ORDERS = (2, 4)
@@ -69,7 +70,7 @@ class LanguageModel:
         """What ``identify`` gives, for texts in memory."""
         shares = np.zeros((len(texts), 1 + len(self.languages)))
         if self.languages:
-            lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
+            lettered = pc.match_substring_regex(texts, LETTER).fill_null(False)
             shares[:, 1:] = (self._select(self._stretches(texts)) * np.asarray(lettered)).T
         names = pa.array([UNDETERMINED, *self.languages])
         present = shares > 0
@@ -155,7 +156,12 @@ def train_language_model(examples: DataFrame) -> LanguageModel:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float) -> DataFrame:
-    """The rows, unchanged, in whose ``text`` one language has more than ``min_share``."""
+    """The rows, unchanged, in whose ``text`` one language has more than ``min_share``.
+
+    A model without languages has no ground to reject anything but texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     return docs.where(model.identify("text")["score"] > min_share)
 
 

@@ -89,9 +89,11 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert identified(twins, "kaki")[0]["lang"] == "a"
 
 
-def test_without_examples_everything_is_undetermined(spark):
+def test_without_examples_everything_is_undetermined_but_only_letterless_texts_go(spark):
     empty = train_language_model(frame(spark, EXAMPLES, []))
     assert identified(empty, "kaki") == [{"lang": "und", "score": 0.0, "mixture": []}]
+    kept = keep_identified(documents(spark, [(1, "ж"), (2, "12"), (3, None)]), empty, 0.5)
+    assert_rows(kept.select("doc_id"), [(1,)])
 
 
 def test_too_many_languages_are_refused(spark, monkeypatch):
