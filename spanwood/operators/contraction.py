@@ -58,9 +58,10 @@ def count_picked(merges: Stored) -> int:
 def merge_along(picks: DataFrame, keep_in: str | None = None) -> Stored:
     """Add its new ``fragment`` to each ``id`` that picks the edge ``exit`` to ``nearest``.
 
-    Any unique longs may name the edges, as long as all picks follow one order of them.
+    Any unique longs may name the edges, as long as all picks follow one order of them. Other
+    columns pass through.
     """
-    stored = materialize(picks.selectExpr("id", "nearest", "exit AS node"))
+    stored = materialize(picks.withColumnRenamed("exit", "node"))
     # Each picked edge points to the edge picked at its far end; only a core points to itself.
     far_picks = stored.df.selectExpr("id AS nearest", "node AS next")
     pointers = bounded(lookup(stored.df, far_picks, "nearest", stored.rows), stored.rows)
@@ -84,9 +85,11 @@ class Contraction:
         """Run one round. With ``keep_in``, its tables outlive the application in that folder."""
         started = time.perf_counter()
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (id, nearest)", "rank").groupBy("id")
-        merges = merge_along(ends.agg(F.min("rank").alias("exit"), _nearest_end(edges)), keep_in)
+        picks = F.min("rank").alias("exit"), _nearest_end(edges), F.count("*").alias("degree")
+        merges = merge_along(ends.agg(*picks), keep_in)
 
-        relabelled = lookup_ends(edges, merges.df.select("id", "fragment"), ("a", "b"), merges.rows)
+        names, degrees = (merges.df.select("id", column) for column in ("fragment", "degree"))
+        relabelled = lookup_ends(edges, names, ("a", "b"), merges.rows, degrees=degrees)
         crossing = relabelled.where("a_fragment != b_fragment").selectExpr(
             "least(a_fragment, b_fragment) AS a", "greatest(a_fragment, b_fragment) AS b", "rank"
         )

@@ -12,7 +12,6 @@ from spanwood.operators.edges import links, usable_edges
 from spanwood.operators.forest import LINK_ORDER, spanning_forest
 from spanwood.plans.joins import lookup_ends, sized
 from spanwood.plans.ordering import with_position
-from spanwood.plans.scratch import materialize
 
 
 def component_summary(graph: Graph) -> DataFrame:

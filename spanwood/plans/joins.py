@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.plans.limits import broadcast_rows, shuffle_partitions, task_rows
@@ -70,12 +70,20 @@ def lookup_ends(
     ends: Sequence[str],
     table_rows: int,
     how: str = "inner",
+    degrees: DataFrame | None = None,
 ) -> DataFrame:
     """Look up both ends of each edge in a table keyed by ``id``, as ``lookup`` does.
 
-    Every other column ``x`` of the table is added once per end, as ``<end>_x``.
+    Every other column ``x`` of the table is added once per end, as ``<end>_x``. Known ``degrees``,
+    rows ``(id, degree)``, save the pass over the edges that would look for hot ends.
     """
-    hot = None if _is_small(table, table_rows) else hot_keys(edges, [[end] for end in ends])
+    if _is_small(table, table_rows):
+        hot = None
+    elif degrees is None:
+        hot = hot_keys(edges, [[end] for end in ends])
+    else:
+        load = F.col("degree") / _rows_per_salt(edges.sparkSession)
+        hot = _salts_for(degrees.select(F.xxhash64("id").alias("_hash"), load.alias("load")))
     for end in ends:
         side = table.toDF(*(end if name == "id" else f"{end}_{name}" for name in table.columns))
         edges = _salted_join(edges, Stored(side, table_rows), [end], how, hot)
@@ -119,18 +127,26 @@ def hot_keys(
 
     A value gets a salt for each ``rows_per_salt`` of its rows, by default a tenth of a task. The
     counts come from a sample, which steers only where rows go, never which rows come out.
-
-    The table can always be broadcast. If it has too many rows for that, only values are left out
-    that hold less than a quarter of a mean shuffle partition, and so need no salt.
     """
-    spark = rows.sparkSession
-    rows_per_salt = max(rows_per_salt or task_rows(spark) // 10, 2)
+    rows_per_salt = rows_per_salt or _rows_per_salt(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / rows_per_salt)
     hashes = F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("_hash")
     sampled = rows.sample(fraction, seed=0).select(hashes).groupBy("_hash")
-    loads = sampled.agg((F.count("*") / (fraction * rows_per_salt)).alias("load"))
-    hot = materialize(loads.where("load > 1"), load="coalesce(sum(load), 0)")
+    return _salts_for(sampled.agg((F.count("*") / (fraction * rows_per_salt)).alias("load")))
+
+
+def _rows_per_salt(spark: SparkSession) -> int:
+    return max(task_rows(spark) // 10, 2)
 
+
+def _salts_for(loads: DataFrame) -> Stored:
+    """The table of ``hot_keys``, from the ``load`` of each ``_hash`` in units of one salt's rows.
+
+    It can always be broadcast. If there are too many hot values for that, only such are left out as
+    hold less than a quarter of a mean shuffle partition, and so need no salt.
+    """
+    spark = loads.sparkSession
+    hot = materialize(loads.where("load > 1"), load="coalesce(sum(load), 0)")
     most_salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
     most_keys = max(broadcast_rows(spark), most_salts)
     least_load = hot.totals["load"] / most_keys if hot.rows > most_keys else 0
