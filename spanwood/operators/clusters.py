@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwood.functions.ladders import cluster_at, rungs_climbed
@@ -15,7 +15,7 @@ from spanwood.operators.components import label_ends, label_ids, lone_vertices,
 from spanwood.operators.edges import links, usable_edges
 from spanwood.operators.forest import LINK_ORDER, SpanningForest, spanning_forest
 from spanwood.plans.joins import lookup, sized
-from spanwood.plans.ordering import with_position, with_running_totals
+from spanwood.plans.ordering import SLICE_BITS, with_position
 from spanwood.plans.overlap import together
 from spanwood.plans.scratch import Stored, materialize
 
@@ -120,16 +120,28 @@ def merge_tree(forest: SpanningForest) -> Stored:
         *edges.columns, "fragments[height - 1] AS chain", "get(exits, height) AS chain_exit"
     )
     placed = materialize(placed.join(sized(gains, stored.rows), "rank")).df
-    chained = with_running_totals(placed, ("chain", "rank"), step="1", gained="count")
+    linked = _along_chains(placed)
+    derived = "cluster_size", "coalesce(successor, chain_exit) AS parent"
+    return materialize(linked.selectExpr(*edges.columns, *derived))
+
+
+def _along_chains(merges: DataFrame) -> DataFrame:
+    """Add the running total of ``count`` in each chain as ``cluster_size``, and the ``successor``.
 
-    # A chain is named by its first merge, the fragment's core.
-    starts = chained.df.where("rank = chain").selectExpr("chain", "gained - count AS before")
-    successors = chained.df.selectExpr("chain", "step - 1 AS step", "rank AS successor")
-    linked = lookup(chained.df, starts, "chain", chained.rows).join(
-        sized(successors, chained.rows), ["chain", "step"], "left"
+    A window holds one slice of a chain's ranks, and a second one links the slices.
+    """
+    sliced = merges.withColumn("slice", F.shiftright("rank", SLICE_BITS))
+    along = Window.partitionBy("chain").orderBy("slice")
+    slices = sliced.groupBy("chain", "slice").agg(
+        (F.sum(F.sum("count")).over(along) - F.sum("count")).alias("before"),
+        F.lead(F.min("rank")).over(along).alias("onward"),
+    )
+    within = Window.partitionBy("chain", "slice").orderBy("rank")
+    return sliced.join(slices, ["chain", "slice"]).select(
+        "*",
+        (F.sum("count").over(within) + F.col("before")).alias("cluster_size"),
+        F.coalesce(F.lead("rank").over(within), "onward").alias("successor"),
     )
-    derived = "gained - before AS cluster_size", "coalesce(successor, chain_exit) AS parent"
-    return materialize(linked.selectExpr(*edges.columns, *derived))
 
 
 def dendrogram(forest: SpanningForest) -> DataFrame:

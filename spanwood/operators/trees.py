@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from spanwood.operators.forest import SpanningForest
 from spanwood.plans.joins import bounded, lookup, sized
-from spanwood.plans.ordering import with_rank
+from spanwood.plans.ordering import SLICE_BITS, with_rank
 from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.scratch import Stored, materialize
 
-# A window holds at most 2^20 of a vertex's arcs or of a tour's steps; then these slices are linked.
-SLICE_BITS = 20
-
 
 def root_forest(forest: SpanningForest, neighbours_by_id: bool = False) -> Stored:
     """Root each tree of ``(lo, hi)`` edges at its least id.

@@ -22,6 +22,8 @@ Order = Sequence[str | Column]
 
 # monotonically_increasing_id keeps the row number in its low 33 bits and the partition above.
 ROW_BITS = 33
+# Unique numbers that differ only in their low 20 bits make a *slice*, which a window may hold.
+SLICE_BITS = 20
 
 
 def with_rank(

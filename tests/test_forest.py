@@ -73,6 +73,12 @@ def test_a_hub_is_rooted_across_many_slices(spark, odd_tables, monkeypatch):
         brute_force.check(query.__name__, query(spark, odd_tables), odd_tables)
 
 
+def test_a_chain_of_merges_runs_across_many_slices(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("spanwood.operators.clusters.SLICE_BITS", 3)
+    merges = clusters.single_linkage_dendrogram(spark, odd_tables)
+    brute_force.check("single_linkage_dendrogram", merges, odd_tables)
+
+
 def test_a_dense_graph_is_thinned_between_rounds(spark, settings):
     settings({limits.TASK_ROWS: 400})
     draw = random.Random(0)
