@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,11 +11,14 @@ from spanwood.plans import limits
 from spanwood.plans.latency import LOW_LATENCY
 from tests import made_up
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -86,3 +91,22 @@ def as_if_huge(settings):
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
         }
     )
+
+
+@pytest.fixture
+def side_by_side(request):
+    """A function that calls a check with the parameters of a test, and raises what it raises.
+
+    A query on small tables keeps about one core busy. So the first case of a test runs the check
+    for all its selected cases at once, and the others only fetch their outcomes.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        if OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[OUTCOME].result()
+
+    return run

@@ -153,6 +153,12 @@ def check(spark, query, tables):
         brute_force.check(query.__name__, result, tables)
 
 
+@pytest.fixture
+def checked(spark, side_by_side):
+    """A function that checks the test's ``query`` on a folder of tables."""
+    return lambda tables: side_by_side(lambda query: check(spark, query, tables))
+
+
 def test_every_query_has_a_check():
     assert {*STATED_IN_SQL, *STATED_IN_PYTHON} == set(QUERIES.values())
 
@@ -163,34 +169,34 @@ def test_every_query_is_documented():
 
 
 @each(QUERIES.values())
-def test_on_odd_rows(spark, odd_tables, query):
-    check(spark, query, odd_tables)
+def test_on_odd_rows(checked, odd_tables, query):
+    checked(odd_tables)
 
 
 @each(STATED_IN_SQL)
-def test_on_sample_tables(spark, sample_tables, query):
-    check(spark, query, sample_tables)
+def test_on_sample_tables(checked, sample_tables, query):
+    checked(sample_tables)
 
 
 @each(ON_LARGER_TABLES)
-def test_on_larger_tables(spark, larger_tables, query):
-    check(spark, query, larger_tables)
+def test_on_larger_tables(checked, larger_tables, query):
+    checked(larger_tables)
 
 
 @each(ON_LARGE_PLANS)
-def test_on_the_plans_for_large_inputs(spark, odd_tables, as_if_huge, query):
-    check(spark, query, odd_tables)
+def test_on_the_plans_for_large_inputs(checked, odd_tables, as_if_huge, query):
+    checked(odd_tables)
 
 
 @pytest.mark.exhaustive
 @each([query for query in QUERIES.values() if query not in ON_LARGE_PLANS])
-def test_all_others_on_the_plans_for_large_inputs(spark, odd_tables, as_if_huge, query):
-    check(spark, query, odd_tables)
+def test_all_others_on_the_plans_for_large_inputs(checked, odd_tables, as_if_huge, query):
+    checked(odd_tables)
 
 
 @each(QUERIES.values())
-def test_on_empty_tables(spark, empty_tables, query):
-    check(spark, query, empty_tables)
+def test_on_empty_tables(checked, empty_tables, query):
+    checked(empty_tables)
 
 
 def test_the_checks_notice_a_wrong_result(spark, odd_tables):
