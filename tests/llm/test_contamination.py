@@ -10,8 +10,7 @@ import pytest
 from spanwood.llm import phrase_index, queries
 from spanwood.llm.contamination import contamination, drop_contaminated
 from spanwood.llm.phrase_index import build_index, find_matches
-from spanwood.llm.words import ALPHANUMERIC
-from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, words_of, write_tables
+from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, write_tables
 from tests.support import assert_rows
 
 ITEMS = "item_id bigint, text string"
