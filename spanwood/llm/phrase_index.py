@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,8 @@ MATCHES = pa.schema(
     }
 )
 
-SEGMENT_BYTES = 32 << 20
+SEGMENT_BYTES = 8 << 20
+PORTIONS_PER_SEGMENT = 8
 CANDIDATES_AT_ONCE = 1 << 18
 # A posting is one number: the term above these bits, and the position in them.
 POSITION_BITS = 32
@@ -100,30 +103,42 @@ def find_matches(
 
 
 def _index_segments(batches: Batches) -> Batches:
-    parts = (rows[part] for rows in batches for part in text_portions(rows["text"], SEGMENT_BYTES))
-    for segment, docs in enumerate(parts, TaskContext.get().partitionId() << 32):
-        strings, sizes = [], []
-        for part in text_portions(docs["text"]):
-            words = Words.split(docs["text"][part], ALPHANUMERIC)
-            strings.append(words.strings())
-            sizes.append(np.diff(words.bounds))
-        tokens = pa.concat_arrays(strings).dictionary_encode()
+    for segment, parts in groupby(_numbered_portions(batches), itemgetter(0)):
+        doc_ids, sizes, strings = zip(*(_split(docs) for _, docs in parts))
+        tokens = pa.chunked_array(strings).dictionary_encode().combine_chunks()
+        del strings
         n_terms = len(tokens.dictionary)
         none = pa.nulls(n_terms, pa.list_(pa.int64()))
         lists = np.full(n_terms, segment), tokens.dictionary, _gaps(tokens.indices), none, none
-        listed = docs["doc_id"], np.concatenate(sizes)
-        directory = [pa.ListArray.from_arrays([0, len(docs)], values) for values in listed]
+        listed = map(pa.concat_arrays, (doc_ids, sizes))
+        directory = [pa.ListArray.from_arrays([0, len(values)], values) for values in listed]
         for columns in (lists, ([segment], [DIRECTORY], [b""], *directory)):
             yield pa.record_batch(list(columns), ["segment", "term", "gaps", "doc_ids", "sizes"])
 
 
+def _numbered_portions(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Small portions of a task's documents, each with the number of its segment."""
+    first, n_bytes = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for part in text_portions(batch["text"], SEGMENT_BYTES // PORTIONS_PER_SEGMENT):
+            yield first + n_bytes // SEGMENT_BYTES, batch[part]
+            n_bytes += batch[part].nbytes
+
+
+def _split(docs: pa.RecordBatch) -> tuple[pa.Array, pa.Array, pa.Array]:
+    words = Words.split(docs["text"], ALPHANUMERIC)
+    # The ids are copied, since a view would keep the whole batch with its texts in memory.
+    return pa.concat_arrays([docs["doc_id"]]), pa.array(np.diff(words.bounds)), words.strings()
+
+
 def _gaps(terms: pa.Array) -> pa.Array:
     """Per term number, its first position and the distances to the next, which compress well."""
-    postings = terms.to_numpy().astype(np.int64) << POSITION_BITS
-    postings += np.arange(len(postings), dtype=np.uint32)
+    bounds = bounds_of(np.bincount(terms.to_numpy()))
+    postings = np.left_shift(terms.to_numpy(), POSITION_BITS, dtype="<i8")
+    positions = postings.view("<u4")[::2]
+    positions[:] = np.arange(len(postings), dtype=np.uint32)
     postings.sort()
-    positions, bounds = postings.astype("<u4"), bounds_of(np.bincount(terms.to_numpy()))
-    gaps = np.diff(positions, prepend=positions[:1])
+    gaps = np.ediff1d(positions, to_begin=positions[:1])
     gaps[bounds[:-1]] = positions[bounds[:-1]]
     return to_binary(gaps, bounds)
 

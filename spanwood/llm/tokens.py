@@ -23,8 +23,7 @@ from spanwood.llm.words import NON_SPACE, bytes_in, text_portions
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-PORTION_BYTES = 4 << 20
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 24 << 20
 FRAGMENTS_PER_TEXT = 1024
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -98,7 +97,10 @@ class FragmentEncoder:
     def _recall(self, fragments: pa.Array) -> pa.Array:
         if self._fragments.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        places = np.array(pc.index_in(fragments, self._fragments).fill_null(-1))
+        # The lookup runs this way round so that its hash table is of the smaller side.
+        asked = pc.index_in(self._fragments, fragments)
+        places = np.full(len(fragments), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid())
         unknown = fragments.filter(places < 0)
         places[places < 0] = len(self._fragments) + np.arange(len(unknown))
         self._fragments = pa.concat_arrays([self._fragments, unknown])
@@ -142,7 +144,7 @@ def _cut_documents(definition: str, capacity: int, end_id: int, batches: Batches
     encode = None
     for batch in batches:
         encode = encode or encoder_for(Tokenizer.from_str(definition))
-        for part in text_portions(batch["text"], PORTION_BYTES):
+        for part in text_portions(batch["text"]):
             ids, bounds = encode(batch["text"][part].fill_null(""))
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             n_pieces = -(-totals // capacity)

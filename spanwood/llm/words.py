@@ -22,7 +22,13 @@ BYTES_PER_ROW = 32
 
 
 def text_portions(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[slice]:
-    """Slices of whole texts, so that the memory of a task does not depend on its batch size."""
+    """Slices of whole texts, so that the memory of a task does not depend on its batch size.
+
+    Freed memory is first handed back. Python workers are reused, and each of their allocators
+    would otherwise hold on to the most that any earlier task needed.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + BYTES_PER_ROW, max_bytes)
 
 
