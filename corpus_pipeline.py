@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.llm.contamination import drop_contaminated
+from spanwood.llm.jobs import corpus_job
 from spanwood.llm.language import keep_identified, train_language_model
 from spanwood.llm.near_duplicates import drop_near_duplicates
 from spanwood.llm.packing import pack_documents
 from spanwood.llm.personal_data import redacted
-from spanwood.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, tidy
+from spanwood.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS
 from spanwood.plans.scratch import keeping_only_result, materialize
 from spanwood.sources.tables import read_table
 
@@ -22,16 +23,16 @@ from spanwood.sources.tables import read_table
 MIN_LANGUAGE_SHARE = 0.4
 
 
-@tidy
+@corpus_job
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no language leads; null and letterless texts are among them.
 
-    Languages are learnt from the rows that have a ``lang``. If none has, no document stays.
+    Languages are learnt from the rows that have a ``lang``. If none has, only those texts go.
     """
     return keep_identified(docs, train_language_model(docs), MIN_LANGUAGE_SHARE)
 
 
-@tidy
+@corpus_job
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies and near copies: that with the least ``doc_id``.
 
@@ -40,7 +41,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs)
 
 
-@tidy
+@corpus_job
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words, or all, of an item of ``benchmark``.
 
@@ -49,6 +50,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@corpus_job
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as '<EMAIL>', and count ``n_chars`` anew.
 
@@ -59,7 +61,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     )
 
 
-@tidy
+@corpus_job
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and give each piece its ``ids`` and its place in a sequence.
 
@@ -78,7 +80,7 @@ STAGES = [
 ]
 
 
-@tidy
+@corpus_job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
