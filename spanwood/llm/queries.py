@@ -6,13 +6,11 @@ ids, are reduced to counts and digests that are easy to compare between runs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial, wraps
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.llm.contamination import WINDOW_WORDS, contamination
+from spanwood.llm.jobs import corpus_job
 from spanwood.llm.language import train_language_model
 from spanwood.llm.license_templates import BASE_PHRASES
 from spanwood.llm.licenses import scan_licenses
@@ -25,28 +23,19 @@ from spanwood.llm.sharding import SlotMap, with_footprint, with_places
 from spanwood.llm.tokens import token_pieces
 from spanwood.llm.toxicity import train_toxicity_model
 from spanwood.llm.words import ALPHANUMERIC
-from spanwood.plans.scratch import keeping_only_result, materialize, new_output_folder
+from spanwood.plans.scratch import materialize, new_output_folder
 from spanwood.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 
-def tidy(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Have a function leave no scratch table but those that its result reads."""
-
-    @wraps(function)
-    def run(*args, **kwargs) -> DataFrame:
-        return keeping_only_result(partial(function, *args, **kwargs))
-
-    return run
-
-
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+@corpus_job
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's main language and mixture, learnt from those that are not ``held_out``."""
     docs, held_out = read_table(spark, tables, "documents"), in_fold(3, 1)
@@ -78,13 +67,13 @@ def license_mentions(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-@tidy
+@corpus_job
 def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's component under links of 75% between sets of five-word shingles."""
     return duplicate_classes(read_table(spark, tables, "documents"))
 
 
-@tidy
+@corpus_job
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of which benchmark items."""
     index = build_index(read_table(spark, tables, "documents"))
@@ -129,6 +118,7 @@ FROM split LEFT JOIN hits USING (id) WHERE side = 'doc' GROUP BY id
 """
 
 
+@corpus_job
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's spans of personal data. The counts and the digest omit disguised ones."""
     docs = read_table(spark, tables, "documents")
@@ -142,7 +132,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-@tidy
+@corpus_job
 def document_shards(
     spark: SparkSession, tables: str, n_shards: int = 24, maps: str | None = None
 ) -> DataFrame:
@@ -167,13 +157,14 @@ def document_shards(
     )
 
 
-@tidy
+@corpus_job
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 others of largest inner product."""
     vectors = read_table(spark, tables, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+@corpus_job
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's toxicity, learnt from the labels of those that are not ``held_out``."""
     docs, held_out = read_table(spark, tables, "documents"), in_fold(5, 0)
@@ -182,7 +173,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
 
 
-@tidy
+@corpus_job
 def packed_pieces(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum of its ids."""
     docs = read_table(spark, tables, "documents")
