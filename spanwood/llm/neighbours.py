@@ -12,6 +12,7 @@ not gather in one task. Hashes see only directions, so a shard holds vectors of
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -71,16 +72,22 @@ class PrefixForest:
         """The rows that share with ``keys`` the longest prefix which gives ``wanted`` rows."""
         at = np.searchsorted(self._keys, keys)
         beside = self._keys.take([at - 1, at], mode="clip")
+        heights = range(int((beside ^ keys).min()).bit_length(), HASH_BITS)
+        # Skip the heights at which the rows are too few even when counted once per tree.
+        skipped = bisect_left(heights, wanted, key=lambda up: self._below(keys, up)[1].sum())
         found = np.zeros(self._n_points, bool)
-        for ignored in range(int((beside ^ keys).min()).bit_length(), HASH_BITS):
-            prefixes = keys >> ignored << ignored
-            first, last = np.searchsorted(self._keys, [prefixes, prefixes + (1 << ignored)])
-            if wanted <= min((last - first).sum(), self._n_points):
-                found[self._rows[ranges(first, last - first)]] = True
-                if np.count_nonzero(found) >= wanted:
-                    return np.flatnonzero(found)
+        for height in heights[skipped:] if wanted < self._n_points else ():
+            found[self._rows[ranges(*self._below(keys, height))]] = True
+            if np.count_nonzero(found) >= wanted:
+                return np.flatnonzero(found)
         return np.arange(self._n_points)
 
+    def _below(self, keys: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per tree, start and length of the run that differs only in the last ``height`` bits."""
+        prefixes = keys >> height << height
+        first, last = np.searchsorted(self._keys, prefixes[:, None] + [0, 1 << height]).T
+        return first, last - first
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()
@@ -152,20 +159,29 @@ def _search(cell: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
     if len(shard) and len(block):
         (ids, points), (query_ids, probes) = _points(shard.sort_by("vec_id")), _points(block)
         forest = PrefixForest(points, settings.trees, settings.seed)
+        rough_points = _rough(points)
         for query_id, probe, keys in zip(query_ids, probes, forest.keys_of(probes)):
             rows = forest.candidates(keys, max(settings.candidates, k + 1))
             rows = rows[ids[rows] != query_id]
+            rows = rows[_may_be_among_best(rough_points.take(rows, axis=0), _rough(probe), k)]
             # Unlike a matrix product, this rounds every row alike, so equal vectors tie exactly.
-            scores = np.einsum("ij,j->i", points.take(rows, axis=0), probe)
-            best = _first_largest(scores, k)
+            scores = np.einsum("ij,j->i", points[rows], probe)
+            best = np.argsort(-scores, kind="stable")[:k]
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _first_largest(scores: np.ndarray, k: int) -> np.ndarray:
+def _rough(points: np.ndarray) -> np.ndarray:
+    """The points in single precision, all scaled alike so that the longest has norm 1."""
+    points = points / abs(points).max()
+    return (points / np.linalg.norm(points, axis=-1).max()).astype(np.float32)
+
+
+def _may_be_among_best(points: np.ndarray, probe: np.ndarray, k: int) -> np.ndarray:
+    """Marks the rough scores that are within their rounding error of the ``k``-th best."""
+    scores = points @ probe
     least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-    contenders = np.flatnonzero(scores >= least)
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
+    return scores >= least - 2 * (len(probe) + 2) * np.finfo(np.float32).eps
 
 
 def _points(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
