@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from spanwood.llm.arrays import bounds_of, mix, owners_of, ranges, run_bounds
+from spanwood.llm.arrays import bounds_of, mix, owners_of, portions, ranges, run_bounds
 from spanwood.llm.words import ALPHANUMERIC, Words
 
 BUCKETS = 1 << 19
@@ -26,6 +26,7 @@ WIDTHS = (1, 2, 3)
 WINDOW = max(WIDTHS)
 FILTERS_PER_WIDTH = 16
 WINDOWS_AT_ONCE = 4096
+WORDS_COUNTED_AT_ONCE = 1 << 18
 
 BATCH_TEXTS = 32
 LEARNING_RATE = 0.1
@@ -63,6 +64,11 @@ class Encoded:
         lengths = np.diff(self.bounds)[texts]
         return Encoded(self.buckets[ranges(self.bounds[texts], lengths)], bounds_of(lengths))
 
+    def pair_buckets(self) -> np.ndarray:
+        """Per word, a bucket for it together with the next."""
+        words = self.buckets[:, 0].astype(np.uint64)
+        return (mix(words * BUCKETS + np.roll(words, -1)) % BUCKETS).astype(np.int32)
+
 
 @dataclass(frozen=True)
 class ConvolutionalNet:
@@ -162,20 +168,33 @@ def _initial_net(
 
 def _salience(texts: Encoded, labels: np.ndarray) -> np.ndarray:
     """Per bucket, its own association with label 1, and what it gains from neighbouring words."""
-    alone, words = _association(texts, labels), texts.buckets[:, 0].astype(np.int64)
-    following = np.roll(words, -1)
-    pairs = (mix((words * BUCKETS + following).view(np.uint64)) % BUCKETS).astype(np.int32)
-    together = _association(Encoded(pairs[:, None], texts.bounds), labels)[pairs]
-    gains = np.maximum(together - np.maximum(alone[words], alone[following]), 0)
-    gained = sum(np.bincount(side, gains, BUCKETS) for side in (words, following))
-    return alone + gained / (np.bincount(words, minlength=BUCKETS) + NEUTRAL_TEXTS)
-
-
-def _association(texts: Encoded, labels: np.ndarray) -> np.ndarray:
-    """Per bucket, a cautious log-ratio of how many texts hold it under either label, or 0."""
-    held = np.sort(owners_of(texts.bounds)[:, None] * BUCKETS + texts.buckets, axis=None)
+    cuts = portions(np.diff(texts.bounds), WORDS_COUNTED_AT_ONCE)
+    parts = [np.arange(cut.start, cut.stop) for cut in cuts]
+    counts = np.zeros((2, 2, BUCKETS))
+    for rows in parts:
+        part = texts.take(rows)
+        for total, buckets in zip(counts, (part.buckets, part.pair_buckets()[:, None])):
+            total += _texts_holding(buckets, part.bounds, labels[rows])
+    alone, together = map(_association, counts)
+
+    gained, seen = np.zeros(BUCKETS), np.full(BUCKETS, NEUTRAL_TEXTS)
+    for part in map(texts.take, parts):
+        sides = part.buckets[:, 0], np.roll(part.buckets[:, 0], -1)
+        gains = together[part.pair_buckets()] - np.maximum(*(alone[side] for side in sides))
+        gained += sum(np.bincount(side, gains.clip(min=0), BUCKETS) for side in sides)
+        seen += np.bincount(sides[0], minlength=BUCKETS)
+    return alone + gained / seen
+
+
+def _texts_holding(buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per label and bucket, the number of texts that hold it."""
+    held = np.sort(owners_of(bounds)[:, None] * BUCKETS + buckets, axis=None)
     text, bucket = np.divmod(held[run_bounds(held)[:-1]], BUCKETS)
-    counts = np.array([np.bincount(bucket[labels[text] == y], minlength=BUCKETS) for y in (0, 1)])
+    return np.bincount(labels[text] * BUCKETS + bucket, minlength=2 * BUCKETS).reshape(2, -1)
+
+
+def _association(counts: np.ndarray) -> np.ndarray:
+    """Per bucket, a cautious log-ratio of its counts under the two labels, or 0."""
     prior = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     under_0, under_1 = np.log(counts / prior + NEUTRAL_TEXTS)
     return np.maximum(under_1 - under_0 - LEAST_LOG_RATIO, 0)
