@@ -6,10 +6,13 @@ Texts are named by a 64-bit ``digest``, so any number of copies are one text. Th
    blocks left than a similar one would share has no partner. That settles most texts.
 2. The others keep only their rarest blocks, just enough that two similar texts still share one. So
    boilerplate brings texts together only if they consist of little else.
-3. Each block names a *group*, after the most typical text that has it, and a text is sent to the
+3. Each block names a *group*, after the least odd text that has it, and a text is sent to the
    groups of its blocks. Near copies thus meet a few times rather than once per block.
 4. A group is cut into *slices* that fit a task, where pairs are filtered by Hamming distance and
    verified. Pairs are never listed or shuffled.
+5. Every slice also holds its group's most typical text, the *anchor*. Texts that reach it need not
+   meet each other. The rest, the *strays*, repeat steps 2 to 4 with what sets each text apart from
+   the anchor. What the whole group has in common has then cancelled out.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spanwood.llm.arrays import Batches, run_bounds
 from spanwood.llm.shared_keys import PACKED_SCHEMA, bucket_count, pack_postings, shared_postings
 from spanwood.llm.sketches import BlockKeys, ShingleSets, Similarity
-from spanwood.llm.tiles import LINKS, Tile
+from spanwood.llm.tiles import AROUND_ANCHOR, LINKS, Tile
 from spanwood.llm.words import text_portions
 from spanwood.plans.joins import lookup
 from spanwood.plans.overlap import together
@@ -56,8 +59,7 @@ class SimilarityJoin:
         self, docs: DataFrame, similarity: Similarity, slice_shingles: int = SLICE_SHINGLES
     ):
         self._similarity = similarity
-        weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
-        self._n_slices = F.ceil(F.sum(weight) / slice_shingles)
+        self._slice_shingles = slice_shingles
         rows = docs.select(F.col("doc_id").cast("bigint"), text_digest(), "text")
         profiles = rows.mapInArrow(partial(_profile, similarity), PROFILE_SCHEMA)
         self.profiles = materialize(profiles, n_shingles="coalesce(sum(n_shingles), 0)")
@@ -70,27 +72,27 @@ class SimilarityJoin:
         self._members = lookup(members.df, self._groups.df, "group", self._groups.rows)
 
     def spanning_links(self) -> DataFrame:
-        """Enough verified links ``(digest, partner, jaccard)`` to connect all that links connect.
-
-        Each slice is first searched together with its group's most typical text, the *anchor*. Only
-        the texts that do not reach the anchor then have to meet the other slices.
-        """
-        members = self._members.withColumn("probes", F.expr("digest = anchor"))
-        slices = F.when(F.col("probes"), _all_of("n_slices")).otherwise(_one_of("n_slices"))
-        tiles = members.select("*", F.explode(slices).alias("slice"), F.lit(0).alias("strip"))
-        within = materialize(self._search(tiles, lambda tile: tile.spanning_links(across=False)))
-        links = within.df
-        if self._groups.totals["n_cut"]:
-            apart = within.df.where("NOT anchored").select("group", "digest")
-            strays = self._members.where("n_slices > 1").join(apart, apart.columns, "left_semi")
-            tiles = self._against_all_slices(materialize(strays).df)
-            links = links.union(self._search(tiles, lambda tile: tile.spanning_links(across=True)))
-        return links.where("digest != partner").select("digest", "partner", "jaccard")
+        """Enough verified links ``(digest, partner, jaccard)`` to connect all that any links do."""
+        columns = "group", "n_slices", "digest", "keys", "probes", F.lit(0).alias("strip")
+        anchors = self._groups.df.selectExpr(
+            "*", "anchor AS digest", "array() AS keys", "true AS probes"
+        )
+        members = self._members.where("digest != anchor")
+        tiles = members.select(*columns, F.explode(_one_of("n_slices")).alias("slice")).union(
+            anchors.select(*columns, F.explode(_all_of("n_slices")))
+        )
+        found = self._search(tiles, Tile.around_anchor, AROUND_ANCHOR)
+        found = materialize(found, has_strays="any(as_stray > 0)")
+        links = found.df.select(LINKS.names)
+        if found.totals["has_strays"]:
+            tiles = self._tiles_across(_group_members(_residual_sketches(found.df)).df)
+            links = links.union(self._search(tiles, Tile.spanning_links, LINKS))
+        return links.where("digest != partner")
 
     def all_links(self) -> DataFrame:
-        """Every link between two different texts, once. Their number can be quadratic."""
-        links = self._search(self._against_all_slices(self._members), Tile.all_links)
-        return links.select("digest", "partner", "jaccard").distinct()
+        """Every link between two different texts, once. The work is quadratic in a group's size."""
+        sides = self._members.withColumn("probes", F.explode(F.lit([True, False]))).drop("n_slices")
+        return self._search(self._tiles_across(sides), Tile.all_links, LINKS).distinct()
 
     def _viable_sketches(self, texts: DataFrame) -> Stored:
         """The sketches that share enough blocks to have a partner, with those as ``keys``."""
@@ -102,59 +104,104 @@ class SimilarityJoin:
         shared = shared_postings(packed).groupBy("owner").agg(F.collect_set("key").alias("keys"))
         sketches = self.profiles.df.select("digest", "n_shingles", F.inline("sketches")).distinct()
         viable = shared.join(sketches, "owner").where("size(keys) >= needed")
-        # The more of its blocks a text shares, the more typical it is. The digest settles ties.
-        oddness = "shiftleft((n_keys - size(keys)) * 1024 DIV n_keys, 52) + (owner >>> 12)"
-        return materialize(viable.withColumn("oddness", F.expr(oddness)))
+        oddness = _oddness("(n_keys - size(keys)) * 1024 DIV n_keys")
+        return materialize(viable.selectExpr("*", oddness, "false AS probes"))
 
     def _size_groups(self, members: Stored) -> Stored:
+        """Each ``group`` of several texts, with its ``n_slices`` and its ``anchor``.
+
+        A crowd of texts forms many overlapping groups. To give them all one anchor, a group of
+        several slices takes that of the largest group which its own most typical text is in.
+        """
         groups = members.df.groupBy("group").agg(
             F.count("*").alias("n_members"),
-            self._n_slices.alias("n_slices"),
-            F.min_by("digest", "oddness").alias("anchor"),
+            self._slices_for("true").alias("n_slices"),
+            F.max_by("digest", "typicality").alias("anchor"),
         )
-        return materialize(groups.where("n_members > 1"), n_cut="count_if(n_slices > 1)")
-
-    def _against_all_slices(self, probing: DataFrame) -> DataFrame:
-        """Tiles that pair each *strip*, a slice of the probing members, with each slice of all."""
-        strips = materialize(probing.groupBy("group").agg(self._n_slices.alias("n_strips")))
-
-        def dealt(members: DataFrame, probes: bool) -> DataFrame:
-            to_slices, to_strips = (_all_of, _one_of) if probes else (_one_of, _all_of)
-            counted = lookup(members, strips.df, "group", strips.rows)
-            sliced = counted.withColumn("slice", F.explode(to_slices("n_slices")))
-            tiled = sliced.withColumn("strip", F.explode(to_strips("n_strips")))
-            return tiled.withColumn("probes", F.lit(probes))
-
-        return dealt(probing, probes=True).unionByName(dealt(self._members, probes=False))
-
-    def _search(self, tiles: DataFrame, search: Callable[[Tile], pa.Table]) -> DataFrame:
+        groups = materialize(groups.where("n_members > 1"), n_cut="count_if(n_slices > 1)")
+        cut, n_cut = groups.df.where("n_slices > 1"), groups.totals["n_cut"]
+        homes = lookup(members.df, cut, "group", n_cut).groupBy(F.col("digest").alias("anchor"))
+        homes = homes.agg(F.expr("max(struct(n_members, anchor)).anchor AS home"))
+        adopted = cut.join(homes, "anchor").select("group", "n_members", "n_slices", "home")
+        return materialize(groups.df.where("n_slices = 1").union(adopted)) if n_cut else groups
+
+    def _tiles_across(self, members: DataFrame) -> DataFrame:
+        """Per group, tiles that pair each *strip* of probing members with each slice of others."""
+        groups = members.groupBy("group").agg(
+            self._slices_for("probes").alias("n_strips"),
+            self._slices_for("NOT probes").alias("n_slices"),
+            F.expr("min(digest) != max(digest) AS several"),
+        )
+        groups = materialize(groups.where("n_strips > 0 AND n_slices > 0 AND several"))
+        tiles = lookup(members, groups.df, "group", groups.rows)
+        for name, to_all in (("slice", F.col("probes")), ("strip", ~F.col("probes"))):
+            targets = F.when(to_all, _all_of(f"n_{name}s")).otherwise(_one_of(f"n_{name}s"))
+            tiles = tiles.withColumn(name, F.explode(targets))
+        return tiles
+
+    def _slices_for(self, condition: str) -> Column:
+        weight = f"sum(greatest(n_shingles, {LEAST_WEIGHT})) FILTER (WHERE {condition})"
+        return F.ceil(F.expr(weight) / self._slice_shingles)
+
+    def _search(
+        self, tiles: DataFrame, search: Callable[[Tile], pa.Table], schema: pa.Schema
+    ) -> DataFrame:
         similarity = self._similarity
-        rows = tiles.select("group", "slice", "strip", "probes", "digest", "keys")
-        grouped = rows.join(self._texts.df, "digest").groupBy("group", "slice", "strip")
-        return grouped.applyInArrow(lambda t: search(Tile(t, similarity)), from_arrow_schema(LINKS))
+        rows = tiles.select("group", "slice", "strip", "n_slices", "probes", "digest", "keys")
+        return rows.join(self._texts.df, "digest").groupBy("group", "slice", "strip").applyInArrow(
+            lambda tile: search(Tile(tile, similarity)), from_arrow_schema(schema)
+        )
 
 
-def _group_members(viable: Stored) -> Stored:
-    """Per text and ``group``, those of the text's rarest ``keys`` that name the group.
+def _group_members(sketches: Stored) -> Stored:
+    """Per sketch and ``group``, those of the sketch's rarest ``keys`` that name the group.
 
     Two similar texts share at least ``needed`` keys, so the rarest of these is followed by
-    ``needed - 1`` others in both. That many of a text's commonest keys can be left out.
+    ``needed - 1`` others in both. That many of a text's commonest keys can be left out. Its
+    ``typicality`` says how many texts hold one of its keys on average.
     """
-    postings = viable.df.select("owner", "oddness", F.explode("keys").alias("key"))
-    counts = postings.groupBy("key").agg(F.count("*").alias("n"), F.min("oddness").alias("group"))
-    counts = materialize(counts.where("n > 1"))
+    postings = sketches.df.select("owner", "oddness", F.explode("keys").alias("key"))
+    counts = postings.groupBy("key").agg(
+        F.expr("count(*) AS n"), F.expr("min(oddness) AS group"), F.expr("max(oddness) AS oddest")
+    )
+    counts = materialize(counts.where("group != oddest").drop("oddest"))
     rated = lookup(postings.drop("oddness"), counts.df, "key", counts.rows)
     by_rarity = F.sort_array(F.collect_list(F.struct("n", "key", "group"))).alias("rated")
-    lists = rated.groupBy("owner").agg(by_rarity).join(viable.df.drop("keys"), "owner")
-    text = "owner", "digest", "n_shingles", "oddness"
-    n_kept = "greatest(size(rated) - needed + 1, 0)"
-    rarest = lists.selectExpr(*text, f"inline(slice(rated, 1, {n_kept}))")
-    members = materialize(rarest.groupBy(*text, "group").agg(F.collect_list("key").alias("keys")))
+    lists = rated.groupBy("owner").agg(by_rarity).join(sketches.df.drop("keys"), "owner")
+    sketch = "owner", "digest", "n_shingles", "probes"
+    rarest = lists.selectExpr(
+        *sketch,
+        "aggregate(rated.n, 0L, (total, n) -> total + n) / n_shingles AS typicality",
+        "slice(rated, 1, greatest(size(rated) - needed + 1, 0)) AS rarest",
+    ).selectExpr(*sketch, "typicality", "inline(rarest)")
+    gathered = F.collect_list("key").alias("keys"), F.max("typicality").alias("typicality")
+    members = materialize(rarest.groupBy(*sketch, "group").agg(*gathered))
     counts.discard()
-    viable.discard()
+    sketches.discard()
     return members
 
 
+def _residual_sketches(found: DataFrame) -> Stored:
+    """The residuals as sketches: one of every text as a partner, and a probing one of a stray."""
+    roles = found.selectExpr("*", "stack(2, false, as_partner, true, as_stray) AS (probes, needed)")
+    sketches = roles.where("needed BETWEEN 1 AND size(residual)").selectExpr(
+        "xxhash64(anchor, digest, probes) AS owner",
+        "digest",
+        "n_shingles",
+        "probes",
+        "needed",
+        "residual AS keys",
+        "size(residual) AS n_keys",
+        _oddness("size(residual)"),
+    )
+    return materialize(sketches.dropDuplicates(["owner"]))
+
+
+def _oddness(measure: str) -> str:
+    """A number that rises with ``measure`` up to 1,024, and differs from text to text."""
+    return f"shiftleft(least({measure}, 1024L), 52) + (digest >>> 12) AS oddness"
+
+
 def _fetch(texts: DataFrame, members: Stored) -> Stored:
     """The ``text`` of each member's digest, once."""
     wanted = members.df.select("digest").distinct()

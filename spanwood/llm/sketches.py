@@ -45,6 +45,17 @@ class Similarity:
         """Sets of these sizes link exactly if their symmetric difference is no greater."""
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 
+    def residual_overlaps(self, n_residual: int, size: int, anchor_size: int) -> tuple[int, int]:
+        """The least that a text's *residual*, its difference from an anchor, shares with another's.
+
+        Two texts differ as much as their residuals do. So one that is too far from the anchor can
+        link only with a text whose residual cancels enough of its own. The first number holds if
+        this text is that partner. The second holds if it is the far one, and is positive just then.
+        """
+        scaled, spare = n_residual * (100 + self.percent), 100 - self.percent
+        as_partner = (scaled + spare * (anchor_size - size)) // (200 + 2 * self.percent) + 1
+        return as_partner, -((spare * (size + anchor_size) - scaled) // 200)
+
 
 @dataclass(frozen=True)
 class BlockKeys:
@@ -86,10 +97,12 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def __getitem__(self, at: int) -> np.ndarray:
+        return self.hashes[self.bounds[at] : self.bounds[at + 1]]
+
     def n_shared(self, one: int, other: int) -> int:
         """The size of the intersection of two sets."""
-        both = [self.hashes[self.bounds[at] : self.bounds[at + 1]] for at in (one, other)]
-        merged = np.sort(np.concatenate(both), kind="stable")
+        merged = np.sort(np.concatenate([self[one], self[other]]), kind="stable")
         return np.count_nonzero(merged[1:] == merged[:-1])
 
     def narrow_sketches(self) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,23 +11,25 @@ import pyarrow.compute as pc
 from spanwood.llm.arrays import bounds_of, contiguous, owners_of, ranges
 from spanwood.llm.sketches import ShingleSets, Similarity
 
-LINKS = pa.schema(
-    {
-        "group": pa.int64(),
-        "digest": pa.int64(),
-        "partner": pa.int64(),
-        "jaccard": pa.float64(),
-        "anchored": pa.bool_(),
-    }
+LINKS = pa.schema({"digest": pa.int64(), "partner": pa.int64(), "jaccard": pa.float64()})
+AROUND_ANCHOR = pa.schema(
+    [
+        *LINKS,
+        *((name, pa.int64()) for name in ("anchor", "n_shingles", "as_partner", "as_stray")),
+        ("residual", pa.list_(pa.int64())),
+    ]
 )
 
 
 class Tile:
-    """Rows ``(group, digest, text, keys, probes)``. Only texts that share a key are compared."""
+    """Rows ``(digest, text, keys, probes, n_slices)``.
+
+    A text is compared only with those that share a key with it, or with all if it has no keys.
+    """
 
     def __init__(self, rows: pa.Table, similarity: Similarity):
         self._similarity = similarity
-        self._group = rows["group"][0].as_py()
+        self._is_whole_group = rows["n_slices"][0].as_py() == 1
         self._digests = rows["digest"].to_numpy()
         self._probes = rows["probes"].to_numpy()
         self._sets = ShingleSets.of(contiguous(rows["text"]), similarity.words)
@@ -40,17 +42,43 @@ class Tile:
         self._n_holders = np.bincount(self._keys)
         self._holder_bounds = bounds_of(self._n_holders)
 
-    def spanning_links(self, across: bool) -> pa.Table:
-        """Every text with the ``partner`` through which a flood of links reached it, if any.
+    def around_anchor(self) -> pa.Table:
+        """Links that span the tile, whose probing text is its group's anchor.
+
+        Unless the tile is the whole group, each text also gets its ``residual`` against the anchor,
+        and how much of it must be shared ``as_partner`` or, if it did not reach the anchor,
+        ``as_stray``.
+        """
+        anchor, rows = self._probes.argmax(), []
+        for text, partner, jaccard, anchored in self._floods(across=False):
+            row = dict(zip(LINKS.names, (self._digests[text], self._digests[partner], jaccard)))
+            if not self._is_whole_group:
+                row |= self._residual(text, anchor, anchored)
+            rows.append(row)
+        return pa.Table.from_pylist(rows, AROUND_ANCHOR)
+
+    def spanning_links(self) -> pa.Table:
+        """Enough links between probing texts and the others to connect all that such links do."""
+        return self._table(link for *link, _ in self._floods(across=True))
+
+    def all_links(self) -> pa.Table:
+        """Every link from a probing text to another one with a greater digest."""
+        return self._table(
+            (text, *link)
+            for text in np.flatnonzero(self._probes)
+            for link in self._links(text, ~self._probes & (self._digests > self._digests[text]))
+        )
+
+    def _floods(self, across: bool) -> Iterator[tuple[int, int, float, bool]]:
+        """Each text, the one it was reached from or itself, their index, and if the origin probes.
 
-        Floods start from the probing texts, and then from the others; ``anchored`` marks those of
-        the first kind. A text that is reached is not compared again, so a crowd of near copies
-        takes linear time. With ``across``, only a probing text and another one are compared.
+        Floods start from the probing texts, and then from the others. A text that is reached is not
+        compared again, so a crowd of near copies takes linear time. With ``across``, only a probing
+        text and another one are compared.
         """
-        waiting, found = np.ones(len(self._digests), bool), []
+        waiting = np.ones(len(self._digests), bool)
         for origin in np.argsort(~self._probes, kind="stable"):
-            anchored = self._probes[origin]
-            if not waiting[origin] or (across and not anchored):
+            if not waiting[origin] or (across and not self._probes[origin]):
                 continue
             waiting[origin] = False
             flood = [(origin, origin, 1.0)]
@@ -59,22 +87,13 @@ class Tile:
                 for reached, jaccard in self._links(text, eligible):
                     waiting[reached] = False
                     flood.append((reached, text, jaccard))
-            found += ((*link, anchored) for link in flood)
-        return self._table(found)
-
-    def all_links(self) -> pa.Table:
-        """Every link from a probing text to another one with a greater digest."""
-        found = []
-        for text in np.flatnonzero(self._probes):
-            eligible = ~self._probes & (self._digests > self._digests[text])
-            found += ((text, *link, True) for link in self._links(text, eligible))
-        return self._table(found)
+            yield from ((*link, self._probes[origin]) for link in flood)
 
     def _links(self, text: int, eligible: np.ndarray) -> Iterator[tuple[int, float]]:
         if not eligible.any():
             return
         keys = self._keys[self._key_bounds[text] : self._key_bounds[text + 1]]
-        shares_key = np.zeros(len(eligible), bool)
+        shares_key = np.full(len(eligible), not len(keys))
         shares_key[self._holders[ranges(self._holder_bounds[keys], self._n_holders[keys])]] = True
         others = np.flatnonzero(shares_key & eligible)
 
@@ -86,9 +105,18 @@ class Tile:
             if 100 * n_shared >= self._similarity.percent * n_either:
                 yield other, n_shared / n_either
 
-    def _table(self, links: list[tuple]) -> pa.Table:
-        rows = [
-            (self._group, self._digests[text], self._digests[partner], jaccard, anchored)
-            for text, partner, jaccard, anchored in links
-        ]
+    def _residual(self, text: int, anchor: int, anchored: bool) -> dict:
+        residual = np.setxor1d(self._sets[text], self._sets[anchor], assume_unique=True)
+        overlaps = self._similarity.residual_overlaps(len(residual), *self._sizes[[text, anchor]])
+        return {
+            "anchor": self._digests[anchor],
+            "n_shingles": self._sizes[text],
+            "as_partner": overlaps[0],
+            "as_stray": None if anchored else overlaps[1],
+            # Residuals against different anchors must not match.
+            "residual": residual.view(np.int64) ^ self._digests[anchor],
+        }
+
+    def _table(self, links: Iterable[tuple]) -> pa.Table:
+        rows = [(self._digests[x], self._digests[y], jaccard) for x, y, jaccard in links if x != y]
         return pa.table(list(zip(*rows)), schema=LINKS) if rows else LINKS.empty_table()

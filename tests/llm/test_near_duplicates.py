@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spanwood.llm import queries, similarity_join
+from spanwood.llm import queries
 from spanwood.llm.near_duplicates import drop_near_duplicates, duplicate_classes, similar_pairs
 from spanwood.llm.shared_keys import pack_postings, shared_postings
+from spanwood.llm.similarity_join import SLICE_SHINGLES, SimilarityJoin
 from spanwood.llm.sketches import ShingleSets, Similarity
 from spanwood.llm.words import NON_SPACE
 from tests.brute_force.basics import Sets
@@ -77,6 +78,23 @@ def test_sketches_never_rule_out_a_linked_pair(similarity):
         assert len(keys & other_keys) >= max(needed, also_needed)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 50)])
+def test_residuals_never_rule_out_a_link_of_a_text_far_from_the_anchor(similarity):
+    texts = awkward_texts(seed=0)
+    sets = {id_: shingles(text, similarity.words) for id_, text in texts.items()}
+    links = [pair for x, y, _ in links_of(texts, similarity) for pair in ((x, y), (y, x))]
+    for anchor in list(sets.values())[-135::9]:
+        residuals = {id_: own ^ anchor for id_, own in sets.items()}
+        for x, y in links:
+            (_, as_stray), (as_partner, _) = (
+                similarity.residual_overlaps(len(residuals[id_]), len(sets[id_]), len(anchor))
+                for id_ in (x, y)
+            )
+            is_far = 100 * len(sets[x] & anchor) < similarity.percent * len(sets[x] | anchor)
+            assert is_far == (as_stray > 0)
+            assert not is_far or len(residuals[x] & residuals[y]) >= max(as_stray, as_partner)
+
+
 def test_only_shared_keys_stay_and_a_key_of_all_owners_is_spread(spark):
     owners, everywhere, twice = np.arange(1000), 7 << 32, 5
     keys = np.append((owners << 32) + 1000 + owners, np.full(1000, everywhere)).astype(np.uint64)
@@ -97,7 +115,7 @@ def test_components_of_the_sample_documents(spark, larger_tables):
     assert_rows(queries.near_duplicate_components(spark, larger_tables), expected)
 
 
-@pytest.mark.parametrize("slice_shingles", [1500, similarity_join.SLICE_SHINGLES])
+@pytest.mark.parametrize("slice_shingles", [1500, SLICE_SHINGLES])
 def test_components_do_not_depend_on_how_groups_are_cut(spark, slice_shingles):
     texts = awkward_texts(seed=1)
     found = duplicate_classes(documents(spark, texts.items()), slice_shingles=slice_shingles)
@@ -110,6 +128,30 @@ def test_components_without_broadcasts_and_with_a_third_of_the_rows_alike(spark,
     assert_rows(found, classes_of(texts))
 
 
+@pytest.mark.parametrize("kind", ["one long passage", "a crowd with outliers"])
+def test_the_slices_of_a_large_unlinked_group_do_not_all_meet(spark, monkeypatch, kind):
+    draw, tile_rows, search = random.Random(5), [], SimilarityJoin._search
+    common = prose(draw, 150).split()
+
+    def variant() -> str:
+        if kind == "one long passage":
+            return " ".join([*common, prose(draw, draw.randrange(40, 70))])
+        changed = draw.sample(range(150), draw.randrange(9))
+        return " ".join(str(draw.random()) if at in changed else w for at, w in enumerate(common))
+
+    def counting(join, tiles, *rest):
+        tile_rows.append(tiles.count())
+        return search(join, tiles, *rest)
+
+    monkeypatch.setattr(SimilarityJoin, "_search", counting)
+    texts = [variant() for _ in range(1000)]
+    texts = dict(enumerate(texts + [f"{text} more" for text in texts[:5]]))
+    found = duplicate_classes(documents(spark, texts.items()), slice_shingles=5000)
+    assert_rows(found, classes_of(texts))
+    # Sending every stray to each of the up to 100 slices of its groups takes over 400,000 rows.
+    assert sum(tile_rows) < 60_000
+
+
 def test_every_pair_of_different_texts_is_listed_once(spark):
     texts, similarity = awkward_texts(seed=3), Similarity(words=3, percent=60)
     firsts = {text: id_ for id_, text in sorted(texts.items(), reverse=True)}
