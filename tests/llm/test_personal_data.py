@@ -6,11 +6,13 @@ import hashlib
 import re
 import time
 
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spanwood.llm import queries
+from spanwood.llm.deobfuscation import SIGN_OF_DISGUISE, deobfuscate
 from spanwood.llm.personal_data import find_spans, redacted
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, write_tables
 from tests.support import assert_rows
@@ -22,6 +24,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"@.-+ _(é0", "a", "b.c", "255", "256", "1.2.", "4111", "1111 1111", "+1 555", "１"]
+DISGUISES = [*" .,-@x7é", " at ", " DOT ", "(at)", "[.]", "one ", "FÜNF ", "ſıx ", "plus ", "．"]
 
 DISGUISED = {
     "write to jo [at] example [dot] com today": "write to <EMAIL> today",
@@ -79,6 +82,13 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
     assert [span[:3] for span in find_spans(text) if not span.disguised] == plain_spans(text)
 
 
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.sampled_from(DISGUISES), max_size=8).map("".join))
+def test_the_quick_screen_passes_every_text_that_a_transducer_edits(text):
+    if deobfuscate(text).text != text:
+        assert pc.match_substring_regex(text, SIGN_OF_DISGUISE).as_py()
+
+
 def test_spans_of_the_sample_documents(spark, larger_tables):
     assert_plain_columns(spark, larger_tables)
 
