@@ -42,6 +42,8 @@ PORTION_BYTES = 2 << 20
 # A slice weighs about this many shingles, and a text at least so many: at most 1,000 texts.
 SLICE_SHINGLES = 500_000
 LEAST_WEIGHT = 500
+# Slices around an anchor do not meet each other, so smaller ones cost nothing and spread better.
+TEXTS_PER_ANCHOR = 128
 
 
 def text_digest() -> Column:
@@ -113,9 +115,10 @@ class SimilarityJoin:
         A crowd of texts forms many overlapping groups. To give them all one anchor, a group of
         several slices takes that of the largest group which its own most typical text is in.
         """
+        n_slices = F.greatest(self._slices_for("true"), F.ceil(F.count("*") / TEXTS_PER_ANCHOR))
         groups = members.df.groupBy("group").agg(
             F.count("*").alias("n_members"),
-            self._slices_for("true").alias("n_slices"),
+            n_slices.alias("n_slices"),
             F.max_by("digest", "typicality").alias("anchor"),
         )
         groups = materialize(groups.where("n_members > 1"), n_cut="count_if(n_slices > 1)")
