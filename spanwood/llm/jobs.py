@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from functools import partial, wraps
 
@@ -28,3 +29,9 @@ def corpus_job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         return keeping_only_result(partial(function, spark, *args, **kwargs))
 
     return run
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the files of finished shuffles, which it does only on garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()

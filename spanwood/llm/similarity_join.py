@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanwood.llm.arrays import Batches, run_bounds
+from spanwood.llm.jobs import release_shuffles
 from spanwood.llm.shared_keys import PACKED_SCHEMA, bucket_count, pack_postings, shared_postings
 from spanwood.llm.sketches import BlockKeys, ShingleSets, Similarity
 from spanwood.llm.tiles import AROUND_ANCHOR, LINKS, Tile
@@ -67,7 +68,9 @@ class SimilarityJoin:
         self.profiles = materialize(profiles, n_shingles="coalesce(sum(n_shingles), 0)")
 
         texts = rows.drop("doc_id")
-        members = _group_members(self._viable_sketches(texts))
+        sketches = self._viable_sketches(texts)
+        release_shuffles(docs.sparkSession)
+        members = _group_members(sketches)
         self._groups, self._texts = together(
             docs.sparkSession, partial(self._size_groups, members), partial(_fetch, texts, members)
         )
