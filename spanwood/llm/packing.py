@@ -67,7 +67,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     stored = with_rank(rows, name="row_id")
-    keys = stored.df.select("row_id", "row.length", "row.doc_id", "row.piece")
+    # Token ids are too bulky to sort and store again, so rows with them are placed by a join.
+    carried = "row_id" if "ids" in pieces.columns else "row"
+    keys = stored.df.selectExpr(carried, "row.length", "row.doc_id", "row.piece", "row_id AS tie")
     histogram = dict(keys.groupBy("length").count().limit(capacity + 1).collect())
     if any(length not in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
@@ -76,15 +78,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     planned = [slots._asdict() for slots in plan_slots(histogram, capacity)]
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(planned, schema))
 
-    ranked = with_position(keys, (F.desc("length"), "doc_id", "piece", "row_id"), "rank").df
+    ranked = with_position(keys, (F.desc("length"), "doc_id", "piece", "tie"), "rank").df
     offered = ranked.join(F.broadcast(plan), "length").selectExpr("*", "rank - first_rank AS nth")
     places = offered.where("nth >= 0 AND nth < n_sequences * per_sequence").selectExpr(
-        "row_id",
+        carried,
         "first_sequence + nth DIV per_sequence AS sequence_id",
         "first_offset + nth % per_sequence * length AS offset",
     )
-    placed = stored.df.join(sized(places, stored.rows), "row_id")
-    return placed.select("row.*", "sequence_id", "offset")
+    if carried == "row_id":
+        places = stored.df.join(sized(places, stored.rows), "row_id")
+    return places.select("row.*", "sequence_id", "offset")
 
 
 def pack_documents(
