@@ -39,7 +39,10 @@ def with_edge_counts(graph: Graph, name: str) -> DataFrame:
 
 
 def graph_profile(graph: Graph) -> DataFrame:
-    """One row of vertex, row and link counts, with the total and range of all finite weights."""
+    """One row of vertex, row and link counts, with the total and range of all finite weights.
+
+    The row totals take a scan of their own, which keeps them out of the shuffle of the links.
+    """
     finite = F.when(is_finite("weight"), F.col("weight"))
     of_rows = graph.edges.agg(
         F.expr("count(*) AS n_edge_rows"),
@@ -50,13 +53,18 @@ def graph_profile(graph: Graph) -> DataFrame:
         F.min(finite).alias("min_weight"),
         F.max(finite).alias("max_weight"),
     )
-    pairs = usable_edges(graph.edges).select("lo", "hi").distinct()
-    parts = (
-        graph.vertex_ids()
-        .selectExpr("count(*) AS n_vertices")
-        .unionByName(of_rows, allowMissingColumns=True)
-        .unionByName(pairs.selectExpr("count(*) AS n_links"), allowMissingColumns=True)
-    )
+    parts = of_rows.unionByName(_distinct_counts(graph), allowMissingColumns=True)
     counts = "n_vertices", "n_edge_rows", "n_self_loops", "n_usable", "n_links", "n_infinite"
     weights = "total_weight", "min_weight", "max_weight"
     return parts.agg(*(F.max(name).alias(name) for name in counts + weights))
+
+
+def _distinct_counts(graph: Graph) -> DataFrame:
+    """``n_vertices`` and ``n_links`` from one scan: each link is counted at its lesser end."""
+    ends = F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")
+    pairs = graph.edges.groupBy(*ends).agg(F.bool_or(is_usable()).alias("is_link"))
+    per_end = pairs.selectExpr("stack(2, lo, is_link, hi, false) AS (id, is_link)")
+    per_id = per_end.union(graph.vertices.selectExpr("id", "false")).groupBy("id")
+    return per_id.agg(F.count_if("is_link").alias("n_links")).selectExpr(
+        "count(id) AS n_vertices", "coalesce(sum(n_links), 0) AS n_links"
+    )
