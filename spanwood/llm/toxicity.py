@@ -3,7 +3,8 @@
 The classifier is fitted on a bounded sample of labelled documents, and then scores the whole corpus
 in one pass without a shuffle. Labels are scarcer in some languages than in others, so the same
 logit means different things. The language is told from the text, and its threshold is subtracted
-from the logit, which makes a score of one half the boundary in all of them.
+from the logit, which makes a score of one half the boundary in all of them. The thresholds come
+from every labelled document that the classifier has not seen, however many there are.
 """
 
 from __future__ import annotations
@@ -20,12 +21,16 @@ from spanwood.llm.arrays import contiguous
 from spanwood.llm.convolution import ConvolutionalNet, Encoded, fit_net, sigmoid
 from spanwood.llm.language import UNDETERMINED, LanguageModel, train_language_model
 from spanwood.llm.words import text_portions
-from spanwood.plans.scratch import materialize, scratch_scope
+from spanwood.plans.joins import lookup
+from spanwood.plans.scratch import Stored, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# One sampled text in so many is kept from the classifier, and calibrates its thresholds.
+# One sampled text in so many is kept from the classifier, so that some are left to calibrate it.
 CALIBRATION_FOLDS = 5
+# Logits are counted in bins, which bounds the histogram at about 4,000 rows per language.
+BINS_PER_LOGIT = 16
+MAX_LOGIT = 64
 # How strongly a language's threshold is drawn to that of all languages, and that one to zero.
 SHRINKAGE = 1.0
 
@@ -61,33 +66,28 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from documents ``(doc_id, text, lang)`` whose id has ``toxic`` 0 or 1 in ``labels``.
 
-    The sample is drawn by hash: at most ``max_per_label`` ids of each label, and of their whole
-    texts at most ``max_bytes``. Null ids and other labels are passed over, an id gives one example
-    per label, and other columns are ignored. Without examples, no text is toxic.
+    The classifier's sample is drawn by hash: at most ``max_per_label`` ids of each label, and of
+    their whole texts at most ``max_bytes``. There an id gives one example per label, while repeated
+    rows count each time towards the thresholds. Null ids and other labels are passed over, and
+    other columns are ignored. Without examples, no text is toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    known = known.selectExpr("doc_id", "int(toxic) AS toxic").distinct()
+    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    known = known.select(doc_id, F.col("toxic").cast("int")).distinct()
     with scratch_scope():
         counted = materialize(known, n_toxic="count_if(toxic = 1)")
         sample = _draw_sample(docs, counted.df, max_per_label, max_bytes, seed)
         languages = train_language_model(sample)
-        calibrates = F.pmod(F.xxhash64("text", F.lit(seed)), CALIBRATION_FOLDS) == 0
-        fitting, held = (_in_memory(sample.where(side)) for side in (~calibrates, calibrates))
+        fitted = sample.where(F.pmod(F.xxhash64("text", F.lit(seed)), CALIBRATION_FOLDS) != 0)
+        texts, toxic = _encoded(fitted)
+        net = fit_net(texts, toxic, epochs, seed)
+        if not len(toxic):
+            names = UNDETERMINED, *languages.languages
+            return ToxicityModel(net, languages, dict.fromkeys(names, 0.0))
+        histogram = _count_logits(net, languages, _unseen(docs, counted, fitted))
 
-    texts, toxic = fitting
-    encoded = Encoded.joined([Encoded.of(texts[part]) for part in text_portions(texts)])
-    net = fit_net(encoded, toxic, epochs, seed)
-
-    texts, toxic = held
-    logits, names = _logits_and_languages(net, languages, texts)
-    weights = _restoring_weights(toxic, counted.totals["n_toxic"] / max(counted.rows, 1))
-    overall = _threshold(logits, toxic, weights, prior=0.0)
-    thresholds = {
-        name: _threshold(logits, toxic, weights * (names == name), prior=overall)
-        for name in (UNDETERMINED, *languages.languages)
-    }
-    log.info("calibrated on %d texts: logit thresholds %s", len(toxic), thresholds)
-    return ToxicityModel(net, languages, thresholds)
+    toxic_share = counted.totals["n_toxic"] / max(counted.rows, 1)
+    return ToxicityModel(net, languages, _calibrate(histogram, languages, toxic_share))
 
 
 def _draw_sample(
@@ -106,9 +106,47 @@ def _draw_sample(
     return sample.where(F.col("draw") < int(beyond[0])) if len(beyond) else sample
 
 
-def _in_memory(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+def _encoded(sample: DataFrame) -> tuple[Encoded, np.ndarray]:
     rows = sample.select("draw", "text", "toxic").toArrow().sort_by("draw")
-    return contiguous(rows["text"]), rows["toxic"].to_numpy()
+    texts = contiguous(rows["text"])
+    parts = [Encoded.of(texts[part]) for part in text_portions(texts)]
+    return Encoded.joined(parts), rows["toxic"].to_numpy()
+
+
+def _unseen(docs: DataFrame, labels: Stored, fitted: DataFrame) -> DataFrame:
+    """Every labelled ``text`` but the ``fitted`` ones and their copies, which would flatter."""
+    digest = F.xxhash64("text").alias("digest")
+    labelled = lookup(docs.select("doc_id", "text"), labels.df, "doc_id", labels.rows)
+    return labelled.select("*", digest).join(F.broadcast(fitted.select(digest)), "digest", "anti")
+
+
+def _count_logits(net: ConvolutionalNet, languages: LanguageModel, rows: DataFrame) -> pa.Table:
+    """The ``count`` of rows per predicted ``lang``, rounded ``logit`` and label ``toxic``."""
+
+    def bin_batch(texts: pa.Array) -> pa.Array:
+        logits, names = _logits_and_languages(net, languages, texts)
+        rounded = np.round(logits.clip(-MAX_LOGIT, MAX_LOGIT) * BINS_PER_LOGIT) / BINS_PER_LOGIT
+        fields = [pa.array(names, pa.string()), rounded]
+        return pa.StructArray.from_arrays(fields, ["lang", "logit"])
+
+    cell = F.arrow_udf(bin_batch, "struct<lang: string, logit: double>")("text").alias("cell")
+    cells = rows.select(cell, "toxic").select("cell.*", "toxic")
+    return cells.groupBy(cells.columns).count().toArrow()
+
+
+def _calibrate(
+    histogram: pa.Table, languages: LanguageModel, toxic_share: float
+) -> dict[str, float]:
+    ordered = histogram.sort_by([(name, "ascending") for name in histogram.column_names])
+    names, logits, toxic, counts = (column.to_numpy() for column in ordered.columns)
+    weights = _restoring_weights(toxic, counts, toxic_share)
+    overall = _threshold(logits, toxic, weights, prior=0.0)
+    thresholds = {
+        name: _threshold(logits, toxic, weights * (names == name), prior=overall)
+        for name in (UNDETERMINED, *languages.languages)
+    }
+    log.info("calibrated on %d texts: logit thresholds %s", counts.sum(), thresholds)
+    return thresholds
 
 
 def _logits_and_languages(
@@ -121,10 +159,10 @@ def _logits_and_languages(
     return logits, names
 
 
-def _restoring_weights(toxic: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Weights under which a sample has the share of toxic rows that all labels have."""
-    sampled = np.bincount(toxic, minlength=2)[toxic] / max(len(toxic), 1)
-    return np.where(toxic, toxic_share, 1 - toxic_share) / sampled
+def _restoring_weights(toxic: np.ndarray, counts: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The counts, scaled so that they have the share of toxic rows that all labels have."""
+    counted_share = np.bincount(toxic, counts, minlength=2)[toxic] / max(counts.sum(), 1)
+    return counts * np.where(toxic, toxic_share, 1 - toxic_share) / counted_share
 
 
 def _threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray, prior: float) -> float:

@@ -108,6 +108,22 @@ def test_the_threshold_is_that_of_the_language_of_the_text(spark, model):
     assert_rows(flagged, [(id_,) for id_, _, name in rows if id_ % 2 and name == "ka"])
 
 
+def test_thresholds_come_from_all_labelled_rows_beyond_the_sample(spark, caplog):
+    """The insult is toxic in one language only. In each, the mean score is the toxic share."""
+    rows = examples(8, 1000)
+    labels = [(id_, int(id_ % 2 and name == "ka")) for id_, _, name in rows]
+    with caplog.at_level("INFO", "spanwood.llm.toxicity"):
+        trained = train_toxicity_model(
+            frame(spark, DOCS, rows), frame(spark, LABELS, labels), max_per_label=20
+        )
+    (n_calibrating,) = (record.args[0] for record in caplog.records if "calibrated" in record.msg)
+    assert 960 <= n_calibrating < 1000
+    scored = frame(spark, DOCS, rows).select("lang", trained.score("text").alias("score"))
+    means = dict(scored.groupBy("lang").avg("score").collect())
+    share = np.mean([id_ % 2 for id_, _, name in rows if name == "ka"])
+    assert means == pytest.approx({"ka": share, "жи": 0}, abs=0.02)
+
+
 @pytest.mark.parametrize("bound", [{"max_per_label": 0}, {"max_bytes": 10}])
 def test_with_a_sample_bounded_to_nothing_no_text_is_toxic(spark, bound):
     docs, labels = frame(spark, DOCS, examples(7, 10)), frame(spark, LABELS, [(1, 1), (3, 1)])
