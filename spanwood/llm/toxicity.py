@@ -22,6 +22,7 @@ from spanwood.llm.convolution import ConvolutionalNet, Encoded, fit_net, sigmoid
 from spanwood.llm.language import UNDETERMINED, LanguageModel, train_language_model
 from spanwood.llm.words import text_portions
 from spanwood.plans.joins import lookup
+from spanwood.plans.limits import broadcast_rows
 from spanwood.plans.scratch import Stored, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,7 @@ def train_toxicity_model(
         if not len(toxic):
             names = UNDETERMINED, *languages.languages
             return ToxicityModel(net, languages, dict.fromkeys(names, 0.0))
-        histogram = _count_logits(net, languages, _unseen(docs, counted, fitted))
+        histogram = _count_logits(net, languages, _unseen(docs, fitted), counted)
 
     toxic_share = counted.totals["n_toxic"] / max(counted.rows, 1)
     return ToxicityModel(net, languages, _calibrate(histogram, languages, toxic_share))
@@ -113,15 +114,21 @@ def _encoded(sample: DataFrame) -> tuple[Encoded, np.ndarray]:
     return Encoded.joined(parts), rows["toxic"].to_numpy()
 
 
-def _unseen(docs: DataFrame, labels: Stored, fitted: DataFrame) -> DataFrame:
-    """Every labelled ``text`` but the ``fitted`` ones and their copies, which would flatter."""
+def _unseen(docs: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Every document but the ``fitted`` ones and their copies, which would flatter the net."""
     digest = F.xxhash64("text").alias("digest")
-    labelled = lookup(docs.select("doc_id", "text"), labels.df, "doc_id", labels.rows)
-    return labelled.select("*", digest).join(F.broadcast(fitted.select(digest)), "digest", "anti")
+    seen = F.broadcast(fitted.select(digest))
+    return docs.select("doc_id", "text", digest).join(seen, "digest", "left_anti")
 
 
-def _count_logits(net: ConvolutionalNet, languages: LanguageModel, rows: DataFrame) -> pa.Table:
-    """The ``count`` of rows per predicted ``lang``, rounded ``logit`` and label ``toxic``."""
+def _count_logits(
+    net: ConvolutionalNet, languages: LanguageModel, docs: DataFrame, labels: Stored
+) -> pa.Table:
+    """The ``count`` of labelled documents per predicted ``lang``, rounded ``logit`` and label.
+
+    No text is shuffled. If the labels are too many to broadcast, all texts are scored, and only
+    their logits meet the labels.
+    """
 
     def bin_batch(texts: pa.Array) -> pa.Array:
         logits, names = _logits_and_languages(net, languages, texts)
@@ -129,9 +136,12 @@ def _count_logits(net: ConvolutionalNet, languages: LanguageModel, rows: DataFra
         fields = [pa.array(names, pa.string()), rounded]
         return pa.StructArray.from_arrays(fields, ["lang", "logit"])
 
+    if labels.rows <= broadcast_rows(docs.sparkSession):
+        docs = docs.join(F.broadcast(labels.df), "doc_id", "left_semi")
     cell = F.arrow_udf(bin_batch, "struct<lang: string, logit: double>")("text").alias("cell")
-    cells = rows.select(cell, "toxic").select("cell.*", "toxic")
-    return cells.groupBy(cells.columns).count().toArrow()
+    cells = docs.select("doc_id", cell).select("doc_id", "cell.*")
+    labelled = lookup(cells, labels.df, "doc_id", labels.rows, costly_rows=True)
+    return labelled.groupBy("lang", "logit", "toxic").count().toArrow()
 
 
 def _calibrate(

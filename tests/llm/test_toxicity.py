@@ -33,13 +33,17 @@ def encoded(rows) -> tuple[Encoded, np.ndarray]:
     return Encoded.of(pa.array([row[1] for row in rows])), np.array([row[0] % 2 for row in rows])
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def trained_on_odd_rows(spark):
     rows = examples(0, 300) + [(300, None, None), (None, "x", "ka"), (1, "", "ka")]
     labels = [(id_, id_ % 2) for id_ in range(310)] + [(None, 1), (2, None), (3, 1), (4, 7)]
     return train_toxicity_model(frame(spark, DOCS, rows), frame(spark, LABELS, labels))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return trained_on_odd_rows(spark)
+
+
 def test_held_out_documents_are_told_apart(spark, largest_tables):
     rows = queries.toxicity_scores(spark, largest_tables).collect()
     labels = column_by_id(largest_tables, "labels", "toxic")
@@ -124,6 +128,10 @@ def test_thresholds_come_from_all_labelled_rows_beyond_the_sample(spark, caplog)
     assert means == pytest.approx({"ka": share, "жи": 0}, abs=0.02)
 
 
+def test_thresholds_are_the_same_when_the_labels_are_not_broadcast(spark, model, as_if_huge):
+    assert trained_on_odd_rows(spark).thresholds == model.thresholds
+
+
 @pytest.mark.parametrize("bound", [{"max_per_label": 0}, {"max_bytes": 10}])
 def test_with_a_sample_bounded_to_nothing_no_text_is_toxic(spark, bound):
     docs, labels = frame(spark, DOCS, examples(7, 10)), frame(spark, LABELS, [(1, 1), (3, 1)])
