@@ -58,10 +58,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = lookup(rows, classes.df, "digest", classes.rows, "left").where(
         "first_digest IS NULL OR (digest = first_digest AND doc_id <=> component_id)"
     )
-    # Unique ids are the rule, and then the texts need no shuffle.
-    if not join.profiles.df.groupBy("doc_id", "digest").count().where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "digest"])
-    return kept.select("row.*")
+    return _without_repeats(kept, join.profiles.df).select("row.*")
+
+
+def _without_repeats(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per ``doc_id`` and ``digest``. Only the texts that do repeat are brought together."""
+    counts = profiles.groupBy("doc_id", "digest").count()
+    repeated = materialize(counts.where("count > 1").select("digest").distinct())
+    if not repeated.rows:
+        return rows
+    single, several = (
+        lookup(rows, repeated.df, "digest", repeated.rows, how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(several.dropDuplicates(["doc_id", "digest"]))
 
 
 def _distinct_texts(join: SimilarityJoin) -> DataFrame:
