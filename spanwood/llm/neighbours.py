@@ -6,8 +6,8 @@ depth until it has enough candidates, which are scored exactly. After Bawa, Cond
 "LSH forest: self-tuning indexes for similarity search", 2005.
 
 The vectors are dealt into shards of bounded size, each with a forest of its own, and every block of
-queries visits every shard. So recall does not fall as the table grows, and copies of one vector do
-not gather in one task. Hashes see only directions, so a shard holds vectors of similar norm.
+queries visits every shard. So recall does not fall as the table grows, and the rows of one vector
+or one id do not gather in a task. Hashes see only directions, so a shard holds similar norms.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from spanwood.llm.arrays import ranges
 from spanwood.plans.joins import lookup
-from spanwood.plans.scratch import materialize
+from spanwood.plans.scratch import Stored, materialize
 
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
+STRATUM = ("length", "norm_class")
+CELL = (*STRATUM, "shard", "block")
 
 HASH_BITS = 32
 # Norms within a shard differ by a factor of at most the square root of two.
@@ -100,27 +102,15 @@ def nearest_neighbours(
     null, empty or zero or has a null or non-finite component. A repeated id counts once, with its
     best score.
     """
-    points, probes = materialize(_usable(vectors)), materialize(_usable(queries).drop("norm_class"))
-    n_blocks = max(-(-probes.rows // settings.block_queries), 1)
-    strata = points.df.groupBy("length", "norm_class")
-    strata = materialize(strata.agg(F.ceil(F.count("*") / settings.shard_rows).alias("n_shards")))
-
-    cell = "length", "norm_class", "shard", "block"
-    indexed = lookup(points.df, strata.df, cell[:2], strata.rows).selectExpr(
-        "*", "pmod(xxhash64(vec_id), n_shards) AS shard", _each("block", f"{n_blocks}L")
-    )
-    asking = lookup(probes.df, strata.df, "length", strata.rows).selectExpr(
-        "*", f"pmod(xxhash64(vec_id), {n_blocks}) AS block", _each("shard", "n_shards")
-    )
-    rows = indexed.selectExpr("*", "false AS asks")
-    rows = rows.unionByName(asking.selectExpr("*", "true AS asks"))
-    found = rows.groupBy(*cell).applyInArrow(lambda own: _search(own, k, settings), FOUND_SCHEMA)
-    # Equal rows share a dense rank, so the cut is made before the shuffle and repeats go after it.
+    points, probes = usable_vectors(vectors), usable_vectors(queries)
+    cells = deal_into_cells(points, probes, settings).groupBy(*CELL)
+    found = cells.applyInArrow(lambda own: _search(own, k, settings), FOUND_SCHEMA)
+    # Without repeated ids no pair is found twice, and the lists are cut before their only shuffle.
+    if _repeats_an_id(points) or _repeats_an_id(probes):
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
-    distinct = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(nearest_first).alias("rank")
-    return distinct.select("query_id", rank, "vec_id", "score")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def measure_recall(
@@ -135,7 +125,8 @@ def measure_recall(
     return n_found / n_true if n_true else 1.0
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def usable_vectors(vectors: DataFrame) -> Stored:
+    """The distinct rows that take part, with their ``length`` and ``norm_class``."""
     measured = vectors.selectExpr(
         "bigint(vec_id) AS vec_id",
         "embedding",
@@ -144,7 +135,29 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
     usable = measured.where("vec_id IS NOT NULL AND norm > 0 AND norm < double('Infinity')")
     norm_class = F.round(NORM_CLASSES_PER_DOUBLING * F.log2("norm")).cast("int")
-    return usable.withColumn("norm_class", norm_class).drop("norm").distinct()
+    return materialize(usable.withColumn("norm_class", norm_class).drop("norm").distinct())
+
+
+def deal_into_cells(points: Stored, probes: Stored, settings: ForestSettings) -> DataFrame:
+    """Rows by ``CELL``: one shard of the points, and one block of the probes, which ``asks``."""
+    n_blocks = max(-(-probes.rows // settings.block_queries), 1)
+    strata = points.df.groupBy(*STRATUM)
+    strata = materialize(strata.agg(F.ceil(F.count("*") / settings.shard_rows).alias("n_shards")))
+    indexed = lookup(points.df, strata.df, STRATUM, strata.rows).selectExpr(
+        "*", _one("shard", "n_shards"), _each("block", f"{n_blocks}L"), "false AS asks"
+    )
+    asking = lookup(probes.df.drop("norm_class"), strata.df, "length", strata.rows).selectExpr(
+        "*", _one("block", f"{n_blocks}L"), _each("shard", "n_shards"), "true AS asks"
+    )
+    return indexed.unionByName(asking)
+
+
+def _repeats_an_id(vectors: Stored) -> bool:
+    return vectors.df.select("vec_id").distinct().count() < vectors.rows
+
+
+def _one(name: str, count: str) -> str:
+    return f"pmod(xxhash64(vec_id, embedding), {count}) AS {name}"
 
 
 def _each(name: str, count: str) -> str:
@@ -152,7 +165,7 @@ def _each(name: str, count: str) -> str:
 
 
 def _search(cell: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
-    """The ``k`` best of one shard for each query of one block."""
+    """The ``k`` best ids of one shard for each query of one block."""
     shard, block = cell.filter(pc.invert(cell["asks"])), cell.filter(cell["asks"])
     nothing = np.empty(0, np.int64)
     found = [(nothing, nothing, np.empty(0))]
@@ -160,13 +173,17 @@ def _search(cell: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
         (ids, points), (query_ids, probes) = _points(shard.sort_by("vec_id")), _points(block)
         forest = PrefixForest(points, settings.trees, settings.seed)
         rough_points = _rough(points)
+        # So many rows hold k different ids, however the ids repeat.
+        enough = k + len(ids) - len(np.unique(ids))
         for query_id, probe, keys in zip(query_ids, probes, forest.keys_of(probes)):
-            rows = forest.candidates(keys, max(settings.candidates, k + 1))
+            rows = forest.candidates(keys, max(settings.candidates, enough + 1))
             rows = rows[ids[rows] != query_id]
-            rows = rows[_may_be_among_best(rough_points.take(rows, axis=0), _rough(probe), k)]
+            rows = rows[_may_be_among_best(rough_points.take(rows, axis=0), _rough(probe), enough)]
             # Unlike a matrix product, this rounds every row alike, so equal vectors tie exactly.
             scores = np.einsum("ij,j->i", points[rows], probe)
-            best = np.argsort(-scores, kind="stable")[:k]
+            order = np.argsort(-scores, kind="stable")[:enough]
+            _, firsts = np.unique(ids[rows[order]], return_index=True)
+            best = order[np.sort(firsts)[:k]]
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 

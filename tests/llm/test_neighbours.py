@@ -9,7 +9,15 @@ import pyarrow as pa
 import pytest
 
 from spanwood.llm import queries
-from spanwood.llm.neighbours import ForestSettings, PrefixForest, measure_recall, nearest_neighbours
+from spanwood.llm.neighbours import (
+    CELL,
+    ForestSettings,
+    PrefixForest,
+    deal_into_cells,
+    measure_recall,
+    nearest_neighbours,
+    usable_vectors,
+)
 from tests.brute_force.basics import grouped
 from tests.llm.corpus import column_by_id, frame, with_clashing_columns
 from tests.support import assert_rows
@@ -84,3 +92,26 @@ def test_odd_vectors_take_no_part(spark):
     rows += [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (2, [-3.0, 1.0])]
     vectors = with_clashing_columns(frame(spark, VECTORS, rows))
     assert_rows(nearest_neighbours(vectors, vectors, k=20), [(1, 1, 2, -2.0), (2, 1, 1, -2.0)])
+
+
+@pytest.mark.parametrize("shard_rows", [20, 1000])
+def test_ids_with_several_vectors_do_not_shorten_the_lists(spark, shard_rows):
+    points = np.random.default_rng(4).integers(1, 30, (120, 6)).astype(float)
+    ids = np.arange(120) % 12
+    vectors = frame(spark, VECTORS, zip(ids.tolist(), points.tolist()))
+    expected = []
+    for query_id in (0, 1):
+        scores = points[ids == query_id] @ points.T
+        best = {id_: scores[:, ids == id_].max().item() for id_ in range(12) if id_ != query_id}
+        nearest = sorted(best, key=lambda id_: (-best[id_], id_))[:8]
+        expected += [(query_id, rank, id_, best[id_]) for rank, id_ in enumerate(nearest, 1)]
+    settings = ForestSettings(trees=2, shard_rows=shard_rows)
+    assert_rows(nearest_neighbours(vectors, vectors.where("vec_id < 2"), 8, settings), expected)
+
+
+def test_an_id_that_holds_a_third_of_the_rows_is_spread_over_the_cells(spark):
+    points = np.random.default_rng(5).standard_normal((1500, 8))
+    vectors = table_of(spark, points / np.linalg.norm(points, axis=1)[:, None])
+    rows = usable_vectors(vectors.selectExpr("if(vec_id < 500, 0, vec_id) AS vec_id", "embedding"))
+    cells = deal_into_cells(rows, rows, ForestSettings(shard_rows=100, block_queries=100))
+    assert cells.groupBy(*CELL, "asks").count().agg({"count": "max"}).first()[0] < 150
