@@ -7,6 +7,7 @@ edited slots move. All work on records is done by Spark's built-in functions.
 
 from __future__ import annotations
 
+import re
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,11 +50,12 @@ class SlotMap:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> SlotMap:
-        """A saved version, by default the newest."""
-        names = files.children(spark, folder) if version is None else [_file_name(version)]
+        """A saved version, by default the newest. Other files in the folder are passed over."""
+        wanted = r"[0-9]{10}\.json" if version is None else re.escape(_file_name(version))
+        names = [name for name in files.children(spark, folder) if re.fullmatch(wanted, name)]
         if not names:
-            raise FileNotFoundError(f"{folder} holds no slot map")
-        return cls(**files.read_json(spark, f"{folder}/{names[-1]}"))
+            raise FileNotFoundError(f"{folder} holds no such slot map")
+        return cls(**files.read_json(spark, f"{folder}/{max(names)}"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add this version to a folder. One that is there already raises ``FileExistsError``."""

@@ -88,3 +88,13 @@ def test_odd_rows_are_all_written(spark, tmp_path):
     assert_rows(written.select("doc_id", "text", "size"), expected)
     assert written.where("shard != virtual_slot % 4").isEmpty()
     assert_gapless(with_places(written).select("shard", "place").collect())
+
+
+def test_other_files_in_the_folder_are_not_taken_for_maps(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("rebalanced on Monday")
+    with pytest.raises(FileNotFoundError):
+        SlotMap.load(spark, str(tmp_path))
+    SlotMap.even(3).save(spark, str(tmp_path))
+    assert SlotMap.load(spark, str(tmp_path)) == SlotMap.even(3)
+    with pytest.raises(FileNotFoundError):
+        SlotMap.load(spark, str(tmp_path), version=7)
