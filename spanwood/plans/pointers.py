@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from spanwood.plans.joins import bounded, lookup, semi_join
+from spanwood.plans.joins import lookup, semi_join
+from spanwood.plans.limits import broadcast_rows
 from spanwood.plans.scratch import Stored, materialize
 
 # Nearly all chains of picks are shorter than this, and so are resolved in one level.
 LEAP = 8
 # With a stop at every eighth node, a level shortens a chain fivefold and keeps under half its rows.
 STOP_SPACING = 8
+# Where every hop is a shuffle, closer stops let more rows rest after the first few.
+SHUFFLED_STOP_SPACING = 4
 MAX_LEVELS = 64
 
 
@@ -23,44 +27,88 @@ def follow_pointers(nodes: DataFrame, rows: int, sums: Sequence[str] = ()) -> St
     ``nodes`` has at most ``rows`` rows of ``node``, ``next``, the columns in ``sums`` and any
     others, which pass through. A chain ends at a node that has no row or points to itself; the
     total ``n_ends`` counts the latter. There must be no longer cycle.
+    """
+    return _resolve(nodes.selectExpr("*", "coalesce(node != next, false) AS open"), rows, sums, 0)
+
+
+def _resolve(nodes: DataFrame, rows: int, sums: Sequence[str], depth: int) -> Stored:
+    """Follow the pointers that are ``open``: not yet known to point at the end of their chain."""
+    if rows <= broadcast_rows(nodes.sparkSession):
+        resolved = _in_leaps(nodes, rows, sums)
+    else:
+        resolved = _via_stops(nodes, rows, sums, depth)
+    return replace(resolved, df=resolved.df.drop("open"))
+
+
+def _via_stops(nodes: DataFrame, rows: int, sums: Sequence[str], depth: int) -> Stored:
+    """Resolve rows that are too many to broadcast, shuffling only those that are still moving.
+
+    A pointer doubles in length until it meets an end or a randomly chosen stop, and its row then
+    rests where it was written. The stops alone make the next, far smaller table of pointers.
+    """
+    is_stop, at_stop = (
+        f"pmod(xxhash64({name}, {-1 - depth}), {SHUFFLED_STOP_SPACING}) = 0"
+        for name in ("node", "next")
+    )
+    moves, leads_on = f"(open AND NOT {at_stop})", f"{is_stop} AND (open OR node != next)"
+    counts = {"n_moving": f"count_if{moves}", "n_halted": f"count_if(open AND {at_stop})"}
+
+    def hop(moving: DataFrame, n_moving: int, everything: DataFrame) -> DataFrame:
+        ahead = Stored(everything.where(f"NOT {is_stop}"), rows)
+        if n_moving <= broadcast_rows(nodes.sparkSession):
+            wanted = moving.selectExpr("next AS node")
+            ahead = Stored(semi_join(ahead.df, wanted, n_moving), n_moving)
+        return _advance(moving, ahead, sums, "false")
+
+    started = hop(nodes.where(moves), rows, nodes).union(nodes.where(f"NOT {moves}"))
+    sizes = {"n_ends": "count_if(node = next)", "n_stops": f"count_if({leads_on})"}
+    steps = [materialize(started, **counts, **sizes)]
+    current = steps[0].df
+    while n_moving := steps[-1].totals["n_moving"]:
+        if depth + len(steps) >= MAX_LEVELS:
+            raise ValueError("the pointers form a cycle")
+        resting = [step.df.where(f"NOT {moves}") for step in steps]
+        steps.append(materialize(hop(steps[-1].df.where(moves), n_moving, current), **counts))
+        current = reduce(DataFrame.union, resting, steps[-1].df)
+
+    n_stops = steps[0].totals["n_stops"]
+    if n_stops and any(step.totals["n_halted"] for step in steps):
+        stops = materialize(current.where(leads_on).select("node", "next", "open", *sums))
+        ends = _resolve(stops.df, n_stops, sums, depth + 1).df.selectExpr("*", "false AS open")
+        stops.discard()
+        arrived = _advance(current.where("open"), Stored(ends, n_stops), sums, "false")
+        current = arrived.union(current.where("NOT open"))
+    return Stored(current, steps[0].rows, {"n_ends": steps[0].totals["n_ends"]})
+
+
+def _in_leaps(nodes: DataFrame, rows: int, sums: Sequence[str]) -> Stored:
+    """Resolve rows that are few enough to broadcast.
 
     A *level* moves all pointers several hops, and counts the unresolved ones as it writes them. If
     any are left, the next level goes on with only the nodes that they point at. From then on they
     halt at randomly chosen stops, so that ever fewer nodes are pointed at and the work is linear.
     """
-    levels = [_leap(nodes.selectExpr("*", "node != next AS open"), rows, sums, "false")]
+    levels = [_leap(nodes, rows, sums, "false")]
     while n_open := levels[-1].totals["n_open"]:
         if len(levels) == MAX_LEVELS:
             raise ValueError("the pointers form a cycle")
         moving = levels[-1].df.where("open OR node != next").select("node", "next", "open", *sums)
         inner = semi_join(moving, moving.where("open").selectExpr("next AS node"), n_open)
         is_stop = f"pmod(xxhash64(next, {len(levels)}), {STOP_SPACING}) = 0"
-        levels.append(_leap(bounded(inner, n_open).df, n_open, sums, is_stop))
+        levels.append(_leap(inner, n_open, sums, is_stop))
 
     resolved = levels.pop()
     for level in reversed(levels):
         resolved = replace(level, df=_advance(level.df, resolved, sums, "false"), folder=None)
-    return replace(resolved, df=resolved.df.drop("open"))
+    return resolved
 
 
 def _leap(nodes: DataFrame, rows: int, sums: Sequence[str], is_stop: str) -> Stored:
-    """Store the rows with each pointer ``LEAP`` times as long.
-
-    One broadcast serves all hops. Rows that are too many for it are written after each hop anyway,
-    and then serve as the table for the next, which doubles their length.
-    """
-    ahead = moved = Stored(nodes, rows)
-    stride, length, spent = 1, 1, []
-    while (length := length + stride) < LEAP:
-        moved = bounded(_advance(moved.df, ahead, sums, is_stop), moved.rows)
-        if moved.folder:
-            ahead, stride = moved, length
-            spent.append(moved)
-    leapt = _advance(moved.df, ahead, sums, is_stop)
-    stored = materialize(leapt, n_open="count_if(open)", n_ends="count_if(node = next)")
-    for table in spent:
-        table.discard()
-    return stored
+    """Store the rows with each pointer ``LEAP`` times as long. One broadcast serves all hops."""
+    ahead = Stored(nodes, rows)
+    for _ in range(LEAP - 1):
+        nodes = _advance(nodes, ahead, sums, is_stop)
+    return materialize(nodes, n_open="count_if(open)", n_ends="count_if(node = next)")
 
 
 def _advance(nodes: DataFrame, ahead: Stored, sums: Sequence[str], is_stop: str) -> DataFrame:

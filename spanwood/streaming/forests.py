@@ -61,15 +61,19 @@ class MaintainedForest(StreamJob):
         """Store the starting graph and its forest, unless an earlier run has."""
         self.store.start(edges)
         with scratch_scope():
-            self.forest.start(self.store.links(0).select(*LINK_ORDER))
+            self.forest.rebuild(self.store.links(0).select(*LINK_ORDER), 0)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Solve the touched trees again, from the links that can be in their new forest.
 
         An unchanged link outside the old forest stays out as long as the path between its ends is
-        intact: none of that path's links is deleted or heavier.
+        intact: none of that path's links is deleted or heavier. A large batch leaves few paths
+        intact, so the forest is then taken straight from the stored links.
         """
         changed = materialize(self.store.merge(batch, version))
+        if self.forest.is_large_batch(changed.rows, version - 1):
+            self.forest.rebuild(self.store.links(version).select(*LINK_ORDER), version)
+            return
         touched = self.forest.touched_by(changed, version - 1)
         after = changed.df.selectExpr("lo", "hi", "weight AS new_weight", "true AS changed")
         compared = touched.df.join(sized(after, changed.rows), ["lo", "hi"], "left").selectExpr(

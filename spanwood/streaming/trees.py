@@ -12,12 +12,16 @@ from spanwood.plans.joins import bounded, lookup, sized
 from spanwood.plans.scratch import Stored, materialize
 from spanwood.sources.versioned import VersionedTable
 
+# From this size of a batch, relative to the forest, finding what changes costs more than it saves.
+LARGE_BATCH_SHARE = 0.1
+
 
 class TreeTable:
     """Forest edges with ends ``lo`` and ``hi``, each with its ``tree``: the id of a vertex in it.
 
     Only the edges that come, go or change their tree are written. When trees merge, the largest
-    keeps its name, so joining a small tree to a giant one rewrites only the small one.
+    keeps its name, so joining a small tree to a giant one rewrites only the small one. A large
+    batch changes too much for that to pay, and is better served by a ``rebuild``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]):
@@ -26,9 +30,13 @@ class TreeTable:
         )
         self._order = order
 
-    def edges(self) -> DataFrame:
-        """The forest as it stands."""
-        return self.table.read().drop("tree")
+    def edges(self, version: int | None = None) -> DataFrame:
+        """The forest of a version, by default as it stands."""
+        return self.table.read(version).drop("tree")
+
+    def is_large_batch(self, n_links: int, version: int) -> bool:
+        """Whether so many links are a sizeable share of a version's forest."""
+        return n_links > LARGE_BATCH_SHARE * self.table.rows_written(version)
 
     def touched_by(self, links: Stored, version: int) -> Stored:
         """The edges, with their ``tree``, of a version's trees that hold an end of a link."""
@@ -40,18 +48,15 @@ class TreeTable:
 
     def solve(self, touched: Stored, candidates: DataFrame, version: int) -> None:
         """Commit a version in which the forest of ``candidates`` replaces the ``touched`` trees."""
-        before = touched.df
         after = _name_trees(spanning_forest(candidates, self._order), touched)
-        new = after.df.join(sized(before, touched.rows), before.columns, "left_anti")
-        keys = before.select("lo", "hi")
-        gone = keys.join(sized(after.df, after.rows), keys.columns, "left_anti")
-        self.table.upsert(new.unionByName(gone, allowMissingColumns=True), version)
+        self.table.upsert(_differences(touched.df, after), version)
 
-    def start(self, candidates: DataFrame) -> None:
-        """Commit the forest of ``candidates`` as version 0, unless there is one."""
-        if not self.table.has(0):
-            nothing = Stored(self.table.read(0), 0)
-            self.table.replace(_name_trees(spanning_forest(candidates, self._order), nothing).df, 0)
+    def rebuild(self, candidates: DataFrame, version: int) -> None:
+        """Commit the forest of ``candidates`` as the whole of a version, unless there is one."""
+        if not self.table.has(version):
+            forest = spanning_forest(candidates, self._order)
+            nothing = Stored(forest.spark.range(0).toDF("tree"), 0)
+            self.table.replace(_name_trees(forest, nothing), version)
 
 
 def vertices_of(edges: DataFrame, *columns: str) -> DataFrame:
@@ -59,12 +64,28 @@ def vertices_of(edges: DataFrame, *columns: str) -> DataFrame:
     return edges.selectExpr("explode(array(lo, hi)) AS id", *columns)
 
 
-def _name_trees(forest: SpanningForest, before: Stored) -> Stored:
-    """Name each tree after that vertex of it which named the largest tree before, or the least."""
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The edges that are new or changed, and those that are gone, with nulls beside their ends."""
+    values = F.struct(*before.drop("lo", "hi").columns)
+    old = before.select("lo", "hi", values.alias("old"))
+    both = after.select("lo", "hi", values.alias("new")).join(old, ["lo", "hi"], "full")
+    return both.where("NOT old <=> new").select("lo", "hi", "new.*")
+
+
+def _name_trees(forest: SpanningForest, before: Stored) -> DataFrame:
+    """Name each tree after that vertex of it which named the largest tree before, or the least.
+
+    Only the vertices outside the largest tree are looked up, as any other edge must lie in it.
+    """
     roots = materialize(forest.contraction.roots())
-    sizes = before.df.groupBy(F.col("tree").alias("id")).count()
-    claims = roots.df.join(sized(sizes, before.rows), "id", "left")
-    names = claims.groupBy("root").agg(F.expr("min(struct(-coalesce(count, 0), id)).id AS tree"))
-    names = bounded(names, roots.rows)
-    trees = lookup(roots.df, names.df, "root", names.rows).selectExpr("id AS lo", "tree")
-    return materialize(lookup(forest.edges.drop("rank"), trees, "lo", roots.rows, costly_rows=True))
+    sizes = bounded(before.df.groupBy(F.col("tree").alias("id")).count(), before.rows)
+    claims = roots.df.join(sized(sizes.df, sizes.rows), "id", "left")
+    names = claims.groupBy("root").agg(
+        F.expr("min(struct(-coalesce(count, 0), id)).id AS tree"), F.expr("count(*) AS size")
+    )
+    names = materialize(names, largest="max_by(tree, size)", most="coalesce(max(size), 0)")
+    largest = F.lit(names.totals["largest"]).cast("bigint")
+    others = lookup(roots.df, names.df.where(F.col("tree") != largest), "root", names.rows)
+    trees, n_others = others.selectExpr("id AS lo", "tree"), roots.rows - names.totals["most"]
+    named = lookup(forest.edges.drop("rank"), trees, "lo", n_others, "left")
+    return named.withColumn("tree", F.coalesce("tree", largest))
