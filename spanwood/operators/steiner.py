@@ -18,7 +18,7 @@ from spanwood.operators.components import label_ends
 from spanwood.operators.contraction import contract, count_fragments
 from spanwood.operators.edges import argmin, canonical_edges
 from spanwood.operators.forest import FOREST_COLUMNS, contraction_input, spanning_forest
-from spanwood.plans.joins import lookup, lookup_ends, sized
+from spanwood.plans.joins import lookup, lookup_ends, semi_join, sized
 from spanwood.plans.limits import shuffle_partitions
 from spanwood.plans.ordering import with_rank
 from spanwood.plans.pointers import follow_pointers
@@ -29,6 +29,7 @@ PATH_SCHEMA = "id bigint, distance double, previous bigint, via bigint"
 CELL_ARCS = 200_000
 REGIONS_PER_CELL = 4
 MAX_FRONTIERS = 8
+PRUNING_BACKOFF = 8
 
 
 def steiner_forest(edges: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -51,15 +52,18 @@ def nearest_terminals(links: DataFrame, terminals: DataFrame) -> Stored:
     which it is reached. The arcs are dealt into cells once. In a sweep, each cell with a newly
     improved vertex relaxes its arcs for as many hops as it can, and only the *frontier* of improved
     vertices is written. So the sweeps count the regions that a path crosses, not its links.
+    After the first sweep, and ever more rarely later, arcs that can shorten no path are dropped.
     """
     arcs = _cells(links)
-    ends = arcs.selectExpr("cell", "stack(2, tail, true, head, false) AS (id, is_tail)")
-    members = materialize(ends.groupBy("cell", "id").agg(F.max("is_tail").alias("is_tail"))).df
+    members, n_swept, prune_at = _members(arcs), 0, 1
     start = "id", "0D AS distance", "id AS previous", "bigint(NULL) AS via"
     frontiers = [materialize(terminals.selectExpr(*start))]
     while (fresh := frontiers[-1]).rows:
         if len(frontiers) > MAX_FRONTIERS:
             frontiers = [_merged(frontiers[:-1]), fresh]
+        if n_swept == prune_at:
+            arcs = _promising(arcs, frontiers)
+            members, prune_at = _members(arcs), prune_at * PRUNING_BACKOFF
         woken = lookup(members.where("is_tail"), fresh.df.select("id"), "id", fresh.rows)
         awake = materialize(woken.select("cell").distinct())
         cells = sized(awake.df, awake.rows)
@@ -69,9 +73,25 @@ def nearest_terminals(links: DataFrame, terminals: DataFrame) -> Stored:
         work = arcs.join(cells, "cell", "left_semi").groupBy("cell").cogroup(known.groupBy("cell"))
         # Only strictly shorter paths are offered, so zero weights cannot close a cycle.
         frontiers.append(_shortest(work.applyInArrow(kernels.relax_arcs, PATH_SCHEMA)))
+        n_swept += 1
     return _merged(frontiers)
 
 
+def _members(arcs: DataFrame) -> DataFrame:
+    """Each ``cell`` with the ``id`` of every end of its arcs, and whether that ``is_tail``."""
+    ends = arcs.selectExpr("cell", "stack(2, tail, true, head, false) AS (id, is_tail)")
+    return materialize(ends.groupBy("cell", "id").agg(F.max("is_tail").alias("is_tail"))).df
+
+
+def _promising(arcs: DataFrame, frontiers: list[Stored]) -> DataFrame:
+    """The arcs that may yet improve their head. No later path is shorter than the last frontier."""
+    least = frontiers[-1].df.agg(F.min("distance")).first()[0]
+    known = _union(frontiers).groupBy("id").min("distance").toDF("head", "best")
+    bounds = lookup(arcs, known, "head", sum(frontier.rows for frontier in frontiers), "left")
+    kept = bounds.where(F.col("best").isNull() | (F.col("weight") + least < F.col("best")))
+    return materialize(kept.select(*arcs.columns)).df
+
+
 def _cells(links: DataFrame) -> DataFrame:
     """Both directions of each link, with the ``cell`` of the region in which its ``tail`` lies.
 
@@ -91,7 +111,7 @@ def _cells(links: DataFrame) -> DataFrame:
     large = materialize(placed.groupBy("region").agg(n_parts).where("n_parts > 1"))
     cell = f"pmod(xxhash64(region, pmod(xxhash64(via), n_parts)), {n_cells}) AS cell"
     parted = lookup(placed, large.df, "region", large.rows, "left")
-    return materialize(parted.selectExpr(*arcs.columns, cell)).df
+    return parted.selectExpr(*arcs.columns, cell)
 
 
 def _shortest(paths: DataFrame) -> Stored:
@@ -114,7 +134,7 @@ def _chosen_uids(links: DataFrame, terminals: DataFrame) -> DataFrame:
     pointers = paths.df.selectExpr("id AS node", "previous AS next", "distance")
     regions = follow_pointers(pointers, paths.rows).df.toDF("id", "terminal", "distance")
     borders = lookup_ends(links, materialize(regions).df, ("lo", "hi"), paths.rows)
-    borders = borders.where("lo_terminal != hi_terminal").selectExpr(
+    borders = borders.where("NOT lo_terminal <=> hi_terminal").selectExpr(
         "least(lo_terminal, hi_terminal) AS x",
         "greatest(lo_terminal, hi_terminal) AS y",
         "lo_distance + weight + hi_distance AS length",
@@ -128,21 +148,20 @@ def _chosen_uids(links: DataFrame, terminals: DataFrame) -> DataFrame:
 
 def _ways_home(paths: Stored, starts: DataFrame) -> DataFrame:
     """The ``uid`` of each link between a start and its terminal. Marks spread in doubling jumps."""
-
-    def mark(steps: DataFrame, ids: DataFrame) -> Stored:
-        hits = sized(ids.distinct().withColumn("hit", F.lit(True)), paths.rows)
-        marked = steps.join(hits, "id", "left").withColumn("marked", F.coalesce("hit", "marked"))
-        return materialize(marked.drop("hit"), n_open="count_if(marked AND jump IS NOT NULL)")
-
     inner = paths.df.where("via IS NOT NULL")
-    steps = mark(inner.selectExpr("id", "via", "previous AS jump", "false AS marked"), starts)
-    while steps.totals["n_open"]:
-        onward = steps.df.selectExpr("id AS jump", "jump AS further")
-        doubled = lookup(steps.df, onward, "jump", steps.rows, "left")
-        doubled = doubled.selectExpr("id", "via", "further AS jump", "marked")
-        previous, steps = steps, mark(doubled, steps.df.where("marked").selectExpr("jump AS id"))
+    jumps = Stored(inner.selectExpr("id", "previous AS jump"), paths.rows)
+    marked = materialize(starts.distinct())
+    while jumps.rows:
+        onward = semi_join(jumps.df, marked.df, marked.rows).selectExpr("jump AS id")
+        reached = materialize(onward.distinct())
+        if not reached.rows:
+            break
+        marked = Stored(marked.df.union(reached.df), marked.rows + reached.rows)
+        # A vertex whose jump would pass its terminal has nothing left to mark, and drops out.
+        doubled = lookup(jumps.df, jumps.df.toDF("jump", "further"), "jump", jumps.rows)
+        previous, jumps = jumps, materialize(doubled.selectExpr("id", "further AS jump"))
         previous.discard()
-    return steps.df.where("marked").selectExpr("via AS uid")
+    return semi_join(inner, marked.df, marked.rows).selectExpr("via AS uid")
 
 
 def _shorten_chains(links: DataFrame, terminals: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,16 +173,17 @@ def _shorten_chains(links: DataFrame, terminals: DataFrame) -> tuple[DataFrame,
     ends = links.selectExpr("explode(array(lo, hi)) AS id", "uid").groupBy("id")
     pairs = ends.agg(F.expr("count(*) AS n"), F.expr("min(uid) AS x"), F.expr("max(uid) AS y"))
     passages = materialize(pairs.where("n = 2").join(terminals, "id", "left_anti"))
-    chains = label_ends(passages.df, ("x", "y")).df.toDF("uid", "chain")
-    chained = links.join(chains, "uid", "left")
-    chained = materialize(chained.withColumn("chain", F.coalesce("chain", "uid"))).df
-
-    flags = passages.df.select("id", "n")
-    flagged = lookup_ends(chained, flags, ("lo", "hi"), passages.rows, "left")
-    outer = "nvl2(lo_n, NULL, lo), nvl2(hi_n, NULL, hi)"
-    shortcuts = flagged.groupBy(F.col("chain").alias("uid")).agg(
+    chains = label_ends(passages.df, ("x", "y")).df.toDF("x", "chain")
+    inside = materialize(passages.df.join(chains, "x").select("id", "chain"))
+    flagged = lookup_ends(links, inside.df, ("lo", "hi"), inside.rows, "left")
+    chained = materialize(flagged).df.withColumn("chain", F.coalesce("lo_chain", "hi_chain", "uid"))
+
+    alone = "lo_chain IS NULL AND hi_chain IS NULL"
+    outer = "nvl2(lo_chain, NULL, lo), nvl2(hi_chain, NULL, hi)"
+    shortcuts = chained.where(f"NOT ({alone})").groupBy(F.col("chain").alias("uid")).agg(
         F.expr(f"min(least({outer})) AS lo"),
         F.expr(f"max(greatest({outer})) AS hi"),
         F.expr("sum(weight) AS weight"),
     )
-    return chained, materialize(shortcuts.where("lo != hi")).df
+    shortcuts = materialize(shortcuts.where("lo != hi")).df
+    return chained, chained.where(alone).select(*FOREST_COLUMNS).union(shortcuts)

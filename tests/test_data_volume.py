@@ -39,3 +39,19 @@ def test_a_cycle_of_pointers_is_reported_without_broadcasts_too(spark, as_if_hug
     monkeypatch.setattr("spanwood.plans.pointers.MAX_LEVELS", 4)
     with pytest.raises(ValueError, match="cycle"):
         follow_pointers(spark.range(4).selectExpr("id AS node", "(id + 1) % 4 AS next"), 4)
+
+
+def test_arcs_that_can_shorten_no_path_are_dropped(spark):
+    rows = [(1, 2, 0.5), (1, 2, 1.0), (2, 1, 0.0), (2, 0, 0.0), (2, 3, 9.0)]
+    arcs = spark.createDataFrame(rows, "tail bigint, head bigint, weight double")
+    known = spark.range(3).selectExpr("id", "double(id) AS distance")
+    frontiers = [Stored(known.where("id = 0"), 1), Stored(known.where("id > 0"), 2)]
+    assert_rows(steiner._promising(arcs, frontiers), [(1, 2, 0.5), (2, 3, 9.0)])
+
+
+def test_one_long_way_home_does_not_rewrite_the_short_ones(spark):
+    steps = spark.range(1, 501).selectExpr("id", "-id AS via", "if(id < 12, id - 1, 0) AS previous")
+    with scratch_scope() as made:
+        ways = steiner._ways_home(Stored(steps, 500), spark.range(10, 101, 90))
+        assert_rows(ways, [(-id_,) for id_ in [*range(1, 11), 100]])
+    assert sum(table.rows for table in made) < 500
