@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from spanwood.sources.files import OwnFolder, unique_name
 
 WRITE_OPTIONS = {
+    # Ids and ranks use few of their 64 bits, which takes an entropy coder to exploit.
+    "compression": "zstd",
     # Ids are mostly distinct, so a dictionary would be built only to be given up.
     "parquet.enable.dictionary": "false",
     # Nobody learns a table's name before it is complete, so it needs no marker file.

@@ -34,11 +34,14 @@ class GrowingForest(StreamJob):
         self.quarantine = self.table("quarantine", f"{self.input_schema}, reason string")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrived, _ = together(
-            self.spark,
-            lambda: materialize(collapse_copies(batch).select(*FOREST_COLUMNS)),
-            lambda: self.quarantine.append(rejected_edges(batch), version),
+        n_rows, _ = together(
+            self.spark, batch.count, lambda: self.quarantine.append(rejected_edges(batch), version)
         )
+        rows = collapse_copies(batch).select(*FOREST_COLUMNS)
+        if self.forest.is_large_batch(n_rows, version - 1):
+            self.forest.rebuild(rows.unionByName(self.forest.edges(version - 1)), version)
+            return
+        arrived = materialize(rows)
         touched = self.forest.touched_by(arrived, version - 1)
         self.forest.solve(touched, arrived.df.unionByName(touched.df.drop("tree")), version)
 

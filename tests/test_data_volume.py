@@ -55,3 +55,8 @@ def test_one_long_way_home_does_not_rewrite_the_short_ones(spark):
         ways = steiner._ways_home(Stored(steps, 500), spark.range(10, 101, 90))
         assert_rows(ways, [(-id_,) for id_ in [*range(1, 11), 100]])
     assert sum(table.rows for table in made) < 500
+
+
+def test_small_numbers_take_few_bytes_in_scratch_tables(spark):
+    table = materialize(spark.range(50_000, numPartitions=1).selectExpr("xxhash64(id) & 1048575 x"))
+    assert sum(file.stat().st_size for file in Path(table.folder.path).glob("part-*")) < 4 * 50_000
