@@ -12,7 +12,7 @@ from spanwood.graph import Graph
 from spanwood.operators.edges import links
 from spanwood.operators.forest import LINK_ORDER, SpanningForest, spanning_forest
 from spanwood.operators.trees import root_forest
-from spanwood.plans.joins import lookup, lookup_ends, sized
+from spanwood.plans.joins import lookup, lookup_ends, semi_join, sized
 from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.ranges import aggregate_covering, aggregate_ranges
@@ -58,7 +58,7 @@ def link_detours(edges: DataFrame) -> DataFrame:
     forest = spanning_forest(links(edges), LINK_ORDER)
     routes = heavy_routes(root_forest(forest))
     detours = _path_totals(forest.other_edges, ("lo", "hi"), "rank", forest, routes)
-    return forest.ranked.df.join(detours, "rank").drop("rank")
+    return forest.other_edges.join(detours, "rank").drop("rank")
 
 
 def edge_loads(forest: SpanningForest, pairs: DataFrame) -> DataFrame:
@@ -79,12 +79,12 @@ def _path_totals(
     All but one range of a path start at the top of a line, and there is only one such range per
     vertex. So each distinct range is summed once, however many paths hold it.
     """
-    steps = edge_points(routes, forest).selectExpr("*", "1L AS n_hops", "weight AS path_weight")
+    steps = edge_points(routes, forest).selectExpr("*", "weight AS path_weight")
     stretches = materialize(path_ranges(pairs, routes, ends, key)).df
     stretch = ["line", "first", "last"]
     distinct = materialize(stretches.select(stretch).distinct())
-    totals = aggregate_ranges(distinct.df, steps, stretch, n_hops="sum", path_weight="sum")
-    sums = (F.sum(name).alias(name) for name in ("n_hops", "path_weight"))
+    totals = aggregate_ranges(distinct.df, steps, stretch, path_weight="sum")
+    sums = F.expr("sum(last - first + 1) AS n_hops"), F.expr("sum(path_weight) AS path_weight")
     return lookup(stretches, totals, stretch, distinct.rows).groupBy(key).agg(*sums)
 
 
@@ -117,24 +117,37 @@ def heavy_routes(tree: Stored) -> Stored:
 
 
 def _lines_above(placed: Stored) -> Stored:
-    """Per ``line`` that hangs from another, the route to it. Each pass doubles the known part."""
+    """Per ``line`` that hangs from another, the route to it.
+
+    Each pass doubles the known part of the routes, but only for the few lines from which others
+    hang. All the rest take theirs from those in one step.
+    """
     tops = placed.df.where("id = line AND parent IS NOT NULL").select("line", "parent")
-    forks = placed.df.selectExpr(
-        "id AS parent", "line AS unread", "array(line) AS lines", "array(position) AS turns"
+    forks = placed.df.where("subtree_size > 1").selectExpr(
+        "id AS parent", "line AS unread", "position"
+    )
+    hanging = materialize(lookup(tops, forks, "parent", placed.rows).drop("parent"))
+    first = hanging.df.selectExpr(
+        "line", "unread", "array(unread) AS lines", "array(position) AS turns"
     )
     totals = {"rungs": "coalesce(sum(size(lines)), 0)", "n_open": "count(unread)"}
-    known = materialize(lookup(tops, forks, "parent", placed.rows).drop("parent"), **totals)
-    while known.totals["n_open"]:
+
+    def extended(routes: DataFrame, known: Stored) -> Stored:
         earlier = known.df.selectExpr("line AS unread", "struct(unread, lines, turns) AS earlier")
-        doubled = lookup(known.df, earlier, "unread", known.totals["rungs"], "left").selectExpr(
+        longer = lookup(routes, earlier, "unread", known.totals["rungs"], "left").selectExpr(
             "line",
             "earlier.unread",
             "concat(coalesce(earlier.lines, array()), lines) AS lines",
             "concat(coalesce(earlier.turns, array()), turns) AS turns",
         )
-        previous, known = known, materialize(doubled, **totals)
+        return materialize(longer, **totals)
+
+    bearing = semi_join(first, first.selectExpr("unread AS line"), hanging.rows)
+    known = materialize(bearing, **totals)
+    while known.totals["n_open"]:
+        previous, known = known, extended(known.df, known)
         previous.discard()
-    return known
+    return extended(first, known)
 
 
 def edge_points(routes: Stored, forest: SpanningForest) -> DataFrame:
@@ -154,7 +167,7 @@ def path_ranges(pairs: DataFrame, routes: Stored, ends: Sequence[str], keep: str
     x, y = ends
     table = routes.df.select("id", "lines", "turns")
     both = lookup_ends(pairs.select(keep, x, y), table, ends, routes.totals["rungs"])
-    forked = both.where(f"{x}_lines[0] = {y}_lines[0]").selectExpr(
+    forked = both.where(f"{x}_lines[0] <=> {y}_lines[0]").selectExpr(
         "*", f"size(array_intersect({x}_lines, {y}_lines)) AS shared"
     )
 

@@ -60,3 +60,17 @@ def test_one_long_way_home_does_not_rewrite_the_short_ones(spark):
 def test_small_numbers_take_few_bytes_in_scratch_tables(spark):
     table = materialize(spark.range(50_000, numPartitions=1).selectExpr("xxhash64(id) & 1048575 x"))
     assert sum(file.stat().st_size for file in Path(table.folder.path).glob("part-*")) < 4 * 50_000
+
+
+def test_routes_are_doubled_only_for_lines_that_bear_others(spark):
+    placed = spark.range(300).selectExpr(
+        "id",
+        "id AS line",
+        "0L AS position",
+        "nullif(least(id, 5) - 1, -1) AS parent",
+        "if(id < 5, 300 - id, 1) AS subtree_size",
+    )
+    with scratch_scope() as made:
+        above = paths._lines_above(Stored(placed, 300)).df.select("line", "lines")
+        assert_rows(above, [(id_, list(range(min(id_, 5)))) for id_ in range(1, 300)])
+    assert sum(table.rows for table in made) < 3 * 300
