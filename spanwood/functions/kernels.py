@@ -54,6 +54,23 @@ def forest_edges(cell: pa.Table) -> pa.Table:
     return edges.filter(kept)
 
 
+def follow_tour(cell: pa.Table) -> pa.Table:
+    """Move the ``next`` of each arc past all arcs of its cell, counting the steps in ``to_go``.
+
+    An ``entry`` is an arc that follows no other in the cell. The arcs must not form a cycle.
+    """
+    found = pc.index_in(cell["next"], value_set=cell["node"].combine_chunks())
+    ahead, onward = found.fill_null(-1).to_numpy().copy(), cell["next"].to_numpy().copy()
+    to_go, entry = np.ones(len(cell), np.int64), np.ones(len(cell), bool)
+    entry[ahead[ahead >= 0]] = False
+    while len(moving := np.flatnonzero(ahead >= 0)):
+        via = ahead[moving]
+        to_go[moving] += to_go[via]
+        ahead[moving], onward[moving] = ahead[via], onward[via]
+    columns = [cell["node"], onward, to_go, cell["head"], entry]
+    return pa.table(columns, ["node", "next", "to_go", "head", "entry"])
+
+
 def relax_arcs(arcs: pa.Table, known: pa.Table) -> pa.Table:
     """The paths over one cell's arcs that are shorter than the ``known`` distances of its ends."""
     ids, tail, head, reached = _numbered(arcs["tail"], arcs["head"], known["id"])

@@ -8,16 +8,23 @@ the root are running totals.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanwood.functions import kernels
 from spanwood.operators.forest import SpanningForest
-from spanwood.plans.joins import bounded, lookup, sized
+from spanwood.plans.joins import bounded, hot_keys, lookup, sized
+from spanwood.plans.limits import shuffle_partitions, task_rows
 from spanwood.plans.ordering import SLICE_BITS, with_rank
 from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.scratch import Stored, materialize
 
+# After so many rounds, few edges lead out of a fragment, yet nearly all fragments are still small.
+REGION_ROUNDS = 2
+
 
 def root_forest(forest: SpanningForest, neighbours_by_id: bool = False) -> Stored:
     """Root each tree of ``(lo, hi)`` edges at its least id.
@@ -32,9 +39,10 @@ def root_forest(forest: SpanningForest, neighbours_by_id: bool = False) -> Store
             return with_rank(forest.edges.select("lo", "hi"), ("lo", "hi"))
         return forest.stored_edges
 
-    edges, trees = together(forest.spark, ranked_edges, lambda: _trees(forest))
-    arcs = _tour_arcs(edges.df, trees)
-    ranked = follow_pointers(arcs.df, arcs.rows, ["to_go"]).df
+    edges, trees, cells = together(
+        forest.spark, ranked_edges, lambda: _trees(forest), lambda: _cells(forest)
+    )
+    ranked = _rank_tours(_tour_arcs(edges.df, trees, cells, _hubs(forest)))
     # Of an edge's two arcs, the one further from the end of the tour leads down.
     descents = ranked.groupBy(F.shiftright("node", 1)).agg(
         F.expr("min(next) AS tour_end"),
@@ -62,26 +70,73 @@ def _trees(forest: SpanningForest) -> Stored:
     return materialize(members.agg(F.expr("min(id) AS root"), F.expr("count(*) AS tree_size")))
 
 
-def _tour_arcs(edges: DataFrame, trees: Stored) -> Stored:
-    """Both directions of each edge, each with its ``head`` and pointing to the ``next`` arc.
+def _cells(forest: SpanningForest) -> Stored:
+    """Per vertex, as ``tail``, a ``cell`` that fits a task and holds most of its neighbours too.
+
+    A cell is made up of early fragments. One that is too large is dealt out over all cells.
+    """
+    early = replace(forest.contraction, levels=forest.contraction.levels[:REGION_ROUNDS])
+    regions = materialize(early.roots())
+    n_cells = max(shuffle_partitions(forest.spark), 4 * regions.rows // _cell_rows(forest))
+    large = F.broadcast(hot_keys(regions.df, [["root"]]).df)
+    marked = regions.df.join(large, F.expr("xxhash64(root) = _hash"), "left")
+    cell = f"pmod(nvl2(_hash, xxhash64(id), xxhash64(root)), {n_cells}) AS cell"
+    return Stored(marked.selectExpr("id AS tail", cell), regions.rows)
+
+
+def _hubs(forest: SpanningForest) -> DataFrame:
+    """The vertices, as ``tail``, that may have too many arcs for a cell; ready to be joined."""
+    most = min(_cell_rows(forest) // 10, 1 << SLICE_BITS)
+    hubs = forest.contraction.levels[0].df.where(f"degree > {most}").selectExpr("id AS tail")
+    return sized(hubs, 2 * forest.ranked.rows // most)
+
+
+def _cell_rows(forest: SpanningForest) -> int:
+    return max(task_rows(forest.spark), 10)
+
+
+def _tour_arcs(edges: DataFrame, trees: Stored, cells: Stored, hubs: DataFrame) -> Stored:
+    """Both directions of each edge, with its ``head`` and the arc ``next`` after ``to_go`` steps.
 
     An edge's arcs are numbered ``2 * rank`` and ``2 * rank + 1``, so the way back is one bit away.
     The tour leaves a vertex by the arc after the way back, wrapping around; it ends where it would
-    wrap around at the root. Thanks to the slices, no window ever holds all arcs of a hub.
+    wrap around at the root. It is followed as far as it stays in a cell, so that only the arcs
+    marked as ``entry`` are still pointed at.
     """
     arcs = edges.selectExpr("stack(2, lo, 2 * rank, hi, 2 * rank + 1) AS (tail, arc)")
+    roots = sized(trees.df.selectExpr("root AS tail", "tour_end"), trees.rows)
+    turn = "arc ^ 1 AS node", "next", "1L AS to_go", "tail AS head", "true AS entry"
+    at_hubs = _turns_in_slices(arcs.join(hubs, "tail", "left_semi"), roots).selectExpr(*turn)
+
+    placed = arcs.join(hubs, "tail", "left_anti").join(sized(cells.df, cells.rows), "tail")
+    gathered = placed.join(roots, "tail", "left").repartition("cell")
+    around = Window.partitionBy("cell", "tail").orderBy("arc")
+    onward = F.coalesce(F.lead("arc").over(around), "tour_end", F.first("arc").over(around))
+    turns = gathered.withColumn("next", onward).selectExpr("cell", *turn)
+    followed = turns.groupBy("cell").applyInArrow(kernels.follow_tour, at_hubs.schema)
+    return materialize(followed.union(at_hubs), n_entries="count_if(entry)")
+
+
+def _turns_in_slices(arcs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``next`` arc around each ``tail``. No window ever holds all arcs of a hub."""
     in_slice = Window.partitionBy("tail", F.shiftright("arc", SLICE_BITS)).orderBy("arc")
     sliced = arcs.withColumns(
         {"next": F.lead("arc").over(in_slice), "first": F.first("arc").over(in_slice)}
     )
-
-    roots = sized(trees.df.selectExpr("root AS tail", "tour_end"), trees.rows)
     around = Window.partitionBy("tail").orderBy("arc")
     onward = F.coalesce(F.lead("first").over(around), "tour_end", F.first("first").over(around))
     slice_ends = sliced.where("next IS NULL").join(roots, "tail", "left").withColumn("next", onward)
+    return sliced.where("next IS NOT NULL").unionByName(slice_ends.drop("tour_end"))
 
-    turns = sliced.where("next IS NOT NULL").unionByName(slice_ends.drop("tour_end"))
-    return materialize(turns.selectExpr("arc ^ 1 AS node", "next", "1L AS to_go", "tail AS head"))
+
+def _rank_tours(arcs: Stored) -> DataFrame:
+    """Each arc with the end of its tour as ``next``, and the steps ``to_go`` until there."""
+    n_entries = arcs.totals["n_entries"]
+    entries = arcs.df.where("entry").select("node", "next", "to_go")
+    ends = follow_pointers(entries, n_entries, ["to_go"]).df.toDF("next", "last", "rest")
+    return lookup(arcs.df, ends, "next", n_entries, "left").selectExpr(
+        "node", "head", "coalesce(last, next) AS next", "to_go + coalesce(rest, 0) AS to_go"
+    )
 
 
 def sum_from_root(tree: DataFrame, **amounts: str) -> DataFrame:

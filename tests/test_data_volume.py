@@ -74,3 +74,14 @@ def test_routes_are_doubled_only_for_lines_that_bear_others(spark):
         above = paths._lines_above(Stored(placed, 300)).df.select("line", "lines")
         assert_rows(above, [(id_, list(range(min(id_, 5)))) for id_ in range(1, 300)])
     assert sum(table.rows for table in made) < 3 * 300
+
+
+def test_a_long_tour_is_mostly_followed_within_cells(spark):
+    draw = random.Random(0)
+    path = [0, *draw.sample(range(1, 600), 599)]
+    links = [(*ends, draw.random()) for ends in pairwise(path)]
+    forest = minimum_spanning_forest(edge_frame(spark, links))
+    with scratch_scope() as made:
+        tree = trees.root_forest(forest).df.select("id", "parent", "enter", "subtree_size")
+        assert_rows(tree, zip(path, [None, *path], range(600), range(600, 0, -1)))
+    assert sum(table.rows for table in made) < 7 * 600
