@@ -14,8 +14,7 @@ from spanwood.graph import EDGE_COLUMNS
 from spanwood.operators.components import name_by_least_id
 from spanwood.operators.contraction import Contraction, contract
 from spanwood.operators.edges import collapse_copies
-from spanwood.plans.joins import sized
-from spanwood.plans.ordering import Order, with_rank
+from spanwood.plans.ordering import Order, mark_ranks, with_position
 from spanwood.plans.overlap import together
 from spanwood.plans.scratch import Stored, materialize
 
@@ -38,8 +37,7 @@ class SpanningForest:
     @property
     def edges(self) -> DataFrame:
         """The input rows that are in the forest, each with its ``rank`` in the edge order."""
-        ranks = sized(self.contraction.forest_ranks(), self.contraction.n_vertices)
-        return self.ranked.df.join(ranks, "rank", "left_semi")
+        return self._marked.where("_listed").drop("_listed")
 
     @property
     def round_seconds(self) -> list[float]:
@@ -49,8 +47,12 @@ class SpanningForest:
     @property
     def other_edges(self) -> DataFrame:
         """The ranked input rows that are not in the forest."""
-        ranks = sized(self.stored_edges.df.select("rank"), self.stored_edges.rows)
-        return self.ranked.df.join(ranks, "rank", "left_anti")
+        return self._marked.where("NOT _listed").drop("_listed")
+
+    @cached_property
+    def _marked(self) -> DataFrame:
+        ranks = Stored(self.contraction.forest_ranks(), self.contraction.n_vertices)
+        return mark_ranks(self.ranked.df, ranks, "_listed")
 
     @cached_property
     def stored_edges(self) -> Stored:
@@ -81,7 +83,8 @@ def spanning_forest(
     are two SQL expressions of one orderable type, never null or equal; see ``ends_within`` for many
     graphs in one table. The rows are sorted once, and then a single long stands for the order.
     """
-    ranked = with_rank(edges, order)
+    # Ranks without gaps take fewer bytes, in every table that holds an edge or a fragment.
+    ranked = with_position(edges, order, "rank")
     return SpanningForest(ranked, contract(contraction_input(ranked.df, ends)))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.functions import kernels
+from spanwood.plans.joins import bounded, sized
 from spanwood.plans.scratch import Stored, materialize
 
 Order = Sequence[str | Column]
@@ -24,6 +25,8 @@ Order = Sequence[str | Column]
 ROW_BITS = 33
 # Unique numbers that differ only in their low 20 bits make a *slice*, which a window may hold.
 SLICE_BITS = 20
+# A row of a bitmap stands for 256 consecutive ranks, in four 64-bit words.
+BITMAP_WORDS = 4
 
 
 def with_rank(
@@ -34,6 +37,21 @@ def with_rank(
     return materialize(ordered.withColumn(name, F.monotonically_increasing_id()), keep_in)
 
 
+def mark_ranks(ranked: DataFrame, ranks: Stored, name: str) -> DataFrame:
+    """Put the non-negative ``rank`` of each row first, and add whether it is among ``ranks``.
+
+    Ranks have few gaps, so a bitmap of them can be broadcast long after a list cannot, and the
+    ranked rows need no shuffle.
+    """
+    block = F.expr(f"rank DIV {64 * BITMAP_WORDS} AS _block")
+    word, bit = f"int(rank DIV 64 % {BITMAP_WORDS})", "shiftleft(1L, int(rank % 64))"
+    words = ", ".join(f"bit_or(if({word} = {at}, {bit}, 0))" for at in range(BITMAP_WORDS))
+    bitmap = bounded(ranks.df.groupBy(block).agg(F.expr(f"array({words}) AS _words")), ranks.rows)
+    joined = ranked.select("*", block).join(sized(bitmap.df, bitmap.rows), "_block", "left")
+    listed = F.expr(f"(coalesce(_words[{word}], 0) & {bit}) != 0").alias(name)
+    return joined.select("rank", *ranked.drop("rank").columns, listed)
+
+
 def with_position(df: DataFrame, order: Order, name: str, start: int = 0) -> Stored:
     """Store the rows with their position along ``order``, counted from ``start`` without gaps."""
     ranked = with_rank(df, order, name)

@@ -85,3 +85,11 @@ def test_a_long_tour_is_mostly_followed_within_cells(spark):
         tree = trees.root_forest(forest).df.select("id", "parent", "enter", "subtree_size")
         assert_rows(tree, zip(path, [None, *path], range(600), range(600, 0, -1)))
     assert sum(table.rows for table in made) < 7 * 600
+
+
+def test_ranks_are_marked_across_words_and_rows_of_the_bitmap(spark):
+    listed = [0, 63, 64, 191, 255, 256, 2**33 + 127, 2**63 - 1]
+    others = [1, 62, 127, 128, 257, 512, 2**33, 2**63 - 2]
+    ranked = spark.createDataFrame([(rank,) for rank in listed + others], "rank bigint")
+    marked = ordering.mark_ranks(ranked, Stored(ranked.where(ranked["rank"].isin(listed)), 8), "x")
+    assert_rows(marked, [(rank, rank in listed) for rank in listed + others])
