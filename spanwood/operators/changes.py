@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwood.functions.edges import finite_sum, sorted_ends
+from spanwood.operators.contraction import merge_along, picked_ranks
 from spanwood.operators.edges import links, usable_edges
-from spanwood.operators.forest import LINK_ORDER, forests_per_graph, spanning_forest
+from spanwood.operators.forest import LINK_ORDER, spanning_forest
 from spanwood.operators.paths import with_bottleneck
-from spanwood.plans.joins import sized
-from spanwood.plans.ordering import with_position
+from spanwood.plans.joins import lookup_ends, sized
+from spanwood.plans.ordering import mark_ranks, with_position
 from spanwood.plans.overlap import together
-from spanwood.plans.scratch import materialize
+from spanwood.plans.scratch import Stored, materialize
 
 CHANGE_SCHEMA = (
     "change_id bigint, changed_at timestamp_ntz, logged_at timestamp_ntz, op string, "
@@ -90,9 +91,9 @@ def first_connected(changes: DataFrame, pairs: DataFrame) -> DataFrame:
 def weekly_forests(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """Per week with a change: the links at its end, and their forest's size and finite weight.
 
-    A link that never changes, and is outside the forest of those that never change, is in no week's
-    forest. So only that forest and the changing links are repeated per week, and all weeks are
-    solved in one run.
+    Links that are sure to be in every week's forest are counted once and contracted. Of the other
+    links that never change, one that is outside their own forest is in no week's. So only that
+    forest and the changing links are repeated per week, and all weeks are solved in one run.
     """
     monday = F.expr("date_sub(date(changed_at), weekday(date(changed_at))) AS week_start")
     closing = materialize(latest_states(changes, monday)).df
@@ -104,21 +105,48 @@ def weekly_forests(edges: DataFrame, changes: DataFrame) -> DataFrame:
     )
     versions = closing.join(sized(weeks.df, weeks.rows), "week_start").select(*LINK_ORDER, "week")
     versions = versions.union(starting.where("touched").selectExpr(*LINK_ORDER, "-1"))
-    steady, changing = together(
-        edges.sparkSession,
-        lambda: spanning_forest(starting.where("touched IS NULL").drop("touched"), LINK_ORDER),
-        lambda: materialize(_in_each_week(_weeks_in_force(versions, weeks.rows))).df,
-    )
-    always = "0L AS since", f"{weeks.rows}L AS until"
-    lasting = steady.stored_edges.df.selectExpr(*LINK_ORDER, *always)
-
-    forests = forests_per_graph(changing.union(_in_each_week(lasting)), "week")
+    changing = materialize(_weeks_in_force(versions, weeks.rows).where("since < until"))
+    steady = starting.where("touched IS NULL").selectExpr(*LINK_ORDER, "0L", f"{weeks.rows}L")
+    spans = with_position(changing.df.union(steady), (*LINK_ORDER, "since"), "rank")
+    lasts = f"(since = 0 AND until = {weeks.rows})"
+    certain, between = _contract_certain(spans, lasts)
+
+    lasting = spanning_forest(between.where(lasts), LINK_ORDER).edges.drop("rank")
+    weekly = _in_each_week(between.where(f"NOT {lasts}").unionByName(lasting))
+    # Fragments have small numbers, so one long can name a fragment in a week.
+    ends = [f"{end} * {weeks.rows} + week" for end in ("lo", "hi")]
+    forests = spanning_forest(weekly, (*LINK_ORDER, "week"), ends).edges
     sizes = F.expr("count(*) AS n_forest_edges"), finite_sum("weight").alias("total_weight")
-    figures = weeks.df.join(changing.groupBy("week").count(), "week", "left")
+    shared = certain.agg(*sizes).first().asDict()
+    figures = weeks.df.join(_in_each_week(changing.df).groupBy("week").count(), "week", "left")
     figures = figures.join(forests.groupBy("week").agg(*sizes), "week", "left").fillna(0)
-    return figures.selectExpr(
-        "week_start", f"count + {steady.ranked.rows} AS n_links", "n_forest_edges", "total_weight"
+    return figures.select(
+        "week_start",
+        (F.col("count") + (spans.rows - changing.rows)).alias("n_links"),
+        *((F.col(name) + amount).alias(name) for name, amount in shared.items()),
+    )
+
+
+def _contract_certain(spans: Stored, lasts: str) -> tuple[DataFrame, DataFrame]:
+    """Links that are in every week's forest, and the spans between the fragments that they form.
+
+    Such a link ``lasts`` through all weeks, and is the lightest that one of its ends ever has.
+    """
+    # A vertex whose lightest link does not last picks itself, under a name that no other pick has.
+    ends = spans.df.selectExpr("*", "stack(2, lo, hi, 1, hi, lo, 2) AS (id, other, side)")
+    offers = ends.selectExpr(
+        "id", f"if({lasts}, other, id) AS target", f"3 * rank + if({lasts}, 0, side) AS name"
     )
+    picks = "min(name) AS exit", "min_by(target, name) AS nearest", "count(*) AS degree"
+    merges = merge_along(offers.groupBy("id").agg(*map(F.expr, picks)))
+    picked = Stored(picked_ranks(merges.df).selectExpr("rank DIV 3 AS rank"), merges.rows)
+
+    names, degrees = (merges.df.select("id", column) for column in ("fragment", "degree"))
+    relabelled = lookup_ends(spans.df, names, ("lo", "hi"), merges.rows, degrees=degrees)
+    pair = "least(lo_fragment, hi_fragment) AS lo", "greatest(lo_fragment, hi_fragment) AS hi"
+    crossing = relabelled.selectExpr(*pair, "since", "until", "weight").where("lo != hi")
+    lightest = crossing.groupBy("lo", "hi", "since", "until").agg(F.min("weight").alias("weight"))
+    return mark_ranks(spans.df, picked, "certain").where("certain"), materialize(lightest).df
 
 
 def _weeks_in_force(versions: DataFrame, n_weeks: int) -> DataFrame:

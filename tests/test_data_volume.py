@@ -93,3 +93,13 @@ def test_ranks_are_marked_across_words_and_rows_of_the_bitmap(spark):
     ranked = spark.createDataFrame([(rank,) for rank in listed + others], "rank bigint")
     marked = ordering.mark_ranks(ranked, Stored(ranked.where(ranked["rank"].isin(listed)), 8), "x")
     assert_rows(marked, [(rank, rank in listed) for rank in listed + others])
+
+
+def test_links_in_every_weeks_forest_are_not_repeated_per_week(spark):
+    mondays = [datetime(2025, 3, 3) + timedelta(weeks=week) for week in range(6)]
+    rows = [(id_, day, day, "delete", 0, id_, None) for id_, day in enumerate(mondays, start=1)]
+    feed = spark.createDataFrame(rows, changes.CHANGE_SCHEMA)
+    with scratch_scope() as made:
+        history = changes.weekly_forests(edge_frame(spark, wheel(100)), feed)
+        assert_rows(history, [(day.date(), 200 - n, 100, 100.0 + n) for n, day, *_ in rows])
+    assert max(table.rows for table in made) <= 200
