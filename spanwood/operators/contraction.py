@@ -90,7 +90,7 @@ class Contraction:
 
         names, degrees = (merges.df.select("id", column) for column in ("fragment", "degree"))
         relabelled = lookup_ends(edges, names, ("a", "b"), merges.rows, degrees=degrees)
-        crossing = relabelled.where("a_fragment != b_fragment").selectExpr(
+        crossing = relabelled.where("NOT a_fragment <=> b_fragment").selectExpr(
             "least(a_fragment, b_fragment) AS a", "greatest(a_fragment, b_fragment) AS b", "rank"
         )
         lightest = materialize(crossing.groupBy("a", "b").agg(F.expr("min(rank) AS rank")), keep_in)

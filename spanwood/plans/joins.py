@@ -76,6 +76,9 @@ def lookup_ends(
 
     Every other column ``x`` of the table is added once per end, as ``<end>_x``. Known ``degrees``,
     rows ``(id, degree)``, save the pass over the edges that would look for hot ends.
+
+    Compare the added columns with ``<=>``. From ``=`` Spark infers null filters that can differ
+    between the ends, and then shuffles the table once for each.
     """
     if _is_small(table, table_rows):
         hot = None

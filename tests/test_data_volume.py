@@ -103,3 +103,11 @@ def test_links_in_every_weeks_forest_are_not_repeated_per_week(spark):
         history = changes.weekly_forests(edge_frame(spark, wheel(100)), feed)
         assert_rows(history, [(day.date(), 200 - n, 100, 100.0 + n) for n, day, *_ in rows])
     assert max(table.rows for table in made) <= 200
+
+
+def test_links_left_for_the_next_layer_are_found_without_a_shuffle(spark, settings):
+    settings({limits.BROADCAST_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    forest = minimum_spanning_forest(edge_frame(spark, wheel(300)))
+    for edges, uids in ((forest.edges, range(300)), (forest.other_edges, range(300, 600))):
+        assert "hashpartitioning" not in plan_of(edges)
+        assert_rows(edges.select("uid"), zip(uids))
