@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwood.graph import Graph
@@ -18,6 +18,8 @@ from spanwood.plans.scratch import Stored, materialize
 
 # No link outside the forest leaves the subtree, so the edge above it is its only connection.
 HANGS_BY_BRIDGE = "low >= enter AND high <= leave"
+# Tour steps that differ only in their low 8 bits make a *block*, which one array may hold.
+BLOCK_BITS = 8
 
 
 def non_forest_slack(edges: DataFrame) -> DataFrame:
@@ -101,8 +103,10 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     tree = root_forest(forest)
     chords = materialize(_chords(forest, tree)).df
     across = chords.where("lo_leave < hi_enter OR hi_leave < lo_enter").select("lo", "hi")
-    parents = tree.df.selectExpr("id AS parent", "enter AS parent_enter", "leave AS parent_leave")
-    subtrees = lookup(_subtree_reach(tree, chords), parents, "parent", tree.rows, costly_rows=True)
+    inner = tree.df.where("subtree_size > 1")
+    parents = inner.selectExpr("id AS parent", "enter AS parent_enter", "leave AS parent_leave")
+    reach = _subtree_reach(tree, chords).select("id", "parent", "low", "high")
+    subtrees = lookup(reach, parents, "parent", tree.rows, costly_rows=True)
     upward = subtrees.where("low < parent_enter OR high > parent_leave").select("id", "parent")
 
     tree_edges = label_ids(tree.df.where("id != root"), label_ends(across.union(upward)))
@@ -118,23 +122,65 @@ def _forest_of_links(edges: DataFrame) -> SpanningForest:
 
 def _chords(forest: SpanningForest, tree: Stored) -> DataFrame:
     """The links outside the forest, with the place of each end in its tree."""
-    places = tree.df.select("id", "root", "tree_size", "enter", "leave")
-    chords = lookup_ends(forest.other_edges.select("lo", "hi"), places, ("lo", "hi"), tree.rows)
-    return chords.drop("lo_root", "lo_tree_size")
+    places = tree.df.select("id", "enter", "leave")
+    return lookup_ends(forest.other_edges.select("lo", "hi"), places, ("lo", "hi"), tree.rows)
 
 
 def _subtree_reach(tree: Stored, chords: DataFrame) -> DataFrame:
-    """Per vertex below a root, the ``low`` and ``high`` tour steps that its subtree links to."""
-    ends = chords.selectExpr(
-        "hi_root AS line",
-        "2 * hi_tree_size AS span",
-        "stack(2, lo_enter, hi_enter, hi_enter, lo_enter) AS (position, reached)",
+    """Per vertex below a root, the ``low`` and ``high`` steps that its subtree holds or links to.
+
+    Most subtrees lie within one block of the tour. The others are put together from their parts in
+    their first and their last block, and from the range of whole blocks between those.
+    """
+    ends = chords.selectExpr("stack(2, lo, hi_enter, hi, lo_enter) AS (id, reached)")
+    linked = ends.groupBy("id").agg(F.min("reached").alias("low"), F.max("reached").alias("high"))
+    below = tree.df.where("id != root").join(sized(linked, tree.rows), "id", "left")
+    parts = materialize(_reach_within_blocks(below)).df
+
+    first, last = (f"shiftright({step}, {BLOCK_BITS})" for step in ("enter", "leave"))
+    blocks = parts.where("block_low IS NOT NULL").selectExpr(
+        "root AS line",
+        f"{first} AS position",
+        f"shiftright(2 * tree_size, {BLOCK_BITS}) AS span",
+        "block_low AS low",
+        "block_high AS high",
+    )
+    vertices = parts.drop("block_low", "block_high")
+    crossing = vertices.where(f"{first} != {last}")
+    between = crossing.where("entering").selectExpr(
+        "id", "root AS line", f"{first} + 1 AS first", f"{last} - 1 AS last"
+    )
+    middles = aggregate_ranges(between, blocks.where("span > 1"), ["id"], low="min", high="max")
+    greatest = (F.max(name).alias(name) for name in below.drop("id", "low").columns)
+    pieces = crossing.unionByName(middles, allowMissingColumns=True)
+    combined = pieces.groupBy("id").agg(F.min("low").alias("low"), *greatest)
+    return vertices.where(f"{first} = {last}").drop("entering").unionByName(combined)
+
+
+def _reach_within_blocks(vertices: DataFrame) -> DataFrame:
+    """Widen ``low`` and ``high`` to the subtree's part in the block of ``entering`` or leaving it.
+
+    A block lists its vertices as they are entered, so that part is a slice of the list. The first
+    vertex also gets the ``block_low`` and ``block_high`` of the whole list.
+    """
+    crosses = f"shiftright(enter ^ leave, {BLOCK_BITS}) != 0"
+    steps = f"explode(if({crosses}, array(enter, leave), array(enter))) AS step"
+    entering = F.expr("step = enter")
+    events = vertices.selectExpr("*", steps).withColumn("entering", entering)
+    so_far = Window.partitionBy("root", F.shiftright("step", BLOCK_BITS)).orderBy("step")
+    block = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listed = events.select(
+        "*",
+        F.count_if("entering").over(so_far).cast("int").alias("nth"),
+        F.collect_list(F.when(entering, F.least("low", "enter"))).over(block).alias("lows"),
+        F.collect_list(F.when(entering, F.greatest("high", "enter"))).over(block).alias("highs"),
     )
-    extremes = F.min("reached").alias("low"), F.max("reached").alias("high")
-    points = ends.groupBy("line", "position", "span").agg(*extremes)
-    below = tree.df.where("id != root")
-    subtrees = below.selectExpr("id", "root AS line", "enter AS first", "leave AS last")
-    reach = aggregate_ranges(subtrees, points, ["id"], low="min", high="max")
-    return below.join(reach, "id", "left").withColumns(
-        {"low": F.coalesce("low", "enter"), "high": F.coalesce("high", "enter")}
+    part = f"if(entering, nth, 1), if(entering, int(least(subtree_size, {1 << BLOCK_BITS})), nth)"
+    return listed.selectExpr(
+        *vertices.drop("low", "high").columns,
+        "entering",
+        f"array_min(slice(lows, {part})) AS low",
+        f"array_max(slice(highs, {part})) AS high",
+        "if(entering AND nth = 1, array_min(lows), NULL) AS block_low",
+        "if(entering AND nth = 1, array_max(highs), NULL) AS block_high",
     )

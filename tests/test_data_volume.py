@@ -111,3 +111,16 @@ def test_links_left_for_the_next_layer_are_found_without_a_shuffle(spark, settin
     for edges, uids in ((forest.edges, range(300)), (forest.other_edges, range(300, 600))):
         assert "hashpartitioning" not in plan_of(edges)
         assert_rows(edges.select("uid"), zip(uids))
+
+
+def test_small_subtrees_need_no_table_of_ranges(spark):
+    edges = edge_frame(spark, [*wheel(400), (7, 1000, 1.0)])
+    with scratch_scope() as made:
+        assert_rows(resilience.cut_vertices(edges), [(7, 2)])
+    assert max(table.rows for table in made) <= 2 * 401
+
+
+def test_subtrees_reach_across_many_blocks(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(resilience, "BLOCK_BITS", 2)
+    bridges = resilience.bridges(read_edge_table(spark, odd_tables))
+    brute_force.check("bridge_links", bridges, odd_tables)
