@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwood.graph import Graph
-from spanwood.operators.components import label_ends, label_ids, name_by_least_id
+from spanwood.operators.components import label_ends, label_ids, lone_vertices, name_by_least_id
 from spanwood.operators.edges import canonical_edges, links
 from spanwood.operators.forest import FOREST_COLUMNS, LINK_ORDER, SpanningForest, spanning_forest
 from spanwood.operators.paths import edge_points, heavy_routes, path_ranges, with_bottleneck
 from spanwood.operators.trees import root_forest
 from spanwood.plans.joins import lookup, lookup_ends, sized
 from spanwood.plans.overlap import together
+from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.ranges import aggregate_covering, aggregate_ranges
-from spanwood.plans.scratch import Stored, materialize
+from spanwood.plans.scratch import Stored, materialize, written
 
 # No link outside the forest leaves the subtree, so the edge above it is its only connection.
 HANGS_BY_BRIDGE = "low >= enter AND high <= leave"
@@ -87,9 +90,15 @@ def bridge_free_zones(graph: Graph) -> DataFrame:
     """Per vertex, the least id and the size of its *zone*, which no single link failure splits."""
     forest = spanning_forest(links(graph.edges), order=())
     tree = root_forest(forest)
-    on_cycles = _subtree_reach(tree, _chords(forest, tree)).where(f"NOT ({HANGS_BY_BRIDGE})")
-    members = materialize(label_ids(graph.vertex_ids(), label_ends(on_cycles, ("id", "parent"))))
-    return name_by_least_id(members, "component").df.toDF("id", "zone_id", "zone_size")
+    # A zone is a connected part of the tree, so its vertices all climb to the same top one.
+    upward = _subtree_reach(tree, _chords(forest, tree)).selectExpr(
+        "id AS node", f"if({HANGS_BY_BRIDGE}, id, parent) AS next"
+    )
+    pointers = materialize(upward.union(tree.df.where("id = root").select("id", "id")))
+    tops = written(follow_pointers(pointers.df, pointers.rows))
+    zones = name_by_least_id(replace(tops, df=tops.df.toDF("id", "top")), "top").df
+    alone = lone_vertices(graph, tree).selectExpr("id", "id", "1L")
+    return zones.union(alone).toDF("id", "zone_id", "zone_size")
 
 
 def cut_vertices(edges: DataFrame) -> DataFrame:

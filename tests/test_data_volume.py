@@ -124,3 +124,10 @@ def test_subtrees_reach_across_many_blocks(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(resilience, "BLOCK_BITS", 2)
     bridges = resilience.bridges(read_edge_table(spark, odd_tables))
     brute_force.check("bridge_links", bridges, odd_tables)
+
+
+def test_zones_are_read_off_the_tree_without_a_second_search(spark, monkeypatch):
+    monkeypatch.setattr(resilience, "label_ends", lambda *_: pytest.fail("searched again"))
+    graph = Graph.from_edges(edge_frame(spark, [*wheel(4), (3, -1, 1.0), (9, 9, 0.1)]))
+    expected = [(id_, 0, 5) for id_ in range(5)] + [(-1, -1, 1), (9, 9, 1)]
+    assert_rows(resilience.bridge_free_zones(graph), expected)
