@@ -109,7 +109,7 @@ def repair_forest(table: VersionedTable, edges: DataFrame, retired: DataFrame) -
     before = table.read(version)
     with scratch_scope():
         kept = materialize(without_uids(before, retired)).df
-        added = reconnecting_edges(without_uids(edges, retired), kept)
+        added = reconnecting_edges(edges, kept, retired)
         table.replace(kept.unionByName(added), version + 1)
     after = table.read(version + 1)
     removed = without_uids(before, after).withColumn("change_kind", F.lit("removed"))

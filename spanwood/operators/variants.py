@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spanwood.functions.edges import EDGE_ORDER, is_number
 from spanwood.operators.components import label_ends
 from spanwood.operators.contraction import contract
-from spanwood.operators.edges import collapse_copies, links, usable_edges, with_uids
+from spanwood.operators.edges import collapse_copies, links, usable_edges, with_uids, without_uids
 from spanwood.operators.forest import (
     FOREST_COLUMNS,
     LINK_ORDER,
@@ -88,12 +88,16 @@ def edges_between_pieces(candidates: DataFrame, kept: DataFrame) -> DataFrame:
     return labelled.where("lo_piece != hi_piece")
 
 
-def reconnecting_edges(edges: DataFrame, kept: DataFrame) -> DataFrame:
+def reconnecting_edges(
+    edges: DataFrame, kept: DataFrame, retired: DataFrame | None = None
+) -> DataFrame:
     """The rows that complete ``kept``, what is left of a minimum forest, to that of ``edges``.
 
     Taking edges out of a graph never evicts another from its forest. So the surviving trees are
-    contracted, and only the edges between them are sorted and searched.
+    contracted, and only the edges between them are cleared of ``retired`` uids and searched.
     """
     between = edges_between_pieces(usable_edges(edges).select(*FOREST_COLUMNS), kept)
+    if retired is not None:
+        between = without_uids(materialize(between).df, retired)
     forest = spanning_forest(materialize(between).df, EDGE_ORDER, ("lo_piece", "hi_piece"))
     return forest.edges.select(*FOREST_COLUMNS)

@@ -131,3 +131,10 @@ def test_zones_are_read_off_the_tree_without_a_second_search(spark, monkeypatch)
     graph = Graph.from_edges(edge_frame(spark, [*wheel(4), (3, -1, 1.0), (9, 9, 0.1)]))
     expected = [(id_, 0, 5) for id_ in range(5)] + [(-1, -1, 1), (9, 9, 1)]
     assert_rows(resilience.bridge_free_zones(graph), expected)
+
+
+def test_retired_rows_between_pieces_do_not_reconnect_them(spark):
+    edges = edge_frame(spark, [(1, 2, 1.0), (2, 3, 1.0), (3, 2, 1.0), (1, 3, 2.0), (3, 1, 2.0)])
+    kept = spark.createDataFrame([(1, 2)], "lo bigint, hi bigint")
+    added = variants.reconnecting_edges(edges, kept, retired=edges.where("uid IN (1, 2, 3)"))
+    assert_rows(added, [(4, 1, 3, 2.0)])
