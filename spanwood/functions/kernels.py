@@ -57,7 +57,9 @@ def forest_edges(cell: pa.Table) -> pa.Table:
 def follow_tour(cell: pa.Table) -> pa.Table:
     """Move the ``next`` of each arc past all arcs of its cell, counting the steps in ``to_go``.
 
-    An ``entry`` is an arc that follows no other in the cell. The arcs must not form a cycle.
+    An ``entry`` is an arc that follows no other in the cell. The arcs must not form a cycle. If
+    the tour comes back over an edge without having left the cell, the way back gets no row; the
+    way down has its head as ``parent``, and the steps ``until_back``.
     """
     found = pc.index_in(cell["next"], value_set=cell["node"].combine_chunks())
     ahead, onward = found.fill_null(-1).to_numpy().copy(), cell["next"].to_numpy().copy()
@@ -67,8 +69,13 @@ def follow_tour(cell: pa.Table) -> pa.Table:
         via = ahead[moving]
         to_go[moving] += to_go[via]
         ahead[moving], onward[moving] = ahead[via], onward[via]
-    columns = [cell["node"], onward, to_go, cell["head"], entry]
-    return pa.table(columns, ["node", "next", "to_go", "head", "entry"])
+    nodes, heads = cell["node"].combine_chunks(), cell["head"].to_numpy()
+    back = pc.index_in(pc.bit_wise_xor(nodes, 1), value_set=nodes).fill_null(-1).to_numpy()
+    apart = (back < 0) | (onward[back] != onward)
+    way_back = (pa.array(values, mask=apart) for values in (heads[back], to_go - to_go[back]))
+    columns = [nodes, onward, to_go, heads, entry, *way_back]
+    arcs = pa.table(columns, ["node", "next", "to_go", "head", "entry", "parent", "until_back"])
+    return arcs.filter(apart | (to_go > to_go[back]))
 
 
 def relax_arcs(arcs: pa.Table, known: pa.Table) -> pa.Table:

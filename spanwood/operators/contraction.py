@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanwood.functions import kernels
-from spanwood.plans.joins import bounded, lookup, lookup_ends
+from spanwood.plans.joins import bounded, is_small, lookup, lookup_ends
 from spanwood.plans.limits import task_rows
+from spanwood.plans.ordering import mark_in_place
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.scratch import Stored, materialize, written
 
@@ -55,21 +56,41 @@ def count_picked(merges: Stored) -> int:
     return merges.rows - count_fragments(merges)
 
 
-def merge_along(picks: DataFrame, keep_in: str | None = None) -> Stored:
+def merge_along(picks: DataFrame, keep_in: str | None = None, is_leaf: str = "false") -> Stored:
     """Add its new ``fragment`` to each ``id`` that picks the edge ``exit`` to ``nearest``.
 
     Any unique longs may name the edges, as long as all picks follow one order of them. Other
-    columns pass through.
+    columns pass through. The SQL condition ``is_leaf`` may tell the ids that have no other edge.
     """
     stored = materialize(picks.withColumnRenamed("exit", "node"))
+    followers = targets = stored.df
+    # About half of all picks are cores, which name their own fragment and so need no shuffle.
+    marked = _mark_picked(stored.df, Stored(stored.df.select("node"), stored.rows), only_once=True)
+    if marked is not None:
+        followers = marked.where("_picked").drop("_picked")
+        targets = targets.where(~F.expr(is_leaf))
+
     # Each picked edge points to the edge picked at its far end; only a core points to itself.
-    far_picks = stored.df.selectExpr("id AS nearest", "node AS next")
-    pointers = bounded(lookup(stored.df, far_picks, "nearest", stored.rows), stored.rows)
-    cores = follow_pointers(pointers.df, stored.rows)
+    far_picks = targets.selectExpr("id AS nearest", "node AS next")
+    pointers = bounded(lookup(followers, far_picks, "nearest", stored.rows), stored.rows)
+    followed = follow_pointers(pointers.df, pointers.rows)
+    names = {"node": "exit", "next": "fragment"}
+    if marked is None:
+        merges = written(replace(followed, df=followed.df.withColumnsRenamed(names)), keep_in)
+    else:
+        cores = marked.where("NOT _picked").drop("_picked").withColumn("next", F.col("node"))
+        both = followed.df.unionByName(cores).withColumnsRenamed(names)
+        merges = materialize(both, keep_in, n_ends="count_if(exit = fragment)")
     stored.discard()
     pointers.discard()
-    merges = cores.df.withColumnsRenamed({"node": "exit", "next": "fragment"})
-    return written(replace(cores, df=merges), keep_in)
+    return merges
+
+
+def _mark_picked(rows: DataFrame, picks: Stored, only_once: bool = False) -> DataFrame | None:
+    """Add whether each row's edge is ``_picked``; None where that would spare no shuffle."""
+    if is_small(rows, picks.rows):
+        return None
+    return mark_in_place(rows, picks, "_picked", pairs_cancel=only_once)
 
 
 @dataclass(frozen=True)
@@ -86,9 +107,14 @@ class Contraction:
         started = time.perf_counter()
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (id, nearest)", "rank").groupBy("id")
         picks = F.min("rank").alias("exit"), _nearest_end(edges), F.count("*").alias("degree")
-        merges = merge_along(ends.agg(*picks), keep_in)
-
-        names, degrees = (merges.df.select("id", column) for column in ("fragment", "degree"))
+        merges = merge_along(ends.agg(*picks), keep_in, is_leaf="degree = 1")
+
+        # Picked edges lie within the new fragments, and a leaf has no other.
+        vertices = merges.df
+        marked = _mark_picked(edges, Stored(picked_ranks(merges.df), merges.rows))
+        if marked is not None:
+            edges, vertices = marked.where("NOT _picked"), vertices.where("degree > 1")
+        names, degrees = (vertices.select("id", column) for column in ("fragment", "degree"))
         relabelled = lookup_ends(edges, names, ("a", "b"), merges.rows, degrees=degrees)
         crossing = relabelled.where("NOT a_fragment <=> b_fragment").selectExpr(
             "least(a_fragment, b_fragment) AS a", "greatest(a_fragment, b_fragment) AS b", "rank"

@@ -11,8 +11,10 @@ from spanwood.functions.ladders import highest_rank_between
 from spanwood.graph import Graph
 from spanwood.operators.edges import links
 from spanwood.operators.forest import LINK_ORDER, SpanningForest, spanning_forest
+from spanwood.operators.tours import Tour
 from spanwood.operators.trees import root_forest
 from spanwood.plans.joins import lookup, lookup_ends, semi_join, sized
+from spanwood.plans.ordering import with_rank
 from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.ranges import aggregate_covering, aggregate_ranges
@@ -63,11 +65,14 @@ def link_detours(edges: DataFrame) -> DataFrame:
 
 def edge_loads(forest: SpanningForest, pairs: DataFrame) -> DataFrame:
     """The forest's edges with ``n_routes``: how many ``(src, dst)`` pairs are routed over each."""
-    routes = heavy_routes(root_forest(forest))
-    demands = pairs.groupBy("src", "dst").agg(F.count("*").alias("n_routes"))
-    stretches = path_ranges(demands, routes, ("src", "dst"), "n_routes")
-    loads = aggregate_covering(edge_points(routes, forest), stretches, ["rank"], n_routes="sum")
-    loaded = forest.stored_edges.df.join(sized(loads, routes.rows), "rank", "left")
+    tour = Tour.of(root_forest(forest))
+    demands = materialize(pairs.groupBy("src", "dst").agg(F.count("*").alias("amount")))
+    spans = with_rank(tour.spans(demands.df, ("src", "dst"), ["amount"]), name="route")
+    # A route crosses the edge above a subtree that holds one of its ends, but not its top.
+    ends = spans.df.selectExpr("explode(array(first, last)) AS step", "amount")
+    tops = tour.paths(spans, ["route", "amount"]).selectExpr("top", "-2 * amount")
+    loads = tour.subtree_totals(ends.union(tops)).toDF("rank", "n_routes")
+    loaded = forest.stored_edges.df.join(sized(loads, tour.vertices.rows), "rank", "left")
     return loaded.fillna(0, "n_routes").drop("rank")
 
 

@@ -8,6 +8,7 @@ the root are running totals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from spanwood.functions import kernels
 from spanwood.operators.forest import SpanningForest
 from spanwood.plans.joins import bounded, hot_keys, lookup, sized
-from spanwood.plans.limits import shuffle_partitions, task_rows
+from spanwood.plans.limits import broadcast_rows, shuffle_partitions, task_rows
 from spanwood.plans.ordering import SLICE_BITS, with_rank
 from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
@@ -24,6 +25,8 @@ from spanwood.plans.scratch import Stored, materialize
 
 # After so many rounds, few edges lead out of a fragment, yet nearly all fragments are still small.
 REGION_ROUNDS = 2
+# The tour takes two steps for each vertex of a subtree, so this need not be stored or shuffled.
+LEAVE = "enter + 2 * subtree_size - 1"
 
 
 def root_forest(forest: SpanningForest, neighbours_by_id: bool = False) -> Stored:
@@ -32,6 +35,7 @@ def root_forest(forest: SpanningForest, neighbours_by_id: bool = False) -> Store
     One row per vertex ``id``: ``root``, ``parent``, ``tree_size``, ``subtree_size``, and the steps
     at which the tour of its tree comes to ``enter`` and to ``leave`` its subtree. The tour turns
     around a vertex in the order of its edges, or at the price of a sort, of ``neighbours_by_id``.
+    ``via`` is the rank, in that order, of the edge to the parent.
     """
 
     def ranked_edges() -> Stored:
@@ -39,44 +43,39 @@ def root_forest(forest: SpanningForest, neighbours_by_id: bool = False) -> Store
             return with_rank(forest.edges.select("lo", "hi"), ("lo", "hi"))
         return forest.stored_edges
 
-    edges, trees, cells = together(
-        forest.spark, ranked_edges, lambda: _trees(forest), lambda: _cells(forest)
-    )
-    ranked = _rank_tours(_tour_arcs(edges.df, trees, cells, _hubs(forest)))
-    # Of an edge's two arcs, the one further from the end of the tour leads down.
-    descents = ranked.groupBy(F.shiftright("node", 1)).agg(
-        F.expr("min(next) AS tour_end"),
-        F.expr("max_by(head, to_go) AS id"),
-        F.expr("min_by(head, to_go) AS parent"),
-        F.expr("max(to_go) AS down"),
-        F.expr("min(to_go) AS up"),
+    early = replace(forest.contraction, levels=forest.contraction.levels[:REGION_ROUNDS])
+    edges, regions = together(forest.spark, ranked_edges, lambda: materialize(early.roots()))
+    trees, cells = together(
+        forest.spark, lambda: _trees(forest, regions), lambda: _cells(forest, regions)
     )
+    descents = _descents(_tour_arcs(edges.df, trees, cells, _hubs(forest)))
     below = lookup(descents, trees.df, "tour_end", trees.rows, costly_rows=True).selectExpr(
         "id",
         "root",
         "parent",
+        "via",
         "tree_size",
-        "2 * tree_size - 1 - down AS enter",
-        "2 * tree_size - 1 - up AS leave",
+        "2 * tree_size - 1 - to_go AS enter",
+        "(until_back + 1) DIV 2 AS subtree_size",
     )
-    roots = trees.df.selectExpr("root", "root", "NULL", "tree_size", "0", "2 * tree_size - 1")
-    vertices = below.union(roots).selectExpr("*", "(leave - enter + 1) DIV 2 AS subtree_size")
-    return materialize(vertices)
+    roots = trees.df.selectExpr("root", "root", "NULL", "NULL", "tree_size", "0", "tree_size")
+    vertices = materialize(below.union(roots))
+    return replace(vertices, df=vertices.df.withColumn("leave", F.expr(LEAVE)))
 
 
-def _trees(forest: SpanningForest) -> Stored:
+def _trees(forest: SpanningForest, regions: Stored) -> Stored:
     """Per tree its ``root`` and ``tree_size``, and a negative ``tour_end`` that names no arc."""
-    members = forest.contraction.roots().groupBy(F.expr("-1 - root AS tour_end"))
-    return materialize(members.agg(F.expr("min(id) AS root"), F.expr("count(*) AS tree_size")))
+    parts = regions.df.groupBy("root").agg(F.expr("min(id) AS id"), F.expr("count(*) AS size"))
+    placed = _widen(forest, parts, forest.contraction.levels[REGION_ROUNDS:])
+    members = placed.groupBy(F.expr("-1 - wider AS tour_end"))
+    return materialize(members.agg(F.expr("min(id) AS root"), F.expr("sum(size) AS tree_size")))
 
 
-def _cells(forest: SpanningForest) -> Stored:
+def _cells(forest: SpanningForest, regions: Stored) -> Stored:
     """Per vertex, as ``tail``, a ``cell`` that fits a task and holds most of its neighbours too.
 
     A cell is made up of early fragments. One that is too large is dealt out over all cells.
     """
-    early = replace(forest.contraction, levels=forest.contraction.levels[:REGION_ROUNDS])
-    regions = materialize(early.roots())
     n_cells = max(shuffle_partitions(forest.spark), 4 * regions.rows // _cell_rows(forest))
     large = F.broadcast(hot_keys(regions.df, [["root"]]).df)
     marked = regions.df.join(large, F.expr("xxhash64(root) = _hash"), "left")
@@ -84,6 +83,15 @@ def _cells(forest: SpanningForest) -> Stored:
     return Stored(marked.selectExpr("id AS tail", cell), regions.rows)
 
 
+def _widen(forest: SpanningForest, rows: DataFrame, levels: Sequence[Stored]) -> DataFrame:
+    """Add the ``wider`` fragment that holds the fragment ``root`` after the next ``levels``."""
+    if not levels:
+        return rows.withColumn("wider", F.col("root"))
+    around = replace(forest.contraction, levels=tuple(levels)).roots().toDF("root", "wider")
+    joined = lookup(rows, around, "root", levels[0].rows, "left")
+    return joined.withColumn("wider", F.coalesce("wider", "root"))
+
+
 def _hubs(forest: SpanningForest) -> DataFrame:
     """The vertices, as ``tail``, that may have too many arcs for a cell; ready to be joined."""
     most = min(_cell_rows(forest) // 10, 1 << SLICE_BITS)
@@ -113,6 +121,7 @@ def _tour_arcs(edges: DataFrame, trees: Stored, cells: Stored, hubs: DataFrame)
     around = Window.partitionBy("cell", "tail").orderBy("arc")
     onward = F.coalesce(F.lead("arc").over(around), "tour_end", F.first("arc").over(around))
     turns = gathered.withColumn("next", onward).selectExpr("cell", *turn)
+    at_hubs = at_hubs.selectExpr("*", "bigint(NULL) AS parent", "bigint(NULL) AS until_back")
     followed = turns.groupBy("cell").applyInArrow(kernels.follow_tour, at_hubs.schema)
     return materialize(followed.union(at_hubs), n_entries="count_if(entry)")
 
@@ -129,14 +138,31 @@ def _turns_in_slices(arcs: DataFrame, roots: DataFrame) -> DataFrame:
     return sliced.where("next IS NOT NULL").unionByName(slice_ends.drop("tour_end"))
 
 
-def _rank_tours(arcs: Stored) -> DataFrame:
-    """Each arc with the end of its tour as ``next``, and the steps ``to_go`` until there."""
+def _descents(arcs: Stored) -> DataFrame:
+    """Per edge, the arc that leads down: its steps ``until_back`` and ``to_go`` to ``tour_end``."""
     n_entries = arcs.totals["n_entries"]
     entries = arcs.df.where("entry").select("node", "next", "to_go")
     ends = follow_pointers(entries, n_entries, ["to_go"]).df.toDF("next", "last", "rest")
-    return lookup(arcs.df, ends, "next", n_entries, "left").selectExpr(
-        "node", "head", "coalesce(last, next) AS next", "to_go + coalesce(rest, 0) AS to_go"
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return lookup(rows, ends, "next", n_entries, "left").selectExpr(
+            "shiftright(node, 1) AS via",
+            "coalesce(last, next) AS tour_end",
+            "head AS id",
+            "parent",
+            "to_go + coalesce(rest, 0) AS to_go",
+            "until_back",
+        )
+
+    # Of an edge's two arcs, the one further from the end of the tour leads down.
+    rejoined = ranked(arcs.df.where("parent IS NULL")).groupBy("via").agg(
+        F.expr("min(tour_end) AS tour_end"),
+        F.expr("max_by(id, to_go) AS id"),
+        F.expr("min_by(id, to_go) AS parent"),
+        F.expr("max(to_go) AS to_go"),
+        F.expr("max(to_go) - min(to_go) AS until_back"),
     )
+    return ranked(arcs.df.where("parent IS NOT NULL")).union(rejoined)
 
 
 def sum_from_root(tree: DataFrame, **amounts: str) -> DataFrame:

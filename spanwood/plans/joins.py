@@ -6,8 +6,9 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from spanwood.plans.limits import broadcast_rows, shuffle_partitions, task_rows
@@ -18,6 +19,13 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 SALTS_PER_PARTITION = 4
 # Matches stream through a task, so it can give many more of them than it may hold rows.
 MATCHES_PER_TASK_ROW = 16
+# A row keyed by a struct or a string takes about the memory of so many keyed by a number.
+WIDE_KEY_ROWS = 4
+
+
+def is_small(table: DataFrame, table_rows: int) -> bool:
+    """Whether a table of at most ``table_rows`` rows may be broadcast."""
+    return table_rows <= broadcast_rows(table.sparkSession)
 
 
 def sized(table: DataFrame, table_rows: int) -> DataFrame:
@@ -27,7 +35,7 @@ def sized(table: DataFrame, table_rows: int) -> DataFrame:
     spares the other side a sort. A larger one is left to a sort-merge join, which can spill.
     """
     spark = table.sparkSession
-    if _is_small(table, table_rows):
+    if is_small(table, table_rows):
         return F.broadcast(table)
     if table_rows <= task_rows(spark) * shuffle_partitions(spark):
         return table.hint("shuffle_hash")
@@ -40,7 +48,7 @@ def bounded(table: DataFrame, at_most: int) -> Stored:
     A small one stays as it is. Any other is stored, so that it is computed only once and its true
     count, which may yet allow a broadcast, replaces the bound.
     """
-    return Stored(table, at_most) if _is_small(table, at_most) else materialize(table)
+    return Stored(table, at_most) if is_small(table, at_most) else materialize(table)
 
 
 def lookup(
@@ -57,7 +65,7 @@ def lookup(
     salted; ``costly_rows`` stores the rows beforehand, so that they are computed only once.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _is_small(table, table_rows):
+    if is_small(table, table_rows):
         return rows.join(F.broadcast(table), keys, how)
     if costly_rows:
         rows = materialize(rows).df
@@ -75,27 +83,38 @@ def lookup_ends(
     """Look up both ends of each edge in a table keyed by ``id``, as ``lookup`` does.
 
     Every other column ``x`` of the table is added once per end, as ``<end>_x``. Known ``degrees``,
-    rows ``(id, degree)``, save the pass over the edges that would look for hot ends.
+    rows ``(id, degree)``, save the pass over the edges that would look for hot ends. The rows of
+    the busiest vertices are then broadcast, and only the other ends are shuffled.
 
     Compare the added columns with ``<=>``. From ``=`` Spark infers null filters that can differ
     between the ends, and then shuffles the table once for each.
     """
-    if _is_small(table, table_rows):
+    if is_small(table, table_rows):
         hot = None
     elif degrees is None:
         hot = hot_keys(edges, [[end] for end in ends])
+    elif (busy := _busiest(degrees)) is not None:
+        return _lookup_busy_ends_first(edges, Stored(table, table_rows), ends, busy, how)
     else:
         load = F.col("degree") / _rows_per_salt(edges.sparkSession)
         hot = _salts_for(degrees.select(F.xxhash64("id").alias("_hash"), load.alias("load")))
     for end in ends:
-        side = table.toDF(*(end if name == "id" else f"{end}_{name}" for name in table.columns))
-        edges = _salted_join(edges, Stored(side, table_rows), [end], how, hot)
+        edges = _salted_join(edges, Stored(_for_end(table, end), table_rows), [end], how, hot)
     return edges
 
 
+def cogroup_salted(rows: DataFrame, table: DataFrame, key: str) -> PandasCogroupedOps:
+    """Cogroup by ``key``. Too many ``rows`` of one key are split, and each part gets its table."""
+    hot, keys = hot_keys(rows, [[key]], task_rows(rows.sparkSession)), [key]
+    if hot.rows:
+        rows, table = _salt(rows, table, [key], hot, "_salt")
+        keys.append("_salt")
+    return rows.groupBy(*keys).cogroup(table.groupBy(*keys))
+
+
 def semi_join(table: DataFrame, keys: DataFrame, key_rows: int) -> DataFrame:
     """The rows of a table with unique keys that are named by ``keys``, which may repeat heavily."""
-    listed = keys if _is_small(keys, key_rows) else keys.distinct()
+    listed = keys if is_small(keys, key_rows) else keys.distinct()
     return table.join(sized(listed, key_rows), keys.columns, "left_semi")
 
 
@@ -158,8 +177,46 @@ def _salts_for(loads: DataFrame) -> Stored:
     return replace(hot, df=listed.selectExpr("_hash", salts), rows=min(hot.rows, most_keys))
 
 
-def _is_small(table: DataFrame, table_rows: int) -> bool:
-    return table_rows <= broadcast_rows(table.sparkSession)
+def _busiest(degrees: DataFrame) -> DataFrame | None:
+    """As many ``id``s of the highest degrees as can be broadcast; None if a hot one is left out."""
+    spark = degrees.sparkSession
+    room = broadcast_rows(spark) // (1 if dict(degrees.dtypes)["id"] == "bigint" else WIDE_KEY_ROWS)
+    if not room:
+        return None
+    # There are fewer distinct degrees than twice the square root of the number of edges.
+    counts = sorted(degrees.groupBy("degree").count().collect(), reverse=True)
+    so_far = accumulate(count for _, count in counts)
+    left_out = next((degree for (degree, _), n in zip(counts, so_far) if n > room), 0)
+    if left_out > _rows_per_salt(spark):
+        return None
+    return degrees.where(F.col("degree") > left_out).select("id")
+
+
+def _lookup_busy_ends_first(
+    edges: DataFrame, table: Stored, ends: Sequence[str], busy: DataFrame, how: str
+) -> DataFrame:
+    """Broadcast the table's rows for the ``busy`` ids, and shuffle an edge once per other end."""
+    x, y = ends
+    known = table.df.join(F.broadcast(busy), "id", "left_semi").withColumn("_busy", F.lit(1))
+    for end in ends:
+        edges = edges.join(F.broadcast(_for_end(known, end)), end, "left")
+
+    def where_busy(*busy_ends: str) -> DataFrame:
+        # One condition on both ends cannot be pushed into the broadcast, which so stays shared.
+        case = f"coalesce({x}__busy, 0) + 2 * coalesce({y}__busy, 0)"
+        wanted = (x in busy_ends) + 2 * (y in busy_ends)
+        return edges.where(f"{case} = {wanted}").drop(f"{x}__busy", f"{y}__busy")
+
+    def joined(rows: DataFrame, end: str) -> DataFrame:
+        side = _for_end(table.df, end)
+        return rows.drop(*side.drop(end).columns).join(sized(side, table.rows), end, how)
+
+    lacking_y = joined(where_busy(), x).unionByName(where_busy(x))
+    return joined(lacking_y, y).unionByName(joined(where_busy(y), x)).unionByName(where_busy(x, y))
+
+
+def _for_end(table: DataFrame, end: str) -> DataFrame:
+    return table.toDF(*(end if name == "id" else f"{end}_{name}" for name in table.columns))
 
 
 def _salted_join(

@@ -7,6 +7,7 @@ to split, and a task that is run again gives the same numbers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwood.functions import kernels
-from spanwood.plans.joins import bounded, sized
+from spanwood.plans.joins import bounded, is_small, sized
 from spanwood.plans.scratch import Stored, materialize
 
 Order = Sequence[str | Column]
@@ -43,13 +44,42 @@ def mark_ranks(ranked: DataFrame, ranks: Stored, name: str) -> DataFrame:
     Ranks have few gaps, so a bitmap of them can be broadcast long after a list cannot, and the
     ranked rows need no shuffle.
     """
-    block = F.expr(f"rank DIV {64 * BITMAP_WORDS} AS _block")
-    word, bit = f"int(rank DIV 64 % {BITMAP_WORDS})", "shiftleft(1L, int(rank % 64))"
-    words = ", ".join(f"bit_or(if({word} = {at}, {bit}, 0))" for at in range(BITMAP_WORDS))
-    bitmap = bounded(ranks.df.groupBy(block).agg(F.expr(f"array({words}) AS _words")), ranks.rows)
-    joined = ranked.select("*", block).join(sized(bitmap.df, bitmap.rows), "_block", "left")
+    marked = _mark(ranked, "rank", _bitmap(ranks, "rank", "bit_or"), name)
+    return marked.select("rank", *ranked.drop("rank").columns, name)
+
+
+def mark_in_place(
+    rows: DataFrame, listed: Stored, name: str, pairs_cancel: bool = False
+) -> DataFrame | None:
+    """Add whether the one bigint column of ``listed`` holds a row's value of that column.
+
+    The rows are never shuffled: if the numbers are too many or too scattered for their bitmap to
+    be broadcast, the result is None. With ``pairs_cancel``, one listed twice counts as unlisted.
+    """
+    (column,) = listed.df.columns
+    if not is_small(rows, math.ceil(listed.rows / (64 * BITMAP_WORDS))):
+        return None
+    bitmap = _bitmap(listed, column, "bit_xor" if pairs_cancel else "bit_or")
+    return _mark(rows, column, bitmap, name) if is_small(rows, bitmap.rows) else None
+
+
+def _place_in_bitmap(column: str) -> tuple[Column, str, str]:
+    words = f"shiftrightunsigned({column}, 6)"
+    block = F.expr(f"{words} DIV {BITMAP_WORDS} AS _block")
+    return block, f"int({words} % {BITMAP_WORDS})", f"shiftleft(1L, int({column} & 63))"
+
+
+def _bitmap(listed: Stored, column: str, combine: str) -> Stored:
+    block, word, bit = _place_in_bitmap(column)
+    words = ", ".join(f"{combine}(if({word} = {at}, {bit}, 0))" for at in range(BITMAP_WORDS))
+    return bounded(listed.df.groupBy(block).agg(F.expr(f"array({words}) AS _words")), listed.rows)
+
+
+def _mark(rows: DataFrame, column: str, bitmap: Stored, name: str) -> DataFrame:
+    block, word, bit = _place_in_bitmap(column)
+    joined = rows.select("*", block).join(sized(bitmap.df, bitmap.rows), "_block", "left")
     listed = F.expr(f"(coalesce(_words[{word}], 0) & {bit}) != 0").alias(name)
-    return joined.select("rank", *ranked.drop("rank").columns, listed)
+    return joined.select(*rows.columns, listed)
 
 
 def with_position(df: DataFrame, order: Order, name: str, start: int = 0) -> Stored:

@@ -10,9 +10,19 @@ from pathlib import Path
 import pytest
 
 from spanwood.graph import Graph
-from spanwood.operators import changes, paths, resilience, steiner, trees, variants
+from spanwood.operators import (
+    changes,
+    contraction,
+    density,
+    paths,
+    resilience,
+    sizeable,
+    steiner,
+    trees,
+    variants,
+)
 from spanwood.operators.forest import minimum_spanning_forest
-from spanwood.plans import limits, ordering
+from spanwood.plans import joins, limits, ordering
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.scratch import Stored, materialize, scratch_scope
 from spanwood.sources.tables import read_edge_table
@@ -138,3 +148,34 @@ def test_retired_rows_between_pieces_do_not_reconnect_them(spark):
     kept = spark.createDataFrame([(1, 2)], "lo bigint, hi bigint")
     added = variants.reconnecting_edges(edges, kept, retired=edges.where("uid IN (1, 2, 3)"))
     assert_rows(added, [(4, 1, 3, 2.0)])
+
+
+def test_cores_are_not_joined_to_their_far_ends(spark, settings):
+    settings({limits.BROADCAST_ROWS: 100})
+    mutual = spark.range(400).selectExpr("id", "id DIV 2 - 100 AS exit", "id ^ 1 AS nearest")
+    chain = spark.range(400, 405).selectExpr("id", "id", "id - 1")
+    with scratch_scope() as made:
+        merges = contraction.merge_along(mutual.union(chain))
+        expected = [(id_, min(id_ // 2 - 100, 99)) for id_ in range(405)]
+        assert_rows(merges.df.select("id", "fragment"), expected)
+    assert contraction.count_fragments(merges) == 200
+    assert sum(table.rows for table in made) < 3 * 405
+
+
+def test_the_busiest_ends_are_looked_up_without_a_shuffle(spark, settings):
+    settings({limits.BROADCAST_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1})
+    edges = spark.range(400).selectExpr("id DIV 20 AS a", "id % 20 AS b")
+    table = materialize(spark.range(20).selectExpr("id", "-id AS name", "id + 1 AS degree")).df
+    found = joins.lookup_ends(edges, table.drop("degree"), "ab", 20, degrees=table.drop("name"))
+    assert "BroadcastHashJoin" in plan_of(found)
+    expected = [(a, b, -a, -b) for a in range(20) for b in range(20)]
+    assert_rows(found.select("a", "b", "a_name", "b_name"), expected)
+
+
+def test_an_edge_that_the_tour_returns_over_within_a_cell_is_stored_once(spark):
+    forest = minimum_spanning_forest(edge_frame(spark, wheel(100)))
+    with scratch_scope() as made:
+        tree = trees.root_forest(forest).df.select("id", "parent", "enter", "leave")
+        spokes = [(id_, 0, 2 * id_ - 1, 2 * id_) for id_ in range(1, 101)]
+        assert_rows(tree, [(0, None, 0, 201), *spokes])
+    assert max(table.rows for table in made) <= 101
