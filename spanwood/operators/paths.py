@@ -42,15 +42,19 @@ def route_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     Both are zero from a vertex to itself, and null if there is no path.
     """
     forest = spanning_forest(links(graph.edges), LINK_ORDER)
-    routes = heavy_routes(root_forest(forest))
-
+    tour = Tour.of(root_forest(forest))
     staying = pairs.where("src = dst").selectExpr("pair_id", "src AS id")
-    vertices = routes.df.select("id").union(graph.loose_ids()).distinct()
-    routed, known = together(
-        forest.spark,
-        lambda: _path_totals(pairs, ("src", "dst"), "pair_id", forest, routes),
-        lambda: materialize(vertices.join(staying.select("id").distinct(), "id", "left_semi")),
-    )
+
+    def route() -> DataFrame:
+        spans = materialize(tour.spans(pairs, ("src", "dst"), ["pair_id"]))
+        return tour.weighted(forest.stored_edges).paths(spans, ["pair_id"]).drop("top")
+
+    def known_vertices() -> Stored:
+        asked = materialize(staying.select("id").distinct())
+        vertices = tour.vertices.df.select("id").union(graph.loose_ids())
+        return materialize(vertices.join(sized(asked.df, asked.rows), "id", "left_semi").distinct())
+
+    routed, known = together(forest.spark, route, known_vertices)
     stayed = lookup(staying, known.df, "id", known.rows).selectExpr("pair_id", "0L", "0D")
     return pairs.select("pair_id").join(routed.union(stayed), "pair_id", "left")
 

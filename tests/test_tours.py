@@ -49,3 +49,21 @@ def test_loads_are_summed_across_slices_without_routes_per_vertex(spark, setting
         found = paths.edge_loads(minimum_spanning_forest(edges), pairs)
         assert_rows(found.select("hi", "n_routes"), [(id_, loads[id_]) for id_ in PARENTS])
     assert not holds_arrays(made)
+
+
+def test_light_paths_below_heavy_edges_are_exact_without_routes_per_vertex(spark, settings):
+    settings({limits.TASK_ROWS: 16})
+    weights = {id_: id_ / 7 - 3 for id_ in PARENTS} | {1: -1e300, 5: -1e18, 75: inf, 79: -inf}
+    weights[40] = 5e-324
+    edges = edge_frame(spark, [(id_, parent, weights[id_]) for id_, parent in PARENTS.items()])
+    with scratch_scope() as made:
+        pairs = spark.createDataFrame(requests(), PAIR_SCHEMA)
+        found = sorted(paths.route_pairs(Graph.from_edges(edges), pairs).collect())
+    routes = [route(*ends) for _, *ends in requests()]
+    expected = [
+        (number, None, None) if way is None else (number, len(way), sum(map(weights.get, way), 0.0))
+        for number, way in enumerate(routes)
+    ]
+    assert_rows(found, expected)
+    assert found[-len(PARENTS) :] == expected[-len(PARENTS) :]
+    assert not holds_arrays(made)
