@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from spanwood.functions.edges import finite_sum, is_number
 from spanwood.operators.edges import links, usable_edges
 from spanwood.operators.forest import LINK_ORDER, ends_within, spanning_forest
+from spanwood.plans.ordering import narrow_to
 from spanwood.plans.overlap import together
-from spanwood.plans.scratch import materialize
+from spanwood.plans.scratch import Stored, materialize
 
 
 def audit_plans(edges: DataFrame, plans: DataFrame) -> DataFrame:
@@ -19,9 +20,11 @@ def audit_plans(edges: DataFrame, plans: DataFrame) -> DataFrame:
     ``n_missing`` edges that the plan lacks to span. ``is_minimum`` holds for any minimum spanning
     forest, however it settles ties: all of them have the same number of edges of each weight.
     """
-    listed = plans.where("plan_name IS NOT NULL").select("plan_name", "uid").distinct()
+    named = plans.where("plan_name IS NOT NULL").select("plan_name", "uid")
     usable = usable_edges(edges).select("uid", "lo", "hi", "weight")
-    entries = materialize(listed.join(usable, "uid", "left")).df
+    if named.select("uid").dtypes == usable.select("uid").dtypes == [("uid", "bigint")]:
+        usable = narrow_to(usable, Stored(named.select("uid"), named.count()))
+    entries = materialize(named.distinct().join(usable, "uid", "left")).df
     valid = entries.where("lo IS NOT NULL")
     counts = entries.groupBy("plan_name").agg(
         F.expr("count(lo) AS n_edges"),

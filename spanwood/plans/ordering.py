@@ -63,6 +63,12 @@ def mark_in_place(
     return _mark(rows, column, bitmap, name) if is_small(rows, bitmap.rows) else None
 
 
+def narrow_to(rows: DataFrame, listed: Stored) -> DataFrame:
+    """Ahead of a join with ``listed``, drop the rows that ``mark_in_place`` can tell it lacks."""
+    marked = mark_in_place(rows, listed, "_listed")
+    return rows if marked is None else marked.where("_listed").drop("_listed")
+
+
 def _place_in_bitmap(column: str) -> tuple[Column, str, str]:
     words = f"shiftrightunsigned({column}, 6)"
     block = F.expr(f"{words} DIV {BITMAP_WORDS} AS _block")

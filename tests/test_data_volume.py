@@ -179,3 +179,15 @@ def test_an_edge_that_the_tour_returns_over_within_a_cell_is_stored_once(spark):
         spokes = [(id_, 0, 2 * id_ - 1, 2 * id_) for id_ in range(1, 101)]
         assert_rows(tree, [(0, None, 0, 201), *spokes])
     assert max(table.rows for table in made) <= 101
+
+
+def test_rows_that_no_list_names_are_dropped_without_a_shuffle(spark, settings):
+    settings({limits.BROADCAST_ROWS: 6, "spark.sql.autoBroadcastJoinThreshold": -1})
+    uids = [-(2**63), -65, -1, 0, 63, 2**40]
+    rows = spark.createDataFrame(zip([*uids, -64, -2, 1, 64, 2**40 + 1]), "uid bigint")
+    listed = Stored(spark.createDataFrame(zip([*uids, 0, None, 7]), "uid bigint"), 9)
+    narrowed = ordering.narrow_to(rows, listed)
+    assert "hashpartitioning" not in plan_of(narrowed)
+    assert_rows(narrowed, zip(uids))
+    settings({limits.BROADCAST_ROWS: 2})
+    assert ordering.narrow_to(rows, listed) is rows
