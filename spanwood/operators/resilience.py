@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from spanwood.graph import Graph
 from spanwood.operators.components import label_ends, label_ids, lone_vertices, name_by_least_id
-from spanwood.operators.edges import canonical_edges, links
+from spanwood.operators.edges import canonical_edges, links, usable_edges
 from spanwood.operators.forest import FOREST_COLUMNS, LINK_ORDER, SpanningForest, spanning_forest
 from spanwood.operators.paths import edge_points, heavy_routes, path_ranges, with_bottleneck
-from spanwood.operators.trees import root_forest
-from spanwood.plans.joins import lookup, lookup_ends, sized
+from spanwood.operators.trees import LEAVE, root_forest
+from spanwood.plans.joins import hot_keys, lookup, lookup_ends, sized
+from spanwood.plans.ordering import narrow_to
 from spanwood.plans.overlap import together
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.ranges import aggregate_covering, aggregate_ranges
@@ -74,21 +75,25 @@ def optimal_links(edges: DataFrame) -> DataFrame:
 
 def bridges(edges: DataFrame) -> DataFrame:
     """The links on no cycle, with the number of vertices on their ``lo`` and their ``hi`` side."""
-    forest = spanning_forest(links(edges), order=())
+    forest = _any_forest(edges)
     tree = root_forest(forest)
-    subtrees = _subtree_reach(tree, _chords(forest, tree))
-    closed = subtrees.where(HANGS_BY_BRIDGE).selectExpr(
-        "least(id, parent) AS lo",
-        "greatest(id, parent) AS hi",
-        "if(id < parent, subtree_size, tree_size - subtree_size) AS n_lo_side",
+    by_edge = tree.df.selectExpr(
+        "id < parent AS lo_below", "via AS id", "root", "tree_size", "enter", "subtree_size"
+    )
+    subtrees = _subtree_reach(Stored(by_edge, tree.rows), _chords(forest, tree))
+    sides = subtrees.where(HANGS_BY_BRIDGE).selectExpr(
+        "id AS rank",
+        "if(lo_below, subtree_size, tree_size - subtree_size) AS n_lo_side",
         "tree_size - n_lo_side AS n_hi_side",
     )
-    return forest.stored_edges.df.drop("rank").join(closed, ["lo", "hi"])
+    closed = materialize(sides)
+    found = narrow_to(forest.stored_edges.df, Stored(closed.df.select("rank"), closed.rows))
+    return found.join(sized(closed.df, closed.rows), "rank").drop("rank")
 
 
 def bridge_free_zones(graph: Graph) -> DataFrame:
     """Per vertex, the least id and the size of its *zone*, which no single link failure splits."""
-    forest = spanning_forest(links(graph.edges), order=())
+    forest = _any_forest(graph.edges)
     tree = root_forest(forest)
     # A zone is a connected part of the tree, so its vertices all climb to the same top one.
     upward = _subtree_reach(tree, _chords(forest, tree)).selectExpr(
@@ -108,7 +113,7 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     graph on the edges of any spanning forest, each named by its lower end, in which two edges are
     joined if they lie on one cycle (Tarjan and Vishkin, 1985).
     """
-    forest = spanning_forest(links(edges), order=())
+    forest = _any_forest(edges)
     tree = root_forest(forest)
     chords = materialize(_chords(forest, tree)).df
     across = chords.where("lo_leave < hi_enter OR hi_leave < lo_enter").select("lo", "hi")
@@ -129,10 +134,29 @@ def _forest_of_links(edges: DataFrame) -> SpanningForest:
     return spanning_forest(canonical_edges(edges).select(*FOREST_COLUMNS), LINK_ORDER)
 
 
+def _any_forest(edges: DataFrame) -> SpanningForest:
+    """Some spanning forest of the links, found without a sort.
+
+    The links of hubs come last. Otherwise the first rounds would gather one giant fragment around
+    a hub, whose tour could not be followed within cells.
+    """
+    hubs = hot_keys(usable_edges(edges), [["lo"], ["hi"]])
+    rows = links(edges)
+    if hubs.rows:
+        for end in ("lo", "hi"):
+            hashes = F.broadcast(hubs.df.selectExpr(f"_hash AS {end}_hub"))
+            rows = rows.join(hashes, F.expr(f"xxhash64({end}) = {end}_hub"), "left")
+        at_hub = F.coalesce("lo_hub", "hi_hub").isNotNull()
+        rows = rows.where(~at_hub).union(rows.where(at_hub)).drop("lo_hub", "hi_hub")
+    return spanning_forest(rows, order=())
+
+
 def _chords(forest: SpanningForest, tree: Stored) -> DataFrame:
     """The links outside the forest, with the place of each end in its tree."""
-    places = tree.df.select("id", "enter", "leave")
-    return lookup_ends(forest.other_edges.select("lo", "hi"), places, ("lo", "hi"), tree.rows)
+    places = tree.df.select("id", "root", "enter", "leave")
+    degrees = forest.contraction.levels[0].df.select("id", "degree")
+    outside = forest.other_edges.select("lo", "hi")
+    return lookup_ends(outside, places, ("lo", "hi"), tree.rows, degrees=degrees)
 
 
 def _subtree_reach(tree: Stored, chords: DataFrame) -> DataFrame:
@@ -141,10 +165,12 @@ def _subtree_reach(tree: Stored, chords: DataFrame) -> DataFrame:
     Most subtrees lie within one block of the tour. The others are put together from their parts in
     their first and their last block, and from the range of whole blocks between those.
     """
-    ends = chords.selectExpr("stack(2, lo, hi_enter, hi, lo_enter) AS (id, reached)")
-    linked = ends.groupBy("id").agg(F.min("reached").alias("low"), F.max("reached").alias("high"))
-    below = tree.df.where("id != root").join(sized(linked, tree.rows), "id", "left")
-    parts = materialize(_reach_within_blocks(below)).df
+    steps = "stack(2, lo_enter, hi_enter, hi_enter, lo_enter) AS (enter, reached)"
+    ends = chords.selectExpr("hi_root AS root", steps).groupBy("root", "enter")
+    linked = ends.agg(F.min("reached").alias("low"), F.max("reached").alias("high"))
+    below = tree.df.where("enter > 0").drop("via", "leave")
+    below = below.join(sized(linked, tree.rows), ["root", "enter"], "left")
+    parts = materialize(_reach_within_blocks(below)).df.withColumn("leave", F.expr(LEAVE))
 
     first, last = (f"shiftright({step}, {BLOCK_BITS})" for step in ("enter", "leave"))
     blocks = parts.where("block_low IS NOT NULL").selectExpr(
@@ -160,7 +186,7 @@ def _subtree_reach(tree: Stored, chords: DataFrame) -> DataFrame:
         "id", "root AS line", f"{first} + 1 AS first", f"{last} - 1 AS last"
     )
     middles = aggregate_ranges(between, blocks.where("span > 1"), ["id"], low="min", high="max")
-    greatest = (F.max(name).alias(name) for name in below.drop("id", "low").columns)
+    greatest = (F.max(name).alias(name) for name in (*below.drop("id", "low").columns, "leave"))
     pieces = crossing.unionByName(middles, allowMissingColumns=True)
     combined = pieces.groupBy("id").agg(F.min("low").alias("low"), *greatest)
     return vertices.where(f"{first} = {last}").drop("entering").unionByName(combined)
@@ -172,8 +198,8 @@ def _reach_within_blocks(vertices: DataFrame) -> DataFrame:
     A block lists its vertices as they are entered, so that part is a slice of the list. The first
     vertex also gets the ``block_low`` and ``block_high`` of the whole list.
     """
-    crosses = f"shiftright(enter ^ leave, {BLOCK_BITS}) != 0"
-    steps = f"explode(if({crosses}, array(enter, leave), array(enter))) AS step"
+    crosses = f"shiftright(enter ^ ({LEAVE}), {BLOCK_BITS}) != 0"
+    steps = f"explode(if({crosses}, array(enter, {LEAVE}), array(enter))) AS step"
     entering = F.expr("step = enter")
     events = vertices.selectExpr("*", steps).withColumn("entering", entering)
     so_far = Window.partitionBy("root", F.shiftright("step", BLOCK_BITS)).orderBy("step")

@@ -191,3 +191,10 @@ def test_rows_that_no_list_names_are_dropped_without_a_shuffle(spark, settings):
     assert_rows(narrowed, zip(uids))
     settings({limits.BROADCAST_ROWS: 2})
     assert ordering.narrow_to(rows, listed) is rows
+
+
+def test_no_giant_fragment_forms_around_a_hub_when_any_forest_will_do(spark, settings):
+    settings({limits.TASK_ROWS: 500})
+    forest = resilience._any_forest(edge_frame(spark, wheel(100)))
+    assert forest.contraction.levels[0].df.where("nearest = 0").isEmpty()
+    assert (forest.ranked.rows, forest.stored_edges.rows) == (200, 100)
