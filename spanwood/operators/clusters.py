@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwood.functions.ladders import cluster_at, rungs_climbed
+from spanwood.functions.ladders import cluster_at
 from spanwood.graph import Graph
 from spanwood.operators.components import label_ends, label_ids, lone_vertices, name_by_least_id
 from spanwood.operators.edges import links, usable_edges
 from spanwood.operators.forest import LINK_ORDER, SpanningForest, spanning_forest
-from spanwood.plans.joins import lookup, sized
+from spanwood.plans.joins import hot_keys, sized
 from spanwood.plans.ordering import SLICE_BITS, with_position
 from spanwood.plans.overlap import together
 from spanwood.plans.scratch import Stored, materialize
@@ -101,7 +101,7 @@ def split_into_clusters(graph: Graph, mean_size: int) -> DataFrame:
     return shared.union(alone.selectExpr("id", "id", "1L")).toDF(*CLUSTER_COLUMNS)
 
 
-def merge_tree(forest: SpanningForest) -> Stored:
+def merge_tree(forest: SpanningForest, columns: Sequence[str] | None = None) -> Stored:
     """The forest's edges as merges, with the ``cluster_size`` and the ``parent`` rank of each.
 
     No merges are replayed in sequence. An edge belongs to the *chain* of the first fragment around
@@ -109,37 +109,57 @@ def merge_tree(forest: SpanningForest) -> Stored:
     of the one before, and the fragment's exit is the parent of the last. An edge adds those
     vertices for which it is a higher exit than any before, so sizes are running totals. The chains
     are those of Sao, Prokopenko and Lebrun-Grandié, "PANDORA", 2024.
+
+    Besides its ``rank``, a merge has the given ``columns``, by default those of its edge. They may
+    also name its ``chain`` and its ``slice`` of it, which a window may hold.
     """
-    ladders, stored = forest.ladders_and_edges()
-    edges = stored.df
-    records = "filter(exits, (step, i) -> step = array_max(slice(exits, 1, i + 1)))"
-    gains = ladders.df.selectExpr(f"explode({records}) AS rank").groupBy("rank").count()
-
-    around = lookup(edges, ladders.df.withColumnRenamed("id", "lo"), "lo", ladders.totals["rungs"])
-    placed = around.withColumn("height", rungs_climbed("rank")).selectExpr(
-        *edges.columns, "fragments[height - 1] AS chain", "get(exits, height) AS chain_exit"
-    )
-    placed = materialize(placed.join(sized(gains, stored.rows), "rank")).df
-    linked = _along_chains(placed)
+    edge_columns = forest.ranked.df.drop("rank").columns
+    columns = edge_columns if columns is None else columns
+    if carried := [name for name in columns if name in edge_columns]:
+        ladders, edges = forest.ladders_and_edges()
+        details = sized(edges.df.select("rank", *carried), edges.rows)
+        placed = _gains(ladders.df).join(details, "rank")
+    else:
+        placed = _gains(forest.ladders.df)
+    linked = _along_chains(materialize(placed).df)
     derived = "cluster_size", "coalesce(successor, chain_exit) AS parent"
-    return materialize(linked.selectExpr(*edges.columns, *derived))
+    return materialize(linked.selectExpr("rank", *columns, *derived))
+
+
+def _gains(ladders: DataFrame) -> DataFrame:
+    """Per edge ``rank``, the ``count`` of vertices that it adds, its ``chain`` and ``chain_exit``.
+
+    Those vertices are in the edge's cluster, so the ladder of each of them tells its chain.
+    """
+    is_record = "i -> exits[i] = array_max(slice(exits, 1, i + 1))"
+    heights = ladders.selectExpr("*", f"filter(sequence(0, size(exits) - 1), {is_record}) heights")
+    records = heights.selectExpr("*", "posexplode_outer(heights) AS (nth, height)")
+    topped = records.selectExpr("*", "coalesce(get(heights, nth + 1), size(exits)) AS top")
+    return topped.groupBy(F.expr("exits[height] AS rank")).agg(
+        F.expr("max(fragments[top - 1]) AS chain"),
+        F.expr("max(get(exits, top)) AS chain_exit"),
+        F.expr("count(*) AS count"),
+    )
 
 
 def _along_chains(merges: DataFrame) -> DataFrame:
     """Add the running total of ``count`` in each chain as ``cluster_size``, and the ``successor``.
 
-    A window holds one slice of a chain's ranks, and a second one links the slices.
+    A window holds a short chain or one slice of a long one's ranks. A second one links the slices.
     """
-    sliced = merges.withColumn("slice", F.shiftright("rank", SLICE_BITS))
+    long = hot_keys(merges, [["chain"]], (1 << SLICE_BITS) // 4)
+    marked = merges.join(F.broadcast(long.df), F.expr("xxhash64(chain) = _hash"), "left")
+    sliced = marked.withColumn("slice", F.expr(f"nvl2(_hash, shiftright(rank, {SLICE_BITS}), 0)"))
     along = Window.partitionBy("chain").orderBy("slice")
-    slices = sliced.groupBy("chain", "slice").agg(
+    joints = sliced.where("_hash IS NOT NULL").groupBy("chain", "slice").agg(
         (F.sum(F.sum("count")).over(along) - F.sum("count")).alias("before"),
         F.lead(F.min("rank")).over(along).alias("onward"),
     )
+    slices = materialize(joints)
     within = Window.partitionBy("chain", "slice").orderBy("rank")
-    return sliced.join(slices, ["chain", "slice"]).select(
+    return sliced.join(sized(slices.df, slices.rows), ["chain", "slice"], "left").select(
         "*",
-        (F.sum("count").over(within) + F.col("before")).alias("cluster_size"),
+        (F.sum("count").over(within) + F.coalesce("before", F.lit(0))).alias("cluster_size"),
         F.coalesce(F.lead("rank").over(within), "onward").alias("successor"),
     )
 

@@ -6,14 +6,15 @@ density estimates", 2013, with links in place of pairwise distances.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwood.graph import Graph
 from spanwood.operators.clusters import merge_tree
-from spanwood.operators.components import name_by_least_id
+from spanwood.operators.components import lone_vertices, name_by_least_id
 from spanwood.operators.variants import mutual_reachability_forest
-from spanwood.plans.joins import lookup, lookup_ends
+from spanwood.plans.joins import bounded, lookup, lookup_ends
+from spanwood.plans.ordering import mark_ranks, narrow_to
 from spanwood.plans.pointers import follow_pointers
 from spanwood.plans.scratch import Stored, materialize
 
@@ -30,33 +31,48 @@ def density_clusters(graph: Graph, neighbours: int, min_size: int) -> DataFrame:
     if min_size < 2:
         raise ValueError("a cluster needs at least two vertices")
     forest = mutual_reachability_forest(graph.edges, neighbours)
-    merges = _assign_branches(merge_tree(forest), min_size)
+    merges = _assign_branches(merge_tree(forest, ("reach", "chain", "slice")), min_size)
     chosen = _enclosing_choice(_best_stabilities(_branches(merges, min_size)))
 
     first_merges = forest.ladders.df.selectExpr("id", "exits[0] AS rank")
     members = first_merges.join(merges.df.select("rank", "branch"), "rank")
-    members = lookup(members, chosen.df, "branch", chosen.rows, costly_rows=True)
-    clusters = name_by_least_id(materialize(members.select("id", "choice")), "choice").df
-    return graph.vertex_ids().join(clusters, "id", "left").selectExpr(
+    members = lookup(members, chosen.df, "branch", chosen.rows, "left", costly_rows=True)
+    members = materialize(members.select("id", "choice"))
+    clusters = name_by_least_id(Stored(members.df.dropna(), members.rows), "choice").df
+    noise = members.df.where("choice IS NULL").select("id").union(lone_vertices(graph, members))
+    return clusters.unionByName(noise, allowMissingColumns=True).selectExpr(
         "id", "component AS cluster_id", "size AS cluster_size", "component IS NULL AS is_noise"
     )
 
 
 def _assign_branches(tree: Stored, min_size: int) -> Stored:
-    """Give each merge the ``branch`` it belongs to or falls out of, named by its last merge."""
+    """Give each merge the ``branch`` it belongs to or falls out of, named by its last merge.
+
+    A window takes each merge to its ``stop``, the last of its branch in its slice of a chain. Only
+    the stops are followed further by joins.
+    """
     large = tree.df.where(f"cluster_size >= {min_size} AND parent IS NOT NULL")
-    halves = large.groupBy("parent").agg(F.expr("min(rank) AS x"), F.expr("max(rank) AS y"))
-    split_off = halves.where("x != y").selectExpr("explode(array(x, y)) AS rank", "true AS split")
-    pointers = tree.df.join(split_off, "rank", "left").selectExpr(
-        "rank AS node",
-        "if(split OR parent IS NULL, rank, parent) AS next",
-        "parent",
-        "cluster_size",
-        "reach",
+    forks = large.groupBy(F.col("parent").alias("rank")).count().where("count = 2").drop("count")
+    by_parent = tree.df.withColumnsRenamed({"rank": "own"}).withColumn("rank", F.col("parent"))
+    marked = mark_ranks(by_parent.fillna(-1, "rank"), Stored(forks, tree.rows), "split")
+    later = Window.partitionBy("chain", "slice").orderBy(F.desc("own"))
+    next_split = F.min(F.when(F.col("split"), F.col("own"))).over(later)
+    stopped = marked.withColumn("stop", F.coalesce(next_split, F.first("own").over(later)))
+    columns = "parent", "cluster_size", "reach"
+    runs = materialize(
+        stopped.selectExpr("own AS rank", *columns, "stop", "split"),
+        least_positive="min(if(reach > 0, reach, NULL))",
+    )
+
+    onward = runs.df.where("rank = stop AND NOT split AND parent IS NOT NULL")
+    above = runs.df.selectExpr("rank AS parent", "stop AS next")
+    above = narrow_to(above, Stored(onward.select("parent"), runs.rows))
+    pointers = materialize(onward.join(above, "parent").selectExpr("rank AS node", "next"))
+    ends = follow_pointers(pointers.df, pointers.rows).df.toDF("stop", "branch")
+    named = lookup(runs.df, ends, "stop", pointers.rows, "left").selectExpr(
+        "rank", *columns, "coalesce(branch, stop) AS branch"
     )
-    followed = follow_pointers(materialize(pointers).df, tree.rows).df
-    named = followed.withColumnsRenamed({"node": "rank", "next": "branch"})
-    return materialize(named, least_positive="min(if(reach > 0, reach, NULL))")
+    return Stored(bounded(named, pointers.rows).df, runs.rows, runs.totals)
 
 
 def _branches(merges: Stored, min_size: int) -> DataFrame:

@@ -18,7 +18,8 @@ from spanwood.operators.forest import (
     contraction_input,
     spanning_forest,
 )
-from spanwood.plans.joins import lookup_ends
+from spanwood.plans.joins import lookup_ends, sized
+from spanwood.plans.ordering import mark_ranks, with_position
 from spanwood.plans.scratch import materialize
 
 
@@ -54,15 +55,19 @@ def mutual_reachability_forest(edges: DataFrame, neighbours: int) -> SpanningFor
     A core distance is the weight of the vertex's ``neighbours``-th lightest link, or of its
     heaviest if it has fewer. It pushes vertices in sparse surroundings away from all others.
     """
-    stored = materialize(links(edges)).df
-    ends = stored.selectExpr("explode(array(lo, hi)) AS id", "weight")
+    stored = with_position(links(edges), (), "rank").df
+    ends = stored.selectExpr("explode(array(lo, hi)) AS id", "weight", "rank")
     # Spark applies this limit before the shuffle too, so a hub sends few rows per partition.
     nth = F.row_number().over(Window.partitionBy("id").orderBy("weight"))
     lightest = ends.withColumn("nth", nth).where(F.col("nth") <= neighbours)
-    cores = materialize(lightest.groupBy("id").agg(F.max("weight").alias("core")))
-    reaches = lookup_ends(stored, cores.df, ("lo", "hi"), cores.rows).selectExpr(
-        "lo", "hi", "weight", "greatest(weight, lo_core, hi_core) AS reach"
-    )
+    cores = lightest.withColumn("core", F.max("weight").over(Window.partitionBy("id")))
+    # Only the few links below a vertex's core distance are raised by it. No other is joined.
+    raised = materialize(cores.where("weight < core").select("rank", "core"))
+    highest = raised.df.groupBy("rank").agg(F.max("core").alias("reach"))
+    marked = mark_ranks(stored, raised, "raised")
+    pushed = marked.where("raised").join(sized(highest, raised.rows), "rank")
+    plain = marked.where("NOT raised").withColumn("reach", F.col("weight"))
+    reaches = plain.unionByName(pushed).select("lo", "hi", "weight", "reach")
     return spanning_forest(reaches, ("reach", "lo", "hi"))
 
 

@@ -198,3 +198,15 @@ def test_no_giant_fragment_forms_around_a_hub_when_any_forest_will_do(spark, set
     forest = resilience._any_forest(edge_frame(spark, wheel(100)))
     assert forest.contraction.levels[0].df.where("nearest = 0").isEmpty()
     assert (forest.ranked.rows, forest.stored_edges.rows) == (200, 100)
+
+
+def test_merges_within_a_chain_find_their_branch_without_pointer_chasing(spark):
+    chain = spark.range(1, 201).selectExpr(
+        "id AS rank", "nullif(id + 1, 201) AS parent", "id + 1 AS cluster_size", "0L AS chain"
+    )
+    side = spark.range(1).selectExpr("id", "101L", "10L", "1L")
+    tree = Stored(chain.union(side).selectExpr("*", "rank DIV 64 AS slice", "1D AS reach"), 201)
+    with scratch_scope() as made:
+        branches = density._assign_branches(tree, 10).df.select("rank", "branch")
+        assert_rows(branches, [(rank, (rank + 99) // 100 * 100) for rank in range(201)])
+    assert sum(table.rows for table in made) < 2 * 201
