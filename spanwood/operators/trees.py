@@ -167,23 +167,28 @@ def _descents(arcs: Stored) -> DataFrame:
 
 def sum_from_root(tree: DataFrame, **amounts: str) -> DataFrame:
     """Add sums of integer SQL ``amounts`` over each vertex and its ancestors below the root."""
-    events = tree.selectExpr("*", "stack(2, enter, 1, leave, -1) AS (_step, _sign)").selectExpr(
-        "*",
-        f"shiftright(_step, {SLICE_BITS}) AS _slice",
-        *(f"bigint(if(id = root, 0, _sign * ({sql}))) AS {name}" for name, sql in amounts.items()),
+    own = (f"bigint(if(enter = 0, 0, {sql})) AS {name}" for name, sql in amounts.items())
+    entering = tree.selectExpr("*", *own)
+    # A leaf passes its amounts on to nobody, so it need not take them back.
+    leaving = entering.where("subtree_size > 1").selectExpr(
+        "root", "tree_size", f"{LEAVE} AS enter", *(f"-{name} AS {name}" for name in amounts)
     )
-    # Steps have no gaps, so what the slices up to one add is carried into the next.
+    passed_on = {name: F.expr(f"if(subtree_size = 1, 0, {name})") for name in amounts}
+    events = entering.unionByName(leaving, allowMissingColumns=True)
+    events = events.withColumn("_slice", F.shiftright("enter", SLICE_BITS))
+    # No slice is without events, so what the slices up to one add is carried into the next.
     along_tour = Window.partitionBy("root").orderBy("_slice")
     long_tours = events.where(f"2 * tree_size > {1 << SLICE_BITS}")
     carries = long_tours.groupBy("root", F.expr("_slice + 1 AS _slice")).agg(
-        *(F.sum(name).alias(name) for name in amounts)
+        *(F.sum(amount).alias(name) for name, amount in passed_on.items())
     )
     carried = (F.sum(name).over(along_tour).alias(f"_{name}") for name in amounts)
     carries = materialize(carries.select("root", "_slice", *carried))
 
-    in_slice = Window.partitionBy("root", "_slice").orderBy("_step")
-    entered = events.withColumns({name: F.sum(name).over(in_slice) for name in amounts})
-    joined = entered.where("_sign = 1").join(
+    in_slice = Window.partitionBy("root", "_slice").orderBy("enter")
+    earlier = {name: F.sum(amount).over(in_slice) - amount for name, amount in passed_on.items()}
+    entered = events.withColumns({name: F.col(name) + earlier[name] for name in amounts})
+    joined = entered.where("subtree_size IS NOT NULL").join(
         sized(carries.df, carries.rows), ["root", "_slice"], "left"
     )
     totals = (f"{name} + coalesce(_{name}, 0) AS {name}" for name in amounts)
@@ -202,25 +207,39 @@ def preorder_tour(tree: Stored) -> DataFrame:
     """
     # The Euler tour also takes children in ascending order, but starts after the grandparent and
     # wraps around. So the smaller siblings are those since the least one, counted cyclically.
-    children = tree.df.where("id != root")
-    families = children.groupBy("parent").agg(
-        F.expr("min_by(enter, id) AS least_enter"), F.expr("sum(subtree_size) AS n_below")
+    columns = "id", "root", "enter", "subtree_size", "tree_size"
+    placed = _with_families(tree.df.where("id != root")).selectExpr(
+        *columns, "pmod((enter - least_enter) DIV 2, n_below) AS n_skipped"
     )
-    placed = lookup(children, families, "parent", tree.rows).selectExpr(
-        "id",
-        "root",
-        "enter",
-        "leave",
-        "tree_size",
-        "pmod((enter - least_enter) DIV 2, n_below) AS n_skipped",
-    )
-    roots = tree.df.where("id = root").selectExpr(*placed.columns[:-1], "0L")
+    roots = tree.df.where("id = root").selectExpr(*columns, "0L")
     ordered = sum_from_root(materialize(placed.union(roots)).df, tour_pos="n_skipped + 1")
     ordered = materialize(ordered.select("id", "root", "tree_size", "tour_pos")).df
-    following = ordered.selectExpr(
-        "root", "pmod(tour_pos - 1, tree_size) AS tour_pos", "id AS next_id"
+
+    # The first vertex of each slice is repeated at the end of the one before, wrapping around.
+    own = ordered.selectExpr("id", "root", "tour_pos", f"shiftright(tour_pos, {SLICE_BITS}) slice")
+    firsts = ordered.where(f"tour_pos % {1 << SLICE_BITS} = 0").selectExpr(
+        "id", "root", "if(tour_pos = 0, tree_size, tour_pos) AS tour_pos"
+    )
+    both = own.union(firsts.selectExpr("*", f"shiftright(tour_pos - 1, {SLICE_BITS})"))
+    next_id = F.lead("id").over(Window.partitionBy("root", "slice").orderBy("tour_pos"))
+    return both.withColumn("next_id", next_id).where("next_id IS NOT NULL").drop("slice")
+
+
+def _with_families(children: DataFrame) -> DataFrame:
+    """Add the ``least_enter`` of the least sibling, and the number ``n_below`` the parent.
+
+    A window serves all but the largest families, whose totals are few and are broadcast.
+    """
+    totals = {"least_enter": F.min_by("enter", "id"), "n_below": F.sum("subtree_size")}
+    large = F.broadcast(hot_keys(children, [["parent"]]).df)
+    few, many = (
+        children.join(large, F.expr("xxhash64(parent) = _hash"), how)
+        for how in ("left_anti", "left_semi")
     )
-    return ordered.join(following, ["root", "tour_pos"]).select("id", "root", "tour_pos", "next_id")
+    siblings = Window.partitionBy("parent")
+    few = few.withColumns({name: total.over(siblings) for name, total in totals.items()})
+    families = many.groupBy("parent").agg(*(total.alias(name) for name, total in totals.items()))
+    return few.unionByName(many.join(F.broadcast(families), "parent"))
 
 
 def diameters(tree: Stored) -> DataFrame:

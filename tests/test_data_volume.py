@@ -210,3 +210,18 @@ def test_merges_within_a_chain_find_their_branch_without_pointer_chasing(spark):
         branches = density._assign_branches(tree, 10).df.select("rank", "branch")
         assert_rows(branches, [(rank, (rank + 99) // 100 * 100) for rank in range(201)])
     assert sum(table.rows for table in made) < 2 * 201
+
+
+def rooted_star(spark, n_leaves: int) -> Stored:
+    """What ``root_forest`` gives for a star around vertex 0."""
+    rows = [(0, None, 0, n_leaves + 1), *((n, 0, 2 * n - 1, 1) for n in range(1, n_leaves + 1))]
+    tree = spark.createDataFrame(rows, "id long, parent long, enter long, subtree_size long")
+    derived = "0L AS root", f"{len(rows)}L AS tree_size", "enter + 2 * subtree_size - 1 AS leave"
+    return Stored(tree.selectExpr("*", *derived), len(rows))
+
+
+def test_the_next_vertex_of_a_tour_is_found_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(trees, "SLICE_BITS", 3)
+    tour = trees.preorder_tour(rooted_star(spark, 31))
+    assert_rows(tour, [(id_, 0, id_, (id_ + 1) % 32) for id_ in range(32)])
+    assert "Join" not in plan_of(tour)
