@@ -252,16 +252,22 @@ def diameters(tree: Stored) -> DataFrame:
     far = F.expr("max(struct(depth, enter)) AS far")
     deepest = bounded(depths.groupBy("root").agg(far), tree.rows)
     marked = lookup(tree.df, deepest.df, "root", deepest.rows).selectExpr(
-        *tree.df.columns, "far.depth AS far_depth", "far.enter BETWEEN enter AND leave AS above_far"
+        "root",
+        "tree_size",
+        "enter",
+        "subtree_size",
+        "far.depth AS far_depth",
+        f"if(far.enter BETWEEN enter AND {LEAVE}, id, NULL) AS ancestor",
     )
-    shifted = sum_from_root(materialize(marked).df, shift="if(above_far, -1, 1)")
-    measured = materialize(shifted.withColumn("distance", F.expr("far_depth + shift"))).df
+    shifted = sum_from_root(bounded(marked, deepest.rows).df, shift="nvl2(ancestor, -1, 1)")
+    # A root is a leaf if one subtree holds all other vertices.
+    n_leaves = "int(subtree_size = 1) + int(subtree_size = tree_size - 1) AS n_leaves"
+    measured = shifted.selectExpr("root", "ancestor", "far_depth + shift AS distance", n_leaves)
+    measured = materialize(measured).df
 
-    sole_child = "parent = root AND subtree_size = tree_size - 1"
     shapes = measured.groupBy("root").agg(
-        F.expr(f"count_if(subtree_size = 1) + count_if({sole_child}) AS n_leaves"),
-        F.expr("max(distance) AS diameter"),
+        F.expr("sum(n_leaves) AS n_leaves"), F.expr("max(distance) AS diameter")
     )
-    spine = lookup(measured.where("above_far"), shapes, "root", tree.rows)
-    centres = spine.where("abs(2 * distance - diameter) <= 1")
-    return centres.groupBy(*shapes.columns).agg(F.min("id").alias("centre"))
+    spine = measured.where("ancestor IS NOT NULL").drop("n_leaves")
+    centres = lookup(spine, shapes, "root", deepest.rows).where("abs(2 * distance - diameter) <= 1")
+    return centres.groupBy(*shapes.columns).agg(F.min("ancestor").alias("centre"))

@@ -225,3 +225,9 @@ def test_the_next_vertex_of_a_tour_is_found_without_a_join(spark, monkeypatch):
     tour = trees.preorder_tour(rooted_star(spark, 31))
     assert_rows(tour, [(id_, 0, id_, (id_ + 1) % 32) for id_ in range(32)])
     assert "Join" not in plan_of(tour)
+
+
+def test_diameters_write_the_vertices_only_once(spark):
+    with scratch_scope() as made:
+        assert_rows(trees.diameters(rooted_star(spark, 50)), [(0, 50, 2, 0)])
+    assert sum(table.rows for table in made) <= 51
