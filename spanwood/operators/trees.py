@@ -74,13 +74,23 @@ def _trees(forest: SpanningForest, regions: Stored) -> Stored:
 def _cells(forest: SpanningForest, regions: Stored) -> Stored:
     """Per vertex, as ``tail``, a ``cell`` that fits a task and holds most of its neighbours too.
 
-    A cell is made up of early fragments. One that is too large is dealt out over all cells.
+    A cell is made up of fragments so late that the arcs between them can be broadcast. One that is
+    too large is dealt out over all cells: by its early fragments, or failing that by its vertices.
     """
+    later = forest.contraction.levels[REGION_ROUNDS:]
+    crowded = [level for level in later if 4 * level.rows > broadcast_rows(forest.spark)]
+    placed = _widen(forest, regions.df, crowded)
+    if crowded:
+        placed = bounded(placed, crowded[0].rows).df
+    keys = ["root", "wider"] if crowded else ["root"]
+    large = F.broadcast(hot_keys(placed, [[key] for key in keys]).df)
+    placed = placed.withColumn("unit", F.col("id"))
+    for key in keys:
+        marked = placed.join(large, F.expr(f"xxhash64({key}) = _hash"), "left")
+        placed = marked.withColumn("unit", F.expr(f"nvl2(_hash, unit, {key})")).drop("_hash")
     n_cells = max(shuffle_partitions(forest.spark), 4 * regions.rows // _cell_rows(forest))
-    large = F.broadcast(hot_keys(regions.df, [["root"]]).df)
-    marked = regions.df.join(large, F.expr("xxhash64(root) = _hash"), "left")
-    cell = f"pmod(nvl2(_hash, xxhash64(id), xxhash64(root)), {n_cells}) AS cell"
-    return Stored(marked.selectExpr("id AS tail", cell), regions.rows)
+    cell = f"pmod(xxhash64(unit), {n_cells}) AS cell"
+    return Stored(placed.selectExpr("id AS tail", cell), regions.rows)
 
 
 def _widen(forest: SpanningForest, rows: DataFrame, levels: Sequence[Stored]) -> DataFrame:

@@ -231,3 +231,13 @@ def test_diameters_write_the_vertices_only_once(spark):
     with scratch_scope() as made:
         assert_rows(trees.diameters(rooted_star(spark, 50)), [(0, 50, 2, 0)])
     assert sum(table.rows for table in made) <= 51
+
+
+def test_cells_grow_until_the_arcs_between_them_can_be_broadcast(spark, settings):
+    links = [(id_ - 1, id_, float(id_ & -id_)) for id_ in range(1, 256) if id_ % 16]
+    forest = minimum_spanning_forest(edge_frame(spark, links))
+    settings({limits.BROADCAST_ROWS: 40})
+    with scratch_scope() as made:
+        depths = trees.with_depth(trees.root_forest(forest)).select("id", "depth")
+        assert_rows(depths, [(id_, id_ % 16) for id_ in range(256)])
+    assert max(table.totals.get("n_entries", 0) for table in made) <= 40
