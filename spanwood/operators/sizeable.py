@@ -5,17 +5,19 @@ Both are read off the merge tree, so no merges are replayed in sequence.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from spanwood.graph import Graph
 from spanwood.operators.clusters import merge_tree
 from spanwood.operators.components import label_ends, lone_vertices, name_by_least_id
 from spanwood.operators.edges import links
-from spanwood.operators.forest import LINK_ORDER, spanning_forest
-from spanwood.plans.joins import lookup, sized
-from spanwood.plans.ordering import with_running_totals
+from spanwood.operators.forest import LINK_ORDER, SpanningForest, spanning_forest
+from spanwood.plans.joins import lookup, lookup_ends, sized
+from spanwood.plans.ordering import mark_ranks, with_running_totals
 from spanwood.plans.pointers import follow_pointers
-from spanwood.plans.scratch import materialize
+from spanwood.plans.scratch import Stored, materialize
 
 
 def min_size_districts(graph: Graph, min_size: int) -> DataFrame:
@@ -26,15 +28,36 @@ def min_size_districts(graph: Graph, min_size: int) -> DataFrame:
     are refused are therefore just the merges of two clusters of at least that size.
     """
     _check(min_size)
-    merges = merge_tree(spanning_forest(links(graph.edges), LINK_ORDER))
+    forest = spanning_forest(links(graph.edges), LINK_ORDER)
+    merges = merge_tree(forest, columns=())
     sizeable = merges.df.where(f"cluster_size >= {min_size}").groupBy("parent").count()
     refused = sizeable.where("count = 2").selectExpr("parent AS rank")
-    members = label_ends(merges.df.join(sized(refused, merges.rows), "rank", "left_anti"))
+    members = _pieces_without(forest, Stored(refused, forest.contraction.n_vertices // min_size))
     alone = lone_vertices(graph, members).selectExpr("id", "id", "1L")
     districts = name_by_least_id(members, "component").df.union(alone)
     return districts.toDF("id", "district_id", "district_size")
 
 
+def _pieces_without(forest: SpanningForest, refused: Stored) -> Stored:
+    """Per vertex ``id``, a name for its ``component`` in the forest without the ``refused`` ranks.
+
+    A vertex is alone until its lightest edge, which is thus never refused. So the fragments of the
+    first round stay whole, and only the edges between them are searched.
+    """
+    first, *later = forest.contraction.levels
+    names = first.df.select("id", "fragment")
+    if not later:
+        return Stored(names.toDF("id", "component"), first.rows)
+    between = replace(forest.contraction, levels=tuple(later)).forest_ranks()
+    kept = between.join(sized(refused.df, refused.rows), "rank", "left_anti")
+    marked = mark_ranks(forest.ranked.df, materialize(kept), "kept")
+    joined = lookup_ends(marked.where("kept").select("lo", "hi"), names, ("lo", "hi"), first.rows)
+    labels = label_ends(materialize(joined.selectExpr("lo_fragment AS lo", "hi_fragment AS hi")).df)
+    pieces = labels.df.toDF("fragment", "component")
+    members = lookup(names, pieces, "fragment", labels.rows, "left")
+    return materialize(members.selectExpr("id", "coalesce(component, fragment) AS component"))
+
+
 def outlier_scores(graph: Graph, min_size: int) -> DataFrame:
     """Per vertex, the least weight limit that puts it in a cluster of ``min_size``.
 

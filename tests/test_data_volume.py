@@ -241,3 +241,12 @@ def test_cells_grow_until_the_arcs_between_them_can_be_broadcast(spark, settings
         depths = trees.with_depth(trees.root_forest(forest)).select("id", "depth")
         assert_rows(depths, [(id_, id_ % 16) for id_ in range(256)])
     assert max(table.totals.get("n_entries", 0) for table in made) <= 40
+
+
+def test_districts_are_searched_only_between_the_first_fragments(spark, monkeypatch):
+    searched, search = [], sizeable.label_ends
+    monkeypatch.setattr(sizeable, "label_ends", lambda df: searched.append(df) or search(df))
+    links = [(id_ - 1, id_, 1.0 if id_ % 5 else 2.0 if id_ % 10 else 3.0) for id_ in range(1, 40)]
+    districts = sizeable.min_size_districts(Graph.from_edges(edge_frame(spark, links)), 10)
+    assert_rows(districts, [(id_, id_ - id_ % 10, 10) for id_ in range(40)])
+    assert [edges.count() for edges in searched] == [4]
