@@ -96,3 +96,22 @@ def test_the_scan_runs_no_python_and_splits_each_text_once(spark, sample_tables)
     plan = plan_of(queries.license_mentions(spark, sample_tables))
     assert not re.search("Python|Arrow|Pandas|RDD", plan)
     assert plan.count("regexp_extract_all") == plan.count("FileScan") == 1
+
+
+def test_the_word_pattern_lists_its_separators_without_ranges(spark, sample_tables):
+    plan = plan_of(queries.license_mentions(spark, sample_tables))
+    (separators,) = re.findall(r"\[\^(\S+)\]\+", plan)
+    assert "-" not in separators
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark, tmp_path):
+    codes = [*range(0x180), 0x2028, 0xFFFD, 0x1F333, 0x10FFFF]
+    rows = [(code, "{0}mit{0}license{0}".format(chr(code))) for code in codes]
+    assert_base_columns(spark, write_tables(tmp_path, documents=rows))
+
+
+def test_null_empty_and_repeated_rows_give_one_row_per_id_and_text(spark):
+    rows = [(None, None), (None, "a MIT license"), (1, ""), (1, None), (2, "..."), (3, MIT)]
+    found = scan_licenses(documents(spark, rows * 2)).selectExpr("doc_id", "n_words", "spans.start")
+    wordless = [(doc_id, 0, []) for doc_id in (None, 1, 1, 2)]
+    assert_rows(found, [*wordless, (None, 3, [1]), (3, len(MIT_WORDS), [0])])
