license_mentions: lower-case accented texts without translate

Symptom: One character beyond ASCII sent a whole text through translate, which looks up every character in a map.
Evidence: Such texts are common in a corpus of several languages, and timed alone translate cost several times as much as lower. The reading stage took 83 s of JVM CPU on 0.51 GB.
Fix: Use lower, independent of the locale, wherever the templates cannot tell the difference. Templates beyond ASCII, invalid UTF-8 and texts with a dotted capital I or a Kelvin sign are handled as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 754 -> 246 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5674 -> 1057 s, shuffle 0.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 128 -> 27 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 359 -> 212 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -36,6 +36,8 @@ MAX_TEMPLATE_WORDS = 1_000_000
 SEPARATORS = "".join(
     rf"\x{code:02X}" for code in range(128) if not re.match(ALPHANUMERIC, chr(code))
 )
+# The only characters beyond ASCII whose lower case has an ASCII letter.
+DOTTED_I, KELVIN = "\u0130", "\u212a"
 
 DOCUMENT = ("doc_id", "digest", "n_words")
 
@@ -54,7 +56,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     if not (words and all(words) and sum(map(len, words)) <= MAX_TEMPLATE_WORDS):
         raise ValueError(f"templates need words, and at most {MAX_TEMPLATE_WORDS} in all")
     table = _template_table(docs.sparkSession, templates, words)
-    hits = _hits(docs, table, sorted(set(map(_gram_width, words))))
+    doc_words = _words("text", ascii_templates=all(entry.text.isascii() for entry in templates))
+    hits = _hits(docs, doc_words, table, sorted(set(map(_gram_width, words))))
     verified = _verify(_merge_diagonals(hits), table)
     spans = F.sort_array(F.collect_list("span")).alias("spans")
     return verified.groupBy(*DOCUMENT).agg(spans).drop("digest")
@@ -72,7 +75,7 @@ def _template_table(
     return listed.select("pos", "col.*").toDF(*names).withColumn("words", F.split("wording", " "))
 
 
-def _hits(docs: DataFrame, templates: DataFrame, widths: list[int]) -> DataFrame:
+def _hits(docs: DataFrame, words: Column, templates: DataFrame, widths: list[int]) -> DataFrame:
     """One row per k-gram and template ``place`` that holds it, and some row for every document."""
     listed = templates.select("*", F.posexplode("words").alias("at", "word"))
     places = listed.where("at + width <= size(words)").select(
@@ -85,7 +88,7 @@ def _hits(docs: DataFrame, templates: DataFrame, widths: list[int]) -> DataFrame
     blocks = f"""transform(sequence(0, greatest(size(words) - 1, 0), {BLOCK_WORDS}),
                            start -> slice(words, start + 1, {BLOCK_WORDS + REACH}))"""
     grams = (
-        docs.select("doc_id", F.xxhash64("text").alias("digest"), _words("text").alias("words"))
+        docs.select("doc_id", F.xxhash64("text").alias("digest"), words.alias("words"))
         .selectExpr(
             "doc_id", "digest", "size(words) AS n_words", f"posexplode({blocks}) AS (block, words)"
         )
@@ -139,11 +142,19 @@ def _verify(runs: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def _words(text: str) -> Column:
-    """Plain ``lower`` is much faster, but would also change letters beyond ASCII."""
-    is_ascii = F.octet_length(text) == F.length(text)
+def _words(text: str, ascii_templates: bool) -> Column:
+    """``lower`` is much faster than ``translate``, but also changes letters beyond ASCII.
+
+    Templates in ASCII cannot tell, as long as each such letter only turns into another one.
+    """
+    may_lower = F.octet_length(text) == F.length(text)
+    if ascii_templates:
+        turns_ascii = F.col(text).contains(DOTTED_I) | F.col(text).contains(KELVIN)
+        may_lower |= F.is_valid_utf8(text) & ~turns_ascii
+    # Without a collation, the lower case of "I" would depend on the locale of the JVM.
+    plain = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    lowered = F.coalesce(F.when(is_ascii, F.lower(text)).otherwise(translated), F.lit(""))
+    lowered = F.coalesce(F.when(may_lower, plain).otherwise(translated), F.lit(""))
     return F.regexp_extract_all(lowered, F.lit(f"[^{SEPARATORS}]+"), 0)
 
 

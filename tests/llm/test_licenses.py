@@ -9,7 +9,7 @@ import pytest
 
 from spanwood.llm import queries
 from spanwood.llm.license_templates import BASE_PHRASES, NOTICES, Template
-from spanwood.llm.licenses import BLOCK_WORDS, scan_licenses
+from spanwood.llm.licenses import BLOCK_WORDS, DOTTED_I, KELVIN, _words, scan_licenses
 from spanwood.llm.words import ALPHANUMERIC
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose, words_of, write_tables
 from tests.support import assert_rows, plan_of
@@ -115,3 +115,26 @@ def test_null_empty_and_repeated_rows_give_one_row_per_id_and_text(spark):
     found = scan_licenses(documents(spark, rows * 2)).selectExpr("doc_id", "n_words", "spans.start")
     wordless = [(doc_id, 0, []) for doc_id in (None, 1, 1, 2)]
     assert_rows(found, [*wordless, (None, 3, [1]), (3, len(MIT_WORDS), [0])])
+
+
+def test_texts_beyond_ascii_are_translated_only_where_the_templates_could_tell(spark):
+    docs = documents(spark, enumerate(["ÉA", f"ÉA{DOTTED_I}", f"ÉA{KELVIN}", None]))
+    assert_rows(
+        docs.select(*(_words("text", ascii_templates) for ascii_templates in (True, False))),
+        [(["éa"], ["Éa"]), ([f"Éa{DOTTED_I}"],) * 2, ([f"Éa{KELVIN}"],) * 2, ([], [])],
+    )
+
+
+def test_other_characters_beyond_ascii_stay_one_such_character_in_lower_case(spark):
+    characters = [chr(code) for code in (*range(0x80, 0xD800), *range(0xE000, 0x110000))]
+    docs = documents(spark, [(0, " ".join(characters))])
+    (lowered,) = docs.selectExpr("lower(text COLLATE UNICODE)").first()
+    pairs = zip(characters, lowered.split(" "), strict=True)
+    assert [old for old, new in pairs if new.isascii() or len(new) != 1] == [DOTTED_I, KELVIN]
+
+
+@pytest.mark.parametrize("wording, matching", [("kit", [0, 1]), ("Été", [4]), ("été", [5])])
+def test_case_counts_only_beyond_ascii(spark, wording, matching):
+    texts = ["KIT", "É KIT", f"{KELVIN}IT", f"K{DOTTED_I}T", "ÉTé", "éTé", "ÉTÉ", None]
+    found = scan_licenses(documents(spark, enumerate(texts)), [Template("t", "t", wording)])
+    assert sorted(row.doc_id for row in found.collect() if row.spans) == matching
