license_mentions: cut word blocks with a plain explode

Symptom: The reading stage still took 75 s of JVM CPU on 0.51 GB, much of it between splitting a text and joining its k-grams.
Evidence: The plan cut blocks in an interpreted lambda outside generated code, and every block row it made carried a copy of all the words of its document.
Fix: Explode the block starts and slice in generated code, so the words are never written to rows. Spark then holds the hits of a document at once, so each hit carries its words as one string, which is smaller.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 754 -> 246 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5674 -> 1057 s, shuffle 0.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 128 -> 27 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 359 -> 212 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -85,25 +85,26 @@ def _hits(docs: DataFrame, words: Column, templates: DataFrame, widths: list[int
         F.expr(f"if(min_similarity < 1, least({MAX_DRIFT}, size(words) DIV 2), 0) AS drift"),
     )
     # Rows carry a block of words rather than the document, so none grows with the text.
-    blocks = f"""transform(sequence(0, greatest(size(words) - 1, 0), {BLOCK_WORDS}),
-                           start -> slice(words, start + 1, {BLOCK_WORDS + REACH}))"""
+    starts = f"sequence(0, greatest(n_words - 1, 0), {BLOCK_WORDS})"
     grams = (
         docs.select("doc_id", F.xxhash64("text").alias("digest"), words.alias("words"))
-        .selectExpr(
-            "doc_id", "digest", "size(words) AS n_words", f"posexplode({blocks}) AS (block, words)"
-        )
+        .withColumn("n_words", F.size("words"))
+        .selectExpr("*", f"explode({starts}) AS start")
+        .withColumn("words", F.slice("words", F.col("start") + 1, BLOCK_WORDS + REACH))
         .selectExpr("*", f"posexplode_outer(slice(words, 1, {BLOCK_WORDS})) AS (at, word)")
         .select("*", F.explode(F.array(*map(_gram, widths))).alias("gram"))
-        .withColumn("position", F.expr(f"block * {BLOCK_WORDS} + coalesce(at, 0)"))
+        .withColumn("position", F.expr("start + coalesce(at, 0)"))
     )
     joined = grams.join(F.broadcast(places), "gram", "left")
+    # Spark holds the hits of a document all at once, and a string is smaller than an array.
+    reached = f"array_join(slice(words, at + 1, {REACH}), ' ')"
     return joined.where("template IS NOT NULL OR position = 0").selectExpr(
         *DOCUMENT,
         "template",
         "drift",
         "place",
         "position - place AS diagonal",
-        f"nvl2(template, struct(position, slice(words, at + 1, {REACH}) AS words), NULL) AS hit",
+        f"nvl2(template, struct(position, {reached} AS text), NULL) AS hit",
     )
 
 
@@ -126,8 +127,8 @@ def _merge_diagonals(hits: DataFrame) -> DataFrame:
 
 def _verify(runs: DataFrame, templates: DataFrame) -> DataFrame:
     """The ``span`` of each run, or null if it is too unlike its template."""
-    found = """array_join(flatten(transform(votes, (vote, i) ->
-        slice(vote.words, 1, coalesce(get(votes, i + 1).position - vote.position, width)))), ' ')"""
+    found = """array_join(flatten(transform(votes, (vote, i) -> slice(split(vote.text, ' '), 1,
+        coalesce(get(votes, i + 1).position - vote.position, width)))), ' ')"""
     similarity = f"""if(
         size(votes) >= {MIN_VOTE_SHARE} * (size(words) - width + 1)
             AND min_similarity * length(found) <= length(wording),

@@ -138,3 +138,17 @@ def test_case_counts_only_beyond_ascii(spark, wording, matching):
     texts = ["KIT", "É KIT", f"{KELVIN}IT", f"K{DOTTED_I}T", "ÉTé", "éTé", "ÉTÉ", None]
     found = scan_licenses(documents(spark, enumerate(texts)), [Template("t", "t", wording)])
     assert sorted(row.doc_id for row in found.collect() if row.spans) == matching
+
+
+def test_blocks_are_cut_without_a_lambda_which_spark_would_interpret(spark, sample_tables):
+    plan = plan_of(queries.license_mentions(spark, sample_tables))
+    assert not re.search("Generate .*lambdafunction", plan)
+
+
+def test_an_edited_notice_scores_the_same_wherever_a_block_ends(spark):
+    notice = " ".join(MIT_WORDS[:20] + ["Überall"] * 8 + MIT_WORDS[24:])
+    starts = range(2 * BLOCK_WORDS - len(MIT_WORDS) - 5, 2 * BLOCK_WORDS + 2)
+    found = scan_licenses(documents(spark, [(start, "x " * start + notice) for start in starts]))
+    spans = found.selectExpr("doc_id", "inline(spans)").collect()
+    assert sorted((span.doc_id, span.start) for span in spans) == list(zip(starts, starts))
+    assert len({(span.end - span.start, span.similarity) for span in spans}) == 1
