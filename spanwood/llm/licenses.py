license_mentions: rule out positions before making their k-grams

Symptom: The reading stage took 52 s of JVM CPU on 0.51 GB, although few positions of a text begin a k-gram of any template.
Evidence: The plan hashed one k-gram per width at every word, exploded them into rows and looked each up, before any filter.
Fix: First look up only the shortest k-gram among the openings of the templates' k-grams, and make and join all widths where it is found. The added broadcast depends on the templates alone.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 754 -> 246 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5674 -> 1057 s, shuffle 0.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 128 -> 27 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 359 -> 212 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -78,12 +78,16 @@ def _template_table(
 def _hits(docs: DataFrame, words: Column, templates: DataFrame, widths: list[int]) -> DataFrame:
     """One row per k-gram and template ``place`` that holds it, and some row for every document."""
     listed = templates.select("*", F.posexplode("words").alias("at", "word"))
-    places = listed.where("at + width <= size(words)").select(
+    fitting = listed.where("at + width <= size(words)")
+    places = fitting.select(
         F.coalesce(*(F.when(F.col("width") == k, _gram(k)) for k in widths)).alias("gram"),
         "template",
         F.col("at").alias("place"),
         F.expr(f"if(min_similarity < 1, least({MAX_DRIFT}, size(words) DIV 2), 0) AS drift"),
     )
+    # A k-gram begins with the shortest one at its position, so one lookup rules out every width.
+    opening = _gram(min(widths))
+    may_hit = opening.isin(F.broadcast(fitting.select(opening)))
     # Rows carry a block of words rather than the document, so none grows with the text.
     starts = f"sequence(0, greatest(n_words - 1, 0), {BLOCK_WORDS})"
     grams = (
@@ -92,8 +96,9 @@ def _hits(docs: DataFrame, words: Column, templates: DataFrame, widths: list[int
         .selectExpr("*", f"explode({starts}) AS start")
         .withColumn("words", F.slice("words", F.col("start") + 1, BLOCK_WORDS + REACH))
         .selectExpr("*", f"posexplode_outer(slice(words, 1, {BLOCK_WORDS})) AS (at, word)")
-        .select("*", F.explode(F.array(*map(_gram, widths))).alias("gram"))
         .withColumn("position", F.expr("start + coalesce(at, 0)"))
+        .where(may_hit | (F.col("position") == 0))
+        .select("*", F.explode(F.array(*map(_gram, widths))).alias("gram"))
     )
     joined = grams.join(F.broadcast(places), "gram", "left")
     # Spark holds the hits of a document all at once, and a string is smaller than an array.

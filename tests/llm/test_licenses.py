@@ -152,3 +152,16 @@ def test_an_edited_notice_scores_the_same_wherever_a_block_ends(spark):
     spans = found.selectExpr("doc_id", "inline(spans)").collect()
     assert sorted((span.doc_id, span.start) for span in spans) == list(zip(starts, starts))
     assert len({(span.end - span.start, span.similarity) for span in spans}) == 1
+
+
+def test_positions_are_ruled_out_before_their_grams_are_made(spark, sample_tables):
+    plan = plan_of(queries.license_mentions(spark, sample_tables))
+    assert re.search(r"(?s)explode\(array\(xxhash64.*BroadcastHashJoin [^\n]*ExistenceJoin", plan)
+
+
+def test_templates_of_every_width_are_found_where_they_open_alike(spark):
+    templates = [Template(text, "t", text) for text in ("a", "a b", "a b c d", "c d e f")]
+    texts = ["a b c d e f", "x a b c x a", "c d e", "", None]
+    found = scan_licenses(documents(spark, enumerate(texts)), templates)
+    expected = [["a", "a b", "a b c d", "c d e f"], ["a", "a b", "a"], [], [], []]
+    assert_rows(found.select("doc_id", "spans.name"), enumerate(expected))
